@@ -1,0 +1,40 @@
+"""Folder operations on whichever file system a path names: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._location)
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self._files.mkdirs(self._location)
+
+    def numbered_children(self, column: str) -> list[int]:
+        """The numbers `n` of the subfolders named `column=n`, in rising order."""
+        if not self.exists():
+            return []
+        names = (child.getPath().getName() for child in self._files.listStatus(self._location))
+        prefix = f"{column}="
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to a path that is still free."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it. Only for folders that the caller made."""
+        self._files.delete(self._location, True)
