@@ -1,19 +1,22 @@
 """What the queries return, stated independently in DuckDB SQL. The tests compare the two.
 
-Each file holds one `SELECT` over the input tables and over other files, which it names like
-tables. Files in `parts` are shared steps rather than queries.
+Each file holds one query over the input tables and over other files, which it names like tables.
+Files in `parts` are shared steps. `$name` inserts a file's text, so that a detector's rule can be
+applied to whichever `path` of prices the surrounding query defines.
 """
 
 import re
 from functools import cache
 from pathlib import Path
+from string import Template
 
 _FOLDER = Path(__file__).parent
 
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+    files = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+    return {name: Template(text).safe_substitute(files) for name, text in files.items()}
 
 
 def has_statement(name: str) -> bool:
@@ -25,7 +28,7 @@ def steps(name: str) -> dict[str, str]:
     """The text of a file and of all that it builds on, by name, each after those it needs."""
     text, needed = _texts()[name], {}
     for other in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-        if other in _texts() and other != name:
+        if other in _texts():
             needed |= steps(other)
     return needed | {name: text}
 

@@ -79,12 +79,18 @@ class StreamJob:
         return replace(self, settings=replace(self.settings, spark_settings=spark_settings))
 
     def start(self) -> list[StreamingQuery]:
-        """Run until stopped, with a micro-batch every commit interval."""
+        """Start the queries in the background, with a micro-batch every commit interval."""
         return self._start(processingTime=f"{self.settings.commit_interval_ms} milliseconds")
 
+    def run(self) -> None:
+        """Run until one of the queries is stopped or fails."""
+        with _stopping(self.start()) as queries:
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                continue
+
     def catch_up(self) -> None:
         """Process what the source holds now, and stop."""
-        with stopping(self._start(availableNow=True)) as queries:
+        with _stopping(self._start(availableNow=True)) as queries:
             for query in queries:
                 query.awaitTermination()
 
@@ -103,7 +109,7 @@ class StreamJob:
 
 
 @contextmanager
-def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Stop all of these queries when a block ends, also if one of them failed."""
     try:
         yield queries
