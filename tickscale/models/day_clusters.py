@@ -26,7 +26,7 @@ def cluster_days(
     days = materialize(
         daily_activity(ticks, scales).groupBy("instrument", "quote_day").agg(*summary)
     )
-    if days.isEmpty():
+    if len(days.select("profile").distinct().take(2)) < 2:
         return days.drop("profile").withColumn("cluster_no", F.lit(0))
 
     days = days.withColumn("features", array_to_vector(F.col("profile")))

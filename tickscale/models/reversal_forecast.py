@@ -39,7 +39,7 @@ def forecast_reversal_counts(
     usual = _usual_counts(grid.where(is_training))
     if usual:
         examples = _with_features(grid, usual)
-        learner = LinearRegression(labelCol="actual", fitIntercept=False, regParam=0.01)
+        learner = LinearRegression(labelCol="actual", regParam=0.01, solver="normal")
         scored = learner.fit(examples.where(is_training)).transform(examples)
     else:
         scored = grid.withColumn("prediction", F.lit(0.0))
