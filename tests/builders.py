@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickscale.detection.relay import LAP_SEGMENTS_SETTING
+from tickscale.detection.relay import LAP_TICKS_SETTING
 from tickscale.operators.timeline import SEGMENT_ROWS_SETTING
 from tickscale.session import session_settings
 from tickscale.sources.tables import MESSAGE_SCHEMA, TICK_SCHEMA
@@ -18,11 +18,11 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def tiny_segments(spark: SparkSession, rows: int = 40, lap_segments: int = 16):
-    """Settings under which small inputs are cut into many segments, laps and Arrow batches."""
+def tiny_segments(spark: SparkSession, rows: int = 40, lap_ticks: int = 10**6):
+    """Settings under which small inputs are cut into many segments and Arrow batches."""
     settings = {
         SEGMENT_ROWS_SETTING: str(rows),
-        LAP_SEGMENTS_SETTING: str(lap_segments),
+        LAP_TICKS_SETTING: str(lap_ticks),
         "spark.sql.execution.arrow.maxRecordsPerBatch": "13",
     }
     return session_settings(spark, settings)

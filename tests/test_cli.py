@@ -47,5 +47,6 @@ def test_backfill_writes_both_feeds(spark, tmp_path):
 
 def test_update_stores_a_run(spark, tmp_path):
     tick_frame(spark, PRICES).write.parquet(f"{tmp_path}/new")
-    main(["update", f"--input={tmp_path}/new", f"--archive={tmp_path}/out", "--run=1", "--scales=1"])
+    folders = [f"--input={tmp_path}/new", f"--archive={tmp_path}/out"]
+    main(["update", *folders, "--run=1", "--scales=1"])
     assert values(TrendArchive(spark, f"{tmp_path}/out").events(), "seq", "run") == [(1, 1), (3, 1)]

@@ -8,9 +8,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import START, level, message_frame, quote_text, tick_frame, values
-from tests.comparison import expected
+from tests.comparison import assert_same_rows, expected
 from tickscale.functions import clock, series
-from tickscale.plans import decoding
+from tickscale.plans import decoding, trends
 from tickscale.scales import DEFAULT_SCALES, checked_scales
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import decode_quotes, screen_quotes
@@ -59,8 +59,9 @@ def as_messages(spark, pairs):
 
 @pytest.mark.parametrize("reason", QUOTE_CASES)
 def test_quotes_get_the_right_reason(spark, reason):
-    screened = screen_quotes(as_messages(spark, (("EUR_USD", t) for t in QUOTE_CASES[reason])))
-    assert dict(values(screened, "msg_value", "reason")) == dict.fromkeys(QUOTE_CASES[reason], reason)
+    texts = QUOTE_CASES[reason]
+    screened = screen_quotes(as_messages(spark, (("EUR_USD", text) for text in texts)))
+    assert dict(values(screened, "msg_value", "reason")) == dict.fromkeys(texts, reason)
 
 
 def test_a_missing_key_comes_before_any_other_reason(spark):
@@ -100,10 +101,24 @@ def test_messages_hold_exactly_their_fields_and_read_back_unchanged(spark, feed)
     rows = [("A_2.5_株", scale, seq, START, -1, *prices) for seq, scale in enumerate(scales)]
     states = spark.createDataFrame(rows, feed.columns)
     messages = feed.encode(states)
-    assert list(json.loads(messages.first().msg_value)) == ["scale", "direction", *feed.prices.values()]
+    fields = json.loads(messages.first().msg_value)
+    assert list(fields) == ["scale", "direction", *feed.prices.values()]
     assert values(feed.decode(messages, strict=True), "*") == values(states, "*")
 
 
+@pytest.mark.parametrize(
+    ("query", "feed", "source"),
+    [
+        (trends.overshoots_json, OVERSHOOT_FEED, "overshoot_changes"),
+        (trends.dchange_json, DCHANGE_FEED, "dchange_events"),
+    ],
+)
+def test_messages_for_the_archive_decode_to_their_rows(spark, odd_market, query, feed, source):
+    decoded = feed.valid(query(spark, odd_market), strict=True)
+    published = decoded.withColumnRenamed("log_time", "ts")
+    assert_same_rows(published, expected(odd_market, source).select(published.columns))
+
+
 def test_series_keys_spell_out_the_scale_and_split_again(spark):
     texts = ["0.0000125", "0.0005", "0.001", "0.25", "5.0", "10000000.0", "12345678.25"]
     keys = spark.createDataFrame([(float(text),) for text in texts], "scale double").select(
@@ -117,7 +132,8 @@ def test_calendar_is_utc_also_before_1970(spark):
     time = F.lit(datetime(1969, 12, 28, 23, 59, 59, 999_999, UTC))
     hour_start = F.unix_seconds(clock.period_start(time, clock.HOUR))
     parts = clock.utc_date(time).cast("string"), clock.utc_weekday(time), clock.utc_hour(time)
-    assert tuple(spark.range(1).select(*parts, hour_start).first()) == ("1969-12-28", 7, 23, -262_800)
+    found = spark.range(1).select(*parts, hour_start).first()
+    assert tuple(found) == ("1969-12-28", 7, 23, -262_800)
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests import plain_rules
 from tickscale.detection.detectors import Classic, IntrinsicClock, MagnitudeTracker, Tracker
-from tickscale.detection.relay import decisive_ticks
+from tickscale.detection.digests import decisive_ticks
 from tickscale.detection.tasks import Lanes
 
 SCALES = (60.0, 5.0, 2.0, 1.0, 0.5, 0.02)
@@ -73,7 +73,8 @@ def test_tracker_stays_stale_after_a_jump_past_its_turning_point():
 
 
 def test_tracker_ignores_extensions_below_its_tolerance():
-    assert [ext for *_, ext in tracked(100, 100.000000005, 100.00000002)] == [100, 100, 100.00000002]
+    extrema = [ext for *_, ext in tracked(100, 100.000000005, 100.00000002)]
+    assert extrema == [100, 100, 100.00000002]
 
 
 def test_magnitude_grows_on_a_repeated_price_and_against_the_trend():

@@ -13,7 +13,6 @@ from tests.comparison import expected
 from tickscale.models import day_clusters, excitation, leg_prediction, regimes, scale_weights
 from tickscale.models.reversal_forecast import forecast_reversal_counts
 from tickscale.plans import learning
-from tickscale.sources.tables import MarketData
 
 LEG = ["instrument", "scale", "confirm_seq"]
 LEG_MODELS = [leg_prediction.predict_overshoot_length, leg_prediction.predict_continuation]
@@ -51,7 +50,8 @@ def test_continuation_probabilities_are_calibrated(spark, data_dir, legs):
     found = learning.continuation_classifier(spark, data_dir).toPandas().sort_values(LEG)
     assert found["continued"].tolist() == later.tolist()
     assert found["probability"].between(0, 1).all() and found["probability"].nunique() > 1
-    assert squared_error(later, found["probability"]) <= 1.02 * squared_error(later, training.mean())
+    base_rate_error = squared_error(later, training.mean())
+    assert squared_error(later, found["probability"]) <= 1.02 * base_rate_error
 
 
 @pytest.mark.parametrize(("model", "default"), list(zip(LEG_MODELS, (0.0, 0.5))))
@@ -95,8 +95,8 @@ def test_a_forecast_ignores_its_own_and_later_hours(spark):
         forecast_reversal_counts(message_frame(spark, known), at(30 * 3600), hours=11)
         for known in (rows, [row for row in rows if row[3] < border])
     )
-    predictions = (np.array(values(each, "unix_seconds(hour_start)", "predicted")) for each in (full, short))
-    np.testing.assert_allclose(*predictions)
+    forecast = ("unix_seconds(hour_start)", "predicted")
+    np.testing.assert_allclose(values(full, *forecast), values(short, *forecast))
 
 
 def test_a_forecast_needs_only_one_earlier_event(spark):
@@ -137,7 +137,7 @@ def test_smoothing_equals_a_sum_over_all_regime_paths():
 def test_planted_regimes_are_recovered_in_a_held_out_series(spark):
     chance = np.random.default_rng(0)
     truth = chance.integers(3, size=150).repeat(20)
-    measures = np.array([[6, 0.2], [6, 1.2], [3, 0.6]])[truth] + chance.normal(0, (1, 0.4), (3000, 2))
+    measures = chance.normal(np.array([[6, 0.2], [6, 1.2], [3, 0.6]])[truth], (1, 0.4))
     legs = pd.DataFrame(measures, columns=["duration", "overshoot"]).assign(
         instrument=np.repeat(["seen", "held out"], 1500),
         scale=1.0,
@@ -164,7 +164,8 @@ def test_planted_excitation_is_recovered(spark, segment_rows):
     chance = np.random.default_rng(0)
     causes = chance.uniform(0, 2e7, 6000)
     effects = causes.repeat(chance.poisson(0.6, len(causes)))
-    effects = np.append(effects + chance.exponential(600, len(effects)), chance.uniform(0, 2e7, 2000))
+    effects += chance.exponential(600, len(effects))
+    effects = np.append(effects, chance.uniform(0, 2e7, 2000))
     times = [(0.5, time) for time in causes] + [(2.0, time) for time in effects]
     rows = [("EUR_USD", scale, seq, at(time)) for seq, (scale, time) in enumerate(times)]
     with tiny_segments(spark, segment_rows):
@@ -193,7 +194,7 @@ def test_weights_find_the_telling_scale_from_earlier_days_only(spark):
         "instrument string, hour long, price double, trends array<int>",
     )
     shocked = hours.withColumn("price", F.expr("if(hour >= 24 * 29, hour, price)"))
-    found, other = (scale_weights.walk_forward_weights(h, [2.0, 1.0, 0.5]) for h in (hours, shocked))
+    found, other = (scale_weights.walk_forward_weights(h, [2, 1, 0.5]) for h in (hours, shocked))
     chosen = ("quote_day", "scale", "weight", "penalty")
     assert values(found, *chosen) == values(other, *chosen)
     days = found.where("scale = 1").toPandas().sort_values("quote_day")

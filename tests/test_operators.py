@@ -29,7 +29,8 @@ def least_reachable(nodes, edges) -> dict:
 def skewed(spark):
     """A third of the rows under one key, at positions that crowd towards zero."""
     key = "if(id % 3 = 0, 'hot', string(id % 200)) AS key"
-    return spark.range(60_000).selectExpr(key, "id * id * id AS seq", "if(id % 9001 = 0, id, NULL) AS x")
+    rare_value = "if(id % 9001 = 0, id, NULL) AS x"
+    return spark.range(60_000).selectExpr(key, "id * id * id AS seq", rare_value)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, timeline_module.MAX_BROADCAST_CUTS])
@@ -88,7 +89,7 @@ def test_components_of_a_long_chain_a_hub_and_stray_edges(spark):
     edges = [*zip(chain, chain[1:]), *((250, n) for n in range(200, 260)), (300, 301), (301, 300)]
     wanted = least_reachable({node for edge in edges for node in edge}, edges)
     found = connected_components(spark.createDataFrame(edges, "a int, b int"))
-    assert values(found, "node", "root") == sorted(item for item in wanted.items() if item[0] != item[1])
+    assert values(found, "node", "root") == sorted((a, b) for a, b in wanted.items() if a != b)
 
 
 @pytest.mark.parametrize("block_rows", [40, 10_000])
@@ -113,8 +114,12 @@ def test_stationary_shares_solve_the_linear_system(spark, block_rows):
 def test_agreement_groups_equal_a_comparison_of_all_pairs(spark, block_members):
     chance = random.Random(0)
     slots = [-1, 0, 63, *chance.sample(range(64, 10**6), 20)]
-    signs = {f"m{n:02}": {s: chance.random() < 0.5 for s in chance.sample(slots, 14)} for n in range(40)}
-    signs |= {"copy": signs["m03"], "second copy": signs["m03"], "short": {0: True}, "tiny": {0: True}}
+    signs = {
+        f"m{n:02}": {slot: chance.random() < 0.5 for slot in chance.sample(slots, 14)}
+        for n in range(40)
+    }
+    signs |= {"copy": signs["m03"], "second copy": signs["m03"]}
+    signs |= {"short": {0: True}, "tiny": {0: True}}
 
     def are_linked(a: str, b: str) -> bool:
         agree = [signs[a][slot] == signs[b][slot] for slot in signs[a].keys() & signs[b].keys()]

@@ -92,7 +92,8 @@ def test_a_bad_quote_is_set_aside_unchanged(spark, rig):
     rig.send([*QUOTES, BAD_QUOTE])
     rig.catch_up()
     rejects = rig.output.read(spark, REJECT_TOPIC)
-    assert values(rejects, "seq", "msg_key", "msg_value", "reason") == [(*BAD_QUOTE[:3], "not_json")]
+    found = values(rejects, "seq", "msg_key", "msg_value", "reason")
+    assert found == [(*BAD_QUOTE[:3], "not_json")]
     assert rig.events() == EVENTS
 
 
@@ -160,13 +161,19 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, rig):
 
 
 def test_messages_survive_the_kafka_record_layout(spark):
-    rows = [(7, "株_0.5", '{"é":1}', START, None, "dchange"), (8, None, None, START, "no_key", "bad")]
+    rows = [
+        (7, "株_0.5", '{"é":1}', START, None, EVENT_TOPIC),
+        (8, None, None, START, "no_key", REJECT_TOPIC),
+    ]
     columns = "seq long, msg_key string, msg_value string, log_time timestamp"
     messages = spark.createDataFrame(rows, f"{columns}, reason string, topic string")
     records = to_kafka_records(messages)
-    assert records.schema.simpleString() == (
-        "struct<topic:string,key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
-    )
+    assert dict(records.dtypes) == {
+        "topic": "string",
+        "key": "binary",
+        "value": "binary",
+        "headers": "array<struct<key:string,value:binary>>",
+    }
     offset = "bigint(string(headers[0].value)) AS offset"
     delivered = records.selectExpr("*", offset, f"timestamp'{START.isoformat()}' AS timestamp")
     assert_same_rows(from_kafka_records(delivered), messages)

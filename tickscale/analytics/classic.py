@@ -5,8 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tickscale.analytics.tracking import states_per_tick
 from tickscale.detection.detectors import Classic, IntrinsicClock
 from tickscale.detection.scan import scan
+from tickscale.detection.spans import SpanReport
 from tickscale.detection.trace import Selection, Trace
 from tickscale.sources.ticks import tick_timeline
 
@@ -44,9 +46,8 @@ def classic_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     The mode names the turn that is awaited: `DOWN` during a rise and `UP` during a fall.
     """
     columns = "scale double, seq bigint, ts timestamp, direction int, ext double, price double"
-    timeline = tick_timeline(ticks).select("ts", "price")
     mode = "if(direction = 1, 'DOWN', 'UP') AS mode"
-    states = scan(timeline, Classic(), scales, Trace.every_tick, columns)
+    states = states_per_tick(ticks, Classic(), scales, SpanReport(Trace.every_tick, columns))
     return states.selectExpr("instrument", "scale", "seq", "ts", mode, "ext AS x_ext", "price")
 
 

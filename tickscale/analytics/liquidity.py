@@ -25,8 +25,9 @@ def book_levels(messages: DataFrame) -> DataFrame:
     depth = F.try_sum("liquidity").over(Window.partitionBy(*side).orderBy("level_no"))
     return (
         quotes.dropDuplicates(["instrument", "seq"])
-        .selectExpr("*", "stack(2, 'bid', bids, 'ask', asks) AS (side, levels)")
-        .selectExpr(*side, "ts", "posexplode(levels) AS (place, level)")
+        .selectExpr("*", "stack(2, 'bid', bids, 'ask', asks) AS (side, book)")
+        .select(*side, "ts", "book.*")
+        .selectExpr(*side, "ts", "posexplode(arrays_zip(price, liquidity)) AS (place, level)")
         .selectExpr(*side, "place + 1 AS level_no", "ts", "level.price", "level.liquidity")
         .withColumn("depth", depth)
     )

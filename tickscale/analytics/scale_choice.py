@@ -11,6 +11,7 @@ from tickscale.detection.scan import scan
 from tickscale.detection.trace import Arrays, Trace
 from tickscale.functions.aggregates import sql_columns
 from tickscale.functions.clock import utc_date
+from tickscale.functions.series import scale_array
 from tickscale.scratch import materialize
 from tickscale.sources.ticks import tick_timeline, valid_ticks
 
@@ -21,7 +22,7 @@ def sweep_scales(ticks: DataFrame, steps: int = 250, steps_per_percent: int = 50
     """The tracker's number of reversals, and the last one, on an even grid of scales."""
     grid = [step_no / steps_per_percent for step_no in range(1, steps + 1)]
     columns = "scale double, reversals bigint, turn_seq bigint"
-    timeline = tick_timeline(ticks).select("price")
+    timeline = tick_timeline(ticks, row_weight=1 + steps / 100).select("price")
     return scan(timeline, Tracker(remember=["seq"]), grid, Trace.final_states, columns).selectExpr(
         "instrument",
         f"cast(rint(scale * {steps_per_percent}) AS int) AS step_no",
@@ -55,7 +56,7 @@ def calibrate_scales(
     if halvings < 1:
         raise ValueError("the search needs at least one halving")
     grid = _halving_grid(low, high, halvings)
-    scale_of_point = F.get(F.from_json(F.lit(str(grid)), "array<double>"), "point")
+    scale_of_point = F.get(scale_array(grid), "point")
     timeline = tick_timeline(ticks).select("price")
     target = (F.count_distinct(utc_date("ts")) * reversals_per_day).alias("target")
     search = valid_ticks(ticks).groupBy("instrument").agg(target)

@@ -13,6 +13,7 @@ from tickscale.detection.trace import Arrays, Trace
 from tickscale.functions.aggregates import sql_columns
 from tickscale.functions.clock import HOUR, micros_between, period_no
 from tickscale.functions.prices import percent_change
+from tickscale.functions.series import scale_array
 from tickscale.sources.ticks import tick_timeline, valid_ticks
 
 # A spike stands above both its neighbours, or below both, by more than these factors.
@@ -93,7 +94,7 @@ def quote_gaps(ticks: DataFrame, scales: Sequence[float], longer_than: int = HOU
     )
     before = F.lag("closing").over(Window.partitionBy("instrument").orderBy("period"))
     jump = percent_change(F.col("before.price"), F.col("opening.price"))
-    jumped = F.filter(F.lit(list(scales)).cast("array<double>"), lambda scale: scale < F.abs(jump))
+    jumped = F.filter(scale_array(scales), lambda scale: scale < F.abs(jump))
     return (
         periods.withColumn("before", before)
         .where(micros_between("before.ts", "opening.ts") > longer_than)

@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickscale.detection.detectors import Tracker
+from tickscale.detection.detectors import Detector, Tracker
 from tickscale.detection.scan import scan
+from tickscale.detection.spans import SpanReport
 from tickscale.detection.trace import Selection, Trace
 from tickscale.functions.prices import scaled_move
 from tickscale.sources.ticks import tick_timeline
@@ -17,16 +18,23 @@ STATE_COLUMNS = f"{_TREND}, ext double, price double"
 EVENT_COLUMNS = f"{_TREND}, is_seed boolean"
 
 
+def states_per_tick(
+    ticks: DataFrame, detector: Detector, scales: Sequence[float], report: SpanReport
+) -> DataFrame:
+    """Run any detector over the archive for a result with about one row per tick and scale."""
+    timeline = tick_timeline(ticks, row_weight=2).select("ts", "price")
+    return report.unfold(scan(timeline, detector, scales, report, report.packed_columns))
+
+
 def trend_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """The direction and both extrema after every tick, at every scale."""
-    timeline = tick_timeline(ticks).select("ts", "price")
-    return scan(timeline, Tracker(), scales, Trace.every_tick, STATE_COLUMNS)
+    return states_per_tick(ticks, Tracker(), scales, SpanReport(Trace.every_tick, STATE_COLUMNS))
 
 
 def changed_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """The trend states without consecutive duplicates: of A, B, A, A the first three stay."""
-    timeline = tick_timeline(ticks).select("ts", "price")
-    return scan(timeline, Tracker(), scales, Trace.changed_states, STATE_COLUMNS)
+    report = SpanReport(Trace.changed_states, STATE_COLUMNS)
+    return states_per_tick(ticks, Tracker(), scales, report)
 
 
 def latest_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
@@ -56,9 +64,9 @@ def scaled_moves(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     first tick has neither.
     """
     columns = "scale double, seq bigint, tick_no bigint, price double, prev_ext double, ext double"
-    timeline = tick_timeline(ticks).select("price")
+    before = states_per_tick(ticks, Tracker(), scales, SpanReport(_before_every_tick, columns))
     price = F.when(F.col("tick_no") > 1, F.col("price"))
-    return scan(timeline, Tracker(), scales, _before_every_tick, columns).select(
+    return before.select(
         "instrument",
         "scale",
         "seq",

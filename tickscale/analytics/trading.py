@@ -28,10 +28,11 @@ def returns_after_reversals(
     reversals = scan(timeline, Tracker(), scales, Trace.reversals, columns)
     prices = valid_ticks(ticks).selectExpr("instrument", "ts", "seq", "price AS later_price")
     last_quotes = prices.groupBy("instrument").agg(F.max("ts").alias("last_ts"))
+    due = F.expr(f"timestamp_micros(unix_micros(ts) + horizon_seconds * {SECOND}L)")
     probes = (
         materialize(reversals.join(last_quotes, "instrument"))
         .withColumn("horizon_seconds", F.explode(F.lit(list(horizons_seconds))))
-        .withColumn("ts", F.expr(f"timestamp_micros(unix_micros(ts) + horizon_seconds * {SECOND}L)"))
+        .withColumn("ts", due)
         .where("ts <= last_ts")
     )
     probe_ids = ("seq", "scale", "horizon_seconds")
@@ -98,12 +99,13 @@ def trade_scores(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     )
     series = Window.partitionBy(*SERIES).orderBy("segment")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    fall = F.expr("greatest(inner_fall, earlier_peak - opening - trough)")
     return (
         segments.withColumn("opening", F.zeroifnull(F.sum("total").over(earlier)))
         .withColumn("earlier_peak", F.max(F.expr("opening + peak")).over(earlier))
         .groupBy(*SERIES)
         .agg(
             *(F.sum(name).alias(name) for name in ("trades", "wins", "gain_pct", "loss_pct")),
-            F.expr("max(greatest(inner_fall, earlier_peak - opening - trough)) AS max_drawdown_pct"),
+            F.max(fall).alias("max_drawdown_pct"),
         )
     )

@@ -4,29 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickscale.detection.detectors import Tracker
+from tickscale import publishing
 from tickscale.detection.scan import scan
+from tickscale.detection.spans import SpanReport
+from tickscale.detection.trace import Trace
 from tickscale.functions.clock import utc_date
-from tickscale.publishing import PUBLISHED_COLUMNS, address_states, published_states, with_messages
+from tickscale.operators.timeline import Timeline
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
-from tickscale.sources.quotes import quote_timeline, rejected_quotes
+from tickscale.sources.quotes import screen_quotes
+from tickscale.sources.screening import accepted, parsed_once, rejected_messages
 from tickscale.sources.stored import Versions
 from tickscale.sources.tables import MESSAGE_COLUMNS
 
-_FOLDERS = ("feed", "quote_day")
+_QUOTE = ("instrument", "seq", "log_time", "ts", "price")
 
 
-def feed_messages(messages: DataFrame, scales: Sequence[float], strict: bool = False) -> DataFrame:
-    """The messages that the live application would publish, with their `feed` and `quote_day`.
+def feed_messages(quotes: DataFrame, scales: Sequence[float]) -> DataFrame:
+    """What the live application would publish for decoded quotes, with `feed` and `quote_day`.
 
     A late quote acts where it arrives, but its messages belong to its own day.
     """
-    quotes = quote_timeline(messages, "ts", "log_time", strict=strict)
-    states = scan(quotes, Tracker(), scales, published_states, f"{PUBLISHED_COLUMNS}, ts timestamp")
-    addressed = address_states(states, "feed", OVERSHOOT_FEED.name, DCHANGE_FEED.name)
-    # Sorting for the partitioned write comes first, while the rows hold no JSON text yet.
-    filed = addressed.withColumn("quote_day", utc_date("ts")).sortWithinPartitions(*_FOLDERS)
-    return with_messages(filed, "feed", DCHANGE_FEED.name).select(*MESSAGE_COLUMNS, *_FOLDERS)
+    timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=4)
+    report = SpanReport(Trace.changed_states, f"{publishing.COLUMNS}, ts timestamp")
+    spans = scan(timeline, publishing.TRACKER, scales, report, report.packed_columns)
+    feeds = OVERSHOOT_FEED.name, DCHANGE_FEED.name
+    messages = publishing.state_messages(spans, report, timeline.partitions, *feeds)
+    folders = messages.topic.alias("feed"), utc_date("ts").alias("quote_day")
+    return messages.select(*MESSAGE_COLUMNS, *folders)
 
 
 def backfill(
@@ -34,10 +38,11 @@ def backfill(
 ) -> DataFrame:
     """Write both feeds by day to `folder/feeds`, and bad quotes to `folder/rejected`.
 
-    A rerun replaces the earlier output at one stroke, as a new version. Returns what was written.
+    With `strict`, a bad quote stops the job before any feed is written. A rerun replaces the
+    earlier output at one stroke, as a new version. Returns the feeds as written.
     """
     spark = messages.sparkSession
-    if not strict:
-        Versions(spark, f"{folder}/rejected").replace(rejected_quotes(messages))
-    feeds = feed_messages(messages, scales, strict)
-    return Versions(spark, f"{folder}/feeds").replace(feeds, *_FOLDERS)
+    screened = parsed_once(screen_quotes(messages), _QUOTE)
+    Versions(spark, f"{folder}/rejected").replace(rejected_messages(screened))
+    feeds = feed_messages(accepted(screened, strict), scales)
+    return Versions(spark, f"{folder}/feeds").replace(feeds, "feed", "quote_day")

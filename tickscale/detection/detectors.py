@@ -51,6 +51,8 @@ class Detector(ABC):
 
     walk_fields = ("scale", "direction", "prev_ext", "ext")
     own_fields: dict[str, str] = {}
+    counters = ("reversals",)
+    flipped_by = {"direction": "reversals"}
 
     def __init__(self, remember: Sequence[str] = ()):
         self.remember = tuple(remember)
@@ -76,6 +78,15 @@ class Detector(ABC):
             **remembered,
         }
 
+    @property
+    def course_fields(self) -> set[str]:
+        """The fields in which two states must agree to change alike from then on.
+
+        Counters only add up, and a direction that the rule never reads is only flipped.
+        """
+        passive = {*self.counters, *self.flipped_by} - {*self.walk_fields}
+        return self.state_fields.keys() - passive
+
     def advance(self, ticks: Arrays, state: Arrays, is_final: bool = False) -> Trace:
         """Apply a chunk of ticks, at least one, to the series in `state`."""
         is_fresh = state["direction"] == 0
@@ -238,6 +249,7 @@ class IntrinsicClock(Classic):
     """The classic rule, with an event at each reversal and each further move of one scale."""
 
     own_fields = {"event_price": "double", "event_no": "bigint"}
+    counters = ("reversals", "event_no")
 
     def _describe(self, trace):
         super()._describe(trace)

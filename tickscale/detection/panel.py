@@ -1,6 +1,7 @@
 """Several detectors that go over the same ticks in one scan."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from tickscale.detection.detectors import Detector
 from tickscale.detection.trace import Arrays, Trace
@@ -33,12 +34,15 @@ class Panel:
 
     def __init__(self, **members: Detector):
         self.members = members
-        self.remember = tuple(column for each in members.values() for column in each.remember)
-        self.state_fields = {
-            _field(member, name): sql_type
-            for member, detector in members.items()
-            for name, sql_type in detector.state_fields.items()
-        }
+        self.remember, self.counters, self.course_fields = [], [], set()
+        self.state_fields, self.flipped_by = {}, {}
+        for member, detector in members.items():
+            own = partial(_field, member)
+            self.remember += detector.remember
+            self.counters += map(own, detector.counters)
+            self.course_fields.update(map(own, detector.course_fields))
+            self.state_fields |= {own(name): kind for name, kind in detector.state_fields.items()}
+            self.flipped_by |= {own(name): own(by) for name, by in detector.flipped_by.items()}
 
     def advance(self, ticks: Arrays, state: Arrays, is_final: bool = False) -> PanelTrace:
         """Apply a chunk of ticks to every member."""

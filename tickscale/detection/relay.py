@@ -1,169 +1,164 @@
-"""Finding the state in which each segment of a long history starts.
+"""Finding the exact state in which each segment of a long history starts.
 
-A detector's state depends on all earlier ticks, so some work on one series has to be serial. The
-relay keeps that part small:
+A detector's state depends on all earlier ticks, so it has to be handed from segment to segment:
 
-1. In parallel, every segment is thinned to a digest: the ticks that could change any state at all.
-2. The digests are walked in order, separately for each band of similar scales. One lap, and so
-   one task, covers a bounded number of segments, and its result is stored before the next starts.
-
-The scan then runs all segments in parallel from these exact states.
+1. In parallel, every segment is thinned to digests, one for each octave of scales.
+2. One task per octave walks a lap of consecutive digests. A lap has a bounded number of ticks.
+3. If a history needs several laps, they all run at once from guessed states. Detectors forget
+   their start after a few reversals, so rerunning only the laps that did not begin where their
+   predecessor ended soon joins them all up. At worst, one more lap is settled per attempt.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tickscale.detection.detectors import calm_share
+from tickscale.detection.digests import digests
 from tickscale.detection.tasks import (
     ENTRY,
     Lanes,
-    distinct_chunks,
     evenly_sized,
+    keyed_schema,
     record_batch,
     sorted_groups,
     with_entry_rows,
 )
 from tickscale.detection.trace import Arrays
-from tickscale.functions.clock import floor_div
+from tickscale.functions.aggregates import latest_by
+from tickscale.functions.series import scale_array
 from tickscale.operators.timeline import Timeline
-from tickscale.scratch import materialize, scratch_folder, write_table
-
-LAP_SEGMENTS_SETTING = "spark.tickscale.lapSegments"
-DEFAULT_LAP_SEGMENTS = 256
-
-
-def decisive_ticks(prices: np.ndarray, scale: float, offset: float = 0.0) -> np.ndarray:
-    """Mark the ticks that could change a series of at least this scale, whatever its state.
-
-    A calm stretch is a run of prices within one cell of a logarithmic grid that is finer than the
-    scale. Once a series' extremum lies in the cell it cannot reverse there, so only the stretch's
-    first change can be a reversal, and that happens at a price which is new to the stretch. From
-    one new price to the next, a trend can only extend, which no price does twice.
-    """
-    index = np.arange(len(prices))
-    width = math.log1p(calm_share(scale))
-    if width <= 0:
-        return np.ones(len(prices), bool)
-    cell = np.floor(np.log(prices) / width + offset)
-    stretch_start = np.maximum.accumulate(index * (cell != np.roll(cell, 1)))
-
-    by_price = np.argsort(prices, kind="stable")
-    repeats = prices[by_price[1:]] == prices[by_price[:-1]]
-    last_seen = np.full(len(prices), -1)
-    last_seen[by_price[1:][repeats]] = by_price[:-1][repeats]
-
-    last_new_price = np.maximum.accumulate(index * (last_seen < stretch_start))
-    return last_seen <= last_new_price
-
-
-def scale_bands(scales: Iterable[float]) -> list[tuple[float, ...]]:
-    """Group scales by octave, finest first."""
-    return [tuple(band) for _, band in groupby(sorted(scales), lambda s: math.frexp(s)[1])]
-
-
-def relay_entry_states(ticks: Timeline, lanes: Lanes, opening: DataFrame | None) -> DataFrame:
-    """One row per series and segment, except a key's first segment, with the state on entry.
-
-    `opening` holds the states, if any, in which the first segments start.
-    """
-    spark = ticks.rows.sparkSession
-    lap_segments = int(spark.conf.get(LAP_SEGMENTS_SETTING, None) or DEFAULT_LAP_SEGMENTS)
-    lap_of_segment = floor_div(F.col("segment"), lap_segments)
-    laps = range(-ticks.cuts.most // lap_segments, 0)
-    digests = _digests(ticks, lanes).withColumn("lap", lap_of_segment)
-    if len(laps) > 1:
-        digests = materialize(digests, "lap")
-
-    folder = scratch_folder(spark, "entry-states")
-    known = [] if opening is None else [opening]
-    handed_over = []
-    for lap in laps:
-        entries = [states.where(lap_of_segment == lap) for states in known + handed_over]
-        walked = _run_lap(digests.where(F.col("lap") == lap).drop("lap"), entries, ticks, lanes)
-        handed_over = [write_table(walked, f"{folder}/lap={lap}")]
-    return spark.read.schema(walked.schema).parquet(folder).drop("lap")
-
-
-def _key_fields(ticks: Timeline) -> list[StructField]:
-    return [StructField(name, ticks.rows.schema[name].dataType) for name in ticks.keys]
-
-
-def _digests(ticks: Timeline, lanes: Lanes) -> DataFrame:
-    """One row per chunk and band, with the decisive ticks packed into arrays."""
-    columns = sorted({"price", "seq", *lanes.detector.remember} - {"tick_no"})
-    types = {name: ticks.rows.schema[name].dataType for name in columns} | {"tick_no": LongType()}
-    schema = StructType(
-        _key_fields(ticks)
-        + StructType.fromDDL("segment int, chunk_no int, band int").fields
-        + [StructField(name, ArrayType(kind, False)) for name, kind in types.items()]
-    )
-    group = (*ticks.keys, "segment")
-    finest = [band[0] for band in scale_bands(lanes.scales)]
-    thin = partial(_thin_partition, group, ticks.order, finest, to_arrow_schema(schema))
-    all_but_last = ticks.select(*columns).rows.where("segment < 0")
-    return ticks.sorted_by_segment(all_but_last).mapInArrow(thin, schema)
-
-
-def _thin_partition(
-    group: tuple[str, ...],
-    order: tuple[str, ...],
-    finest_by_band: list[float],
-    schema: pa.Schema,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    bands = np.arange(len(finest_by_band))
-    for key, _, pieces in sorted_groups(batches, group):
-        for chunk_no, ticks in enumerate(distinct_chunks(pieces, order)):
-            kept = list(_thin_by_band(ticks["price"], finest_by_band))
-            offsets = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
-            at = np.concatenate(kept)
-            flat = {name: values[at] for name, values in ticks.items()} | {"tick_no": at + 1}
-            lists = {name: pa.ListArray.from_arrays(offsets, x) for name, x in flat.items()}
-            yield record_batch(schema, key | {"chunk_no": chunk_no}, lists | {"band": bands})
-
-
-def _thin_by_band(prices: np.ndarray, finest_by_band: list[float]) -> Iterator[np.ndarray]:
-    """The indexes that each band needs. The last tick always stays, as the state records it."""
-    kept = np.arange(len(prices))
-    for scale in finest_by_band:
-        # A second, shifted grid calms prices that flicker across a cell border of the first.
-        for offset in (0.0, 0.5) if scale == finest_by_band[0] else (0.0,):
-            is_kept = decisive_ticks(prices[kept], scale, offset)
-            is_kept[-1] = True
-            kept = kept[is_kept]
-        yield kept
-
-
-def _run_lap(
-    digests: DataFrame, entries: list[DataFrame], ticks: Timeline, lanes: Lanes
-) -> DataFrame:
-    bands = [replace(lanes, scales=scales) for scales in scale_bands(lanes.scales)]
-    band_of_scale = sum((F.col("scale") >= band.scales[0]).cast("int") for band in bands) - 1
-    banded = (
-        states.select(*ticks.keys, band_of_scale.alias("band"), lanes.entry_column(states))
-        for states in entries
-    )
-    digests = with_entry_rows(digests, [states.where("band >= 0") for states in banded])
-
-    state_ddl = ", ".join(f"{name} {kind}" for name, kind in lanes.detector.state_fields.items())
-    schema = StructType(_key_fields(ticks) + StructType.fromDDL(f"segment int, {state_ddl}").fields)
-    group = (*ticks.keys, "band")
-    return (
-        digests.repartition(ticks.partitions, *group)
-        .sortWithinPartitions(*group, "segment", "chunk_no")
-        .drop("chunk_no")
-        .mapInArrow(partial(_walk_partition, group, bands, to_arrow_schema(schema)), schema)
-    )
+from tickscale.scratch import materialize
+
+LAP_TICKS_SETTING = "spark.tickscale.lapTicks"
+
+# Walking so many packed ticks for one octave takes about as long as scanning one full segment.
+DEFAULT_LAP_TICKS = 32_000_000
+
+
+class Relay:
+    """The hand-over of states between the segments of a timeline."""
+
+    def __init__(self, ticks: Timeline, lanes: Lanes):
+        self.ticks, self.lanes = ticks, lanes
+        octaves = groupby(sorted(lanes.scales), lambda scale: math.frexp(scale)[1])
+        self.bands = [tuple(scales) for _, scales in octaves]
+
+    def entry_states(self, saved: DataFrame | None) -> DataFrame:
+        """One row per series and segment, except a key's first, which starts from `saved`."""
+        spark = self.ticks.rows.sparkSession
+        lap_ticks = int(spark.conf.get(LAP_TICKS_SETTING, None) or DEFAULT_LAP_TICKS)
+        columns = sorted({"price", "seq", *self.lanes.detector.remember} - {"tick_no"})
+        thinned = digests(self.ticks, [band[0] for band in self.bands], columns)
+        entries = [] if saved is None else [saved.withColumn("lap", F.lit(0))]
+        if self.ticks.cuts.longest_key <= lap_ticks:
+            return self._walk(thinned.withColumn("lap", F.lit(0)), entries, self.lanes.only_saved)
+
+        thinned = materialize(thinned)
+        laps = materialize(self._plan_laps(thinned, lap_ticks))
+        thinned = thinned.join(laps.drop("ticks_before"), [*self.ticks.keys, "band", "segment"])
+        runs = self._join_up(thinned, self._first_guesses(laps, saved))
+        return self._walk(thinned, [*entries, self._handed_on(runs)], self.lanes.only_saved)
+
+    @property
+    def _band_of_scale(self) -> Column:
+        borders = (F.col("scale") >= band[0] for band in self.bands[1:])
+        return sum((is_above.cast("int") for is_above in borders), F.lit(0)).alias("band")
+
+    def _plan_laps(self, thinned: DataFrame, lap_ticks: int) -> DataFrame:
+        """The `lap` of each segment in each band, and how many ticks come before the segment."""
+        segments = Window.partitionBy(*self.ticks.keys, "band").orderBy("segment")
+        earlier = segments.rowsBetween(Window.unboundedPreceding, -1)
+        kept, seen = (
+            F.zeroifnull(F.sum(F.sum(size)).over(earlier))
+            for size in (F.array_size("tick_no"), F.array_max("tick_no"))
+        )
+        return thinned.groupBy(*self.ticks.keys, "band", "segment").agg(
+            (kept / lap_ticks).cast("int").alias("lap"), seen.alias("ticks_before")
+        )
+
+    def _first_guesses(self, laps: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """An entry state for every series and lap: the true one for lap 0, else a fresh one."""
+        keys = list(self.ticks.keys)
+        scale = F.explode(F.get(F.array(*map(scale_array, self.bands)), "band")).alias("scale")
+        starts = laps.groupBy(*keys, "band", "lap").agg(F.min("ticks_before").alias("tick_no"))
+        fresh = starts.select(*keys, scale, "lap", "tick_no")
+        if saved is None:
+            return fresh
+        known = fresh.join(saved, [*keys, "scale"], "inner" if self.lanes.only_saved else "left")
+        fields = saved.drop(*keys, "scale").columns
+        true_start = {name: F.zeroifnull(F.when(known.lap == 0, known[name])) for name in fields}
+        return known.withColumns(true_start)
+
+    def _join_up(self, thinned: DataFrame, entries: DataFrame) -> DataFrame:
+        """Run laps until each starts where the one before it ends; give their exit states."""
+        detector = self.lanes.detector
+        lane = [*self.ticks.keys, "scale", "lap"]
+        fields = [name for name in detector.state_fields if name != "scale"]
+        in_order = Window.partitionBy(*self.ticks.keys, "scale").orderBy("lap")
+        runs = None
+        for attempt in count():
+            entries = materialize(entries)
+            if entries.isEmpty() and runs is not None:
+                return runs
+            due = entries.select(*self.ticks.keys, self._band_of_scale, "lap")
+            walked = self._walk(thinned.join(due, due.columns, "left_semi"), [entries], True)
+            exits = walked.groupBy(*lane).agg(*latest_by("segment", *fields))
+            rerun = exits.join(entries.select(*lane, self._course(entries).alias("entered")), lane)
+            if runs is not None:
+                rerun = rerun.unionByName(runs.join(entries, lane, "left_anti"))
+            runs = materialize(rerun)
+
+            # After the first attempt, a lap waits while its predecessor is itself being rerun.
+            is_gap = F.lead("entered").over(in_order) != self._course(runs)
+            must_wait = F.lag("is_gap", 1, False).over(in_order) & F.lit(attempt > 0)
+            entries = (
+                runs.withColumn("is_gap", is_gap)
+                .withColumns({"must_wait": must_wait, "lap": F.lead("lap").over(in_order)})
+                .where("is_gap AND NOT must_wait")
+                .drop(*detector.counters)
+            )
+
+    def _course(self, states: DataFrame) -> Column:
+        """The part of a state that decides how a series goes on."""
+        return self.lanes.state_struct(states, sorted(self.lanes.detector.course_fields))
+
+    def _handed_on(self, runs: DataFrame) -> DataFrame:
+        """Turn exit states, whose counters cover one lap each, into the next laps' entries."""
+        in_order = Window.partitionBy(*self.ticks.keys, "scale").orderBy("lap")
+        detector = self.lanes.detector
+        exact = {name: F.sum(name).over(in_order) for name in detector.counters}
+        for direction, reversals in detector.flipped_by.items():
+            flips = exact[reversals] - F.first(reversals).over(in_order)
+            exact[direction] = F.first(direction).over(in_order) * (1 - 2 * (flips % 2))
+        next_lap = F.lead("lap").over(in_order)
+        return runs.withColumns(exact | {"lap": next_lap}).where("lap IS NOT NULL")
+
+    def _walk(self, thinned: DataFrame, entries: list[DataFrame], only_saved: bool) -> DataFrame:
+        """Walk every lap from its entry states, giving the state on entry to each next segment."""
+        keys = self.ticks.keys
+        group = (*keys, "band", "lap")
+        entry_rows = [
+            states.select(*keys, self._band_of_scale, "lap", self.lanes.entry_column(states))
+            for states in entries
+        ]
+        fields = (f"{name} {kind}" for name, kind in self.lanes.detector.state_fields.items())
+        schema = keyed_schema(self.ticks, ", ".join(["lap int", "segment int", *fields]))
+        bands = [replace(self.lanes, scales=band, only_saved=only_saved) for band in self.bands]
+        return (
+            with_entry_rows(thinned, entry_rows)
+            .repartition(self.ticks.partitions, *group)
+            .sortWithinPartitions(*group, "segment", "chunk_no")
+            .drop("chunk_no")
+            .mapInArrow(partial(_walk_partition, group, bands, to_arrow_schema(schema)), schema)
+        )
 
 
 def _walk_partition(
@@ -173,8 +168,8 @@ def _walk_partition(
         for key, saved, pieces in sorted_groups(batches, group):
             lanes = bands[key["band"]]
             state = lanes.open(saved)
-            for segment, digests in groupby(_unpacked(pieces), lambda digest: digest[0]):
-                for trace in lanes.follow(state, (ticks for _, ticks in digests), False):
+            for segment, chunks in groupby(_unpacked(pieces), itemgetter(0)):
+                for trace in lanes.follow(state, map(itemgetter(1), chunks), to_the_end=False):
                     state = trace.exit_state
                 yield record_batch(schema, key | {"segment": segment + 1}, state)
 

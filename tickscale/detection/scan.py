@@ -7,16 +7,16 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickscale.detection.detectors import Detector
 from tickscale.detection.panel import Panel
-from tickscale.detection.relay import relay_entry_states
+from tickscale.detection.relay import Relay
 from tickscale.detection.tasks import (
     Lanes,
     Report,
     distinct_chunks,
     evenly_sized,
+    keyed_schema,
     numbers_as_times,
     record_batch,
     sorted_groups,
@@ -26,6 +26,9 @@ from tickscale.detection.tasks import (
 )
 from tickscale.operators.timeline import Timeline
 from tickscale.scales import checked_scales
+from tickscale.scratch import materialize
+
+SAVED_FIELDS = ("scale", "direction", "prev_ext", "ext")
 
 
 def scan(
@@ -42,24 +45,26 @@ def scan(
 
     `ticks` needs `seq` and `price`; its other columns, numbers or timestamps, are passed on to the
     report. Copies count once. The result has the keys and the DDL `columns`, which may include
-    `segment`. Series continue from their row in `saved`, if they have one, and with `only_saved`
-    no other series are run.
+    `segment`. Series continue from the `SAVED_FIELDS` of their row in `saved`, if they have one;
+    a row with just a scale starts afresh. With `only_saved` no other series are run.
 
     A tick is shuffled once, not once per scale, and only reported rows return to the JVM. The
     segments of a long history run in parallel, from entry states that the relay supplies.
     """
     lanes = Lanes(detector, checked_scales(scales), only_saved)
     ticks = replace(ticks, rows=times_as_numbers(ticks.rows))
-    opening = None if saved is None else ticks.at_start(times_as_numbers(saved))
-    entries = [] if opening is None else [opening]
+    entries = []
+    if saved is not None:
+        saved = saved.select(*ticks.keys, *(name for name in SAVED_FIELDS if name in saved.columns))
+        entries.append(ticks.at_start(saved))
     if ticks.is_split and lanes.scales:
-        entries.append(relay_entry_states(ticks, lanes, opening))
+        entries.append(materialize(Relay(ticks, lanes).entry_states(saved)))
 
     group = (*ticks.keys, "segment")
     rows = with_entry_rows(
         ticks.rows, [states.select(*group, lanes.entry_column(states)) for states in entries]
     )
-    schema = StructType([*rows.select(*ticks.keys).schema, *StructType.fromDDL(columns)])
+    schema = keyed_schema(ticks, columns)
     returned = task_schema(schema)
     task = partial(_scan_partition, group, ticks.order, lanes, report, to_arrow_schema(returned))
     return numbers_as_times(ticks.sorted_by_segment(rows).mapInArrow(task, returned), schema)

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from tickscale.detection.detectors import NUMPY_TYPES, Detector
 from tickscale.detection.panel import Panel
 from tickscale.detection.trace import Arrays, Selection, Trace
+from tickscale.operators.timeline import Timeline
 
 Report = Callable[[Trace], Arrays | Selection]
 
@@ -62,13 +63,16 @@ class Lanes:
             yield trace
             state = trace.exit_state
 
+    def state_struct(self, states: DataFrame, names: Iterable[str]) -> Column:
+        """These state fields of each row of `states`, with 0 for those that it lacks."""
+        kinds = self.detector.state_fields
+        values = {name: name if name in states.columns else 0 for name in names}
+        fields = (f"cast({value} AS {kinds[name]}) AS {name}" for name, value in values.items())
+        return F.expr(f"struct({', '.join(fields)})")
+
     def entry_column(self, states: DataFrame) -> Column:
-        """Wrap each row of `states` as an entry state; the fields that it lacks are 0."""
-        fields = (
-            (F.col(name) if name in states.columns else F.lit(0)).cast(kind).alias(name)
-            for name, kind in self.detector.state_fields.items()
-        )
-        return F.array(F.struct(*fields)).alias(ENTRY)
+        """Wrap each row of `states` as an entry state."""
+        return F.array(self.state_struct(states, self.detector.state_fields)).alias(ENTRY)
 
 
 def with_entry_rows(rows: DataFrame, entries: Sequence[DataFrame]) -> DataFrame:
@@ -90,6 +94,12 @@ def numbers_as_times(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({name: F.timestamp_micros(name) for name in _time_columns(schema)})
 
 
+def keyed_schema(ticks: Timeline, columns: str) -> StructType:
+    """A timeline's keys followed by the DDL `columns`."""
+    keys = (StructField(name, ticks.rows.schema[name].dataType) for name in ticks.keys)
+    return StructType([*keys, *StructType.fromDDL(columns)])
+
+
 def task_schema(schema: StructType) -> StructType:
     """A schema as tasks see it, with microseconds for timestamps and every column nullable."""
     times = _time_columns(schema)

@@ -35,6 +35,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends. Only for folders that the caller made."""
+        self._files.deleteOnExit(self._location)
+
     def remove(self) -> None:
         """Delete the folder with everything in it. Only for folders that the caller made."""
         self._files.delete(self._location, True)

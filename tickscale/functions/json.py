@@ -27,4 +27,4 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str
     schema = f"array<struct<{fields}, {_END_FIELD} boolean>>"
     parsed = rows.withColumn(name, computed_once(F.from_json(framed, schema, _STANDARD_JSON)))
     is_whole = (F.array_size(name) == 2) & F.get(name, 1)[_END_FIELD]
-    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0)))
+    return parsed.withColumn(name, computed_once(F.when(is_whole, F.get(name, 0))))

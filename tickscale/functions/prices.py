@@ -5,7 +5,6 @@ bit, and with it the outcome for a price that stands exactly at a threshold.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def is_finite_positive(number: Column) -> Column:

@@ -1,9 +1,17 @@
 """Series keys: an instrument and a scale joined into one message key, such as `EUR_USD_0.5`."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def scale_array(scales: Iterable[float]) -> Column:
+    """A literal array of doubles. One JSON text is far cheaper to build than a literal each."""
+    return F.from_json(F.lit(json.dumps(list(scales))), "array<double>")
+
+
 def scale_text(scale: Column) -> Column:
     """A positive number in its shortest decimal form with a fraction: 5.0, 0.25, 0.0001."""
     text = scale.cast("string")

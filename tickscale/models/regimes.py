@@ -123,7 +123,9 @@ def fit_regimes(blocks: DataFrame, max_passes: int = 15, tolerance: float = 2e-3
 
 def label_blocks(blocks: DataFrame, model: RegimeModel) -> DataFrame:
     """Each leg's likeliest `regime` and its `probability`, given the legs before and after it."""
-    columns = "instrument string, scale double, confirm_seq bigint, regime string, probability double"
+    columns = """
+        instrument string, scale double, confirm_seq bigint, regime string, probability double
+    """
     return blocks.mapInArrow(partial(_labels, model), columns)
 
 

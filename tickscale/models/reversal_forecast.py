@@ -65,7 +65,7 @@ def _with_empty_hours(counts: DataFrame, start: int, cutoff: int, end: int) -> D
 
 
 def _usual_counts(training: DataFrame) -> list[float]:
-    """The mean count in each slot, pulled a little towards the overall mean; empty without events."""
+    """Each slot's mean count, pulled a little towards the overall mean; empty without events."""
     slots = training.groupBy("slot").agg(F.sum("actual"), F.count("*")).collect()
     seen = {slot: (events, hours) for slot, events, hours in slots}
     total = sum(events for events, _ in seen.values())

@@ -12,6 +12,7 @@ from tickscale.detection.scan import scan
 from tickscale.detection.trace import Arrays, Trace
 from tickscale.functions.aggregates import latest_by
 from tickscale.functions.clock import DAY, HOUR, date_of_day_no, period_no
+from tickscale.functions.series import scale_array
 from tickscale.scales import checked_scales
 from tickscale.sources.ticks import tick_timeline
 
@@ -60,7 +61,7 @@ def walk_forward_weights(
     days = hours.groupBy("instrument").applyInArrow(
         lambda history: _walk_forward(history, np.array(penalties)), _DAY_COLUMNS
     )
-    scale_list = F.lit(list(checked_scales(scales))).cast("array<double>")
+    scale_list = scale_array(checked_scales(scales))
     return days.select(
         "instrument",
         date_of_day_no(F.col("day_no")).alias("quote_day"),

@@ -26,7 +26,7 @@ MAX_SEGMENT_ROWS = 4_000_000
 MIN_TASK_ROWS = 75_000
 
 SAMPLES_PER_SEGMENT = 32
-MAX_BROADCAST_CUTS = 1_000_000
+MAX_BROADCAST_CUTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,13 @@ class Cuts:
     """Where the long sequences are cut.
 
     `table` has one row per long key with `cuts`: the position of the last row of each segment but
-    the final one, latest first. `most` is the greatest number of cuts of one key.
+    the final one, latest first. `most` is the greatest number of cuts of one key, and
+    `longest_key` its greatest number of rows.
     """
 
     table: DataFrame
     most: int
+    longest_key: int
 
 
 @dataclass(frozen=True)
@@ -64,25 +66,28 @@ class Timeline:
         *,
         sized_by: DataFrame | None = None,
         costly: bool = False,
+        row_weight: float = 1,
     ) -> Timeline:
         """Count the rows of each key, and cut the keys that have too many for one task.
 
         `sized_by` is a frame with about as many rows per key that is cheaper to count. `costly`
         says that `rows` are better stored than computed again, should they be needed twice.
+        `row_weight` makes segments smaller where a row causes that many times the usual work.
         """
         keys, order = tuple(keys), tuple(order)
         spark = rows.sparkSession
-        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-        total, longest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
-        limit = _segment_rows(spark, total)
-        partitions = _partition_count(spark, total)
-        if longest <= limit:
+        counted = rows if sized_by is None else sized_by
+        total, sizes = counted.count(), counted.groupBy(*keys).count()
+        limit = _segment_rows(spark, total, row_weight)
+        partitions = _partition_count(spark, round(total * row_weight))
+        if total <= limit or (longest := sizes.agg(F.max("count")).first()[0]) <= limit:
             return cls(rows.withColumn("segment", F.lit(0)), keys, order, partitions)
 
         if costly:
             rows = materialize(rows)
         long_keys = sizes.where(F.col("count") > limit).select(*keys)
-        cuts, has_pile_of_copies = _sample_cuts(rows, long_keys, order, limit)
+        table, most, has_pile_of_copies = _sample_cuts(rows, long_keys, order, limit)
+        cuts = Cuts(table, most, longest)
         if has_pile_of_copies:
             rows = rows.dropDuplicates([*keys, *order])
         return cls(_with_segment(rows, keys, order, cuts), keys, order, partitions, cuts)
@@ -176,9 +181,9 @@ class Timeline:
         return replace(self, rows=rows)
 
 
-def _segment_rows(spark: SparkSession, total: int) -> int:
-    share = min(max(total // task_slots(spark), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, None) or share)
+def _segment_rows(spark: SparkSession, total: int, row_weight: float) -> int:
+    share = min(max(total * row_weight / task_slots(spark), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
+    return int(spark.conf.get(SEGMENT_ROWS_SETTING, None) or share / row_weight)
 
 
 def _partition_count(spark: SparkSession, total: int) -> int:
@@ -190,8 +195,8 @@ def _partition_count(spark: SparkSession, total: int) -> int:
 
 def _sample_cuts(
     rows: DataFrame, long_keys: DataFrame, order: tuple[str, ...], limit: int
-) -> tuple[Cuts, bool]:
-    """Choose cuts from a sample, and say whether the copies of one row could fill a segment.
+) -> tuple[DataFrame, int, bool]:
+    """From a sample: the cuts, the most of one key, and whether one row's copies fill a segment.
 
     Segments aim at half the limit, which leaves room for sampling error. Each ends at a sampled
     row or holds the last one, so none is empty.
@@ -220,7 +225,7 @@ def _sample_cuts(
     table = table.where(size > 0).drop("copies")
     if count <= MAX_BROADCAST_CUTS:
         table = F.broadcast(table)
-    return Cuts(table, most), copies > stride
+    return table, most, copies > stride
 
 
 def _with_segment(

@@ -1,5 +1,5 @@
 """Ready-made queries over a data folder, each a function of `(spark, data_dir)`.
 
-A query that writes takes an `output_dir`; without one it writes to a fresh folder under
-`spark.checkpoint.dir`. Where SQL can state a query's result, `sql/<query>.sql` does so for DuckDB.
+A query that writes uses a fresh folder under `spark.checkpoint.dir`, unless it is given an
+`output_dir`. Where SQL can state a query's result, `sql/<query>.sql` does so for DuckDB.
 """

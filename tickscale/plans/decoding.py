@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickscale.analytics import liquidity
 from tickscale.scratch import scratch_folder
 from tickscale.sources import quotes, ticks
-from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
-from tickscale.sources.screening import verdict_counts
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, Feed
+from tickscale.sources.screening import accepted, parsed_once, rejected_messages, verdict_counts
 from tickscale.sources.stored import Versions
 from tickscale.sources.tables import MarketData
 
@@ -19,6 +19,14 @@ def _set_aside(rejects: DataFrame, output_dir: str | None) -> DataFrame:
     return Versions(spark, output_dir or scratch_folder(spark, "quarantine")).replace(rejects)
 
 
+def _decoded(feed: Feed, messages: DataFrame, output_dir: str | None, strict: bool) -> DataFrame:
+    if strict:
+        return feed.decode(messages, strict)
+    screened = parsed_once(feed.screen(messages), feed.columns)
+    _set_aside(rejected_messages(screened), output_dir)
+    return accepted(screened).select(*feed.columns).distinct()
+
+
 def quotes_decode(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Time, top of book and mid price of every good quote; `strict` fails on a bad one."""
     return quotes.decode_quotes(MarketData(spark, data_dir).pricing(), strict)
@@ -28,7 +36,8 @@ def quotes_quarantine(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write every quote message that cannot be decoded to a folder, with the reason."""
-    return _set_aside(quotes.rejected_quotes(MarketData(spark, data_dir).pricing()), output_dir)
+    screened = quotes.screen_quotes(MarketData(spark, data_dir).pricing())
+    return _set_aside(rejected_messages(screened), output_dir)
 
 
 def book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +60,7 @@ def overshoot_feed_decode(
 ) -> DataFrame:
     """Published trend states as typed rows; bad messages are set aside or stop the job."""
     messages = MarketData(spark, data_dir).overshoot_feed()
-    if not strict:
-        _set_aside(OVERSHOOT_FEED.rejected(messages), output_dir)
-    return OVERSHOOT_FEED.decode(messages, strict)
+    return _decoded(OVERSHOOT_FEED, messages, output_dir, strict)
 
 
 def dchange_feed_decode(
@@ -61,9 +68,7 @@ def dchange_feed_decode(
 ) -> DataFrame:
     """Published directional changes as typed rows; bad messages are set aside or stop the job."""
     messages = MarketData(spark, data_dir).dchange_feed()
-    if not strict:
-        _set_aside(DCHANGE_FEED.rejected(messages), output_dir)
-    return DCHANGE_FEED.decode(messages, strict)
+    return _decoded(DCHANGE_FEED, messages, output_dir, strict)
 
 
 def input_quality(spark: SparkSession, data_dir: str) -> DataFrame:

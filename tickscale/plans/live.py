@@ -1,4 +1,4 @@
-"""Queries that replay a stored log through a live job, in several micro-batches."""
+"""Queries that replay a stored log through a live job, in two or more micro-batches."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickscale.analytics.tracking import latest_states
 from tickscale.functions.aggregates import sql_columns
 from tickscale.publishing import summarize_messages
-from tickscale.scratch import materialize, scratch_folder, write_table
+from tickscale.scratch import materialize, scratch_folder
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.tables import MarketData, seq_range
 from tickscale.sources.topics import (
@@ -27,13 +27,13 @@ BROKER_SETTING = "spark.tickscale.bootstrapServers"
 
 
 def _replayed(
-    make_job: Callable[..., StreamJob], log: DataFrame, topic: str, **options
+    make_job: Callable[..., StreamJob], log: DataFrame, topic: str, min_batches: int = 2, **options
 ) -> DataFrame:
     """Play a log through a job that writes to a folder, and return the job's result."""
     spark = log.sparkSession
     replay = Replay(spark)
     job = make_job(spark, replay.settings(**options), scratch_folder(spark, "output"))
-    return replay.play(log, topic, job)
+    return replay.play(log, topic, job, min_batches)
 
 
 def _published(
@@ -145,7 +145,7 @@ def history_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm every series up on the tick archive, then follow the live quotes without reseeding."""
     data = MarketData(spark, data_dir)
     scales, states = data.scales(), scratch_folder(spark, "archive-states")
-    write_table(latest_states(data.ticks(), scales), states)
+    latest_states(data.ticks(), scales).write.parquet(states)
     warmed_up = partial(quote_jobs.append_directional_changes, saved_states=states)
     return _replayed(warmed_up, data.pricing(), QUOTE_TOPIC, scales=scales)
 
@@ -154,13 +154,13 @@ def overshoot_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every series' current trend state up to date from the quote stream."""
     data = MarketData(spark, data_dir)
     job = quote_jobs.maintain_state_table
-    return _replayed(job, data.pricing(), QUOTE_TOPIC, scales=data.scales())
+    return _replayed(job, data.pricing(), QUOTE_TOPIC, min_batches=3, scales=data.scales())
 
 
 def dchange_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every series' latest directional change up to date from the state stream."""
     states = MarketData(spark, data_dir).overshoot_feed()
-    return _replayed(feed_jobs.maintain_flip_table, states, STATE_TOPIC)
+    return _replayed(feed_jobs.maintain_flip_table, states, STATE_TOPIC, min_batches=3)
 
 
 def stream_quotes_to_archive(

@@ -9,5 +9,6 @@ WITH sides AS (
            (unnest(entries) ->> '$.liquidity')::BIGINT AS liquidity
     FROM sides
 )
-SELECT *, sum(liquidity) OVER (PARTITION BY instrument, seq, side ORDER BY level_no)::BIGINT AS depth
+SELECT *,
+       sum(liquidity) OVER (PARTITION BY instrument, seq, side ORDER BY level_no)::BIGINT AS depth
 FROM levels

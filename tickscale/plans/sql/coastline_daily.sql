@@ -6,7 +6,8 @@ WITH legs AS (
 )
 SELECT instrument, scale, log_day, count(*) AS legs, sum(size) AS coastline_pct,
        max(size) AS longest_pct,
-       sum(sum(size)) OVER (PARTITION BY instrument, scale ORDER BY log_day) AS running_coastline_pct
+       sum(sum(size)) OVER (PARTITION BY instrument, scale ORDER BY log_day)
+           AS running_coastline_pct
 FROM legs
 WHERE size IS NOT NULL
 GROUP BY instrument, scale, log_day

@@ -2,7 +2,8 @@ WITH crosses AS (
     SELECT a.instrument AS leg_a, b.instrument AS leg_b,
            row_number() OVER (ORDER BY a.instrument, b.instrument) AS cross_no
     FROM currency_pairs a
-    JOIN currency_pairs b ON a.base_currency = b.base_currency AND a.quote_currency < b.quote_currency
+    JOIN currency_pairs b
+      ON a.base_currency = b.base_currency AND a.quote_currency < b.quote_currency
     WHERE NOT EXISTS (
         FROM currency_pairs c
         WHERE list_sort([c.base_currency, c.quote_currency]) = [a.quote_currency, b.quote_currency])

@@ -9,7 +9,8 @@ WITH runs AS (
     GROUP BY instrument, scale, direction, run
 )
 SELECT scale,
-       row_number() OVER (PARTITION BY scale ORDER BY max_os DESC, instrument, first_seq)::INT AS place,
+       row_number() OVER (PARTITION BY scale ORDER BY max_os DESC, instrument, first_seq)::INT
+           AS place,
        * EXCLUDE (scale)
 FROM trends
 QUALIFY place <= 20

@@ -1,5 +1,6 @@
 WITH prices AS (
-    SELECT instrument, ts, arg_max(price, seq) AS later, max(ts) OVER (PARTITION BY instrument) AS last_ts
+    SELECT instrument, ts, arg_max(price, seq) AS later,
+           max(ts) OVER (PARTITION BY instrument) AS last_ts
     FROM ticks_clean
     GROUP BY instrument, ts
 ), probes AS (

@@ -1,7 +1,8 @@
 WITH finer AS (
     SELECT e.instrument, e.scale, e.seq, f.direction = e.direction AS agrees, f.log_time AS since
     FROM kept_events e
-    JOIN kept_events f ON f.instrument = e.instrument AND f.scale < e.scale AND f.log_time <= e.log_time
+    JOIN kept_events f
+      ON f.instrument = e.instrument AND f.scale < e.scale AND f.log_time <= e.log_time
     QUALIFY row_number() OVER (PARTITION BY e.instrument, e.scale, e.seq, f.scale
                                ORDER BY f.log_time DESC, f.seq DESC) = 1
 )

@@ -9,7 +9,8 @@ WITH trades AS (
     FROM trades
     WHERE change IS NOT NULL
 ), falls AS (
-    SELECT *, greatest(0, max(total) OVER (PARTITION BY instrument, scale ORDER BY seq)) - total AS fall
+    SELECT *, greatest(0, max(total) OVER (PARTITION BY instrument, scale ORDER BY seq))
+              - total AS fall
     FROM levels
 )
 SELECT instrument, scale, count(*) AS trades, count(*) FILTER (change > 0) AS wins,

@@ -1,4 +1,4 @@
-WITH scales AS (SELECT step_no::INT AS step_no, step_no / 50 AS scale FROM range(1, 251) r(step_no)),
+WITH scales AS (SELECT step::INT AS step_no, step / 50 AS scale FROM range(1, 251) r(step)),
      path AS (FROM tick_path),
      lanes AS ($fresh_lanes)
 SELECT instrument, step_no, scale, count(*) FILTER (is_turn) AS reversals,

@@ -7,5 +7,6 @@ WITH ladder AS (
 SELECT a.instrument, a.scale, a.direction, a.log_time,
        b.log_time AS confirm_time, b.scale AS confirm_scale
 FROM events a
-JOIN events b ON b.instrument = a.instrument AND b.direction = a.direction AND b.scale = a.next_scale
+JOIN events b ON b.instrument = a.instrument AND b.direction = a.direction
+             AND b.scale = a.next_scale
              AND b.log_time BETWEEN a.log_time AND a.log_time + INTERVAL 60 MINUTES

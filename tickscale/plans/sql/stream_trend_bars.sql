@@ -1,5 +1,6 @@
 WITH turns AS (
-    SELECT instrument, seq, count(*) FILTER (direction = 1) AS up, count(*) FILTER (direction = -1) AS down
+    SELECT instrument, seq,
+           count(*) FILTER (direction = 1) AS up, count(*) FILTER (direction = -1) AS down
     FROM tracked_quotes
     WHERE is_turn
     GROUP BY instrument, seq

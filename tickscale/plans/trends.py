@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscale.analytics import classic, magnitude, tracking
+from tickscale.publishing import archive_messages
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.tables import MarketData
 
 
@@ -30,6 +32,16 @@ def dchange_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.directional_changes(data.ticks(), data.scales())
 
 
+def overshoots_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's changed trend states as keyed JSON messages, to fill a topic with history."""
+    return archive_messages(OVERSHOOT_FEED, overshoot_changes(spark, data_dir))
+
+
+def dchange_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's directional changes as keyed JSON messages, to fill a topic with history."""
+    return archive_messages(DCHANGE_FEED, dchange_events(spark, data_dir))
+
+
 def scaled_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the price has run and retraced at every tick, in multiples of each scale."""
     data = MarketData(spark, data_dir)

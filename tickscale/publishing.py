@@ -5,37 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscale.detection.trace import Selection, Trace
+from tickscale.detection.detectors import Tracker
+from tickscale.detection.spans import SpanReport
 from tickscale.functions.series import series_key
-from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, Feed
 
-PUBLISHED_COLUMNS = """
-    scale double, seq bigint, log_time timestamp,
-    direction int, prev_ext double, ext double, price double, is_flip boolean
+# A state is a directional change where its `seq` is the `turn_seq` that began the trend.
+TRACKER = Tracker(remember=["seq"])
+COLUMNS = """
+    scale double, direction int, prev_ext double, ext double, turn_seq bigint,
+    seq bigint, log_time timestamp, price double
 """
 
 
-def published_states(trace: Trace) -> Selection:
-    """The changed states, with `is_flip` on those that are also directional changes."""
-    states = trace.changed_states()
-    is_new = trace.at[states.rows] == states.at
-    return states.with_columns(is_flip=is_new & (states["is_seed"] | states["is_turn"]))
+def state_messages(
+    spans: DataFrame, report: SpanReport, tasks: int, state_topic: str, event_topic: str | None
+) -> DataFrame:
+    """For spans of changed states, their messages with `topic`, `msg_key` and `msg_value`.
 
-
-def address_states(states: DataFrame, column: str, state_feed: str, event_feed: str) -> DataFrame:
-    """One row per message, with its destination in `column`: a flip goes to both feeds."""
-    feeds = F.when(F.col("is_flip"), F.lit([state_feed, event_feed])).otherwise(F.lit([state_feed]))
-    return states.withColumn(column, F.explode(feeds))
-
-
-def with_messages(addressed: DataFrame, column: str, event_feed: str) -> DataFrame:
-    """Add `msg_key` and the `msg_value` that each addressed state has in its feed."""
-    value = F.when(F.col(column) == event_feed, DCHANGE_FEED.message_value())
-    return addressed.withColumns(
-        {
-            "msg_key": series_key(F.col("instrument"), F.col("scale")),
-            "msg_value": value.otherwise(OVERSHOOT_FEED.message_value()),
-        }
+    With an `event_topic`, a state that is a directional change goes there as well. The messages
+    of a span differ only in the price, so everything before it is written out once per span.
+    Writing is most of the work; it is spread by series, so a busy instrument uses many tasks.
+    """
+    without_price = OVERSHOOT_FEED.message_value(omit="price")
+    keyed = spans.withColumn("msg_key", series_key(F.col("instrument"), F.col("scale")))
+    texts = {
+        "opening": F.replace(without_price, F.lit("}"), F.lit(',"price":')),
+        "event": F.when(F.expr("seq[0] = turn_seq"), DCHANGE_FEED.message_value()),
+    }
+    drafts = keyed.drop("instrument").repartition(tasks, "msg_key").withColumns(texts)
+    topics = F.lit([state_topic])
+    if event_topic is not None:
+        both = F.lit([state_topic, event_topic])
+        topics = F.when(F.expr("seq = turn_seq"), both).otherwise(topics)
+    return (
+        report.unfold(drafts)
+        .select("*", F.posexplode(topics).alias("copy_no", "topic"))
+        .withColumn("msg_value", F.expr("if(copy_no = 0, concat(opening, price, '}'), event)"))
     )
 
 
@@ -56,3 +62,8 @@ def summarize_messages(messages: DataFrame, groups: Sequence[str], *counts: Colu
             "payload.prevExt AS last_prev_ext",
         )
     )
+
+
+def archive_messages(feed: Feed, rows: DataFrame) -> DataFrame:
+    """States or events of the tick archive as messages, each logged at its quote's time."""
+    return feed.encode(rows.withColumnRenamed("ts", "log_time"))

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickscale.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -27,16 +29,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tickscale/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as read from there."""
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-
-
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, keeping them until the application ends.
 
     A written table survives the loss of executors and tells the planner its true size, so a join
     broadcasts it only if it really is small.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "stage"), *partition_by)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)

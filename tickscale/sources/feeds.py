@@ -11,8 +11,8 @@ from tickscale.functions.json import with_json_object
 from tickscale.functions.prices import is_finite_positive
 from tickscale.functions.series import key_instrument, key_names_scale, key_scale, series_key
 from tickscale.operators.timeline import Timeline
-from tickscale.sources.screening import accepted, rejected
-from tickscale.sources.tables import MESSAGE_COLUMNS, spread
+from tickscale.sources.screening import accepted
+from tickscale.sources.tables import spread
 
 SERIES = ("instrument", "scale")
 
@@ -38,9 +38,9 @@ class Feed:
         prices = ", ".join(f"{field} double" for field in self.prices.values())
         return f"scale double, direction int, {prices}"
 
-    def message_value(self) -> Column:
-        """The JSON text for a row with this feed's columns."""
-        prices = [F.col(column).alias(field) for column, field in self.prices.items()]
+    def message_value(self, omit: str | None = None) -> Column:
+        """The JSON text for a row with this feed's columns, optionally without one price."""
+        prices = [F.col(name).alias(field) for name, field in self.prices.items() if name != omit]
         return F.to_json(F.struct("scale", "direction", *prices))
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -94,10 +94,6 @@ class Feed:
         """The good messages as typed rows, each once."""
         return self.valid(messages, strict).distinct()
 
-    def rejected(self, messages: DataFrame) -> DataFrame:
-        """Every bad message, once and unchanged, with the reason."""
-        return rejected(self.screen(messages)).select(*MESSAGE_COLUMNS, "reason").distinct()
-
     def timeline(self, messages: DataFrame, order: tuple[str, ...] = ("seq",)) -> Timeline:
         """The good messages, each once, as one sequence per series."""
         key = F.col("msg_key")

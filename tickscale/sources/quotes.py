@@ -9,7 +9,7 @@ from tickscale.functions.clock import quote_time
 from tickscale.functions.json import computed_once, with_json_object
 from tickscale.functions.prices import is_finite_positive, mid_price
 from tickscale.operators.timeline import Timeline
-from tickscale.sources.screening import accepted, rejected
+from tickscale.sources.screening import accepted
 from tickscale.sources.tables import MESSAGE_COLUMNS, spread
 
 _SIDE = "array<struct<price string, liquidity bigint>>"
@@ -20,16 +20,17 @@ QUOTE_COLUMNS = ("instrument", "seq", "log_time", "ts", "bid", "ask", "price")
 _DECIMAL_CHARACTERS = r"\A[0-9.eE+-]+\z"
 
 
-def _typed_level(level: Column) -> Column:
-    price = F.when(level.price.rlike(_DECIMAL_CHARACTERS), level.price.try_cast("double"))
-    return F.struct(price.alias("price"), level.liquidity.alias("liquidity"))
+def _typed_side(levels: Column) -> Column:
+    is_decimal = F.array_join(levels.price, "").rlike(_DECIMAL_CHARACTERS)
+    prices = F.when(is_decimal, levels.price.try_cast("array<double>"))
+    return F.struct(prices.alias("price"), levels.liquidity.alias("liquidity"))
 
 
 def _is_sound(side: Column) -> Column:
-    levels_are_sound = F.forall(
-        side, lambda level: is_finite_positive(level.price) & level.liquidity.isNotNull()
-    )
-    return side.isNotNull() & (F.array_size(side) > 0) & levels_are_sound
+    """Whether a side has levels and all are complete. Sorting puts any null first."""
+    lowest_price, least_size = (F.get(F.sort_array(x), 0) for x in (side.price, side.liquidity))
+    is_finite = F.array_max(side.price) < float("inf")
+    return is_finite_positive(lowest_price) & is_finite & least_size.isNotNull()
 
 
 @cache
@@ -38,8 +39,8 @@ def _typed_quote() -> Column:
     return F.struct(
         payload.isNotNull().alias("is_object"),
         quote_time(payload.time).alias("ts"),
-        F.transform(payload.bids, _typed_level).alias("bids"),
-        F.transform(payload.asks, _typed_level).alias("asks"),
+        _typed_side(payload.bids).alias("bids"),
+        _typed_side(payload.asks).alias("asks"),
     )
 
 
@@ -51,7 +52,7 @@ def _screening_columns() -> dict[str, Column]:
         .when(F.col("ts").isNull(), "bad_time")
         .when(~(_is_sound(F.col("bids")) & _is_sound(F.col("asks"))), "bad_book")
     )
-    bid, ask = F.get("bids", 0).price, F.get("asks", 0).price
+    bid, ask = F.get("bids.price", 0), F.get("asks.price", 0)
     return {"bid": bid, "ask": ask, "price": mid_price(bid, ask), "reason": reason}
 
 
@@ -59,8 +60,8 @@ def screen_quotes(messages: DataFrame) -> DataFrame:
     """Decode every message and give each bad one a `reason`.
 
     The reason is the first that applies of `no_key`, `not_json`, `bad_time` and `bad_book`. The
-    instrument is the message key, whatever the payload says. `bids` and `asks` hold the whole
-    book, and `bid` and `ask` the first level of each side, even if a deeper one is better.
+    instrument is the message key, whatever the payload says. `bids` and `asks` hold the arrays
+    `price` and `liquidity`; `bid` and `ask` are the first prices, even if a deeper one is better.
     """
     return (
         with_json_object(spread(messages), "payload", "msg_value", QUOTE_FIELDS)
@@ -80,13 +81,8 @@ def decode_quotes(messages: DataFrame, strict: bool = False) -> DataFrame:
     return valid_quotes(messages, strict).select(*QUOTE_COLUMNS).distinct()
 
 
-def rejected_quotes(messages: DataFrame) -> DataFrame:
-    """Every message that cannot be decoded, once and unchanged, with the reason."""
-    return rejected(screen_quotes(messages)).select(*MESSAGE_COLUMNS, "reason").distinct()
-
-
-def quote_timeline(messages: DataFrame, *columns: Column | str, strict: bool = False) -> Timeline:
+def quote_timeline(messages: DataFrame, *columns: Column) -> Timeline:
     """The good quotes as one sequence per instrument, with `seq`, `price` and `columns`."""
-    quotes = valid_quotes(messages, strict).select("instrument", "seq", "price", *columns)
-    keys = messages.select(F.col("msg_key").alias("instrument"))
-    return Timeline.cut(quotes, ("instrument",), ("seq",), sized_by=keys, costly=True)
+    quotes = valid_quotes(messages).select("instrument", "seq", "price", *columns)
+    keys = messages.selectExpr("msg_key AS instrument")
+    return Timeline.cut(quotes, ["instrument"], ["seq"], sized_by=keys, costly=True)

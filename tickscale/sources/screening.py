@@ -4,9 +4,14 @@ A screened frame holds every input row, its decoded columns and a `reason`, whic
 good row and names the fault of a bad one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickscale.scratch import materialize
+from tickscale.sources.tables import MESSAGE_COLUMNS
+
 
 def accepted(screened: DataFrame, strict: bool = False) -> DataFrame:
     """The good rows. In strict mode the first bad row fails the job."""
@@ -22,6 +27,21 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def rejected_messages(screened: DataFrame) -> DataFrame:
+    """Every bad message, once and unchanged, with the reason."""
+    return rejected(screened).select(*MESSAGE_COLUMNS, "reason").distinct()
+
+
+def parsed_once(screened: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store screened messages, so that reading both the good and the bad ones parses nothing twice.
+
+    Good messages keep only the decoded `columns`, not their text.
+    """
+    text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+    kept = dict.fromkeys([*MESSAGE_COLUMNS, *columns, "reason"])
+    return materialize(screened.withColumn("msg_value", text).select(*kept))
+
+
 def verdict_counts(screened: DataFrame, key: str) -> DataFrame:
     """Per `verdict`, which is `good` or a reason: the distinct rows, and their extra copies."""
     verdict = F.coalesce("reason", F.lit("good")).alias("verdict")

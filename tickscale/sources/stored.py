@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickscale.folders import Folder
 from tickscale.functions.aggregates import latest_by
-from tickscale.sources.folders import Folder
 
 
 class Versions:

@@ -52,7 +52,7 @@ class MarketData:
 def spread(messages: DataFrame) -> DataFrame:
     """Give every core some messages to parse, if a stored log has too few splits for that."""
     slots = task_slots(messages.sparkSession)
-    if messages.isStreaming or 2 * messages.rdd.getNumPartitions() > slots:
+    if messages.isStreaming or messages.rdd.getNumPartitions() >= slots:
         return messages
     return messages.repartition(slots, "seq")
 

@@ -1,6 +1,7 @@
 """Validation of the tick archive."""
 
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,28 @@ TICK_COLUMNS = ("instrument", "seq", "ts", "bid", "ask")
 
 
 @cache
-def _screening_columns() -> dict[str, Column]:
-    bid, ask = F.col("bid"), F.col("ask")
-    reason = (
-        F.when(F.col("instrument").isNull(), "no_instrument")
-        .when(F.col("ts").isNull(), "no_time")
-        .when(~(is_finite_positive(bid) & is_finite_positive(ask)), "bad_price")
-    )
-    return {"price": mid_price(bid, ask), "reason": reason}
+def _requirements() -> dict[str, Column]:
+    """What a valid tick meets, by the reason that is given if it does not."""
+    return {
+        "no_instrument": F.col("instrument").isNotNull(),
+        "no_time": F.col("ts").isNotNull(),
+        "bad_price": is_finite_positive(F.col("bid")) & is_finite_positive(F.col("ask")),
+    }
 
 
 def screen_ticks(ticks: DataFrame) -> DataFrame:
-    """Add the mid `price`, and a `reason`: `no_instrument`, `no_time` or `bad_price`."""
-    return ticks.withColumns(_screening_columns())
+    """Give each invalid tick a `reason`: `no_instrument`, `no_time` or `bad_price`."""
+    faults = (F.when(~is_met, reason) for reason, is_met in _requirements().items())
+    return ticks.withColumn("reason", F.coalesce(*faults))
 
 
 def valid_ticks(ticks: DataFrame, strict: bool = False) -> DataFrame:
     """The valid ticks with their mid price; a row that is stored twice still appears twice."""
-    return accepted(screen_ticks(ticks), strict).select(*TICK_COLUMNS, "price")
+    if strict:
+        ticks = accepted(screen_ticks(ticks), strict)
+    else:
+        ticks = ticks.where(reduce(and_, _requirements().values()))
+    return ticks.select(*TICK_COLUMNS, mid_price(ticks.bid, ticks.ask).alias("price"))
 
 
 def clean_ticks(ticks: DataFrame, strict: bool = False) -> DataFrame:
@@ -48,6 +53,9 @@ def listed_ticks(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     return ticks.join(pairs, "instrument", "left_semi")
 
 
-def tick_timeline(ticks: DataFrame, order: tuple[str, ...] = ("seq",)) -> Timeline:
+def tick_timeline(
+    ticks: DataFrame, order: tuple[str, ...] = ("seq",), row_weight: float = 1
+) -> Timeline:
     """The valid ticks as one sequence per instrument, by default in order of arrival."""
-    return Timeline.cut(valid_ticks(ticks), ("instrument",), order, sized_by=ticks)
+    rows = valid_ticks(ticks)
+    return Timeline.cut(rows, ["instrument"], order, sized_by=ticks, row_weight=row_weight)

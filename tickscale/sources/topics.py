@@ -21,25 +21,25 @@ REJECT_TOPIC = "rejected"
 
 # A micro-batch is capped, because one key's share of it is sorted in one task's memory.
 MAX_BATCH_MESSAGES = 8_000_000
+MAX_BATCH_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics as the subfolders `topic=<name>` of one root.
 
-    Files must appear in `seq` order; within a file, or files that appear together and fit into one
-    batch, any order will do. Publishing is exactly-once and atomic across topics, and a root
-    belongs to one publishing query.
+    The files that hold a key's messages must appear in `seq` order; within a file any order will
+    do. Publishing is exactly-once and atomic across topics; a root belongs to one publishing query.
     """
 
     root: str
-    max_files_per_batch: int | None = None
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """A topic as a stream, from its earliest message."""
         reader = spark.readStream.schema(f"{MESSAGE_SCHEMA}, topic string")
-        if self.max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.parquet(self.root).where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
@@ -81,9 +81,13 @@ class KafkaTopics:
         return from_kafka_records(records).select(*MESSAGE_COLUMNS)
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that sends each record to its topic."""
-        writer = to_kafka_records(records).writeStream.format("kafka")
-        return writer.options(**self.connection_options())
+        """A writer that sends each record to its topic, every task's records in `seq` order."""
+
+        def send(batch: DataFrame, _: int) -> None:
+            writer = to_kafka_records(batch.sortWithinPartitions("seq")).write.format("kafka")
+            writer.options(**self.connection_options()).save()
+
+        return records.writeStream.foreachBatch(send)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """Everything that these topics hold now, with `topic` and any `reason`."""

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscale.detection.detectors import Tracker
-from tickscale.publishing import PUBLISHED_COLUMNS, address_states, published_states, with_messages
-from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, SERIES
+from tickscale import publishing
+from tickscale.detection.spans import SpanReport
+from tickscale.detection.trace import Trace
+from tickscale.session import task_slots
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import screen_quotes
 from tickscale.sources.screening import accepted
 from tickscale.sources.tables import MESSAGE_COLUMNS
@@ -23,17 +25,14 @@ def publish_feeds(spark: SparkSession, settings: StreamSettings, output: Topics)
     saved state serve both feeds. Bad quotes go to the reject topic.
     """
     screened = screen_quotes(settings.source.subscribe(spark, settings.quote_topic))
-    states = _changed_states(screened, settings)
-    addressed = address_states(states, "topic", settings.state_topic, settings.event_topic)
-    records = with_messages(addressed, "topic", settings.event_topic)
+    records = _tracked_messages(screened, settings, settings.event_topic)
     return _publishing_job("feeds", records, screened, settings, output)
 
 
 def publish_states(spark: SparkSession, settings: StreamSettings, output: Topics) -> StreamJob:
     """The first stage alone: read quotes and publish every changed trend state."""
     screened = screen_quotes(settings.source.subscribe(spark, settings.quote_topic))
-    messages = OVERSHOOT_FEED.encode(_changed_states(screened, settings))
-    records = messages.withColumn("topic", F.lit(settings.state_topic))
+    records = _tracked_messages(screened, settings, event_topic=None)
     return _publishing_job("states", records, screened, settings, output)
 
 
@@ -41,14 +40,19 @@ def publish_flips(spark: SparkSession, settings: StreamSettings, output: Topics)
     """The second stage alone: read published states and publish each flip of direction."""
     screened = OVERSHOOT_FEED.screen(settings.source.subscribe(spark, settings.state_topic))
     states = accepted(screened, settings.strict).select(*DCHANGE_FEED.columns)
-    messages = DCHANGE_FEED.encode(direction_flips(states, SERIES))
+    messages = DCHANGE_FEED.encode(direction_flips(states))
     records = messages.withColumn("topic", F.lit(settings.event_topic))
     return _publishing_job("flips", records, screened, settings, output)
 
 
-def _changed_states(screened: DataFrame, settings: StreamSettings) -> DataFrame:
+def _tracked_messages(
+    screened: DataFrame, settings: StreamSettings, event_topic: str | None
+) -> DataFrame:
     ticks = accepted(screened, settings.strict).select("instrument", "seq", "log_time", "price")
-    return scan_stream(ticks, Tracker(), settings.scales, published_states, PUBLISHED_COLUMNS)
+    report = SpanReport(Trace.changed_states, publishing.COLUMNS)
+    spans = scan_stream(ticks, publishing.TRACKER, settings.scales, report, report.packed_columns)
+    tasks = task_slots(spans.sparkSession)
+    return publishing.state_messages(spans, report, tasks, settings.state_topic, event_topic)
 
 
 def _publishing_job(

@@ -1,13 +1,12 @@
 """Live jobs that read the published states or the published directional changes."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscale.analytics.state_feed import last_published_states
 from tickscale.functions.aggregates import direction_counts, latest_by, sql_columns
 from tickscale.functions.clock import HOUR, MINUTE, micros_between, period_no
+from tickscale.functions.series import scale_array
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, SERIES
 from tickscale.sources.stored import KeyedTable
 from tickscale.streaming.jobs import (
@@ -29,7 +28,7 @@ def maintain_flip_table(spark: SparkSession, settings: StreamSettings, folder: s
 
     messages = settings.source.subscribe(spark, settings.state_topic)
     states = OVERSHOOT_FEED.valid(messages, settings.strict).select(*DCHANGE_FEED.columns)
-    flips, table = direction_flips(states, SERIES), KeyedTable(spark, folder, SERIES)
+    flips, table = direction_flips(states), KeyedTable(spark, folder, SERIES)
     return upserting_job("flip-table", flips, settings, table, per_batch=last_flips)
 
 
@@ -129,19 +128,17 @@ def append_confirmations(
     The stream is joined with itself by slot of time as well as by series, so an event meets only
     those of its own and the next slot, whichever of the two arrives first.
     """
-    steps = (F.lit(float(scale)) for step in pairwise(sorted(settings.scales)) for scale in step)
-    next_larger = F.create_map(*steps).cast("map<double, double>")
+    scales = sorted(settings.scales)
+    next_larger = F.map_from_arrays(scale_array(scales[:-1]), scale_array(scales[1:]))
     events = (
         _events(spark, settings)
-        .where(F.col("scale").isin(list(settings.scales)))
+        .where(F.array_contains(scale_array(scales), F.col("scale")))
         .drop("prev_ext")
         .dropDuplicates()
         .withColumn("slot", period_no("log_time", within))
     )
-    waiting = (
-        events.withColumn("confirm_scale", F.try_element_at(next_larger, "scale"))
-        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-    )
+    in_two_slots = events.withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
+    waiting = in_two_slots.withColumn("confirm_scale", F.try_element_at(next_larger, "scale"))
     confirming = events.withColumnsRenamed({"scale": "confirm_scale", "log_time": "confirm_time"})
     confirmed = (
         waiting.join(confirming, ["instrument", "direction", "confirm_scale", "slot"])

@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickscale.folders import Folder
 from tickscale.scratch import scratch_folder
 from tickscale.session import task_slots
-from tickscale.sources.folders import Folder
 from tickscale.sources.topics import MAX_BATCH_MESSAGES, FolderTopics
 from tickscale.streaming.jobs import StreamJob, StreamSettings
 
-_MAX_FILES_PER_PORTION = 256
+_MAX_FILES_PER_PORTION = 32
 
 # A replay can always be run again from its log, so its checkpoints need no checksum files.
 _SHORT_LIVED_CHECKPOINTS = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
@@ -20,7 +20,8 @@ _SHORT_LIVED_CHECKPOINTS = {"spark.sql.streaming.checkpoint.fileChecksum.enabled
 class Replay:
     """A private source that receives a stored log in portions of consecutive `seq`.
 
-    Each portion becomes one micro-batch. Files, positions and state live in a fresh folder.
+    Each portion becomes one micro-batch. Files, positions and state live in a fresh folder until
+    the application ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -28,19 +29,20 @@ class Replay:
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._inbox = self._folder / "inbox"
         self._inbox.create()
+        self._folder.remove_at_exit()
         self._logs = self._portions = 0
 
     def settings(self, **options) -> StreamSettings:
         """Settings for a job that reads this source. They all share one application id."""
         return StreamSettings(
-            source=FolderTopics(self._inbox.path),
+            source=FolderTopics(self._inbox.path, max_batch_bytes=None),
             application_id=self._folder.path.rpartition("/")[2],
             checkpoint_dir=(self._folder / "checkpoints").path,
             spark_settings=_SHORT_LIVED_CHECKPOINTS,
             **options,
         )
 
-    def play(self, log: DataFrame, topic: str, job: StreamJob, min_portions: int = 3) -> DataFrame:
+    def play(self, log: DataFrame, topic: str, job: StreamJob, min_portions: int) -> DataFrame:
         """Append a log to a topic, letting the job catch up after each portion; give its result.
 
         The job never runs while files arrive, so order holds even where renames are not atomic.

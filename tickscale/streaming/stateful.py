@@ -5,10 +5,13 @@ the greatest `seq` it has seen, so copies are dropped across batches with state
 Nothing is dropped for lateness of its timestamp, and state never expires.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +23,9 @@ from tickscale.scales import checked_scales
 
 _CHUNK_TICKS = 10_000
 
+# Each group costs Python some milliseconds per batch, so an instrument's series share a few.
+_SERIES_GROUPS = 3
+
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stream without copies of earlier rows."""
@@ -33,18 +39,25 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_state(rows, keys, forward, rows.schema, "last_seq bigint")
 
 
-def direction_flips(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row, and every row whose `direction` differs from the one before it."""
+def direction_flips(states: DataFrame) -> DataFrame:
+    """Each series' first row, and every row whose `direction` differs from the one before it."""
+    columns = states.columns
 
     def latch(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_seq, held = state.get if state.exists else (None, 0)
-        fresh = _unseen(pd.concat(frames), last_seq)
-        if len(fresh):
-            direction = fresh["direction"].to_numpy()
-            state.update((int(fresh["seq"].iat[-1]), int(direction[-1])))
-            yield fresh[np.diff(direction, prepend=held) != 0]
-
-    return _with_state(rows, keys, latch, rows.schema, "last_seq bigint, direction int")
+        held = {scale: rest for scale, *rest in state.get[0]} if state.exists else {}
+        rows = pd.concat(frames).sort_values("seq")
+        is_flip = []
+        for scale, seq, direction in zip(rows["scale"], rows["seq"], rows["direction"]):
+            last_seq, last_direction = held.get(scale, (-math.inf, 0))
+            is_flip.append(seq > last_seq and direction != last_direction)
+            if seq > last_seq:
+                held[scale] = seq, direction
+        state.update(([(scale, *rest) for scale, rest in held.items()],))
+        yield rows.loc[is_flip, columns]
+
+    grouped = states.withColumn("series_group", F.pmod(F.hash("scale"), F.lit(_SERIES_GROUPS)))
+    state_columns = "series array<struct<scale double, last_seq bigint, direction int>>"
+    return _with_state(grouped, ["instrument", "series_group"], latch, states.schema, state_columns)
 
 
 def scan_stream(
@@ -79,7 +92,7 @@ def scan_stream(
         fresh, series = _unseen(rows, last_seq), lanes.open(series)
         for trace in lanes.follow(series, _chunks(_arrays(fresh, tick_columns)), to_the_end=True):
             picked = report(trace)
-            found = {name: picked[name] for name in schema.names[1:]}
+            found = {name: _for_pandas(picked[name]) for name in schema.names[1:]}
             series, last_seq = trace.exit_state, int(trace.ticks["seq"][-1])
             yield pd.DataFrame({"instrument": key[0], **found})
         state.update((last_seq, *(series[name].tolist() for name in fields)))
@@ -108,6 +121,14 @@ def _unseen(rows: pd.DataFrame, last_seq: int | None) -> pd.DataFrame:
     return rows.take(first if last_seq is None else first[seq > last_seq])
 
 
+def _for_pandas(column: np.ndarray | pa.ListArray) -> np.ndarray | list[list]:
+    """Spark converts lists of Python numbers several times faster than lists of NumPy ones."""
+    if isinstance(column, np.ndarray):
+        return column
+    values = column.values.to_numpy().tolist()
+    return [values[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+
+
 def _arrays(rows: pd.DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
     return {name: rows[name].to_numpy() for name in names}
 
