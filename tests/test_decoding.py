@@ -1,6 +1,7 @@
 """Decoding and validation. Every message here, damaged or not, is made up for the test."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -64,6 +65,24 @@ def test_quotes_get_the_right_reason(spark, reason):
     assert dict(values(screened, "msg_value", "reason")) == dict.fromkeys(texts, reason)
 
 
+def test_randomly_damaged_quotes_are_not_json_exactly_when_a_strict_parser_says_so(spark):
+    def damaged(text: str) -> str:
+        start = chance.randrange(len(text))
+        return text[:start] + chance.choice('{}[]",:1x\\ ') + text[start + chance.randrange(3) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    chance = random.Random(0)
+    texts = {damaged(GOOD) for _ in range(5_000)} | {GOOD[:end] for end in range(len(GOOD))}
+    screened = screen_quotes(as_messages(spark, (("EUR_USD", text) for text in texts)))
+    refused = {row.msg_value for row in screened.where("reason = 'not_json'").collect()}
+    assert refused == {text for text in texts if not is_object(text)}
+
+
 def test_a_missing_key_comes_before_any_other_reason(spark):
     screened = screen_quotes(as_messages(spark, [(None, GOOD), (None, "{")]))
     assert values(screened, "reason") == [("no_key",)] * 2

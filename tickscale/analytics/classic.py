@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tickscale.analytics.tracking import states_per_tick
 from tickscale.detection.detectors import Classic, IntrinsicClock
 from tickscale.detection.scan import scan
-from tickscale.detection.spans import SpanReport
+from tickscale.detection.spans import SpanReport, after_every_tick
 from tickscale.detection.trace import Selection, Trace
 from tickscale.sources.ticks import tick_timeline
 
@@ -47,7 +47,7 @@ def classic_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """
     columns = "scale double, seq bigint, ts timestamp, direction int, ext double, price double"
     mode = "if(direction = 1, 'DOWN', 'UP') AS mode"
-    states = states_per_tick(ticks, Classic(), scales, SpanReport(Trace.every_tick, columns))
+    states = states_per_tick(ticks, Classic(), scales, SpanReport(after_every_tick, columns))
     return states.selectExpr("instrument", "scale", "seq", "ts", mode, "ext AS x_ext", "price")
 
 

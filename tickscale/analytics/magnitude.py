@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickscale.analytics.tracking import states_per_tick
 from tickscale.detection.detectors import MagnitudeTracker
 from tickscale.detection.scan import scan
-from tickscale.detection.spans import SpanReport
+from tickscale.detection.spans import SpanReport, after_every_tick
 from tickscale.detection.trace import Selection, Trace
 from tickscale.functions.prices import scaled_move
 from tickscale.sources.ticks import tick_timeline
@@ -21,7 +21,7 @@ def magnitude_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
         scale double, seq bigint, ts timestamp, direction int,
         prev_ext double, ext double, max_os double, price double
     """
-    report = SpanReport(Trace.every_tick, columns)
+    report = SpanReport(after_every_tick, columns)
     states = states_per_tick(ticks, MagnitudeTracker(), scales, report)
     retracement = F.abs(scaled_move(states.ext, states.price, states.scale))
     return states.withColumn("ext_dist", retracement).drop("price")

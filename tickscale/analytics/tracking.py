@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.detection.detectors import Detector, Tracker
 from tickscale.detection.scan import scan
-from tickscale.detection.spans import SpanReport
-from tickscale.detection.trace import Selection, Trace
+from tickscale.detection.spans import (
+    SpanReport,
+    after_every_tick,
+    after_new_prices,
+    before_every_tick,
+)
+from tickscale.detection.trace import Trace
 from tickscale.functions.prices import scaled_move
 from tickscale.sources.ticks import tick_timeline
 
@@ -23,17 +27,18 @@ def states_per_tick(
 ) -> DataFrame:
     """Run any detector over the archive for a result with about one row per tick and scale."""
     timeline = tick_timeline(ticks, row_weight=2).select("ts", "price")
-    return report.unfold(scan(timeline, detector, scales, report, report.packed_columns))
+    chunks = scan(timeline, detector, scales, report, report.packed_columns)
+    return report.unfold(report.spans(chunks))
 
 
 def trend_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """The direction and both extrema after every tick, at every scale."""
-    return states_per_tick(ticks, Tracker(), scales, SpanReport(Trace.every_tick, STATE_COLUMNS))
+    return states_per_tick(ticks, Tracker(), scales, SpanReport(after_every_tick, STATE_COLUMNS))
 
 
 def changed_states(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """The trend states without consecutive duplicates: of A, B, A, A the first three stay."""
-    report = SpanReport(Trace.changed_states, STATE_COLUMNS)
+    report = SpanReport(after_new_prices, STATE_COLUMNS)
     return states_per_tick(ticks, Tracker(), scales, report)
 
 
@@ -51,12 +56,6 @@ def directional_changes(
     return scan(timeline, Tracker(), scales, Trace.directional_changes, EVENT_COLUMNS)
 
 
-def _before_every_tick(trace: Trace) -> Selection:
-    earlier = trace.after(np.arange(trace.tick_count))
-    was_changed = (trace.at[earlier.rows] == earlier.at) & ~earlier["is_seed"]
-    return Selection(trace, earlier.rows - was_changed, earlier.at)
-
-
 def scaled_moves(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """Each tick's distance from the turning point (`os`) and from the extremum (`e_dist`).
 
@@ -64,7 +63,7 @@ def scaled_moves(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     first tick has neither.
     """
     columns = "scale double, seq bigint, tick_no bigint, price double, prev_ext double, ext double"
-    before = states_per_tick(ticks, Tracker(), scales, SpanReport(_before_every_tick, columns))
+    before = states_per_tick(ticks, Tracker(), scales, SpanReport(before_every_tick, columns))
     price = F.when(F.col("tick_no") > 1, F.col("price"))
     return before.select(
         "instrument",

@@ -1,13 +1,13 @@
-"""Producing both published feeds from a stored quote log in one batch."""
+"""Producing both published feeds from stored quotes or ticks in one batch."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tickscale import publishing
+from tickscale.analytics.tracking import directional_changes
 from tickscale.detection.scan import scan
-from tickscale.detection.spans import SpanReport
-from tickscale.detection.trace import Trace
+from tickscale.detection.spans import SpanReport, after_new_prices
 from tickscale.functions.clock import utc_date
 from tickscale.operators.timeline import Timeline
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
@@ -15,24 +15,41 @@ from tickscale.sources.quotes import screen_quotes
 from tickscale.sources.screening import accepted, parsed_once, rejected_messages
 from tickscale.sources.stored import Versions
 from tickscale.sources.tables import MESSAGE_COLUMNS
+from tickscale.sources.ticks import valid_ticks
 
 _QUOTE = ("instrument", "seq", "log_time", "ts", "price")
 
 
+def _published(quotes: DataFrame, scales: Sequence[float], event_feed: str | None) -> DataFrame:
+    timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=2)
+    report = SpanReport(after_new_prices, f"{publishing.COLUMNS}, ts timestamp")
+    chunks = scan(timeline, publishing.TRACKER, scales, report, report.packed_columns)
+    tasks = timeline.partitions
+    return publishing.state_messages(chunks, report, tasks, OVERSHOOT_FEED.name, event_feed)
+
+
 def feed_messages(quotes: DataFrame, scales: Sequence[float]) -> DataFrame:
     """What the live application would publish for decoded quotes, with `feed` and `quote_day`.
 
     A late quote acts where it arrives, but its messages belong to its own day.
     """
-    timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=4)
-    report = SpanReport(Trace.changed_states, f"{publishing.COLUMNS}, ts timestamp")
-    spans = scan(timeline, publishing.TRACKER, scales, report, report.packed_columns)
-    feeds = OVERSHOOT_FEED.name, DCHANGE_FEED.name
-    messages = publishing.state_messages(spans, report, timeline.partitions, *feeds)
+    messages = _published(quotes, scales, DCHANGE_FEED.name)
     folders = messages.topic.alias("feed"), utc_date("ts").alias("quote_day")
     return messages.select(*MESSAGE_COLUMNS, *folders)
 
 
+def archived_state_messages(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
+    """The state messages for a tick archive, each logged at its quote's time."""
+    quotes = valid_ticks(ticks).withColumn("log_time", ticks.ts)
+    return _published(quotes, scales, event_feed=None).select(*MESSAGE_COLUMNS)
+
+
+def archived_event_messages(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
+    """The directional-change messages for a tick archive, each logged at its quote's time."""
+    events = directional_changes(ticks, scales)
+    return DCHANGE_FEED.encode(events.withColumnRenamed("ts", "log_time"))
+
+
 def backfill(
     messages: DataFrame, scales: Sequence[float], folder: str, strict: bool = False
 ) -> DataFrame:

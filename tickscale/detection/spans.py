@@ -1,7 +1,7 @@
-"""Reports with one row per tick and scale, carried as one row per unchanged state.
+"""Reports with one row per tick and scale, which the JVM unfolds from far less data.
 
-Most ticks leave most series alone. So a task returns each state once, with the ticks that it
-spans as arrays, and the JVM unfolds them. That is several times less to transfer or to shuffle.
+Most ticks leave most series alone. So a task returns a chunk's ticks once, and each state once
+with the span of ticks for which it holds.
 """
 
 from collections.abc import Callable
@@ -11,45 +11,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tickscale.detection.tasks import numbers_as_times, task_schema
-from tickscale.detection.trace import Selection, Trace
+from tickscale.detection.trace import Trace
 
 _TICK_COLUMNS = ("seq", "ts", "log_time", "price", "tick_no")
 
+# The indexes of the reported ticks, and for each row of the trace the first of them that it covers.
+Coverage = tuple[np.ndarray, np.ndarray]
+
+
+def after_every_tick(trace: Trace) -> Coverage:
+    """Each tick with the state after it."""
+    return np.arange(trace.tick_count), np.maximum(trace.at, 0)
 
-@dataclass(frozen=True)
-class _Spans:
-    per_tick: Selection
-    per_span: Selection
-    offsets: pa.Array
 
-    def __getitem__(self, name: str) -> np.ndarray | pa.Array:
-        if name in _TICK_COLUMNS:
-            return pa.ListArray.from_arrays(self.offsets, self.per_tick[name])
-        return self.per_span[name]
+def before_every_tick(trace: Trace) -> Coverage:
+    """Each tick with the state before it; a series' first tick has its own."""
+    return np.arange(trace.tick_count), np.where(trace.states["is_seed"], 0, trace.at + 1)
+
+
+def after_new_prices(trace: Trace) -> Coverage:
+    """Seeds, and the state after each change of price; nothing else changes a tracker's state."""
+    is_reported = trace.ticks["price"] != trace.previous("price")
+    carried_from = 0 if is_reported[0] else 1
+    is_reported[0] = True
+    at = np.flatnonzero(is_reported)
+    return at, np.where(trace.at < 0, carried_from, np.searchsorted(at, trace.at))
 
 
 @dataclass(frozen=True)
 class SpanReport:
-    """Scan with this report and its `packed_columns`; `unfold` then gives the DDL `columns`."""
+    """Scan with this report and its `packed_columns`; `spans` and `unfold` then give `columns`."""
 
-    pick: Callable[[Trace], Selection]
+    cover: Callable[[Trace], Coverage]
     columns: str
 
-    def __call__(self, trace: Trace) -> _Spans:
-        picked = self.pick(trace)
-        starts = np.flatnonzero(np.diff(picked.rows, prepend=-1))
-        per_span = Selection(trace, picked.rows[starts], picked.at[starts])
-        return _Spans(picked, per_span, pa.array(np.append(starts, len(picked.at)), pa.int32()))
+    def __call__(self, trace: Trace) -> dict[str, pa.ListArray]:
+        at, first = self.cover(trace)
+        length = trace.ticks_held(first, len(at))
+        states = trace.states | {"span_start": first + 1, "span_length": length}
+        flat = {name: values[length > 0] for name, values in states.items()}
+        flat |= {name: values[at] for name, values in trace.ticks.items()}
+        return {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in flat.items()}
 
     @property
     def packed_columns(self) -> str:
-        """The columns of a span."""
-        fields = task_schema(StructType.fromDDL(self.columns))
-        kinds = (ArrayType(f.dataType) if f.name in _TICK_COLUMNS else f.dataType for f in fields)
-        return ", ".join(f"{name} {kind.simpleString()}" for name, kind in zip(fields.names, kinds))
+        """The columns of a chunk's single row."""
+        fields = task_schema(StructType.fromDDL(f"{self.columns}, span_start int, span_length int"))
+        return ", ".join(f"{f.name} array<{f.dataType.simpleString()}>" for f in fields)
+
+    def spans(self, chunks: DataFrame) -> DataFrame:
+        """One row per state, with the ticks that it covers as arrays."""
+        packed = [name for name, kind in chunks.dtypes if kind.startswith("array")]
+        per_state = [name for name in packed if name not in _TICK_COLUMNS]
+        states = chunks.select(*chunks.drop(*per_state).columns, F.inline(F.arrays_zip(*per_state)))
+        return states.selectExpr(
+            *(
+                f"slice({name}, span_start, span_length) {name}" if name in _TICK_COLUMNS else name
+                for name in chunks.drop("span_start", "span_length").columns
+            )
+        )
 
     def unfold(self, spans: DataFrame) -> DataFrame:
         """One row per tick of each span."""

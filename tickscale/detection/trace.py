@@ -86,32 +86,27 @@ class Trace:
         last = self._after_last_tick(self.tails)
         return {name: last[name] for name in self.entry}
 
+    def ticks_held(self, first: np.ndarray, count: int) -> np.ndarray:
+        """For how many of `count` ticks each row is in force, given the first such tick."""
+        end = np.roll(first, -1)
+        end[self.tails] = count
+        return end - first
+
     def after(self, at: np.ndarray) -> Selection:
         """Lane by lane, the state after each of these ticks, whose indexes must rise."""
-        ticks_held = self._ticks_held(np.searchsorted(at, self.at), len(at))
-        rows = np.repeat(np.arange(len(self.at)), ticks_held)
+        held = self.ticks_held(np.searchsorted(at, self.at), len(at))
+        rows = np.repeat(np.arange(len(self.at)), held)
         return Selection(self, rows, np.tile(at, self.lane_count))
 
     def by_lane_and_tick(self, name: str) -> np.ndarray:
         """A state column after every tick, as a matrix with one row per lane."""
-        ticks_held = self._ticks_held(np.maximum(self.at, 0), self.tick_count)
-        return np.repeat(self.states[name], ticks_held).reshape(self.lane_count, self.tick_count)
+        held = self.ticks_held(np.maximum(self.at, 0), self.tick_count)
+        return np.repeat(self.states[name], held).reshape(self.lane_count, self.tick_count)
 
     def caused(self, rows: np.ndarray) -> Selection:
         """These rows, each with the tick that caused it."""
         return Selection(self, rows, self.at[rows])
 
-    def every_tick(self) -> Selection:
-        """The state after each tick."""
-        return self.after(np.arange(self.tick_count))
-
-    def changed_states(self) -> Selection:
-        """Seeds, and the state after each tick whose price differs from the one before it."""
-        every = self.every_tick()
-        is_new = (self.ticks["price"] != self.previous("price"))[every.at]
-        is_new |= self.at[every.rows] == every.at
-        return Selection(self, every.rows[is_new], every.at[is_new])
-
     def reversals(self) -> Selection:
         """The state right after each reversal."""
         return self.caused(self.turns)
@@ -139,11 +134,5 @@ class Trace:
         rows, at = np.append(selection.rows, final.rows), np.append(selection.at, final.at)
         return Selection(self, rows, at, {"is_final": np.arange(len(at)) >= len(selection.at)})
 
-    def _ticks_held(self, first: np.ndarray, count: int) -> np.ndarray:
-        """For how many of `count` ticks each row is in force, given the first such tick."""
-        end = np.roll(first, -1)
-        end[self.tails] = count
-        return end - first
-
     def _after_last_tick(self, rows: np.ndarray) -> Selection:
         return Selection(self, rows, np.full(len(rows), self.tick_count - 1))

@@ -16,11 +16,16 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def is_well_formed(text: Column | str) -> Column:
+    """Whether the syntax holds at every depth, which typed parsing of nested arrays overlooks."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
     """Add the struct `name` with the given fields, parsed from `text`.
 
-    The struct is null unless the whole text is one JSON object. A field that is missing or of
-    another type is null by itself.
+    The struct is null unless the whole text is one JSON object. A field that is missing, broken
+    or of another type is null by itself.
     """
     # Spark's parser stops after the first value. An end mark behind the text exposes any rest.
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":true}}]'))

@@ -77,11 +77,18 @@ def _usual_counts(training: DataFrame) -> list[float]:
 
 
 def _with_features(grid: DataFrame, usual: list[float]) -> DataFrame:
-    def expected(lookback: int) -> Column:
-        past = Window.partitionBy("instrument").orderBy("hour").rowsBetween(-lookback, -1)
-        seen, usually = (F.zeroifnull(F.sum(name).over(past)) for name in ("actual", "usual"))
-        return F.col("usual") * (seen + prior) / (usually + prior)
-
+    """Per lookback, this hour's usual count times how far the recent hours exceeded theirs."""
+    history = Window.partitionBy("instrument").orderBy("hour")
     prior = sum(usual) / len(usual)
-    features = array_to_vector(F.array(*map(expected, LOOKBACK_HOURS)))
-    return grid.withColumn("usual", F.get(F.lit(usual), "slot")).withColumn("features", features)
+
+    def recent(total: str, lookback: int) -> Column:
+        return F.col(total) - F.lag(total, lookback, 0).over(history) + prior
+
+    before = {f"{c}_before": F.sum(c).over(history) - F.col(c) for c in ("actual", "usual")}
+    levels = (recent("actual_before", n) / recent("usual_before", n) for n in LOOKBACK_HOURS)
+    examples = materialize(
+        grid.withColumn("usual", F.get(F.lit(usual), "slot"))
+        .withColumns(before)
+        .withColumn("features", F.array(*(F.col("usual") * level for level in levels)))
+    )
+    return examples.withColumn("features", array_to_vector(F.col("features")))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscale.analytics import classic, magnitude, tracking
-from tickscale.publishing import archive_messages
-from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
+from tickscale.batch import backfill
 from tickscale.sources.tables import MarketData
 
 
@@ -34,12 +33,14 @@ def dchange_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overshoots_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's changed trend states as keyed JSON messages, to fill a topic with history."""
-    return archive_messages(OVERSHOOT_FEED, overshoot_changes(spark, data_dir))
+    data = MarketData(spark, data_dir)
+    return backfill.archived_state_messages(data.ticks(), data.scales())
 
 
 def dchange_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's directional changes as keyed JSON messages, to fill a topic with history."""
-    return archive_messages(DCHANGE_FEED, dchange_events(spark, data_dir))
+    data = MarketData(spark, data_dir)
+    return backfill.archived_event_messages(data.ticks(), data.scales())
 
 
 def scaled_moves(spark: SparkSession, data_dir: str) -> DataFrame:

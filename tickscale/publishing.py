@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickscale.detection.detectors import Tracker
 from tickscale.detection.spans import SpanReport
 from tickscale.functions.series import series_key
-from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, Feed
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 
 # A state is a directional change where its `seq` is the `turn_seq` that began the trend.
 TRACKER = Tracker(remember=["seq"])
@@ -19,16 +19,17 @@ COLUMNS = """
 
 
 def state_messages(
-    spans: DataFrame, report: SpanReport, tasks: int, state_topic: str, event_topic: str | None
+    chunks: DataFrame, report: SpanReport, tasks: int, state_topic: str, event_topic: str | None
 ) -> DataFrame:
-    """For spans of changed states, their messages with `topic`, `msg_key` and `msg_value`.
+    """For a scan's report of changed states, the messages with `topic`, `msg_key` and `msg_value`.
 
     With an `event_topic`, a state that is a directional change goes there as well. The messages
     of a span differ only in the price, so everything before it is written out once per span.
     Writing is most of the work; it is spread by series, so a busy instrument uses many tasks.
     """
     without_price = OVERSHOOT_FEED.message_value(omit="price")
-    keyed = spans.withColumn("msg_key", series_key(F.col("instrument"), F.col("scale")))
+    spans = report.spans(chunks)
+    keyed = spans.withColumn("msg_key", series_key(spans.instrument, spans.scale))
     texts = {
         "opening": F.replace(without_price, F.lit("}"), F.lit(',"price":')),
         "event": F.when(F.expr("seq[0] = turn_seq"), DCHANGE_FEED.message_value()),
@@ -62,8 +63,3 @@ def summarize_messages(messages: DataFrame, groups: Sequence[str], *counts: Colu
             "payload.prevExt AS last_prev_ext",
         )
     )
-
-
-def archive_messages(feed: Feed, rows: DataFrame) -> DataFrame:
-    """States or events of the tick archive as messages, each logged at its quote's time."""
-    return feed.encode(rows.withColumnRenamed("ts", "log_time"))

@@ -1,8 +1,10 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Ticks go to Python in batches that their row count already keeps small. With this value Spark
@@ -30,6 +32,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def built_once(build: Callable) -> Callable:
+    """Cache a function's column expressions per application; each takes many calls to the JVM."""
+    cached = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""

@@ -1,7 +1,7 @@
 """The two published feeds: how their keyed JSON messages are written and read back."""
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,14 @@ from tickscale.functions.json import with_json_object
 from tickscale.functions.prices import is_finite_positive
 from tickscale.functions.series import key_instrument, key_names_scale, key_scale, series_key
 from tickscale.operators.timeline import Timeline
+from tickscale.session import built_once
 from tickscale.sources.screening import accepted
 from tickscale.sources.tables import spread
 
 SERIES = ("instrument", "scale")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """A message format: `scale`, `direction` and some prices, under the series key.
 
@@ -63,9 +64,9 @@ class Feed:
     def screen(self, messages: DataFrame) -> DataFrame:
         """Add the decoded columns, and a `reason`: `not_json`, `bad_fields` or `bad_key`."""
         parsed = with_json_object(spread(messages), "payload", "msg_value", self.json_fields)
-        return parsed.withColumns(self._screening_columns).drop("payload")
+        return parsed.withColumns(self._screening_columns()).drop("payload")
 
-    @cached_property
+    @built_once
     def _screening_columns(self) -> dict[str, Column]:
         fields = {"scale": "scale", **self.prices}
         key, payload = F.col("msg_key"), F.col("payload")

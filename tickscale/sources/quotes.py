@@ -1,14 +1,13 @@
 """Decoding of raw JSON quotes, on a stored log or on a stream."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.functions.clock import quote_time
-from tickscale.functions.json import computed_once, with_json_object
+from tickscale.functions.json import computed_once, is_well_formed, with_json_object
 from tickscale.functions.prices import is_finite_positive, mid_price
 from tickscale.operators.timeline import Timeline
+from tickscale.session import built_once
 from tickscale.sources.screening import accepted
 from tickscale.sources.tables import MESSAGE_COLUMNS, spread
 
@@ -33,7 +32,7 @@ def _is_sound(side: Column) -> Column:
     return is_finite_positive(lowest_price) & is_finite & least_size.isNotNull()
 
 
-@cache
+@built_once
 def _typed_quote() -> Column:
     payload = F.col("payload")
     return F.struct(
@@ -44,14 +43,17 @@ def _typed_quote() -> Column:
     )
 
 
-@cache
+@built_once
 def _screening_columns() -> dict[str, Column]:
-    reason = (
-        F.when(F.col("msg_key").isNull(), "no_key")
-        .when(~F.col("is_object"), "not_json")
-        .when(F.col("ts").isNull(), "bad_time")
-        .when(~(_is_sound(F.col("bids")) & _is_sound(F.col("asks"))), "bad_book")
+    has_key, has_time = F.col("msg_key").isNotNull(), F.col("ts").isNotNull()
+    fault = (
+        F.when(~has_key, "no_key")
+        .when(~(F.col("is_object") & is_well_formed("msg_value")), "not_json")
+        .when(~has_time, "bad_time")
+        .otherwise("bad_book")
     )
+    is_good = has_key & has_time & _is_sound(F.col("bids")) & _is_sound(F.col("asks"))
+    reason = F.when(is_good, None).otherwise(fault)
     bid, ask = F.get("bids.price", 0), F.get("asks.price", 0)
     return {"bid": bid, "ask": ask, "price": mid_price(bid, ask), "reason": reason}
 

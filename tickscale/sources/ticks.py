@@ -1,6 +1,6 @@
 """Validation of the tick archive."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tickscale.functions.prices import is_finite_positive, mid_price
 from tickscale.operators.timeline import Timeline
+from tickscale.session import built_once
 from tickscale.sources.screening import accepted, rejected
 
 TICK_COLUMNS = ("instrument", "seq", "ts", "bid", "ask")
 
 
-@cache
+@built_once
 def _requirements() -> dict[str, Column]:
     """What a valid tick meets, by the reason that is given if it does not."""
     return {

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale import publishing
-from tickscale.detection.spans import SpanReport
-from tickscale.detection.trace import Trace
+from tickscale.detection.spans import SpanReport, after_new_prices
 from tickscale.session import task_slots
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import screen_quotes
@@ -49,10 +48,10 @@ def _tracked_messages(
     screened: DataFrame, settings: StreamSettings, event_topic: str | None
 ) -> DataFrame:
     ticks = accepted(screened, settings.strict).select("instrument", "seq", "log_time", "price")
-    report = SpanReport(Trace.changed_states, publishing.COLUMNS)
-    spans = scan_stream(ticks, publishing.TRACKER, settings.scales, report, report.packed_columns)
-    tasks = task_slots(spans.sparkSession)
-    return publishing.state_messages(spans, report, tasks, settings.state_topic, event_topic)
+    report = SpanReport(after_new_prices, publishing.COLUMNS)
+    chunks = scan_stream(ticks, publishing.TRACKER, settings.scales, report, report.packed_columns)
+    tasks = task_slots(ticks.sparkSession)
+    return publishing.state_messages(chunks, report, tasks, settings.state_topic, event_topic)
 
 
 def _publishing_job(

@@ -3,11 +3,12 @@
 Micro-batches must follow `seq` order per key; inside one, rows are sorted here. A key remembers
 the greatest `seq` it has seen, so copies are dropped across batches with state of a fixed size.
 Nothing is dropped for lateness of its timestamp, and state never expires.
+
+A task holds one key's share of one micro-batch, which the sources cap; never a key's history.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,20 +24,23 @@ from tickscale.scales import checked_scales
 
 _CHUNK_TICKS = 10_000
 
-# Each group costs Python some milliseconds per batch, so an instrument's series share a few.
+# A busy key is spread over so many groups; few, as each costs Python milliseconds per batch.
 _SERIES_GROUPS = 3
+_DELIVERY_SALTS = 4
 
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream without copies of earlier rows."""
+    """The stream without copies of earlier rows. Copies share a `seq`, and so a salt."""
+    columns = rows.columns
 
     def forward(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         fresh = _unseen(pd.concat(frames), state.get[0] if state.exists else None)
         if len(fresh):
             state.update((int(fresh["seq"].iat[-1]),))
-            yield fresh
+            yield fresh[columns]
 
-    return _with_state(rows, keys, forward, rows.schema, "last_seq bigint")
+    salted = rows.withColumn("salt", F.pmod(F.hash("seq"), F.lit(_DELIVERY_SALTS)))
+    return _with_state(salted, [*keys, "salt"], forward, rows.schema, "last_seq bigint")
 
 
 def direction_flips(states: DataFrame) -> DataFrame:
@@ -122,11 +126,7 @@ def _unseen(rows: pd.DataFrame, last_seq: int | None) -> pd.DataFrame:
 
 
 def _for_pandas(column: np.ndarray | pa.ListArray) -> np.ndarray | list[list]:
-    """Spark converts lists of Python numbers several times faster than lists of NumPy ones."""
-    if isinstance(column, np.ndarray):
-        return column
-    values = column.values.to_numpy().tolist()
-    return [values[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+    return column if isinstance(column, np.ndarray) else [x.tolist() for x in np.asarray(column)]
 
 
 def _arrays(rows: pd.DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
