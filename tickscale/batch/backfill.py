@@ -24,8 +24,8 @@ def _published(quotes: DataFrame, scales: Sequence[float], event_feed: str | Non
     timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=2)
     report = SpanReport(after_new_prices, f"{publishing.COLUMNS}, ts timestamp")
     chunks = scan(timeline, publishing.TRACKER, scales, report, report.packed_columns)
-    tasks = timeline.partitions
-    return publishing.state_messages(chunks, report, tasks, OVERSHOOT_FEED.name, event_feed)
+    spans = publishing.keyed_spans(chunks, report).repartition(timeline.partitions, "msg_key")
+    return publishing.state_messages(spans, report, OVERSHOOT_FEED.name, event_feed)
 
 
 def feed_messages(quotes: DataFrame, scales: Sequence[float]) -> DataFrame:

@@ -160,7 +160,7 @@ class Tracker(Detector):
                 if low <= x <= high:
                     continue
                 is_between = prev_ext < x < ext or ext < x < prev_ext
-                if is_between and abs(100 * (x - ext) / ext / scale) > 1:
+                if is_between and abs(100.0 * (x - ext) / ext / scale) > 1.0:
                     turns.append(len(at))
                     direction, prev_ext = -direction, ext
                 elif (x - ext) * direction < MIN_EXTENSION:
@@ -183,22 +183,29 @@ class Classic(Detector):
 
     def _walk(self, blocks, at, turns, scale, direction, ext):
         below, above = 1 - calm_share(scale), 1 + calm_share(scale)
-        low, high = (ext * below, ext) if direction > 0 else (ext, ext * above)
+        is_rising = direction > 0
+        # The extremum is `high` during a rise and `low` during a fall.
+        low, high = (ext * below, ext) if is_rising else (ext, ext * above)
         for lowest, highest, first, prices in blocks:
             if lowest >= low and highest <= high:
                 continue
             for index, x in enumerate(prices, first):
-                if low <= x <= high:
-                    continue
-                setback = ext - x if direction > 0 else x - ext
-                if setback >= 0:
-                    if 100 * setback / ext < scale:
-                        continue
-                    turns.append(len(at))
-                    direction = -direction
-                at.append(index)
-                ext = x
-                low, high = (x * below, x) if direction > 0 else (x, x * above)
+                if x > high:
+                    if not is_rising:
+                        if 100.0 * (x - low) / low < scale:
+                            continue
+                        is_rising = True
+                        turns.append(len(at))
+                    low, high = x * below, x
+                    at.append(index)
+                elif x < low:
+                    if is_rising:
+                        if 100.0 * (high - x) / high < scale:
+                            continue
+                        is_rising = False
+                        turns.append(len(at))
+                    low, high = x, x * above
+                    at.append(index)
 
 
 class MagnitudeTracker(Detector):
@@ -226,11 +233,11 @@ class MagnitudeTracker(Detector):
                 if low <= x <= high:
                     continue
                 is_between = prev_ext < x < ext or ext < x < prev_ext
-                if is_between and abs(100 * (x - ext) / ext / scale) > 1:
+                if is_between and abs(100.0 * (x - ext) / ext / scale) > 1.0:
                     turns.append(len(at))
                     prev_ext, max_os = ext, 1.0
                     low, high = nothing
-                elif (reach := abs(100 * (x - prev_ext) / prev_ext / scale)) > max_os:
+                elif (reach := abs(100.0 * (x - prev_ext) / prev_ext / scale)) > max_os:
                     max_os = reach
                     low, high = (x * below, x) if x > prev_ext else (x, x * above)
                 else:

@@ -36,12 +36,15 @@ from tickscale.functions.aggregates import latest_by
 from tickscale.functions.series import scale_array
 from tickscale.operators.timeline import Timeline
 from tickscale.scratch import materialize
+from tickscale.session import task_slots
 
 LAP_TICKS_SETTING = "spark.tickscale.lapTicks"
 
 # Walking so many packed ticks for one octave takes about as long as scanning one full segment.
 DEFAULT_LAP_TICKS = 32_000_000
 
+_SCAN_TASKS_PER_WALK = 16
+
 
 class Relay:
     """The hand-over of states between the segments of a timeline."""
@@ -152,9 +155,10 @@ class Relay:
         fields = (f"{name} {kind}" for name, kind in self.lanes.detector.state_fields.items())
         schema = keyed_schema(self.ticks, ", ".join(["lap int", "segment int", *fields]))
         bands = [replace(self.lanes, scales=band, only_saved=only_saved) for band in self.bands]
+        tasks = max(task_slots(thinned.sparkSession), self.ticks.partitions // _SCAN_TASKS_PER_WALK)
         return (
             with_entry_rows(thinned, entry_rows)
-            .repartition(self.ticks.partitions, *group)
+            .repartition(tasks, *group)
             .sortWithinPartitions(*group, "segment", "chunk_no")
             .drop("chunk_no")
             .mapInArrow(partial(_walk_partition, group, bands, to_arrow_schema(schema)), schema)

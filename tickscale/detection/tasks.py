@@ -1,5 +1,6 @@
 """What the batch scan, the relay and the stream scan share inside a Spark task."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +21,8 @@ from tickscale.operators.timeline import Timeline
 
 Report = Callable[[Trace], Arrays | Selection]
 
-# Entry states travel among the ticks, as one-element arrays in this column.
+# Entry states travel among the ticks as JSON in this column, which is empty for a tick. A nested
+# column, or one that is mostly null, would slow Spark's Arrow writer down on every row.
 ENTRY = "entry_state"
 
 _OUTPUT_BATCH_ROWS = 50_000
@@ -72,15 +74,14 @@ class Lanes:
 
     def entry_column(self, states: DataFrame) -> Column:
         """Wrap each row of `states` as an entry state."""
-        return F.array(self.state_struct(states, self.detector.state_fields)).alias(ENTRY)
+        return F.to_json(self.state_struct(states, self.detector.state_fields)).alias(ENTRY)
 
 
 def with_entry_rows(rows: DataFrame, entries: Sequence[DataFrame]) -> DataFrame:
     """Append rows that have an `ENTRY` and null for every column they lack."""
     if not entries:
         return rows
-    # An empty array, not null: Spark's Arrow writer is very slow on long runs of null arrays.
-    rows = rows.withColumn(ENTRY, F.array().cast(entries[0].schema[ENTRY].dataType))
+    rows = rows.withColumn(ENTRY, F.lit(""))
     return rows.unionByName(reduce(DataFrame.unionByName, entries), allowMissingColumns=True)
 
 
@@ -137,18 +138,15 @@ def _take_entry_states(
     pieces: Iterator[pa.RecordBatch],
 ) -> tuple[Arrays | None, Iterator[pa.RecordBatch]]:
     """Split off a group's entry states, which sort first because they have no position."""
-    entries, first = [], []
+    states, first = [], []
     for piece in pieces:
-        found = piece[ENTRY].flatten() if ENTRY in piece.schema.names else ()
-        if len(found):
-            entries.append(found)
-        if len(found) < piece.num_rows:
-            first.append(piece[len(found) :])
+        count = pc.not_equal(piece[ENTRY], "").true_count if ENTRY in piece.schema.names else 0
+        if count:
+            states += map(json.loads, piece[ENTRY][:count].to_pylist())
+        if count < piece.num_rows:
+            first.append(piece[count:])
             break
-    saved = None
-    if entries:
-        states = pa.concat_arrays(entries)
-        saved = {field.name: states.field(field.name).to_numpy() for field in states.type}
+    saved = {name: np.array([s[name] for s in states]) for name in states[0]} if states else None
     return saved, chain(first, pieces)
 
 

@@ -3,19 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickscale.functions.planning import computed_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "end_of_message"
 
 
-def computed_once(value: Column) -> Column:
-    """Mark a costly expression so that later filters reuse its value.
-
-    Catalyst copies an ordinary projection into each filter that mentions it, but it does not move
-    a filter through a generator.
-    """
-    return F.explode_outer(F.array(value))
-
-
 def is_well_formed(text: Column | str) -> Column:
     """Whether the syntax holds at every depth, which typed parsing of nested arrays overlooks."""
     return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickscale.functions.planning import computed_once
 from tickscale.scratch import materialize
 from tickscale.session import task_slots
 
@@ -23,7 +24,9 @@ SEGMENT_ROWS_SETTING = "spark.tickscale.segmentRows"
 # One task gets through the lower limit in about the time that cutting would take.
 MIN_SEGMENT_ROWS = 1_000_000
 MAX_SEGMENT_ROWS = 4_000_000
+
 MIN_TASK_ROWS = 75_000
+MAX_WAVES = 12
 
 SAMPLES_PER_SEGMENT = 32
 MAX_BROADCAST_CUTS = 2_000_000
@@ -85,8 +88,9 @@ class Timeline:
 
         if costly:
             rows = materialize(rows)
-        long_keys = sizes.where(F.col("count") > limit).select(*keys)
-        table, most, has_pile_of_copies = _sample_cuts(rows, long_keys, order, limit)
+        # Segments aim well below the limit and a task's load, to absorb sampling error and to mix.
+        target = math.ceil(min(limit, total / partitions) / 2)
+        table, most, has_pile_of_copies = _sample_cuts(rows, keys, order, limit, target)
         cuts = Cuts(table, most, longest)
         if has_pile_of_copies:
             rows = rows.dropDuplicates([*keys, *order])
@@ -130,7 +134,7 @@ class Timeline:
 
     def distinct(self) -> Timeline:
         """Drop copies, using the same shuffle and sort as the other ordered operations."""
-        position = F.struct(*self.order)
+        position = _position(self.order)
         is_copy = F.lag(position).over(self.window) == position
         rows = self.sorted_by_segment(self.rows).withColumn("is_copy", is_copy)
         return replace(self, rows=rows.where("is_copy IS NOT TRUE").drop("is_copy"))
@@ -167,7 +171,7 @@ class Timeline:
         if not self.is_split:
             return replace(self, rows=rows)
 
-        position = F.struct(*self.order)
+        position = _position(self.order)
         closing = self.rows.groupBy(*self.keys, "segment").agg(
             *(
                 F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
@@ -181,6 +185,10 @@ class Timeline:
         return replace(self, rows=rows)
 
 
+def _position(order: tuple[str, ...]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def _segment_rows(spark: SparkSession, total: int, row_weight: float) -> int:
     share = min(max(total * row_weight / task_slots(spark), MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, None) or share / row_weight)
@@ -189,30 +197,31 @@ def _segment_rows(spark: SparkSession, total: int, row_weight: float) -> int:
 def _partition_count(spark: SparkSession, total: int) -> int:
     """One task per core for little data; for more, several waves that even out unequal keys."""
     slots = task_slots(spark)
-    waves = min(max(total // (MIN_TASK_ROWS * slots), 1), 4)
+    waves = min(max(total // (MIN_TASK_ROWS * slots), 1), MAX_WAVES)
     return max(waves * slots, math.ceil(total / MAX_SEGMENT_ROWS))
 
 
 def _sample_cuts(
-    rows: DataFrame, long_keys: DataFrame, order: tuple[str, ...], limit: int
+    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], limit: int, target: int
 ) -> tuple[DataFrame, int, bool]:
     """From a sample: the cuts, the most of one key, and whether one row's copies fill a segment.
 
-    Segments aim at half the limit, which leaves room for sampling error. Each ends at a sampled
-    row or holds the last one, so none is empty.
+    Keys near or above the limit get segments of about `target` rows. Each segment ends at a
+    sampled row or holds the last one, so none is empty.
     """
-    keys = long_keys.columns
-    fraction = min(1.0, 2 * SAMPLES_PER_SEGMENT / limit)
-    stride = math.ceil(fraction * limit / 2)
-    positions = Window.partitionBy(*keys).orderBy("position")
-    is_cut = (F.row_number().over(positions) % stride == 0) & (
-        F.lead("position").over(positions).isNotNull()
+    stride = min(SAMPLES_PER_SEGMENT, target)
+    fraction = stride / target
+    whole_key = Window.partitionBy(*keys)
+    positions = whole_key.orderBy("position")
+    is_cut = (
+        (F.sum("count").over(whole_key) > 0.7 * limit * fraction)
+        & (F.row_number().over(positions) % stride == 0)
+        & F.lead("position").over(positions).isNotNull()
     )
     cut_positions = F.collect_list(F.when(F.col("is_cut"), F.col("position")))
     table = materialize(
-        rows.select(*keys, F.struct(*order).alias("position"))
+        rows.select(*keys, _position(order).alias("position"))
         .sample(fraction=fraction, seed=0)
-        .join(long_keys, keys, "left_semi")
         .groupBy(*keys, "position")
         .count()
         .withColumn("is_cut", is_cut)
@@ -232,10 +241,10 @@ def _with_segment(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: Cuts
 ) -> DataFrame:
     """Count the cuts at or after each row by a binary search, one projection per bit."""
-    position = F.struct(*order)
+    position = _position(order)
     rows = rows.join(cuts.table, list(keys), "left").withColumn("segment", F.lit(0))
     for bit in reversed(range(cuts.most.bit_length())):
         lies_before = position <= F.get("cuts", 2**bit - 1 - F.col("segment"))
         step = F.when(lies_before, 2**bit).otherwise(0)
         rows = rows.withColumn("segment", F.col("segment") - step)
-    return rows.drop("cuts")
+    return rows.drop("cuts").withColumn("segment", computed_once(F.col("segment")))

@@ -18,29 +18,35 @@ COLUMNS = """
 """
 
 
+def keyed_spans(chunks: DataFrame, report: SpanReport) -> DataFrame:
+    """The spans in a scan's report of changed states, each with its series' `msg_key`.
+
+    Writing messages is most of the work. Callers repartition by this key first, so that a busy
+    instrument is written by many tasks.
+    """
+    spans = report.spans(chunks)
+    return spans.withColumn("msg_key", series_key(spans.instrument, spans.scale)).drop("instrument")
+
+
 def state_messages(
-    chunks: DataFrame, report: SpanReport, tasks: int, state_topic: str, event_topic: str | None
+    spans: DataFrame, report: SpanReport, state_topic: str, event_topic: str | None
 ) -> DataFrame:
-    """For a scan's report of changed states, the messages with `topic`, `msg_key` and `msg_value`.
+    """For keyed spans, one row per message, with its `topic` and `msg_value`.
 
     With an `event_topic`, a state that is a directional change goes there as well. The messages
     of a span differ only in the price, so everything before it is written out once per span.
-    Writing is most of the work; it is spread by series, so a busy instrument uses many tasks.
     """
     without_price = OVERSHOOT_FEED.message_value(omit="price")
-    spans = report.spans(chunks)
-    keyed = spans.withColumn("msg_key", series_key(spans.instrument, spans.scale))
     texts = {
         "opening": F.replace(without_price, F.lit("}"), F.lit(',"price":')),
         "event": F.when(F.expr("seq[0] = turn_seq"), DCHANGE_FEED.message_value()),
     }
-    drafts = keyed.drop("instrument").repartition(tasks, "msg_key").withColumns(texts)
     topics = F.lit([state_topic])
     if event_topic is not None:
         both = F.lit([state_topic, event_topic])
         topics = F.when(F.expr("seq = turn_seq"), both).otherwise(topics)
     return (
-        report.unfold(drafts)
+        report.unfold(spans.withColumns(texts))
         .select("*", F.posexplode(topics).alias("copy_no", "topic"))
         .withColumn("msg_value", F.expr("if(copy_no = 0, concat(opening, price, '}'), event)"))
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.functions.clock import quote_time
-from tickscale.functions.json import computed_once, is_well_formed, with_json_object
+from tickscale.functions.json import is_well_formed, with_json_object
+from tickscale.functions.planning import computed_once
 from tickscale.functions.prices import is_finite_positive, mid_price
 from tickscale.operators.timeline import Timeline
 from tickscale.session import built_once

@@ -54,7 +54,7 @@ def spread(messages: DataFrame) -> DataFrame:
     slots = task_slots(messages.sparkSession)
     if messages.isStreaming or messages.rdd.getNumPartitions() >= slots:
         return messages
-    return messages.repartition(slots, "seq")
+    return messages.repartition(slots)
 
 
 def seq_range(rows: DataFrame) -> tuple[int, int]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickscale import publishing
 from tickscale.detection.spans import SpanReport, after_new_prices
-from tickscale.session import task_slots
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import screen_quotes
 from tickscale.sources.screening import accepted
@@ -50,8 +49,8 @@ def _tracked_messages(
     ticks = accepted(screened, settings.strict).select("instrument", "seq", "log_time", "price")
     report = SpanReport(after_new_prices, publishing.COLUMNS)
     chunks = scan_stream(ticks, publishing.TRACKER, settings.scales, report, report.packed_columns)
-    tasks = task_slots(ticks.sparkSession)
-    return publishing.state_messages(chunks, report, tasks, settings.state_topic, event_topic)
+    spans = publishing.keyed_spans(chunks, report).repartition("msg_key")
+    return publishing.state_messages(spans, report, settings.state_topic, event_topic)
 
 
 def _publishing_job(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickscale.scales import DEFAULT_SCALES, checked_scales
 from tickscale.scratch import shared_folder
-from tickscale.session import session_settings, task_slots
+from tickscale.session import session_settings
 from tickscale.sources.screening import rejected
 from tickscale.sources.stored import KeyedTable
 from tickscale.sources.tables import MESSAGE_COLUMNS
@@ -34,8 +34,7 @@ class StreamSettings:
 
     A job that is started again under the same `application_id` and `checkpoint_dir` goes on from
     its saved positions and state; the folder defaults to the cluster's `spark.checkpoint.dir`. With
-    `strict`, a bad message stops the job. `spark_settings` apply to the job's queries alone; unless
-    they say otherwise, state has one partition per core at the first start.
+    `strict`, a bad message stops the job. `spark_settings` apply to the job's queries alone.
     """
 
     source: Topics
@@ -98,9 +97,8 @@ class StreamJob:
     def _start(self, **trigger) -> list[StreamingQuery]:
         settings = self.settings
         root = settings.checkpoint_dir or f"{shared_folder(self.spark)}/tickscale/applications"
-        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
         # A query takes a private copy of the session's settings as it starts.
-        with session_settings(self.spark, {**partitions, **settings.spark_settings}):
+        with session_settings(self.spark, settings.spark_settings):
             return [
                 writer.option("checkpointLocation", f"{root}/{settings.application_id}/{name}")
                 .trigger(**trigger)
@@ -143,7 +141,10 @@ def upserting_job(
     output_mode: str = "append",
     per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
-    """A job that upserts every micro-batch into a table. A replayed batch changes nothing."""
+    """A job that upserts every micro-batch into a table. A replayed batch changes nothing.
+
+    Batches are known by their number, so a table belongs to one application id.
+    """
     spark = rows.sparkSession
 
     def apply(batch: DataFrame, batch_no: int) -> None:

@@ -13,9 +13,6 @@ from tickscale.streaming.jobs import StreamJob, StreamSettings
 
 _MAX_FILES_PER_PORTION = 32
 
-# A replay can always be run again from its log, so its checkpoints need no checksum files.
-_SHORT_LIVED_CHECKPOINTS = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
-
 
 class Replay:
     """A private source that receives a stored log in portions of consecutive `seq`.
@@ -34,11 +31,16 @@ class Replay:
 
     def settings(self, **options) -> StreamSettings:
         """Settings for a job that reads this source. They all share one application id."""
+        # A replay's state is short-lived: it is sized for today's cores and needs no checksums.
+        spark_settings = {
+            "spark.sql.shuffle.partitions": str(task_slots(self.spark)),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        }
         return StreamSettings(
             source=FolderTopics(self._inbox.path, max_batch_bytes=None),
             application_id=self._folder.path.rpartition("/")[2],
             checkpoint_dir=(self._folder / "checkpoints").path,
-            spark_settings=_SHORT_LIVED_CHECKPOINTS,
+            spark_settings=spark_settings,
             **options,
         )
 
