@@ -16,9 +16,9 @@ def walks(monkeypatch) -> list:
     """One element for each time that laps are run."""
     calls, walk = [], Relay._walk
 
-    def counted(*arguments):
+    def counted(*arguments, **options):
         calls.append(arguments)
-        return walk(*arguments)
+        return walk(*arguments, **options)
 
     monkeypatch.setattr(Relay, "_walk", counted)
     return calls

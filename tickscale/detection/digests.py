@@ -6,6 +6,7 @@ A digest's length depends on how far prices travel, and hardly on how often they
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from tickscale.detection.detectors import calm_share
 from tickscale.detection.tasks import distinct_chunks, keyed_schema, record_batch, sorted_groups
 from tickscale.operators.timeline import Timeline
 
+# Rows this short keep an Arrow batch of them small, even where only its row count is limited.
+_PART_TICKS = 256
+
 
 def decisive_ticks(prices: np.ndarray, scale: float, offset: float = 0.0) -> np.ndarray:
     """Mark the ticks that could change a series of at least this scale, under any detector.
@@ -42,13 +46,14 @@ def decisive_ticks(prices: np.ndarray, scale: float, offset: float = 0.0) -> np.
 
 
 def digests(ticks: Timeline, finest_by_band: Sequence[float], columns: Sequence[str]) -> DataFrame:
-    """For every segment but a key's last, one row per chunk of ticks and `band` of scales.
+    """The decisive ticks of every segment but a key's last, for each `band` of scales.
 
-    The decisive ticks' `columns` are packed into arrays, beside their `tick_no` within the chunk.
+    Each row is one part of a digest: some ticks' `columns` as arrays, and in `step` how many
+    ticks each of them stands for.
     """
-    types = dict(ticks.rows.dtypes) | {"tick_no": "bigint"}
-    arrays = ", ".join(f"{name} array<{types[name]}>" for name in (*columns, "tick_no"))
-    schema = keyed_schema(ticks, f"segment int, chunk_no int, band int, {arrays}")
+    types = dict(ticks.rows.dtypes) | {"step": "int"}
+    arrays = ", ".join(f"{name} array<{types[name]}>" for name in (*columns, "step"))
+    schema = keyed_schema(ticks, f"segment int, part_no int, band int, {arrays}")
     group = (*ticks.keys, "segment")
     thin = partial(_thin_partition, group, ticks.order, finest_by_band, to_arrow_schema(schema))
     all_but_last = ticks.select(*columns).rows.where("segment < 0")
@@ -62,24 +67,29 @@ def _thin_partition(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    bands = np.arange(len(finest_by_band))
     for key, _, pieces in sorted_groups(batches, group):
-        for chunk_no, ticks in enumerate(distinct_chunks(pieces, order)):
-            kept = list(_thin_by_band(ticks["price"], finest_by_band))
+        part_numbers = count()
+        for ticks in distinct_chunks(pieces, order):
+            bands, kept, steps = zip(*_parts(ticks["price"], finest_by_band))
             offsets = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
             at = np.concatenate(kept)
-            flat = {name: values[at] for name, values in ticks.items()} | {"tick_no": at + 1}
+            flat = {name: x[at] for name, x in ticks.items()} | {"step": np.concatenate(steps)}
             lists = {name: pa.ListArray.from_arrays(offsets, x) for name, x in flat.items()}
-            yield record_batch(schema, key | {"chunk_no": chunk_no}, lists | {"band": bands})
+            labels = {"band": bands, "part_no": list(islice(part_numbers, len(bands)))}
+            yield record_batch(schema, key, lists | labels)
 
 
-def _thin_by_band(prices: np.ndarray, finest_by_band: Sequence[float]) -> Iterator[np.ndarray]:
-    """The indexes that each band needs. The last tick always stays, as the state records it."""
+def _parts(
+    prices: np.ndarray, finest_by_band: Sequence[float]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each band with the indexes and steps it needs. The last tick stays, as states record it."""
     kept = np.arange(len(prices))
-    for scale in finest_by_band:
+    for band, scale in enumerate(finest_by_band):
         # A second, shifted grid calms prices that flicker across a cell border of the first.
-        for offset in (0.0, 0.5) if scale == finest_by_band[0] else (0.0,):
+        for offset in (0.0, 0.5) if band == 0 else (0.0,):
             is_kept = decisive_ticks(prices[kept], scale, offset)
             is_kept[-1] = True
             kept = kept[is_kept]
-        yield kept
+        steps = np.diff(kept, prepend=-1).astype(np.int32)
+        for start in range(0, len(kept), _PART_TICKS):
+            yield band, kept[start : start + _PART_TICKS], steps[start : start + _PART_TICKS]

@@ -13,8 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import count, groupby
-from operator import itemgetter
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +25,7 @@ from tickscale.detection.tasks import (
     ENTRY,
     Lanes,
     evenly_sized,
+    in_chunks,
     keyed_schema,
     record_batch,
     sorted_groups,
@@ -53,6 +53,8 @@ class Relay:
         self.ticks, self.lanes = ticks, lanes
         octaves = groupby(sorted(lanes.scales), lambda scale: math.frexp(scale)[1])
         self.bands = [tuple(scales) for _, scales in octaves]
+        self._lap_of_series = [*ticks.keys, "scale", "lap"]
+        self._laps_in_order = Window.partitionBy(*ticks.keys, "scale").orderBy("lap")
 
     def entry_states(self, saved: DataFrame | None) -> DataFrame:
         """One row per series and segment, except a key's first, which starts from `saved`."""
@@ -81,7 +83,7 @@ class Relay:
         earlier = segments.rowsBetween(Window.unboundedPreceding, -1)
         kept, seen = (
             F.zeroifnull(F.sum(F.sum(size)).over(earlier))
-            for size in (F.array_size("tick_no"), F.array_max("tick_no"))
+            for size in (F.array_size("step"), F.aggregate("step", F.lit(0), lambda a, b: a + b))
         )
         return thinned.groupBy(*self.ticks.keys, "band", "segment").agg(
             (kept / lap_ticks).cast("int").alias("lap"), seen.alias("ticks_before")
@@ -100,34 +102,39 @@ class Relay:
         true_start = {name: F.zeroifnull(F.when(known.lap == 0, known[name])) for name in fields}
         return known.withColumns(true_start)
 
-    def _join_up(self, thinned: DataFrame, entries: DataFrame) -> DataFrame:
+    def _join_up(self, thinned: DataFrame, guesses: DataFrame) -> DataFrame:
         """Run laps until each starts where the one before it ends; give their exit states."""
-        detector = self.lanes.detector
-        lane = [*self.ticks.keys, "scale", "lap"]
-        fields = [name for name in detector.state_fields if name != "scale"]
-        in_order = Window.partitionBy(*self.ticks.keys, "scale").orderBy("lap")
-        runs = None
-        for attempt in count():
-            entries = materialize(entries)
-            if entries.isEmpty() and runs is not None:
-                return runs
-            due = entries.select(*self.ticks.keys, self._band_of_scale, "lap")
-            walked = self._walk(thinned.join(due, due.columns, "left_semi"), [entries], True)
-            exits = walked.groupBy(*lane).agg(*latest_by("segment", *fields))
-            rerun = exits.join(entries.select(*lane, self._course(entries).alias("entered")), lane)
-            if runs is not None:
-                rerun = rerun.unionByName(runs.join(entries, lane, "left_anti"))
-            runs = materialize(rerun)
-
-            # After the first attempt, a lap waits while its predecessor is itself being rerun.
-            is_gap = F.lead("entered").over(in_order) != self._course(runs)
-            must_wait = F.lag("is_gap", 1, False).over(in_order) & F.lit(attempt > 0)
-            entries = (
-                runs.withColumn("is_gap", is_gap)
-                .withColumns({"must_wait": must_wait, "lap": F.lead("lap").over(in_order)})
-                .where("is_gap AND NOT must_wait")
-                .drop(*detector.counters)
-            )
+        runs = materialize(self._run_laps(thinned, guesses))
+        entries = self._corrections(runs, all_at_once=True)
+        while not entries.isEmpty():
+            unchanged = runs.join(entries, self._lap_of_series, "left_anti")
+            runs = materialize(unchanged.unionByName(self._run_laps(thinned, entries)))
+            entries = self._corrections(runs, all_at_once=False)
+        return runs
+
+    def _run_laps(self, thinned: DataFrame, entries: DataFrame) -> DataFrame:
+        """For each entry state, the lap's exit state and how it was `entered`."""
+        due = entries.select(*self.ticks.keys, self._band_of_scale, "lap")
+        walked = self._walk(thinned.join(due, due.columns, "left_semi"), [entries], only_saved=True)
+        fields = (name for name in self.lanes.detector.state_fields if name != "scale")
+        exits = walked.groupBy(*self._lap_of_series).agg(*latest_by("segment", *fields))
+        entered = entries.select(*self._lap_of_series, self._course(entries).alias("entered"))
+        return exits.join(entered, self._lap_of_series)
+
+    def _corrections(self, runs: DataFrame, all_at_once: bool) -> DataFrame:
+        """New entry states for the laps that did not begin where their predecessor ended.
+
+        Unless `all_at_once`, a lap waits while that predecessor is itself due to run again.
+        """
+        is_gap = F.lead("entered").over(self._laps_in_order) != self._course(runs)
+        follows_gap = F.lag("is_gap", 1, False).over(self._laps_in_order)
+        next_lap = F.lead("lap").over(self._laps_in_order)
+        return materialize(
+            runs.withColumn("is_gap", is_gap)
+            .withColumns({"follows_gap": follows_gap, "lap": next_lap})
+            .where("is_gap" if all_at_once else "is_gap AND NOT follows_gap")
+            .drop(*self.lanes.detector.counters)
+        )
 
     def _course(self, states: DataFrame) -> Column:
         """The part of a state that decides how a series goes on."""
@@ -135,8 +142,7 @@ class Relay:
 
     def _handed_on(self, runs: DataFrame) -> DataFrame:
         """Turn exit states, whose counters cover one lap each, into the next laps' entries."""
-        in_order = Window.partitionBy(*self.ticks.keys, "scale").orderBy("lap")
-        detector = self.lanes.detector
+        detector, in_order = self.lanes.detector, self._laps_in_order
         exact = {name: F.sum(name).over(in_order) for name in detector.counters}
         for direction, reversals in detector.flipped_by.items():
             flips = exact[reversals] - F.first(reversals).over(in_order)
@@ -159,8 +165,8 @@ class Relay:
         return (
             with_entry_rows(thinned, entry_rows)
             .repartition(tasks, *group)
-            .sortWithinPartitions(*group, "segment", "chunk_no")
-            .drop("chunk_no")
+            .sortWithinPartitions(*group, "segment", "part_no")
+            .drop("part_no")
             .mapInArrow(partial(_walk_partition, group, bands, to_arrow_schema(schema)), schema)
         )
 
@@ -172,16 +178,15 @@ def _walk_partition(
         for key, saved, pieces in sorted_groups(batches, group):
             lanes = bands[key["band"]]
             state = lanes.open(saved)
-            for segment, chunks in groupby(_unpacked(pieces), itemgetter(0)):
-                for trace in lanes.follow(state, map(itemgetter(1), chunks), to_the_end=False):
+            for segment, _, parts in sorted_groups(pieces, ["segment"]):
+                for trace in lanes.follow(state, _unpacked(parts), to_the_end=False):
                     state = trace.exit_state
-                yield record_batch(schema, key | {"segment": segment + 1}, state)
+                yield record_batch(schema, key | {"segment": segment["segment"] + 1}, state)
 
     return evenly_sized(entry_states())
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
-    for batch in batches:
-        names = [name for name in batch.schema.names if name not in ("segment", ENTRY)]
-        for row, segment in enumerate(batch["segment"].to_pylist()):
-            yield segment, {name: batch[name][row].values.to_numpy() for name in names}
+def _unpacked(parts: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+    for batch in parts:
+        names = (name for name in batch.schema.names if name != ENTRY)
+        yield from in_chunks({name: batch[name].flatten().to_numpy() for name in names})

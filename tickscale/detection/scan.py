@@ -28,7 +28,7 @@ from tickscale.operators.timeline import Timeline
 from tickscale.scales import checked_scales
 from tickscale.scratch import materialize
 
-SAVED_FIELDS = ("scale", "direction", "prev_ext", "ext")
+SAVED_FIELDS = ("scale", "direction", "prev_ext", "ext", "max_os")
 
 
 def scan(

@@ -25,7 +25,8 @@ Report = Callable[[Trace], Arrays | Selection]
 # column, or one that is mostly null, would slow Spark's Arrow writer down on every row.
 ENTRY = "entry_state"
 
-_OUTPUT_BATCH_ROWS = 50_000
+_OUTPUT_BATCH_BYTES = 2**20
+_CHUNK_TICKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,13 @@ class Lanes:
     def follow(self, state: Arrays, chunks: Iterable[Arrays], to_the_end: bool) -> Iterator[Trace]:
         """Apply chunks of ticks one after the other. `to_the_end` says that none follow them.
 
-        A chunk from which ticks were left out has a `tick_no` that counts from its own start.
+        If ticks were left out of a chunk, `step` says for how many each remaining one stands.
         """
         if not len(state["scale"]):
             return
         for ticks, following in pairwise(chain(chunks, [None])):
-            steps = ticks["tick_no"] if "tick_no" in ticks else 1 + np.arange(len(ticks["price"]))
-            numbered = ticks | {"tick_no": state["tick_no"].max() + steps}
+            steps = ticks["step"] if "step" in ticks else np.ones(len(ticks["price"]), np.int64)
+            numbered = ticks | {"tick_no": state["tick_no"].max() + np.cumsum(steps)}
             trace = self.detector.advance(numbered, state, to_the_end and following is None)
             yield trace
             state = trace.exit_state
@@ -168,6 +169,12 @@ def distinct_chunks(batches: Iterable[pa.RecordBatch], order: tuple[str, ...]) -
             yield {name: values[is_new] for name, values in ticks.items()}
 
 
+def in_chunks(ticks: Arrays) -> Iterator[Arrays]:
+    """Consecutive parts that are small enough for a detector to take at once."""
+    for start in range(0, len(ticks["price"]), _CHUNK_TICKS):
+        yield {name: values[start : start + _CHUNK_TICKS] for name, values in ticks.items()}
+
+
 def record_batch(schema: pa.Schema, key: dict, columns: Arrays | Selection) -> pa.RecordBatch:
     """Reported columns as Arrow, with the group's key on every row."""
     arrays = {f.name: pa.array(columns[f.name], f.type) for f in schema if f.name not in key}
@@ -179,14 +186,13 @@ def record_batch(schema: pa.Schema, key: dict, columns: Arrays | Selection) -> p
 
 
 def evenly_sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join small batches and slice large ones before they go back to the JVM."""
-    waiting, rows = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, _OUTPUT_BATCH_ROWS):
-            waiting.append(batch.slice(start, _OUTPUT_BATCH_ROWS))
-            rows += waiting[-1].num_rows
-            if rows >= _OUTPUT_BATCH_ROWS:
-                yield waiting[0] if len(waiting) == 1 else pa.concat_batches(waiting)
-                waiting, rows = [], 0
+    """Join small batches before they go back to the JVM."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= _OUTPUT_BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
     if waiting:
         yield pa.concat_batches(waiting)

@@ -29,6 +29,7 @@ MIN_TASK_ROWS = 75_000
 MAX_WAVES = 12
 
 SAMPLES_PER_SEGMENT = 32
+MAX_SAMPLED_COPIES = 3
 MAX_BROADCAST_CUTS = 2_000_000
 
 
@@ -204,7 +205,7 @@ def _partition_count(spark: SparkSession, total: int) -> int:
 def _sample_cuts(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], limit: int, target: int
 ) -> tuple[DataFrame, int, bool]:
-    """From a sample: the cuts, the most of one key, and whether one row's copies fill a segment.
+    """From a sample: the cuts, the most of one key, and whether copies would swell a segment.
 
     Keys near or above the limit get segments of about `target` rows. Each segment ends at a
     sampled row or holds the last one, so none is empty.
@@ -234,7 +235,7 @@ def _sample_cuts(
     table = table.where(size > 0).drop("copies")
     if count <= MAX_BROADCAST_CUTS:
         table = F.broadcast(table)
-    return table, most, copies > stride
+    return table, most, copies > MAX_SAMPLED_COPIES
 
 
 def _with_segment(

@@ -20,8 +20,8 @@ EVENT_TOPIC = "dchange"
 REJECT_TOPIC = "rejected"
 
 # A micro-batch is capped, because one key's share of it is sorted in one task's memory.
-MAX_BATCH_MESSAGES = 8_000_000
-MAX_BATCH_BYTES = 128 * 2**20
+MAX_BATCH_MESSAGES = 2_000_000
+MAX_BATCH_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)

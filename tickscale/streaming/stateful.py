@@ -19,11 +19,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickscale.detection.detectors import Detector
-from tickscale.detection.tasks import Lanes, Report, numbers_as_times, task_schema, times_as_numbers
+from tickscale.detection.tasks import (
+    Lanes,
+    Report,
+    in_chunks,
+    numbers_as_times,
+    task_schema,
+    times_as_numbers,
+)
 from tickscale.scales import checked_scales
 
-_CHUNK_TICKS = 10_000
-
 # A busy key is spread over so many groups; few, as each costs Python milliseconds per batch.
 _SERIES_GROUPS = 3
 _DELIVERY_SALTS = 4
@@ -94,7 +99,7 @@ def scan_stream(
             last_seq, *values = state.get
             series = dict(zip(fields, map(np.array, values)))
         fresh, series = _unseen(rows, last_seq), lanes.open(series)
-        for trace in lanes.follow(series, _chunks(_arrays(fresh, tick_columns)), to_the_end=True):
+        for trace in lanes.follow(series, in_chunks(_arrays(fresh, tick_columns)), to_the_end=True):
             picked = report(trace)
             found = {name: _for_pandas(picked[name]) for name in schema.names[1:]}
             series, last_seq = trace.exit_state, int(trace.ticks["seq"][-1])
@@ -131,8 +136,3 @@ def _for_pandas(column: np.ndarray | pa.ListArray) -> np.ndarray | list[list]:
 
 def _arrays(rows: pd.DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
     return {name: rows[name].to_numpy() for name in names}
-
-
-def _chunks(ticks: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
-    for start in range(0, len(ticks["seq"]), _CHUNK_TICKS):
-        yield {name: values[start : start + _CHUNK_TICKS] for name, values in ticks.items()}
