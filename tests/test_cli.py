@@ -1,6 +1,9 @@
 """The command line."""
 
+import pytest
+
 from tests.builders import message_frame, quote_rows, tick_frame, values
+from tickscale.analytics.tracking import latest_states
 from tickscale.batch.trend_archive import TrendArchive
 from tickscale.cli import main
 from tickscale.plans.catalog import QUERIES
@@ -38,6 +41,21 @@ def test_live_takes_its_settings_from_a_file(spark, tmp_path):
     assert (tmp_path / "saved/desk/feeds").is_dir()
 
 
+def test_live_can_take_over_from_saved_states(spark, tmp_path):
+    latest_states(tick_frame(spark, PRICES[:2]), [1.0]).write.parquet(f"{tmp_path}/states")
+    message_frame(spark, quote_rows(PRICES[2:])).write.parquet(f"{tmp_path}/in/topic=pricing")
+    names = {"source": "in", "output": "out", "checkpoint-dir": "saved", "saved-states": "states"}
+    folders = (f"--{option}={tmp_path}/{name}" for option, name in names.items())
+    main(["live", "directional-changes", *folders, "--scales=1", "--once"])
+    events = spark.read.parquet(f"{tmp_path}/out")
+    assert values(events, "direction", "prev_ext", "is_seed") == [(-1, 102, False)]
+
+
+def test_a_job_that_writes_a_table_refuses_a_broker_as_output():
+    with pytest.raises(SystemExit, match="writes to a folder"):
+        main(["live", "bars", "--source=in", "--output=kafka://broker.invalid:9092"])
+
+
 def test_backfill_writes_both_feeds(spark, tmp_path):
     message_frame(spark, quote_rows(PRICES)).write.parquet(f"{tmp_path}/log")
     main(["backfill", f"--input={tmp_path}/log", f"--output={tmp_path}/out", "--scales=1"])

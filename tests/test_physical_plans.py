@@ -44,6 +44,11 @@ def test_each_message_is_parsed_once_and_without_python(plan, name):
     assert not re.search("Python|Arrow|Pandas", text)
 
 
+def test_dropping_copies_lagging_and_filling_share_one_shuffle_and_sort(plan):
+    text = plan("dchange_scan")
+    assert [text.count(step) for step in ("Exchange hashpartitioning", "Sort [")] == [1, 1]
+
+
 def test_the_ranking_of_trends_is_limited_before_its_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("largest_trends"))
 

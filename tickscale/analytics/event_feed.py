@@ -31,10 +31,10 @@ def _with_status(messages: DataFrame) -> Timeline:
     """
     return (
         by_content.with_previous(neighbour=content)
-        .select(content.eqNullSafe(F.col("neighbour")).alias("is_resent"))
+        .select(*SERIES, content.eqNullSafe(F.col("neighbour")).alias("is_resent"))
         .reordered("seq")
         .with_previous(last_direction=F.expr("if(is_resent, NULL, direction)"))
-        .select(*_EVENT, F.expr(status).alias("status"))
+        .select(*SERIES, *_EVENT, F.expr(status).alias("status"))
     )
 
 

@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--commit-interval-ms", type=int, default=StreamSettings.commit_interval_ms)
     live.add_argument("--checkpoint-dir", help="default: spark.checkpoint.dir")
     live.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
+    live.add_argument("--saved-states", help="Parquet series states, as from overshoot_latest")
     live.add_argument("--once", action="store_true", help="stop after catching up")
 
     fill = add("backfill", _run_backfill)
@@ -115,6 +116,10 @@ def _topics(location: str, kafka_options: Sequence[str]) -> Topics:
 
 def _run_live_job(arguments: argparse.Namespace) -> None:
     """Run a live job; `feeds` is the whole application."""
+    if arguments.job in _FOLDER_JOBS and arguments.output.startswith(_KAFKA_PREFIX):
+        raise SystemExit(f"{arguments.job} writes to a folder, not to Kafka")
+    if arguments.saved_states and arguments.job != "directional-changes":
+        raise SystemExit("only directional-changes can start from saved states")
     names = (*_NAMING_SETTINGS, "scales", "commit_interval_ms", "strict", "checkpoint_dir")
     source = _topics(arguments.source, arguments.kafka_option)
     settings = StreamSettings(source, **{name: getattr(arguments, name) for name in names})
@@ -123,7 +128,8 @@ def _run_live_job(arguments: argparse.Namespace) -> None:
         output = _topics(arguments.output, arguments.kafka_option)
         job = _PUBLISHING_JOBS[arguments.job](spark, settings, output)
     else:
-        job = _FOLDER_JOBS[arguments.job](spark, settings, arguments.output)
+        options = {"saved_states": arguments.saved_states} if arguments.saved_states else {}
+        job = _FOLDER_JOBS[arguments.job](spark, settings, arguments.output, **options)
     if arguments.once:
         job.catch_up()
     else:

@@ -60,14 +60,12 @@ def scan(
     if ticks.is_split and lanes.scales:
         entries.append(materialize(Relay(ticks, lanes).entry_states(saved)))
 
-    group = (*ticks.keys, "segment")
-    rows = with_entry_rows(
-        ticks.rows, [states.select(*group, lanes.entry_column(states)) for states in entries]
-    )
+    entry_rows = [states.select(*ticks.group, lanes.entry_column(states)) for states in entries]
+    rows = with_entry_rows(ticks.rows if ticks.cuts else ticks.rows.drop("segment"), entry_rows)
     schema = keyed_schema(ticks, columns)
-    returned = task_schema(schema)
-    task = partial(_scan_partition, group, ticks.order, lanes, report, to_arrow_schema(returned))
-    return numbers_as_times(ticks.sorted_by_segment(rows).mapInArrow(task, returned), schema)
+    sent = task_schema(schema)
+    task = partial(_scan_partition, ticks.group, ticks.order, lanes, report, to_arrow_schema(sent))
+    return numbers_as_times(ticks.sorted_by_segment(rows).mapInArrow(task, sent), schema)
 
 
 def _scan_partition(
@@ -78,10 +76,11 @@ def _scan_partition(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    return evenly_sized(
-        record_batch(schema, key, report(trace))
-        for key, saved, pieces in sorted_groups(batches, group)
-        for trace in lanes.follow(
-            lanes.open(saved), distinct_chunks(pieces, order), to_the_end=key["segment"] == 0
-        )
-    )
+    def reported() -> Iterator[pa.RecordBatch]:
+        for key, saved, pieces in sorted_groups(batches, group):
+            labels = {"segment": 0} | key
+            chunks = distinct_chunks(pieces, order)
+            for trace in lanes.follow(lanes.open(saved), chunks, to_the_end=labels["segment"] == 0):
+                yield record_batch(schema, labels, report(trace))
+
+    return evenly_sized(reported())

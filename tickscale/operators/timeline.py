@@ -102,10 +102,19 @@ class Timeline:
         """Whether any key has more than one segment."""
         return self.cuts is not None and self.cuts.most > 0
 
+    @property
+    def group(self) -> tuple[str, ...]:
+        """The columns that identify a segment.
+
+        A constant `segment` is left out, as Spark would drop it from a window but not from a
+        repartitioning, and then shuffle twice.
+        """
+        return self.keys if self.cuts is None else (*self.keys, "segment")
+
     @property
     def window(self) -> WindowSpec:
         """The rows of one segment, in order."""
-        return Window.partitionBy(*self.keys, "segment").orderBy(*self.order)
+        return Window.partitionBy(*self.group).orderBy(*self.order)
 
     @property
     def earlier_segments(self) -> WindowSpec:
@@ -150,13 +159,12 @@ class Timeline:
 
     def sorted_by_segment(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows like this timeline's so that each segment is one sorted run in one task."""
-        group = (*self.keys, "segment")
-        return rows.repartition(self.partitions, *group).sortWithinPartitions(*group, *self.order)
+        placed = rows.repartition(self.partitions, *self.group)
+        return placed.sortWithinPartitions(*self.group, *self.order)
 
     def grouped_by_segment(self, rows: DataFrame) -> GroupedData:
         """Group rows like this timeline's by segment; each group fits into a task's memory."""
-        group = (*self.keys, "segment")
-        return rows.repartition(self.partitions, *group).groupBy(*group)
+        return rows.repartition(self.partitions, *self.group).groupBy(*self.group)
 
     def at_start(self, per_key: DataFrame) -> DataFrame:
         """Label the rows of another frame with their key's first `segment`."""

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # stops measuring the batch after every row, which halves the cost of the transfer.
 RECOMMENDED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "tickscale",
@@ -24,7 +26,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    # On one machine, Spark's default of 200 state partitions makes every micro-batch crawl.
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, task_slots(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_slots(spark: SparkSession) -> int:

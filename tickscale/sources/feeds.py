@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickscale.functions.json import with_json_object
 from tickscale.functions.prices import is_finite_positive
-from tickscale.functions.series import key_instrument, key_names_scale, key_scale, series_key
+from tickscale.functions.series import key_instrument, key_names_scale, series_key
 from tickscale.operators.timeline import Timeline
 from tickscale.session import built_once
 from tickscale.sources.screening import accepted
@@ -96,11 +96,13 @@ class Feed:
         return self.valid(messages, strict).distinct()
 
     def timeline(self, messages: DataFrame, order: tuple[str, ...] = ("seq",)) -> Timeline:
-        """The good messages, each once, as one sequence per series."""
-        key = F.col("msg_key")
-        keys = messages.select(key_instrument(key), key_scale(key)).toDF(*SERIES)
-        rows = self.valid(messages)
-        return Timeline.cut(rows, SERIES, order, sized_by=keys, costly=True).distinct()
+        """The good messages, each once, as one sequence per series.
+
+        A series is known by its key here. Spark normalizes a double such as the scale before it
+        partitions a window by it, and would shuffle the rows a second time for that.
+        """
+        rows = accepted(self.screen(messages)).select("msg_key", *self.columns)
+        return Timeline.cut(rows, ["msg_key"], order, sized_by=messages, costly=True).distinct()
 
 
 # The JSON field names that consumers of the two feeds expect.

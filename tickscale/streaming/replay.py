@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickscale.folders import Folder
 from tickscale.scratch import scratch_folder
-from tickscale.session import task_slots
+from tickscale.session import SHUFFLE_PARTITIONS, task_slots
 from tickscale.sources.topics import MAX_BATCH_MESSAGES, FolderTopics
 from tickscale.streaming.jobs import StreamJob, StreamSettings
 
@@ -33,7 +33,7 @@ class Replay:
         """Settings for a job that reads this source. They all share one application id."""
         # A replay's state is short-lived: it is sized for today's cores and needs no checksums.
         spark_settings = {
-            "spark.sql.shuffle.partitions": str(task_slots(self.spark)),
+            SHUFFLE_PARTITIONS: str(task_slots(self.spark)),
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
         return StreamSettings(
