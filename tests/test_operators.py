@@ -71,14 +71,13 @@ def test_asof_join_finds_the_latest_fact_and_breaks_ties(spark, segment_rows):
     probes = [(chance.choice("abc"), chance.choice((20, n % 45)), n) for n in range(200)]
     with tiny_segments(spark, segment_rows):
         joined = asof_join(
-            spark.createDataFrame(probes, "key string, time int, probe int"),
+            spark.createDataFrame(probes, "key string, time int, seq int"),
             spark.createDataFrame(facts * 2, "key string, time int, seq int, x double"),
             ["key"],
             "time",
-            probe_ids=["probe"],
-            fact_order="seq",
+            row_id="seq",
         )
-    assert values(joined, "probe", "x") == [
+    assert values(joined, "seq", "x") == [
         (n, max((f for f in facts if f[0] == key and f[1] <= time), default=[None])[-1])
         for key, time, n in probes
     ]

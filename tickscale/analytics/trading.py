@@ -25,7 +25,12 @@ def returns_after_reversals(
     """
     columns = "scale double, seq bigint, ts timestamp, direction int, price double"
     timeline = tick_timeline(ticks).select("ts", "price")
-    reversals = scan(timeline, Tracker(), scales, Trace.reversals, columns)
+    # The scales that reverse on one tick share its lookups.
+    reversals = (
+        scan(timeline, Tracker(), scales, Trace.reversals, columns)
+        .groupBy("instrument", "seq", "ts", "price")
+        .agg(F.collect_list(F.struct("scale", "direction")).alias("turns"))
+    )
     prices = valid_ticks(ticks).selectExpr("instrument", "ts", "seq", "price AS later_price")
     last_quotes = prices.groupBy("instrument").agg(F.max("ts").alias("last_ts"))
     due = F.expr(f"timestamp_micros(unix_micros(ts) + horizon_seconds * {SECOND}L)")
@@ -35,7 +40,6 @@ def returns_after_reversals(
         .withColumn("ts", due)
         .where("ts <= last_ts")
     )
-    probe_ids = ("seq", "scale", "horizon_seconds")
     summary = sql_columns(
         samples="count(*)",
         gains="count_if(return_pct > 0)",
@@ -43,7 +47,8 @@ def returns_after_reversals(
         mean_return_pct="avg(return_pct)",
     )
     return (
-        asof_join(probes, prices, ["instrument"], "ts", probe_ids, fact_order="seq")
+        asof_join(probes, prices, ["instrument"], "ts", row_id="seq")
+        .select("*", F.inline("turns"))
         .withColumn("return_pct", F.expr("100 * direction * (later_price - price) / price"))
         .groupBy("scale", "horizon_seconds")
         .agg(*summary)

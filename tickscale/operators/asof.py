@@ -9,31 +9,19 @@ from tickscale.operators.timeline import Timeline
 
 
 def asof_join(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    probe_ids: Sequence[str],
-    fact_order: str,
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, row_id: str
 ) -> DataFrame:
     """Add to each probe the other columns of the key's latest fact at or before its `time`.
 
-    Among facts of one time, the greatest `fact_order` wins; without a fact the columns are null.
-    The numeric `probe_ids` tell the probes of one key and time apart. Both sides are merged into
-    one timeline, so no pairs are formed and a key of any size is spread over many tasks. Both are
-    also counted first, so a costly side should be stored beforehand.
+    On either side, `row_id` tells the rows of one key and time apart, and among such facts the
+    greatest wins. Without a fact the columns are null. Both sides are merged into one timeline,
+    so no pairs are formed and a key of any size is spread over many tasks. Both are also counted
+    first, so a costly side should be stored beforehand.
     """
-    values = [name for name in facts.columns if name not in (*keys, time, fact_order)]
-    marked_facts = facts.select(
-        *keys,
-        time,
-        F.lit(False).alias("is_probe"),
-        F.col(fact_order).alias("fact_order"),
-        *(F.lit(0).alias(name) for name in probe_ids),
-        F.struct(*values).alias("fact"),
-    )
-    marked_probes = probes.withColumns({"is_probe": F.lit(True), "fact_order": F.lit(0)})
-    merged = marked_facts.unionByName(marked_probes, allowMissingColumns=True)
-    timeline = Timeline.cut(merged, keys, (time, "is_probe", "fact_order", *probe_ids))
-    filled = timeline.distinct().with_latest(latest=F.col("fact"))
+    position = (*keys, time, row_id)
+    fact = F.struct(*facts.drop(*position).columns).alias("fact")
+    merged = probes.unionByName(facts.select(*position, fact), allowMissingColumns=True)
+    marked = merged.withColumn("is_probe", F.col("fact").isNull())
+    timeline = Timeline.cut(marked, keys, (time, "is_probe", row_id))
+    filled = timeline.with_latest(latest=F.col("fact"))
     return filled.rows.where("is_probe").select(*probes.columns, "latest.*")

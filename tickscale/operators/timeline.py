@@ -158,7 +158,10 @@ class Timeline:
         return self._with_last(columns, Window.currentRow)
 
     def sorted_by_segment(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows like this timeline's so that each segment is one sorted run in one task."""
+        """Shuffle rows like this timeline's so that each segment is one sorted run in one task.
+
+        Spark skips both steps for rows that are already arranged this way.
+        """
         placed = rows.repartition(self.partitions, *self.group)
         return placed.sortWithinPartitions(*self.group, *self.order)
 
@@ -176,7 +179,7 @@ class Timeline:
     def _with_last(self, columns: dict[str, Column], frame_end: int) -> Timeline:
         frame = self.window.rowsBetween(Window.unboundedPreceding, frame_end)
         found = {name: F.last(value, True).over(frame) for name, value in columns.items()}
-        rows = self.rows.withColumns(found)
+        rows = self.sorted_by_segment(self.rows).withColumns(found)
         if not self.is_split:
             return replace(self, rows=rows)
 
