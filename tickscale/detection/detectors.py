@@ -47,6 +47,9 @@ class Detector(ABC):
     turning point `prev_ext` where the trend began, its number of `reversals`, and the `tick_no`,
     `seq` and `price` of its last tick. For each tick column `c` in `remember` it also has `ext_c`,
     `prev_ext_c` and `turn_c`: the value at those two points and where the trend was confirmed.
+
+    A rule reads its `walk_fields` and may add `own_fields` to the state. `counters` are the fields
+    that only add up, and `flipped_by` names the counter at each step of which a sign changes.
     """
 
     walk_fields = ("scale", "direction", "prev_ext", "ext")
