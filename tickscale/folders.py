@@ -14,6 +14,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with the name of its file system."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
@@ -22,6 +27,14 @@ class Folder:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a file, unless something is already there."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def numbered_children(self, column: str) -> list[int]:
         """The numbers `n` of the subfolders named `column=n`, in rising order."""
         if not self.exists():

@@ -8,6 +8,7 @@ whole component or all neighbours of one node, and even a long chain needs few p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickscale.operators.skew import per_key
 from tickscale.scratch import materialize
 
 
@@ -32,13 +33,12 @@ def _is_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to the least node of its neighbourhood."""
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    least = per_key(edges, "node", F.min("root").alias("least")).withColumnRenamed("node", "root")
     moved = edges.join(least, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node")
+    moved = edges.join(per_key(edges, "node", F.min("root").alias("least")), "node")
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()

@@ -1,6 +1,5 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +11,16 @@ from tickscale.session import is_local
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses a folder in its warehouse, which a
+    restarted job finds again.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tickscale-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
