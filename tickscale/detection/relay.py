@@ -35,7 +35,7 @@ from tickscale.detection.trace import Arrays
 from tickscale.functions.aggregates import latest_by
 from tickscale.functions.series import scale_array
 from tickscale.operators.timeline import Timeline
-from tickscale.scratch import materialize
+from tickscale.scratch import Iteration, materialize
 from tickscale.session import task_slots
 
 LAP_TICKS_SETTING = "spark.tickscale.lapTicks"
@@ -104,12 +104,13 @@ class Relay:
 
     def _join_up(self, thinned: DataFrame, guesses: DataFrame) -> DataFrame:
         """Run laps until each starts where the one before it ends; give their exit states."""
-        runs = materialize(self._run_laps(thinned, guesses))
-        entries = self._corrections(runs, all_at_once=True)
+        store_runs, store_entries = Iteration().advance, Iteration().advance
+        runs = store_runs(self._run_laps(thinned, guesses))
+        entries = store_entries(self._corrections(runs, all_at_once=True))
         while not entries.isEmpty():
             unchanged = runs.join(entries, self._lap_of_series, "left_anti")
-            runs = materialize(unchanged.unionByName(self._run_laps(thinned, entries)))
-            entries = self._corrections(runs, all_at_once=False)
+            runs = store_runs(unchanged.unionByName(self._run_laps(thinned, entries)))
+            entries = store_entries(self._corrections(runs, all_at_once=False))
         return runs
 
     def _run_laps(self, thinned: DataFrame, entries: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ class Relay:
         is_gap = F.lead("entered").over(self._laps_in_order) != self._course(runs)
         follows_gap = F.lag("is_gap", 1, False).over(self._laps_in_order)
         next_lap = F.lead("lap").over(self._laps_in_order)
-        return materialize(
+        return (
             runs.withColumn("is_gap", is_gap)
             .withColumns({"follows_gap": follows_gap, "lap": next_lap})
             .where("is_gap" if all_at_once else "is_gap AND NOT follows_gap")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.operators.skew import per_key
-from tickscale.scratch import materialize
+from tickscale.scratch import Iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves have no row.
     """
     edges = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(edges.distinct())
+    iteration = Iteration()
+    edges = iteration.advance(edges.distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = iteration.advance(_small_star(_large_star(edges)))
     return edges
 
 

@@ -1,65 +1,40 @@
 """The stationary distribution of a random walk that sometimes jumps to a random node."""
 
-import math
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickscale.scratch import materialize
+from tickscale.scratch import Iteration
 
-BLOCK_ROWS = 1_000_000
+_STEPS_PER_TABLE = 6
 
 
 def stationary_shares(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-4,
-    block_rows: int = BLOCK_ROWS,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
 ) -> DataFrame:
     """The long-run `share` of each `node`, for edges with `source`, `target` and `probability`.
 
     The walk follows an edge with probability `damping`; otherwise, and always from a node without
-    edges, it jumps. Every node starts with one unit of mass in transit, and mass that reaches a
-    node is counted there and sent on, damped. Once no node has more than `tolerance` in transit,
-    the counts are proportional to the shares, each within that relative error.
+    edges, it jumps. The shares are proportional to the masses that solve
+    `mass = 1 + damping * inflow`. Once a step of that rule adds at most `tolerance` to every mass,
+    each is within that relative error.
 
-    Nodes are hashed into blocks of bounded size. A pass moves mass inside each block until it
-    settles or leaves, so a graph of one block needs one pass. Inputs are read once per pass.
+    A step is one join and one sum. The edges are partitioned once, so only masses are shuffled.
     """
-    blocks = max(1, math.ceil(nodes.select().union(edges.select()).count() / block_rows))
-    edges = edges.withColumn("block", F.pmod(F.xxhash64("source"), F.lit(blocks)))
-    mass = nodes.selectExpr("node", "0D AS counted", "1D AS in_transit")
-    settle = partial(_settle_block, damping, tolerance)
-    while True:
-        moved = (
-            mass.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
-            .groupBy("block")
-            .cogroup(edges.groupBy("block"))
-            .applyInPandas(lambda held, links: settle(held, links), mass.schema)
-        )
-        totals = (F.sum(name).alias(name) for name in ("counted", "in_transit"))
-        mass = materialize(moved.groupBy("node").agg(*totals))
-        total, most_in_transit = mass.agg(F.sum("counted"), F.max("in_transit")).first()
-        if total is None or most_in_transit <= tolerance:
-            return mass.select("node", (F.col("counted") / F.lit(total)).alias("share"))
-
-
-def _settle_block(
-    damping: float, tolerance: float, mass: pd.DataFrame, edges: pd.DataFrame
-) -> pd.DataFrame:
-    own = len(mass)
-    names = pd.Index(mass["node"]).append(pd.Index(edges["target"])).unique()
-    source, target = names.get_indexer(edges["source"]), names.get_indexer(edges["target"])
-    weight = damping * edges["probability"].to_numpy(float)
-    counted, in_transit = np.zeros((2, len(names)))
-    counted[:own], in_transit[:own] = mass["counted"], mass["in_transit"]
-    while in_transit[:own].max(initial=0) > tolerance:
-        sent = np.bincount(target, in_transit[source] * weight, len(names))
-        counted[:own] += in_transit[:own]
-        in_transit[:own] = 0
-        in_transit += sent
-    return pd.DataFrame({"node": names, "counted": counted, "in_transit": in_transit})
+    # Through an edge of no weight to itself, each node stays present and sees its previous mass.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "1D AS own")
+    weighted = edges.select("source", "target", damping * F.col("probability"), F.lit(0.0))
+    links = loops.union(weighted).repartition("source").sortWithinPartitions("source").persist()
+    masses, iteration = nodes.selectExpr("node AS source", "1D AS mass"), Iteration()
+    sums = (F.expr("1 + sum(weight * mass) AS mass"), F.expr("sum(own * mass) AS previous"))
+    try:
+        while True:
+            for _ in range(_STEPS_PER_TABLE):
+                arriving = links.join(masses, "source").groupBy("target").agg(*sums)
+                masses = arriving.withColumnRenamed("target", "source")
+            masses = iteration.advance(masses)
+            total, most_added = masses.selectExpr("sum(mass)", "max(mass - previous)").first()
+            if total is None or most_added <= tolerance:
+                share = (F.col("mass") / F.lit(total)).alias("share")
+                return masses.select(F.col("source").alias("node"), share)
+    finally:
+        links.unpersist()

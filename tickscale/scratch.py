@@ -35,8 +35,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table survives the loss of executors and tells the planner its true size, so a join
     broadcasts it only if it really is small.
     """
+    return _stored(rows)[1]
+
+
+class Iteration:
+    """Materializes the steps of a loop, and keeps only the latest on disk."""
+
+    def __init__(self):
+        self._latest: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next step. What the previous call returned can no longer be read."""
+        previous, (self._latest, stored) = self._latest, _stored(rows)
+        if previous is not None:
+            previous.remove()
+        return stored
+
+
+def _stored(rows: DataFrame) -> tuple[Folder, DataFrame]:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    Folder(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = Folder(spark, scratch_folder(spark, "stage"))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return folder, spark.read.schema(rows.schema).parquet(folder.path)
