@@ -11,6 +11,7 @@ from tickscale.detection.trace import Trace
 from tickscale.functions.aggregates import latest_by, sql_columns
 from tickscale.functions.clock import DAY, HOUR, MINUTE, date_of_day_no, floor_div, period_no
 from tickscale.operators.agreement import LinkRule, agreement_groups
+from tickscale.operators.skew import per_key
 from tickscale.operators.timeline import Timeline
 from tickscale.scratch import materialize
 from tickscale.sources.ticks import listed_ticks, tick_timeline, valid_ticks
@@ -156,7 +157,7 @@ def comovement_groups(
         "instrument AS member", "period AS slot", "direction = 1 AS is_up"
     )
     members = materialize(agreement_groups(signs, LinkRule(min_hours, min_agreement)))
-    sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
+    sizes = per_key(members, "root", F.count("*").alias("group_size"))
     return members.join(sizes, "root").selectExpr(
         "member AS instrument", "links", "root AS group_name", "group_size"
     )

@@ -1,8 +1,9 @@
 """Exact grouping of sparse up-or-down sequences that mostly agree.
 
-With missing values and a loose threshold, no index can rule pairs out without losing links. So
-sequences are packed into bits, equal ones are merged, and the rest are compared in tiles of
-bounded size by matrix products. A tile returns one row per member, never the pairs themselves.
+With missing values and a loose threshold, no hash can rule pairs out without losing links. So
+sequences are packed into bits, equal ones are merged, and the rest are sorted into blocks by when
+they are active and which way they point. Two blocks form a tile only if exact bounds allow a link
+between them. A tile is compared by matrix products and returns one row per member, never pairs.
 """
 
 import math
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickscale.functions.aggregates import sql_columns
 from tickscale.operators.components import connected_components
 from tickscale.scratch import materialize
 from tickscale.session import task_slots
@@ -39,23 +41,23 @@ def agreement_groups(
 
     The root is the least member that a chain of links reaches. A member has one row per slot.
     """
-    members = materialize(_packed(signs))
+    members = materialize(packed(signs))
     distinct = (
         members.where(F.col("slots") >= rule.min_shared)
         .groupBy("words")
         .agg(F.min("member").alias("node"), F.count("*").alias("copies"))
     )
-    blocks = max(1, math.ceil(distinct.count() / block_members))
-    compared = materialize(_compare_tiles(distinct, blocks, rule))
+    blocks = sorted_blocks(distinct, block_members)
+    compared = materialize(_compare_tiles(blocks, possible_tiles(blocks, rule), rule))
     roots = connected_components(compared.selectExpr("node AS a", "tile_root AS b"))
     matches = compared.groupBy("node").agg(F.sum("matches").alias("matches"))
-    linked = distinct.join(matches, "node").join(roots, "node", "left")
+    linked = blocks.join(matches, "node").join(roots, "node", "left")
     return members.join(linked, "words", "left").selectExpr(
         "member", "coalesce(matches - 1, 0) AS links", "coalesce(root, node, member) AS root"
     )
 
 
-def _packed(signs: DataFrame) -> DataFrame:
+def packed(signs: DataFrame) -> DataFrame:
     """One row per member, with 64 slots to a word."""
     bit = "shiftleft(1L, cast(slot & 63 AS int))"
     return (
@@ -69,13 +71,54 @@ def _packed(signs: DataFrame) -> DataFrame:
     )
 
 
-def _compare_tiles(distinct: DataFrame, blocks: int, rule: LinkRule) -> DataFrame:
-    tiles = blocks * (blocks + 1) // 2
-    tasks = max(min(tiles, task_slots(distinct.sparkSession)), tiles // _TILES_PER_TASK)
+def sorted_blocks(sequences: DataFrame, block_members: int) -> DataFrame:
+    """Packed sequences with a `block`: ranges of their first and last word, then of their signs."""
+    blocks = max(1, math.ceil(sequences.count() / block_members))
+    order = (F.array_min("words.word_no"), F.array_max("words.word_no"), "words.up", "words")
+    ranges = sequences.repartitionByRange(blocks, *order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+
+
+def possible_tiles(blocks: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs of blocks, `low` and `high`, between which a link is not ruled out.
+
+    Two members can share only slots that both blocks have, can agree only where both blocks have
+    that sign, and must disagree where the blocks are unanimous and opposed.
+    """
+    signs = (
+        blocks.select("block", F.inline("words"))
+        .withColumn("down", F.expr("present & ~up"))
+        .groupBy("block", "word_no")
+        .agg(
+            *sql_columns(holders="count(*)", any_up="bit_or(up)", any_down="bit_or(down)"),
+            *sql_columns(all_up="bit_and(up)", all_down="bit_and(down)"),
+        )
+        .join(blocks.groupBy("block").count(), "block")
+    )
+    bounds = sql_columns(
+        shared="sum(bit_count((a.any_up | a.any_down) & (b.any_up | b.any_down)))",
+        agreeing="sum(bit_count((a.any_up & b.any_up) | (a.any_down & b.any_down)))",
+        opposed="""sum(if(a.holders = a.count AND b.holders = b.count,
+            bit_count((a.all_up & b.all_down) | (a.all_down & b.all_up)), 0))""",
+    )
+    needed = rule.min_agreement * F.greatest(F.lit(rule.min_shared), F.expr("agreeing + opposed"))
+    return (
+        signs.alias("a")
+        .join(signs.alias("b"), F.expr("a.word_no = b.word_no AND a.block <= b.block"))
+        .groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high"))
+        .agg(*bounds)
+        .where((F.col("shared") >= rule.min_shared) & (F.col("agreeing") >= F.floor(needed)))
+        .select("low", "high")
+    )
+
+
+def _compare_tiles(blocks: DataFrame, tiles: DataFrame, rule: LinkRule) -> DataFrame:
+    tiles = materialize(tiles)
+    count = max(tiles.count(), 1)
+    tasks = max(min(count, task_slots(blocks.sparkSession)), count // _TILES_PER_TASK)
     return (
-        distinct.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        .join(blocks, "block")
         .repartition(tasks, "low", "high")
         .groupBy("low", "high")
         .applyInArrow(
