@@ -9,12 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import tiny_segments, values
+from tickscale.operators import agreement
 from tickscale.operators import timeline as timeline_module
 from tickscale.operators.agreement import LinkRule, agreement_groups
 from tickscale.operators.asof import asof_join
 from tickscale.operators.components import connected_components
 from tickscale.operators.stationary import stationary_shares
 from tickscale.operators.timeline import Timeline
+from tickscale.session import session_settings
 
 
 def least_reachable(nodes, edges) -> dict:
@@ -55,13 +57,15 @@ def test_a_pile_of_copies_is_merged_before_it_reaches_one_task(spark):
     assert timeline.rows.groupBy("segment").count().agg(F.max("count")).first()[0] <= 1_000
 
 
-def test_previous_and_latest_values_cross_any_number_of_segments(spark, skewed):
+def test_previous_latest_and_next_values_cross_any_number_of_segments(spark, skewed):
     whole = Window.partitionBy("key").orderBy("seq")
     wanted = skewed.select("seq", F.lag("seq").over(whole), F.last("x", True).over(whole))
+    wanted = wanted.join(skewed.select("seq", F.lead("seq").over(whole)), "seq")
     with tiny_segments(spark, rows=1_000):
         timeline = Timeline.cut(skewed.union(skewed), ["key"], ["seq"]).distinct()
     found = timeline.with_previous(before=F.col("seq")).with_latest(held=F.col("x"))
-    assert values(found.rows, "seq", "before", "held") == values(wanted, "*")
+    found = found.with_next(after=F.col("seq"))
+    assert values(found.rows, "seq", "before", "held", "after") == values(wanted, "*")
 
 
 @pytest.mark.parametrize("segment_rows", [20, 10_000])
@@ -91,20 +95,17 @@ def test_components_of_a_long_chain_a_hub_and_stray_edges(spark):
     assert values(found, "node", "root") == sorted((a, b) for a, b in wanted.items() if a != b)
 
 
-@pytest.mark.parametrize("block_rows", [40, 10_000])
-def test_stationary_shares_solve_the_linear_system(spark, block_rows):
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_stationary_shares_solve_the_linear_system(spark, broadcast_bytes):
     chance, count, damping = random.Random(0), 25, 0.6
     edges = [(a, b, 0.5) for a in range(20) for b in chance.sample(range(count), 2)]
     moves = np.full((count, count), 1 / count)
     moves[:20] = (1 - damping) / count
     for a, b, probability in edges:
         moves[a, b] += damping * probability
-    shares = stationary_shares(
-        spark.range(count).toDF("node"),
-        spark.createDataFrame(edges, "source long, target long, probability double"),
-        damping,
-        block_rows=block_rows,
-    )
+    links = spark.createDataFrame(edges, "source long, target long, probability double")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        shares = stationary_shares(spark.range(count).toDF("node"), links, damping, tolerance=1e-4)
     wanted = np.linalg.matrix_power(moves, 500)[0]
     assert [share for _, share in values(shares, "*")] == pytest.approx(wanted, rel=1e-4)
 
@@ -131,3 +132,17 @@ def test_agreement_groups_equal_a_comparison_of_all_pairs(spark, block_members):
     assert values(agreement_groups(frame, LinkRule(8, 0.75), block_members), "*") == [
         (member, sum(member in link for link in links), roots[member]) for member in sorted(signs)
     ]
+
+
+def test_blocks_of_other_times_or_opposed_trends_are_not_compared(spark):
+    signs = spark.range(400 * 40).selectExpr(
+        "id div 40 AS number",
+        "format_string('m%03d', number) AS member",
+        "number % 2 * 640 + id % 40 AS slot",
+        "if(id % 40 < 9, getbit(number, int(id % 40)) = 1, number % 4 < 2) AS is_up",
+    )
+    rule = LinkRule(24, 0.75)
+    blocks = agreement.sorted_blocks(agreement.packed(signs), block_members=50)
+    assert agreement.possible_tiles(blocks, rule).count() <= 8 * 9 / 2 / 2
+    groups = agreement_groups(signs, rule, block_members=50)
+    assert values(groups, "*") == [(f"m{n:03}", 99, f"m{n % 4:03}") for n in range(400)]

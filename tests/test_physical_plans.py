@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import tiny_segments
 from tests.comparison import assert_same_rows, expected
+from tickscale.operators import timeline
 from tickscale.plans.catalog import QUERIES
 from tickscale.scratch import materialize, shared_folder
 from tickscale.session import session_settings
@@ -30,6 +31,22 @@ def test_a_scan_reads_and_shuffles_each_tick_once(plan, name):
     assert [text.count(step) for step in ("FileScan", "Exchange", "MapInArrow")] == [1, 1, 1]
 
 
+def test_a_split_scan_samples_the_ticks_once_and_shuffles_them_once(
+    spark, odd_market, capsys, monkeypatch
+):
+    stored, store = [], timeline.materialize
+    monkeypatch.setattr(timeline, "materialize", lambda rows: stored.append(rows) or store(rows))
+    with tiny_segments(spark):
+        events = QUERIES["dchange_events"](spark, odd_market)
+        events.collect()
+        events.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan")[0]
+    assert len(stored) == 1
+    assert len(re.findall(r"FileScan parquet \[seq.*bid", final_plan)) == 1
+    assert re.search(r"ReusedExchange \[instrument#\d+, segment#\d+, seq.*price", final_plan)
+    assert re.search(r"Sort \[instrument.*\n.*\+- Union", final_plan)
+
+
 def test_tick_validation_reaches_the_parquet_reader(plan):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan("dchange_events"))[1]
     assert "IsNotNull(instrument)" in pushed and "GreaterThan(bid,0.0)" in pushed

@@ -11,10 +11,12 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickscale.detection.detectors import calm_share
 from tickscale.detection.tasks import distinct_chunks, keyed_schema, record_batch, sorted_groups
+from tickscale.functions.planning import computed_once
 from tickscale.operators.timeline import Timeline
 
 # Rows this short keep an Arrow batch of them small, even where only its row count is limited.
@@ -56,7 +58,9 @@ def digests(ticks: Timeline, finest_by_band: Sequence[float], columns: Sequence[
     schema = keyed_schema(ticks, f"segment int, part_no int, band int, {arrays}")
     group = (*ticks.keys, "segment")
     thin = partial(_thin_partition, group, ticks.order, finest_by_band, to_arrow_schema(schema))
-    all_but_last = ticks.select(*columns).rows.where("segment < 0")
+    # Filtering or pruning the ticks before their shuffle would keep the scan from reusing it.
+    marked = ticks.rows.withColumn("is_last", computed_once(F.col("segment") == 0))
+    all_but_last = marked.where("NOT is_last").drop("is_last")
     return ticks.sorted_by_segment(all_but_last).mapInArrow(thin, schema)
 
 

@@ -26,7 +26,6 @@ from tickscale.detection.tasks import (
 )
 from tickscale.operators.timeline import Timeline
 from tickscale.scales import checked_scales
-from tickscale.scratch import materialize
 
 SAVED_FIELDS = ("scale", "direction", "prev_ext", "ext", "max_os")
 
@@ -52,16 +51,17 @@ def scan(
     segments of a long history run in parallel, from entry states that the relay supplies.
     """
     lanes = Lanes(detector, checked_scales(scales), only_saved)
-    ticks = replace(ticks, rows=times_as_numbers(ticks.rows))
-    entries = []
+    rows = times_as_numbers(ticks.rows if ticks.cuts else ticks.rows.drop("segment"))
+    rows, entries = ticks.placed_by_segment(rows), []
     if saved is not None:
         saved = saved.select(*ticks.keys, *(name for name in SAVED_FIELDS if name in saved.columns))
         entries.append(ticks.at_start(saved))
     if ticks.is_split and lanes.scales:
-        entries.append(materialize(Relay(ticks, lanes).entry_states(saved)))
+        entries.append(Relay(replace(ticks, rows=rows), lanes).entry_states(saved))
+    # Entry states are placed like the ticks and join them there, so relay and scan share a shuffle.
+    entry_rows = (states.select(*ticks.group, lanes.entry_column(states)) for states in entries)
+    rows = with_entry_rows(rows, list(map(ticks.placed_by_segment, entry_rows)))
 
-    entry_rows = [states.select(*ticks.group, lanes.entry_column(states)) for states in entries]
-    rows = with_entry_rows(ticks.rows if ticks.cuts else ticks.rows.drop("segment"), entry_rows)
     schema = keyed_schema(ticks, columns)
     sent = task_schema(schema)
     task = partial(_scan_partition, ticks.group, ticks.order, lanes, report, to_arrow_schema(sent))

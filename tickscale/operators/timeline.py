@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickscale.functions.aggregates import sql_columns
 from tickscale.functions.planning import computed_once
 from tickscale.scratch import materialize
 from tickscale.session import task_slots
@@ -39,7 +40,7 @@ class Cuts:
 
     `table` has one row per long key with `cuts`: the position of the last row of each segment but
     the final one, latest first. `most` is the greatest number of cuts of one key, and
-    `longest_key` its greatest number of rows.
+    `longest_key` an estimate of its number of rows.
     """
 
     table: DataFrame
@@ -53,6 +54,7 @@ class Timeline:
 
     Key and order columns are never null, and rows that are equal in both are copies. A key's
     segments are numbered ..., -2, -1, 0, so 0 is always the last, and often the only one.
+    `has_carried` says that the rows already hold values handed over between segments.
     """
 
     rows: DataFrame
@@ -60,6 +62,7 @@ class Timeline:
     order: tuple[str, ...]
     partitions: int
     cuts: Cuts | None = None
+    has_carried: bool = False
 
     @classmethod
     def cut(
@@ -72,27 +75,32 @@ class Timeline:
         costly: bool = False,
         row_weight: float = 1,
     ) -> Timeline:
-        """Count the rows of each key, and cut the keys that have too many for one task.
+        """Cut the keys that have too many rows for one task. One sample gives sizes and cuts.
 
-        `sized_by` is a frame with about as many rows per key that is cheaper to count. `costly`
-        says that `rows` are better stored than computed again, should they be needed twice.
+        `sized_by` is a frame with about as many rows per key that is cheaper to count, such as a
+        stored table. `costly` says that `rows` are better stored than computed twice, and then
+        only if a count of the keys of `sized_by` shows the need.
         `row_weight` makes segments smaller where a row causes that many times the usual work.
         """
         keys, order = tuple(keys), tuple(order)
         spark = rows.sparkSession
         counted = rows if sized_by is None else sized_by
-        total, sizes = counted.count(), counted.groupBy(*keys).count()
+        total = counted.count()
         limit = _segment_rows(spark, total, row_weight)
         partitions = _partition_count(spark, round(total * row_weight))
-        if total <= limit or (longest := sizes.agg(F.max("count")).first()[0]) <= limit:
-            return cls(rows.withColumn("segment", F.lit(0)), keys, order, partitions)
-
+        uncut = cls(rows.withColumn("segment", F.lit(0)), keys, order, partitions)
+        if total <= limit:
+            return uncut
         if costly:
+            if counted.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+                return uncut
             rows = materialize(rows)
+
         # Segments aim well below the limit and a task's load, to absorb sampling error and to mix.
         target = math.ceil(min(limit, total / partitions) / 2)
-        table, most, has_pile_of_copies = _sample_cuts(rows, keys, order, limit, target)
-        cuts = Cuts(table, most, longest)
+        cuts, has_pile_of_copies = _sample_cuts(rows, keys, order, limit, target)
+        if cuts.longest_key <= limit and not costly:
+            return uncut
         if has_pile_of_copies:
             rows = rows.dropDuplicates([*keys, *order])
         return cls(_with_segment(rows, keys, order, cuts), keys, order, partitions, cuts)
@@ -157,17 +165,24 @@ class Timeline:
         """Add each column's last non-null value up to and including this row."""
         return self._with_last(columns, Window.currentRow)
 
-    def sorted_by_segment(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows like this timeline's so that each segment is one sorted run in one task.
+    def with_next(self, **columns: Column) -> Timeline:
+        """Add each column's first non-null value among the key's later rows."""
+        return self._with_last(columns, -1, backwards=True)
+
+    def placed_by_segment(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows like this timeline's so that each segment is in one task.
 
-        Spark skips both steps for rows that are already arranged this way.
+        Spark skips the shuffle for rows that are already arranged this way, or a union of such.
         """
-        placed = rows.repartition(self.partitions, *self.group)
-        return placed.sortWithinPartitions(*self.group, *self.order)
+        return rows.repartition(self.partitions, *self.group)
+
+    def sorted_by_segment(self, rows: DataFrame) -> DataFrame:
+        """Place rows like this timeline's by segment, and make each segment one sorted run."""
+        return self.placed_by_segment(rows).sortWithinPartitions(*self.group, *self.order)
 
     def grouped_by_segment(self, rows: DataFrame) -> GroupedData:
         """Group rows like this timeline's by segment; each group fits into a task's memory."""
-        return rows.repartition(self.partitions, *self.group).groupBy(*self.group)
+        return self.placed_by_segment(rows).groupBy(*self.group)
 
     def at_start(self, per_key: DataFrame) -> DataFrame:
         """Label the rows of another frame with their key's first `segment`."""
@@ -176,25 +191,32 @@ class Timeline:
         joined = per_key.join(self.cuts.table, list(self.keys), "left")
         return joined.withColumn("segment", -F.zeroifnull(F.array_size("cuts"))).drop("cuts")
 
-    def _with_last(self, columns: dict[str, Column], frame_end: int) -> Timeline:
-        frame = self.window.rowsBetween(Window.unboundedPreceding, frame_end)
+    def _with_last(
+        self, columns: dict[str, Column], frame_end: int, backwards: bool = False
+    ) -> Timeline:
+        towards, closing_value = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
+        # Handing over reads the rows twice, so a chain of hand-overs would double at every link.
+        source = materialize(self.rows) if self.has_carried else self.rows
+        segment = Window.partitionBy(*self.group).orderBy(*map(towards, self.order))
+        frame = segment.rowsBetween(Window.unboundedPreceding, frame_end)
         found = {name: F.last(value, True).over(frame) for name, value in columns.items()}
-        rows = self.sorted_by_segment(self.rows).withColumns(found)
+        rows = self.placed_by_segment(source).withColumns(found)
         if not self.is_split:
             return replace(self, rows=rows)
 
         position = _position(self.order)
-        closing = self.rows.groupBy(*self.keys, "segment").agg(
+        closing = source.groupBy(*self.keys, "segment").agg(
             *(
-                F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
+                closing_value(value, F.when(value.isNotNull(), position)).alias(name)
                 for name, value in columns.items()
             )
         )
-        before = (F.last(name, True).over(self.earlier_segments).alias(name) for name in columns)
+        passed = self.earlier_segments.orderBy(towards("segment"))
+        before = (F.last(name, True).over(passed).alias(name) for name in columns)
         carried = closing.select(*self.keys, "segment", F.struct(*before).alias("carried"))
         filled = {name: F.coalesce(name, f"carried.{name}") for name in columns}
         rows = rows.join(carried, [*self.keys, "segment"]).withColumns(filled).drop("carried")
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, has_carried=True)
 
 
 def _position(order: tuple[str, ...]) -> Column:
@@ -215,8 +237,8 @@ def _partition_count(spark: SparkSession, total: int) -> int:
 
 def _sample_cuts(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], limit: int, target: int
-) -> tuple[DataFrame, int, bool]:
-    """From a sample: the cuts, the most of one key, and whether copies would swell a segment.
+) -> tuple[Cuts, bool]:
+    """From a sample: the cuts, and whether copies would swell a segment.
 
     Keys near or above the limit get segments of about `target` rows. Each segment ends at a
     sampled row or holds the last one, so none is empty.
@@ -238,15 +260,18 @@ def _sample_cuts(
         .count()
         .withColumn("is_cut", is_cut)
         .groupBy(*keys)
-        .agg(F.sort_array(cut_positions, asc=False).alias("cuts"), F.max("count").alias("copies"))
+        .agg(
+            F.sort_array(cut_positions, asc=False).alias("cuts"),
+            *sql_columns(copies="max(count)", sampled="sum(count)"),
+        )
     )
     size = F.array_size("cuts")
-    totals = table.agg(F.sum(size), F.max(size), F.max("copies")).first()
-    count, most, copies = (number or 0 for number in totals)
-    table = table.where(size > 0).drop("copies")
+    totals = table.agg(F.sum(size), F.max(size), F.max("copies"), F.max("sampled")).first()
+    count, most, copies, sampled = (number or 0 for number in totals)
+    table = table.where(size > 0).select(*keys, "cuts")
     if count <= MAX_BROADCAST_CUTS:
         table = F.broadcast(table)
-    return table, most, copies > MAX_SAMPLED_COPIES
+    return Cuts(table, most, round(sampled / fraction)), copies > MAX_SAMPLED_COPIES
 
 
 def _with_segment(
