@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, recovery of planted structure, and no look ahead."""
 
+from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 
@@ -99,6 +100,19 @@ def test_a_forecast_ignores_its_own_and_later_hours(spark):
     np.testing.assert_allclose(values(full, *forecast), values(short, *forecast))
 
 
+def test_a_forecast_learns_from_rows_that_are_ten_weeks_old(spark):
+    week = 7 * 86_400
+    recent = [event_row(n, 1.0, (-1) ** n, n * 5000 - week) for n in range(100)]
+    first = event_row(0, 2.0, 1, -10 * week)
+    busy_hour = [event_row(n, 2.0, (-1) ** n, n - 10 * week) for n in range(1, 300)]
+    plain, with_burst = (
+        forecast_reversal_counts(message_frame(spark, [first, *old, *recent]), START, hours=2)
+        for old in ([], busy_hour)
+    )
+    forecast = ("unix_seconds(hour_start)", "predicted")
+    assert values(with_burst, *forecast)[0][1] > 2 * values(plain, *forecast)[0][1]
+
+
 def test_a_forecast_needs_only_one_earlier_event(spark):
     found = forecast_reversal_counts(message_frame(spark, [event_row(1, 1.0, 1, -5)]), START, 3)
     assert values(found, "actual", "predicted BETWEEN 0 AND 2") == [(0, True)] * 3
@@ -134,6 +148,25 @@ def test_smoothing_equals_a_sum_over_all_regime_paths():
     assert likelihood[2:].sum() == pytest.approx(np.log(wanted[0].sum()))
 
 
+@pytest.mark.parametrize("block_legs", [1, 7, 1000])
+def test_blocks_of_any_size_are_smoothed_like_whole_series(spark, block_legs):
+    sizes, observed = np.array([1, 300, 45]), np.random.default_rng(0).normal(size=(346, 2))
+    legs = pd.DataFrame(observed, columns=["duration", "overshoot"])
+    legs = legs.assign(instrument=np.repeat(list("abc"), sizes), scale=1.0, confirm_seq=range(346))
+    legs["leg_no"] = legs.groupby("instrument").cumcount() + 1
+    measures = legs.groupby("instrument")[["duration", "overshoot"]]
+    standard = measures.transform(lambda x: (x - x.mean()) / max(x.std(ddof=0), 0.1)).to_numpy()
+
+    # Regimes that last long and differ little make distant legs matter.
+    guess = regimes.RegimeModel.first_guess()
+    model = replace(guess, transitions=0.001 + 0.997 * np.eye(3), means=guess.means / 5)
+    wanted = model.smooth(standard, sizes)[0]
+    blocks = regimes.leg_blocks(spark.createDataFrame(legs), block_legs)
+    found = regimes.label_blocks(blocks, model).toPandas().sort_values("confirm_seq")
+    assert found["regime"].tolist() == model.names()[wanted.argmax(1)].tolist()
+    assert found["probability"].to_numpy() == pytest.approx(wanted.max(1), abs=1e-9)
+
+
 def test_planted_regimes_are_recovered_in_a_held_out_series(spark):
     chance = np.random.default_rng(0)
     truth = chance.integers(3, size=150).repeat(20)
@@ -178,6 +211,26 @@ def test_planted_excitation_is_recovered(spark, segment_rows):
     assert all(row.excitation < 0.06 for row in fit.values())
 
 
+def test_excitation_does_not_depend_on_segments(spark, odd_market):
+    columns = ("source_scale", "target_scale", "excitation", "zeroifnull(duration_seconds)")
+    whole = values(learning.reversal_excitation_fit(spark, odd_market), *columns)
+    with tiny_segments(spark, rows=10):
+        split = values(learning.reversal_excitation_fit(spark, odd_market), *columns)
+    assert max(row[2] for row in whole) > 0.01
+    np.testing.assert_allclose(split, whole, rtol=1e-6, atol=1e-9)
+
+
+def test_excitation_takes_hundreds_of_scales_and_only_the_pairs_that_occur(spark):
+    events = spark.range(3000).selectExpr(
+        "string(id % 30) AS instrument",
+        "(id % 300 + 1) / 10 AS scale",
+        "timestamp_seconds(pmod(xxhash64(id), 100000)) AS log_time",
+    )
+    fit = excitation.fit_excitation(events).toPandas()
+    assert len(fit) == 30 * 10 * 10 and fit["source_scale"].nunique() == 300
+    assert fit["excitation"].between(0, 10).all() and (fit["source_events"] == 10).all()
+
+
 def test_excitation_is_finite_on_odd_rows(spark, odd_market):
     fit = learning.reversal_excitation_fit(spark, odd_market).toPandas()
     counts = expected(odd_market, "kept_events").to_pandas()["scale"].value_counts().to_dict()

@@ -3,27 +3,37 @@
 The rate of reversals at a target scale is a baseline plus, for every earlier reversal of the same
 instrument, a mix of exponentially fading terms. The weights are fitted by least squares (Reynaud-
 Bouret and Schbath, 2010). Unlike the likelihood, that criterion needs only a few sums over the
-events, so the log is read once, whatever the number of solver steps.
+events, for each pair of scales that some instrument has.
+
+A *term* jumps by 1 at each event of its scale and fades at one rate. Terms add up, so each segment
+of a long history is summed as if it started from nothing, and what earlier segments add to it
+follows from a few numbers per scale. Where the history is cut therefore changes nothing.
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickscale.analytics.event_feed import kept_events
 from tickscale.functions.clock import SECOND
-from tickscale.operators.sums import SUMS_SCHEMA, summed, sums_row
 from tickscale.operators.timeline import Timeline
 from tickscale.scratch import materialize
 
 DECAY_SECONDS = (60.0, 600.0, 3600.0)
 
-# The sums grow with the square of the number of scales, so that number is checked.
-MAX_FITTED_SCALES = 256
-
+# For a pair of scales: `met` sums the source's terms over the target's events, and `together`
+# counts simultaneous events. The row of a scale with itself also has its `events`, its terms'
+# `exit_levels` at the segment's end, and the `exposure` of its events to a unit level at the start.
+_SEGMENT_SUMS = """
+    instrument string, start bigint, end bigint, source double, target double,
+    met array<double>, together double, events bigint, exit_levels array<double>,
+    exposure array<double>
+"""
+_INSTRUMENT_SUMS = "source double, target double, events bigint, covariances array<double>"
 _RESULT_COLUMNS = """
     source_scale double, target_scale double, source_events bigint,
     excitation double, duration_seconds double
@@ -32,85 +42,161 @@ _RESULT_COLUMNS = """
 
 def reversal_excitation(messages: DataFrame) -> DataFrame:
     """Fit `fit_excitation` to the repaired history in a log of directional changes."""
-    return fit_excitation(materialize(kept_events(messages)))
+    return fit_excitation(kept_events(messages))
 
 
 def fit_excitation(events: DataFrame, decay_seconds: Sequence[float] = DECAY_SECONDS) -> DataFrame:
-    """For every two scales, how one reversal at the source scale acts on the target scale.
+    """For two scales that some instrument has, how a reversal at the source acts on the target.
 
     `excitation` is the expected number of reversals that it adds directly, and `duration_seconds`
-    their mean delay, or null if it adds none. Instruments share the weights. Each instrument, and
-    each segment of a very long one, is an observation with a baseline of its own.
+    their mean delay, or null if it adds none. Instruments share the weights, and each has a
+    baseline of its own. Only the sums for each pair of scales reach the solver.
     """
-    found = events.select("scale").distinct().take(MAX_FITTED_SCALES + 1)
-    if len(found) > MAX_FITTED_SCALES:
-        raise ValueError(f"at most {MAX_FITTED_SCALES} scales can be fitted together")
-    scales, rates = np.sort([row.scale for row in found]), 1 / np.array(decay_seconds)
-    timeline = Timeline.cut(events, ["instrument"], ("log_time", "scale", "seq")).select()
-    totals = summed(
-        timeline.grouped_by_segment(timeline.rows).applyInArrow(
-            lambda segment: _moments(segment, scales, rates), SUMS_SCHEMA
-        )
+    rates = 1 / np.array(decay_seconds)
+    moments = materialize(
+        events.groupBy("instrument", F.unix_micros("log_time").alias("micros"), "scale")
+        .count()
+        .groupBy("instrument", "micros")
+        .agg(F.collect_list(F.struct("scale", "count")).alias("events"))
     )
-    rows = [] if totals is None else _fitted_rows(totals, scales, rates)
+    timeline = Timeline.cut(moments, ["instrument"], ["micros"])
+    totals = [F.sum(F.get("covariances", n)) for n in range(len(rates) * (len(rates) + 1))]
+    pairs = (
+        timeline.grouped_by_segment(timeline.rows)
+        .applyInArrow(lambda segment: _segment_sums(segment, rates), _SEGMENT_SUMS)
+        .groupBy("instrument")
+        .applyInArrow(lambda segments: _instrument_sums(segments, rates), _INSTRUMENT_SUMS)
+        .groupBy("source", "target")
+        .agg(F.sum("events").alias("events"), F.array(*totals).alias("covariances"))
+        .toArrow()
+    )
+    rows = _fitted_rows(pairs, rates) if len(pairs) else []
     return events.sparkSession.createDataFrame(rows, _RESULT_COLUMNS)
 
 
-def _moments(segment: pa.Table, scales: np.ndarray, rates: np.ndarray) -> pa.Table:
-    """Event counts, and the covariances of the fading terms with each other and with the events.
+def _segment_sums(segment: pa.Table, rates: np.ndarray) -> pa.Table:
+    segment = segment.sort_by("micros").combine_chunks()
+    micros, lists = segment["micros"].to_numpy(), segment["events"].chunk(0)
+    times, moment = (micros - micros[0]) / SECOND, lists.value_parent_indices().to_numpy()
+    values, counts = (field.to_numpy() for field in lists.flatten().flatten())
+    scales, scale = np.unique(values, return_inverse=True)
+    size = len(scales)
+
+    met, together = np.zeros((size, size, len(rates))), np.zeros((size, size))
+    exit_levels, exposure = np.zeros((2, size, size, len(rates)))
+    for source in range(size):
+        own = scale == source
+        jumps = np.bincount(moment[own], counts[own], len(times))
+        together[source] = np.bincount(scale, counts * jumps[moment])
+        earlier, own_times = np.searchsorted(moment[own], moment), times[moment[own]]
+        for kernel, rate in enumerate(rates):
+            log_jumps = np.append(-np.inf, np.log(counts[own]) + rate * own_times)
+            level = np.exp(np.logaddexp.accumulate(log_jumps)[earlier] - rate * times[moment])
+            met[source, :, kernel] = np.bincount(scale, counts * level)
+        exit_levels[source, source] = counts[own] @ np.exp(np.outer(own_times - times[-1], rates))
+        exposure[source, source] = counts[own] @ np.exp(np.outer(-own_times, rates))
+    return _pair_rows(
+        scales,
+        instrument=np.full((size, size), segment["instrument"][0].as_py(), object),
+        start=np.full((size, size), micros[0]),
+        end=np.full((size, size), micros[-1]),
+        met=met,
+        together=together,
+        events=np.diag(np.bincount(scale, counts)).astype(np.int64),
+        exit_levels=exit_levels,
+        exposure=exposure,
+    )
+
 
-    A term jumps by 1 at each event of its scale and fades at its rate. So the integral of a term,
-    or of a product of two, follows from its jumps and its final value.
+def _instrument_sums(segments: pa.Table, rates: np.ndarray) -> pa.Table:
+    """For each source term, its covariance with each target term and with the target's events.
+
+    The integral of a term, or of a product of two, follows from its jumps and its final value.
     """
-    micros = segment["log_time"].cast(pa.int64()).to_numpy()
-    times, moment = np.unique((micros - micros.min()) / SECOND, return_inverse=True)
-    scale = np.searchsorted(scales, segment["scale"].to_numpy())
-    span = times[-1] + 1 / rates.min()
-    counts = np.bincount(scale, minlength=len(scales))
-
-    at_events = np.zeros((len(scales), len(rates), len(scales)))
-    at_end, together = np.zeros((len(scales), len(rates))), np.zeros((len(scales), len(scales)))
-    for source in np.flatnonzero(counts):
-        jumps = np.bincount(moment[scale == source], minlength=len(times))
-        together[source] = np.bincount(scale, jumps[moment], len(scales))
-        earlier = (np.cumsum(jumps) - jumps)[moment]
-        for kernel, rate in enumerate(rates):
-            log_total = np.logaddexp.accumulate(np.append(-np.inf, rate * times.repeat(jumps)))
-            level = np.exp(log_total[earlier] - rate * times[moment])
-            at_events[source, kernel] = np.bincount(scale, level, len(scales))
-            at_end[source, kernel] = np.exp(log_total[-1] - rate * span)
-
-    own_scale, own_rate = np.arange(len(scales)).repeat(len(rates)), np.tile(rates, len(scales))
-    at_events, at_end = at_events.reshape(-1, len(scales)), at_end.ravel()
-    met = at_events[:, own_scale]
-    joint_jumps = met + met.T + together[np.ix_(own_scale, own_scale)]
-    products = (joint_jumps - np.outer(at_end, at_end)) / np.add.outer(own_rate, own_rate)
-    means = (counts[own_scale] - at_end) / own_rate / span
-    with_terms = products - span * np.outer(means, means)
-    return pa.table(sums_row(counts, with_terms, at_events - np.outer(means, counts)))
-
-
-def _fitted_rows(totals: np.ndarray, scales: np.ndarray, rates: np.ndarray) -> list[tuple]:
-    terms = len(scales) * len(rates)
-    counts, with_terms, with_events = np.split(totals, [len(scales), len(scales) + terms**2])
-    weights = _nonnegative_solution(with_terms.reshape(terms, -1), with_events.reshape(terms, -1))
-    added = weights.reshape(len(scales), len(rates), -1) / rates[:, None]
-    rows = []
-    for (i, source), (j, target) in product(enumerate(scales.tolist()), repeat=2):
-        excitation = float(added[i, :, j].sum())
-        duration = float(added[i, :, j] @ (1 / rates)) / excitation if excitation else None
-        rows.append((source, target, int(counts[i]), excitation, duration))
-    return rows
-
-
-def _nonnegative_solution(gram: np.ndarray, targets: np.ndarray, sweeps: int = 300) -> np.ndarray:
-    """Least squares with weights of at least 0, by coordinate descent on the normal equations."""
-    weights = np.zeros_like(targets)
+    scales, source, target = _numbered_pairs(segments)
+    size = len(scales)
+    met, together = np.zeros((size, size, len(rates))), np.zeros((size, size))
+    np.add.at(met, (source, target), _matrix(segments["met"]))
+    np.add.at(together, (source, target), segments["together"].to_numpy())
+    events = np.bincount(source, segments["events"].to_numpy())
+
+    starts, ends = segments["start"].to_numpy(), segments["end"].to_numpy()
+    exit_levels, exposure = _matrix(segments["exit_levels"]), _matrix(segments["exposure"])
+    own = np.flatnonzero(source == target)
+    own = own[np.argsort(starts[own])]
+    levels, clock = np.zeros((size, len(rates))), starts.min()
+    for rows in np.split(own, np.flatnonzero(np.diff(starts[own])) + 1):
+        start, end = starts[rows[0]], ends[rows[0]]
+        levels *= np.exp((clock - start) / SECOND * rates)
+        met[:, target[rows]] += levels[:, None] * exposure[rows]
+        levels, clock = levels * np.exp((start - end) / SECOND * rates), end
+        levels[source[rows]] += exit_levels[rows]
+
+    # The observation runs on after the last event for as long as the slowest term takes to fade.
+    span = (clock - starts.min()) / SECOND + 1 / rates.min()
+    levels *= np.exp(-rates / rates.min())
+    means = (events[:, None] - levels) / rates / span
+    joint_jumps = met[..., None] + met.transpose(1, 0, 2)[:, :, None] + together[..., None, None]
+    products = (joint_jumps - _outer(levels, levels)) / np.add.outer(rates, rates)
+    with_terms = products - span * _outer(means, means)
+    with_events = met[..., None] - _outer(means, events[:, None])
+    covariances = np.concatenate((with_terms, with_events), axis=3).reshape(size, size, -1)
+    return _pair_rows(scales, events=np.diag(events).astype(np.int64), covariances=covariances)
+
+
+def _fitted_rows(pairs: pa.Table, rates: np.ndarray) -> list[tuple]:
+    pairs = pairs.sort_by([("source", "ascending"), ("target", "ascending")])
+    scales, source, target = _numbered_pairs(pairs)
+    covariances = _matrix(pairs["covariances"]).reshape(len(pairs), len(rates), -1)
+    added = _nonnegative_weights(source, target, covariances) / rates
+    events = np.bincount(source, pairs["events"].to_numpy()).astype(np.int64)
+    columns = (scales[source], scales[target], events[source], added.sum(1), added @ (1 / rates))
+    return [
+        (*pair, excitation, delay / excitation if excitation else None)
+        for *pair, excitation, delay in zip(*(column.tolist() for column in columns))
+    ]
+
+
+def _nonnegative_weights(
+    source: np.ndarray, target: np.ndarray, covariances: np.ndarray, sweeps: int = 300
+) -> np.ndarray:
+    """Each pair's weights, at least 0, by coordinate descent on the normal equations."""
+    by_source = np.split(np.arange(len(source)), np.flatnonzero(np.diff(source)) + 1)
+    weights = np.zeros((len(by_source), len(by_source), covariances.shape[1]))
     for _ in range(sweeps):
-        before = weights.copy()
-        for term, row in enumerate(gram):
-            step = (targets[term] - row @ weights) / row[term]
-            weights[term] = np.maximum(weights[term] + step, 0)
-        if np.abs(weights - before).max() <= 1e-6 * weights.max():
+        before = weights[target, source]
+        for scale, rows in enumerate(by_source):
+            near, own = target[rows], np.searchsorted(target[rows], scale)
+            block = weights[np.ix_(near, near)]
+            for kernel, sums in enumerate(covariances[rows].transpose(1, 0, 2)):
+                explained = block.reshape(len(near), -1) @ sums[:, :-1].ravel()
+                step = (sums[:, -1] - explained) / sums[own, kernel]
+                block[:, own, kernel] = np.maximum(block[:, own, kernel] + step, 0)
+            weights[near, scale] = block[:, own]
+        if np.abs(weights[target, source] - before).max() <= 1e-6 * before.max():
             break
-    return weights
+    return weights[target, source]
+
+
+def _outer(by_source: np.ndarray, by_target: np.ndarray) -> np.ndarray:
+    return np.einsum("ak,bl->abkl", by_source, by_target)
+
+
+def _numbered_pairs(pairs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scales, source = np.unique(pairs["source"].to_numpy(), return_inverse=True)
+    return scales, source, np.searchsorted(scales, pairs["target"].to_numpy())
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _pair_rows(scales: np.ndarray, **by_pair: np.ndarray) -> pa.Table:
+    """Arrays indexed by source and target as one row per pair; a third axis becomes a list."""
+    columns = {"source": scales.repeat(len(scales)), "target": np.tile(scales, len(scales))}
+    for name, values in by_pair.items():
+        columns[name] = flat = pa.array(values.ravel())
+        if values.ndim == 3:
+            offsets = np.arange(0, values.size + 1, values.shape[2], dtype=np.int32)
+            columns[name] = pa.ListArray.from_arrays(offsets, flat)
+    return pa.table(columns)

@@ -1,8 +1,9 @@
 """Hidden market regimes behind the sequence of trend legs: a Gaussian hidden Markov model.
 
 A leg is described by its duration and its overshoot, both relative to its own series, so one model
-serves all instruments and scales. Series are cut into overlapping blocks, which lets every
-Baum-Welch pass run over all blocks in parallel, however long one series is.
+serves all instruments and scales. Series are cut into blocks, which run in parallel however long
+one series is. Each block is reduced to a 3 x 3 transfer matrix, and chaining these gives the exact
+beliefs at every border, so the result is that of smoothing each series in one piece.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,12 @@ from tickscale.analytics.classic import classic_trends
 from tickscale.functions.aggregates import sql_columns
 from tickscale.operators.sums import SUMS_SCHEMA, summed, sums_row
 from tickscale.scratch import materialize
-from tickscale.session import task_slots
+from tickscale.session import SHUFFLE_PARTITIONS, task_slots
 from tickscale.sources.feeds import SERIES
 
 REGIMES = ("calm", "trending", "turbulent")
 
-# A block owns this many legs, and sees a few more on each side as context.
-BLOCK_LEGS = 96
-CONTEXT_LEGS = 16
+BLOCK_LEGS = 256
 
 
 @dataclass(frozen=True)
@@ -60,30 +60,65 @@ class RegimeModel:
         calm, trending = sorted({0, 1, 2} - {turbulent}, key=lambda state: self.means[state, 1])
         return np.array(REGIMES)[np.argsort([calm, trending, turbulent])]
 
-    def smooth(self, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def smooth(
+        self,
+        values: np.ndarray,
+        sizes: np.ndarray,
+        entries: np.ndarray | None = None,
+        exits: np.ndarray | None = None,
+    ) -> tuple[np.ndarray, ...]:
         """Run forward and backward over consecutive blocks of these sizes, all blocks in step.
 
-        Gives per leg the chance of each regime, of each step into it, and its log-likelihood.
+        `entries` are the chances of the regimes at the leg before each block, or zeros where a
+        series starts; `exits` weigh the regimes at its last leg by all later legs. Gives per leg
+        the chance of each regime, of each step into it, and its log-likelihood.
         """
-        deviation = (values[:, None] - self.means) ** 2 / self.variances
-        density = np.exp(-0.5 * (deviation + np.log(2 * np.pi * self.variances)).sum(2)) + 1e-100
-        starts = np.cumsum(sizes) - sizes
-        places = [starts[sizes > place] + place for place in range(sizes.max())]
-        forward, backward = np.empty_like(density), np.ones_like(density)
-        evidence, steps = np.empty(len(values)), np.zeros((len(values), 3, 3))
+        entries = np.zeros((len(sizes), 3)) if entries is None else entries
+        density, places = self._density(values), _places(sizes)
+        before, forward, backward = np.empty((3, len(values), 3))
+        evidence = np.empty(len(values))
         for place, legs in enumerate(places):
-            joint = density[legs] * (forward[legs - 1] @ self.transitions if place else self.shares)
+            before[legs] = known = forward[legs - 1] if place else entries
+            prior = np.where(known.any(1, keepdims=True), known @ self.transitions, self.shares)
+            joint = density[legs] * prior
             evidence[legs] = joint.sum(1)
             forward[legs] = joint / evidence[legs, None]
+
+        lasts, exits = np.cumsum(sizes) - 1, 1 if exits is None else exits
+        backward[lasts] = exits / (forward[lasts] * exits).sum(1, keepdims=True)
+        density /= evidence[:, None]
         for legs in reversed(places[1:]):
-            ahead = density[legs] * backward[legs] / evidence[legs, None]
-            backward[legs - 1] = ahead @ self.transitions.T
-            steps[legs] = forward[legs - 1, :, None] * self.transitions * ahead[:, None, :]
+            backward[legs - 1] = density[legs] * backward[legs] @ self.transitions.T
+        steps = before[:, :, None] * self.transitions * (density * backward)[:, None]
         return forward * backward, steps, np.log(evidence)
 
+    def transfers(self, values: np.ndarray, sizes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """Per block, up to a factor: its likelihood by the regimes before it and at its end."""
+        density = self._density(values)
+        matrices = np.where(is_first[:, None, None], self.shares, self.transitions)
+        for place, legs in enumerate(_places(sizes)):
+            going = sizes > place
+            moved = matrices[going] @ self.transitions if place else matrices
+            matrices[going] = _normalized(moved * density[legs, None])
+        return matrices
+
+    def _density(self, values: np.ndarray) -> np.ndarray:
+        deviation = (values[:, None] - self.means) ** 2 / self.variances
+        return np.exp(-0.5 * (deviation + np.log(2 * np.pi * self.variances)).sum(2)) + 1e-100
+
+
+def _places(sizes: np.ndarray) -> list[np.ndarray]:
+    """The first legs of all blocks, then the second legs, and so on."""
+    starts = np.cumsum(sizes) - sizes
+    return [starts[sizes > place] + place for place in range(sizes.max())]
 
-def leg_blocks(legs: DataFrame) -> DataFrame:
-    """Pack legs with a `leg_no` and `confirm_seq` into blocks, standardizing them per series."""
+
+def _normalized(matrices: np.ndarray) -> np.ndarray:
+    return matrices / matrices.sum((1, 2), keepdims=True)
+
+
+def leg_blocks(legs: DataFrame, block_legs: int = BLOCK_LEGS) -> DataFrame:
+    """Pack legs with a `leg_no` from 1 and a `confirm_seq` into blocks, standardized per series."""
     legs = materialize(legs.select(*SERIES, "leg_no", "confirm_seq", "duration", "overshoot"))
     spread = sql_columns(
         mean_duration="avg(duration)",
@@ -91,33 +126,38 @@ def leg_blocks(legs: DataFrame) -> DataFrame:
         duration_spread="greatest(stddev_pop(duration), 0.1)",
         overshoot_spread="greatest(stddev_pop(overshoot), 0.1)",
     )
-    first, last = (f"(leg_no {sign} {CONTEXT_LEGS}) div {BLOCK_LEGS}" for sign in "-+")
-    leg = f"""struct(
+    leg = """struct(
         confirm_seq,
-        leg_no div {BLOCK_LEGS} = block AS is_own,
         (duration - mean_duration) / duration_spread AS duration,
         (overshoot - mean_overshoot) / overshoot_spread AS overshoot)"""
     tasks = max(task_slots(legs.sparkSession), legs.rdd.getNumPartitions())
     return materialize(
         legs.join(legs.groupBy(*SERIES).agg(*spread), list(SERIES))
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .selectExpr("*", f"(leg_no - 1) div {block_legs} AS block")
         .repartition(tasks, *SERIES, "block")
         .groupBy(*SERIES, "block")
         .agg(F.expr(f"sort_array(collect_list({leg})) AS legs"))
+        .withColumn("block_id", F.monotonically_increasing_id())
     )
 
 
 def fit_regimes(blocks: DataFrame, max_passes: int = 15, tolerance: float = 2e-3) -> RegimeModel:
     """Re-estimate the model until the log-likelihood per leg gains less than `tolerance`."""
     model, fit = RegimeModel.first_guess(), -np.inf
-    for _ in range(max_passes):
-        counts = blocks.select("legs").mapInArrow(partial(_expected_counts, model), SUMS_SCHEMA)
-        totals = summed(counts)
-        if totals is None:
-            break
-        model, previous_fit, fit = RegimeModel.from_counts(totals[2:]), fit, totals[0] / totals[1]
-        if fit - previous_fit < tolerance:
-            break
+    # Arranged once for the join with their borders, the legs are not shuffled in any pass.
+    blocks = blocks.repartition("block_id").sortWithinPartitions("block_id").persist()
+    try:
+        for _ in range(max_passes):
+            count = partial(_expected_counts, model)
+            totals = summed(_with_borders(blocks, model).mapInArrow(count, SUMS_SCHEMA))
+            if totals is None:
+                break
+            previous_fit, fit = fit, totals[0] / totals[1]
+            model = RegimeModel.from_counts(totals[2:])
+            if fit - previous_fit < tolerance:
+                break
+    finally:
+        blocks.unpersist()
     return model
 
 
@@ -126,7 +166,7 @@ def label_blocks(blocks: DataFrame, model: RegimeModel) -> DataFrame:
     columns = """
         instrument string, scale double, confirm_seq bigint, regime string, probability double
     """
-    return blocks.mapInArrow(partial(_labels, model), columns)
+    return _with_borders(blocks, model).mapInArrow(partial(_labels, model), columns)
 
 
 def hidden_regimes(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
@@ -139,11 +179,52 @@ def hidden_regimes(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     return label_blocks(blocks, fit_regimes(blocks))
 
 
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch of blocks as: the values of all legs, the blocks' sizes, and which legs they own."""
+def _with_borders(blocks: DataFrame, model: RegimeModel) -> DataFrame:
+    """The blocks with their `entry` and `exit`. A series meets in one task only as its matrices."""
+    columns = "lot bigint, instrument string, scale double, block bigint, block_id bigint"
+    lots = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    borders = (
+        blocks.withColumn("lot", F.pmod(F.xxhash64(*SERIES), F.lit(lots)))
+        .mapInArrow(partial(_transfers, model), f"{columns}, transfer array<double>")
+        .groupBy("lot")
+        .applyInArrow(_chained, "block_id bigint, entry array<double>, exit array<double>")
+    )
+    return blocks.join(borders, "block_id")
+
+
+def _transfers(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matrices = model.transfers(*_unpacked(batch), np.asarray(batch["block"]) == 0)
+        labels = batch.select(["lot", *SERIES, "block", "block_id"])
+        yield labels.append_column("transfer", pa.array(list(matrices.reshape(-1, 9))))
+
+
+def _chained(blocks: pa.Table) -> pa.Table:
+    """Products of the matrices before and after each block, by doubling their reach.
+
+    A series' first matrix ignores the regime before it, so all series can form a single chain.
+    """
+    blocks = blocks.sort_by([(name, "ascending") for name in (*SERIES, "block")])
+    up_to = pc.list_flatten(blocks["transfer"]).to_numpy().reshape(-1, 3, 3).copy()
+    onward = up_to.copy()
+    for reach in (2**power for power in range((len(blocks) - 1).bit_length())):
+        up_to[reach:] = _normalized(up_to[:-reach] @ up_to[reach:])
+        onward[:-reach] = _normalized(onward[:-reach] @ onward[reach:])
+    entries = np.roll(up_to.sum(1), 1, axis=0) * (blocks["block"].to_numpy() > 0)[:, None]
+    exits = np.roll(onward.sum(2), -1, axis=0)
+    return pa.table({"block_id": blocks["block_id"], "entry": list(entries), "exit": list(exits)})
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A batch of blocks as the values of all legs, and the blocks' sizes."""
     legs = batch["legs"].flatten()
     values = np.column_stack([legs.field("duration"), legs.field("overshoot")])
-    return values, np.asarray(batch["legs"].value_lengths()), np.asarray(legs.field("is_own"))
+    return values, np.asarray(batch["legs"].value_lengths())
+
+
+def _smoothed(model: RegimeModel, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    borders = (np.asarray(batch[name].flatten()).reshape(-1, 3) for name in ("entry", "exit"))
+    return model.smooth(*_unpacked(batch), *borders)
 
 
 def _expected_counts(
@@ -151,16 +232,14 @@ def _expected_counts(
 ) -> Iterator[pa.RecordBatch]:
     """Log-likelihood and legs; then per regime its steps, legs, sums and sums of squares."""
     for batch in batches:
-        values, sizes, own = _unpacked(batch)
-        chances, steps, likelihood = (found[own] for found in model.smooth(values, sizes))
-        powers = np.column_stack([np.ones(own.sum()), values[own], values[own] ** 2])
-        yield sums_row(likelihood.sum(), own.sum(), np.hstack([steps.sum(0), chances.T @ powers]))
+        values, (chances, steps, likelihood) = _unpacked(batch)[0], _smoothed(model, batch)
+        powers = np.column_stack([np.ones(len(values)), values, values**2])
+        yield sums_row(likelihood.sum(), len(values), np.hstack([steps.sum(0), chances.T @ powers]))
 
 
 def _labels(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, sizes, own = _unpacked(batch)
-        chances = model.smooth(values, sizes)[0]
+        chances = _smoothed(model, batch)[0]
         block = batch["legs"].value_parent_indices()
         labels = {
             "confirm_seq": batch["legs"].flatten().field("confirm_seq"),
@@ -168,4 +247,4 @@ def _labels(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             "probability": chances.max(1) / chances.sum(1),
         }
         series = {name: batch[name].take(block) for name in SERIES}
-        yield pa.record_batch(series | labels).filter(own)
+        yield pa.record_batch(series | labels)

@@ -14,17 +14,14 @@ from tickscale.scratch import materialize
 # An instrument's recent level of activity is measured over each of these numbers of hours.
 LOOKBACK_HOURS = (1, 3, 24, 168)
 
-_HOURS_PER_WEEK = 168
 _WEEKEND_SLOTS = 24
 
 
-def forecast_reversal_counts(
-    messages: DataFrame, cutoff: datetime, hours: int = 120, training_weeks: int = 8
-) -> DataFrame:
+def forecast_reversal_counts(messages: DataFrame, cutoff: datetime, hours: int = 120) -> DataFrame:
     """For each of so many hours from `cutoff`: the count of kept events and its forecast.
 
     A forecast mixes the instrument's recent levels of activity, each scaled to how busy this hour
-    of a weekday or weekend usually is. Profile and mix are learned from the weeks before the
+    of a weekday or weekend usually is. Profile and mix are learned from all hours before the
     cutoff, and a level uses only hours before the one that is forecast.
     """
     first_hour = int(cutoff.timestamp()) * SECOND // HOUR
@@ -33,8 +30,7 @@ def forecast_reversal_counts(
         .groupBy("instrument", period_no("log_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
-    training_start = first_hour - training_weeks * _HOURS_PER_WEEK
-    grid = materialize(_with_empty_hours(counts, training_start, first_hour, first_hour + hours))
+    grid = materialize(_with_empty_hours(counts, first_hour, first_hour + hours))
     is_training = F.col("hour") < first_hour
     usual = _usual_counts(grid.where(is_training))
     if usual:
@@ -47,17 +43,17 @@ def forecast_reversal_counts(
     return scored.where(~is_training).selectExpr("instrument", "hour_start", "actual", predicted)
 
 
-def _with_empty_hours(counts: DataFrame, start: int, cutoff: int, end: int) -> DataFrame:
-    """For instruments seen before the cutoff, every hour of `start..end` since their first."""
+def _with_empty_hours(counts: DataFrame, cutoff: int, end: int) -> DataFrame:
+    """For instruments seen before the cutoff, every hour from their first until `end`."""
     history = Window.partitionBy("instrument").orderBy("hour")
-    covered = f"explode(sequence(greatest(hour, {start}), next_hour - 1)) AS covered"
+    covered = "explode(sequence(hour, next_hour - 1)) AS covered"
     hour_start = F.timestamp_micros(F.col("hour") * HOUR)
     slot = utc_hour(hour_start) + F.when(utc_weekday(hour_start) > 5, _WEEKEND_SLOTS).otherwise(0)
     return (
         counts.where(f"hour < {end}")
         .withColumn("first_seen", F.first("hour").over(history))
         .withColumn("next_hour", F.lead("hour", 1, end).over(history))
-        .where(f"first_seen < {cutoff} AND next_hour > {start}")
+        .where(f"first_seen < {cutoff}")
         .selectExpr("*", covered)
         .selectExpr("instrument", "if(covered = hour, actual, 0) AS actual", "covered AS hour")
         .withColumns({"hour_start": hour_start, "slot": slot})
