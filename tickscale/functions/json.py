@@ -1,12 +1,16 @@
 """Strict reading of JSON messages."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.functions.planning import computed_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_FIELD = "end_of_message"
+
+# No sender can know this name, so no text can pretend to have ended.
+_END_FIELD = f"end_{secrets.token_hex(8)}"
 
 
 def is_well_formed(text: Column | str) -> Column:
