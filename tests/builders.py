@@ -61,6 +61,14 @@ def event_row(seq: int, scale: float, direction: int, seconds: float, prev_ext=1
     return seq, f"EUR_USD_{scale}", value, at(seconds)
 
 
+def state_row(
+    seq: int, direction: int, seconds: float, scale=1.0, price=2.0, key: str = "EUR_USD"
+) -> tuple:
+    """One published state of a trend that began at 1.5."""
+    state = {"scale": scale, "direction": direction, "prevExt": 1.5, "ext": 2.0, "price": price}
+    return seq, f"{key}_{scale}", json.dumps(state), at(seconds)
+
+
 def message_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), MESSAGE_SCHEMA)
 

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from tickscale.plans.sql import steps
 
-TABLES = ("ticks", "pricing", "overshoot_feed", "dchange_feed", "scales", "currency_pairs")
+TABLES = (
+    *("ticks", "pricing", "overshoot_feed", "dchange_feed", "scales", "currency_pairs"),
+    *("paired_overshoot_feed", "paired_dchange_feed"),
+)
 
 # Sums and logarithms may differ in the last bits between engines; all other doubles are exact.
 INEXACT_COLUMNS = {

@@ -114,7 +114,7 @@ def _feed(chance: random.Random, price_fields: tuple[str, ...]) -> list[tuple]:
 
 
 def write_odd_market(folder: Path, seed: int = 1, empty: bool = False) -> str:
-    """Write all input tables; with `empty`, the four growing ones have no rows."""
+    """Write all input tables; with `empty`, the growing ones have no rows."""
     chance = random.Random(seed)
     text, number = pa.string(), pa.float64()
     message = {"seq": pa.int64(), "msg_key": text, "msg_value": text, "log_time": _TIME}
@@ -134,6 +134,10 @@ def write_odd_market(folder: Path, seed: int = 1, empty: bool = False) -> str:
         "scales": ({"scale": number}, [(scale,) for scale in sorted(SCALES)]),
         "currency_pairs": (pair, PAIRS),
     }
+    states = tables["overshoot_feed"][1]
+    announced = [row for row in states if row[0] % 7 < 4]
+    tables["paired_overshoot_feed"] = (message, states)
+    tables["paired_dchange_feed"] = (message, announced)
     for name, (columns, rows) in tables.items():
         table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
         pq.write_table(table, folder / f"{name}.parquet")

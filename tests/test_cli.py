@@ -7,7 +7,6 @@ from tickscale.analytics.tracking import latest_states
 from tickscale.batch.trend_archive import TrendArchive
 from tickscale.cli import main
 from tickscale.plans.catalog import QUERIES
-from tickscale.sources.stored import Versions
 from tickscale.sources.topics import FolderTopics
 
 PRICES = [100, 102, 100.5]
@@ -41,6 +40,19 @@ def test_live_takes_its_settings_from_a_file(spark, tmp_path):
     assert (tmp_path / "saved/desk/feeds").is_dir()
 
 
+def test_live_resumes_where_no_checkpoint_folder_is_set(spark, tmp_path, monkeypatch):
+    def setting(conf, name, *default, get=type(spark.conf).get):
+        local = {"spark.checkpoint.dir": None, "spark.sql.warehouse.dir": f"{tmp_path}/warehouse"}
+        return local[name] if name in local else get(conf, name, *default)
+
+    monkeypatch.setattr(type(spark.conf), "get", setting)
+    for quotes in (quote_rows(PRICES)[:2], quote_rows(PRICES)[2:]):
+        message_frame(spark, quotes).write.mode("append").parquet(f"{tmp_path}/in/topic=pricing")
+        main(["live", "feeds", f"--source={tmp_path}/in", f"--output={tmp_path}/out", "--once"])
+    events = FolderTopics(f"{tmp_path}/out").read(spark, "dchange")
+    assert values(events.where("msg_key = 'EUR_USD_1.0'"), "seq") == [(1,), (3,)]
+
+
 def test_live_can_take_over_from_saved_states(spark, tmp_path):
     latest_states(tick_frame(spark, PRICES[:2]), [1.0]).write.parquet(f"{tmp_path}/states")
     message_frame(spark, quote_rows(PRICES[2:])).write.parquet(f"{tmp_path}/in/topic=pricing")
@@ -59,7 +71,7 @@ def test_a_job_that_writes_a_table_refuses_a_broker_as_output():
 def test_backfill_writes_both_feeds(spark, tmp_path):
     message_frame(spark, quote_rows(PRICES)).write.parquet(f"{tmp_path}/log")
     main(["backfill", f"--input={tmp_path}/log", f"--output={tmp_path}/out", "--scales=1"])
-    written = Versions(spark, f"{tmp_path}/out/feeds").current()
+    written = spark.read.parquet(f"{tmp_path}/out/feeds")
     assert values(written.groupBy("feed").count(), "*") == [("dchange", 2), ("overshoot", 3)]
 
 

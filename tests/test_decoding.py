@@ -15,7 +15,6 @@ from tickscale.plans import decoding, trends
 from tickscale.scales import DEFAULT_SCALES, checked_scales
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import decode_quotes, screen_quotes
-from tickscale.sources.stored import Versions
 from tickscale.sources.tables import MarketData
 from tickscale.sources.ticks import clean_ticks
 
@@ -34,6 +33,7 @@ QUOTE_CASES = {
         *(None, "", "null", "[]", "7", '"text"', f"[{GOOD}]"),
         *(GOOD[:-1], GOOD[:40], GOOD.replace('"', "'"), GOOD[:-1] + ",}"),
         *(GOOD + rest for rest in ("x", "}", "]", ",{}", GOOD)),
+        GOOD + ',{"end_of_message":true}] junk',
         quote_text(extra=float("nan")),
     ],
     "bad_time": [
@@ -175,7 +175,7 @@ def test_strict_mode_passes_good_input(spark):
 
 def test_rows_set_aside_and_rows_kept_make_up_the_whole_table(spark, odd_market, tmp_path):
     kept = decoding.ticks_clean(spark, odd_market, output_dir=str(tmp_path))
-    aside = Versions(spark, str(tmp_path)).current()
+    aside = spark.read.parquet(f"{tmp_path}/rejected")
     assert {row.reason for row in aside.collect()} == {"no_instrument", "no_time", "bad_price"}
     assert kept.count() + aside.count() == MarketData(spark, odd_market).ticks().distinct().count()
 

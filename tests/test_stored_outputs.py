@@ -6,12 +6,23 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.builders import START, message_frame, quote_rows, tick_frame, values
+from tests.builders import (
+    START,
+    message_frame,
+    quote_rows,
+    state_row,
+    tick_frame,
+    tiny_segments,
+    values,
+)
 from tests.comparison import assert_same_rows
 from tickscale.analytics.tracking import directional_changes
 from tickscale.batch.backfill import backfill
+from tickscale.batch.state_log import StateLog
 from tickscale.batch.trend_archive import TrendArchive
-from tickscale.sources.stored import KeyedTable, Versions
+from tickscale.folders import Folder
+from tickscale.sources.feeds import OVERSHOOT_FEED
+from tickscale.sources.stored import KeyedTable, Versions, replace_output
 
 PRICES = [100, 102, 102, 101.5, 100.5, 99, 99.5, 100.25, 103]
 
@@ -20,12 +31,16 @@ def pairs(spark, **rows: int):
     return spark.createDataFrame(rows.items(), "key string, value long")
 
 
-def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
-    versions = Versions(spark, str(tmp_path))
-    versions.replace(pairs(spark, a=1))
+def test_a_failed_write_leaves_the_previous_output_in_place(spark, tmp_path):
+    versions, failing = Versions(spark, f"{tmp_path}/runs"), F.raise_error("lost").isNull()
+    versions.write(1, pairs(spark, a=1))
+    replace_output(pairs(spark, a=1), str(tmp_path), "table")
     with pytest.raises(SparkRuntimeException):
-        versions.replace(pairs(spark, a=2).where(F.raise_error("lost").isNull()))
-    assert values(Versions(spark, str(tmp_path)).current(), "*") == [("a", 1)]
+        versions.write(2, pairs(spark, a=2).where(failing))
+    with pytest.raises(SparkRuntimeException):
+        replace_output(pairs(spark, a=2).where(failing), str(tmp_path), "table")
+    assert values(versions.read(*versions.numbers()), "*") == [("a", 1, 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/table"), "*") == [("a", 1)]
 
 
 @pytest.mark.parametrize("rewrite_every", [1, 2, 64])
@@ -63,9 +78,40 @@ def test_backfill_writes_both_feeds_and_a_rerun_replaces_them(spark, tmp_path):
         ("dchange", "EUR_USD_1.0", event),
         ("overshoot", "EUR_USD_1.0", event | {"ext": 100.5, "price": 100.5}),
     ]
-    assert (tmp_path / "feeds/version=2/feed=dchange/quote_day=2024-03-29").is_dir()
-    rejects = Versions(spark, f"{tmp_path}/rejected").current()
-    assert values(rejects, "seq", "reason") == [(99, "not_json")]
+    assert (tmp_path / "feeds/feed=dchange/quote_day=2024-03-29").is_dir()
+    assert values(spark.read.parquet(f"{tmp_path}/feeds"), "*") == first
+    assert values(spark.read.parquet(f"{tmp_path}/rejected"), "seq", "reason") == [(99, "not_json")]
+
+    backfill(messages.where("seq < 3"), [1.0], str(tmp_path))
+    assert values(spark.read.parquet(f"{tmp_path}/feeds"), "*") == first[:3]
+    assert spark.read.parquet(f"{tmp_path}/rejected").isEmpty()
+
+
+def test_several_tasks_write_a_busy_series(spark, tmp_path):
+    with tiny_segments(spark):
+        written = backfill(message_frame(spark, quote_rows(PRICES * 40)), [1.0], str(tmp_path))
+    assert sum("feed=overshoot" in file for file in written.inputFiles()) > 2
+
+
+@pytest.mark.parametrize("moves_before_crash", [1, 2])
+def test_an_interrupted_or_repeated_pruning_keeps_the_ends_of_trends(
+    spark, tmp_path, monkeypatch, moves_before_crash
+):
+    days = (0, 0, 0, 0, 1, 1, 2, 3, 2, 3, 3)
+    directions = (1, 1, 1, -1, -1, -1, -1, 1, 1, 1, 1)
+    rows = [state_row(n, way, day * 86_400) for n, (day, way) in enumerate(zip(days, directions))]
+    StateLog(spark, str(tmp_path)).store(OVERSHOOT_FEED.decode(message_frame(spark, rows * 2)))
+    newest_files = sorted((tmp_path / "states/log_day=2024-04-01").iterdir())
+    moves = [Folder.move_to] * moves_before_crash
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "move_to", lambda *folders: moves.pop()(*folders))
+        StateLog(spark, str(tmp_path)).prune()
+
+    log, wanted = StateLog(spark, str(tmp_path)), [(n,) for n in (0, 2, 3, 6, 7, 9, 10)]
+    assert values(log.read(), "seq") == wanted
+    log.prune()
+    assert values(spark.read.parquet(f"{tmp_path}/states"), "seq") == wanted
+    assert sorted((tmp_path / "states/log_day=2024-04-01").iterdir()) == newest_files
 
 
 def test_repeated_and_interrupted_runs_equal_one_unbroken_run(spark, tmp_path, monkeypatch):

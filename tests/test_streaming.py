@@ -1,12 +1,28 @@
 """The live jobs across batch borders, restarts and failures. All messages are made up."""
 
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.builders import START, at, event_row, message_frame, quote_rows, quote_text, values
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    START,
+    at,
+    event_row,
+    message_frame,
+    quote_rows,
+    quote_text,
+    state_row,
+    values,
+)
 from tests.comparison import assert_same_rows
+from tickscale.scales import DEFAULT_SCALES
 from tickscale.sources.feeds import DCHANGE_FEED
 from tickscale.sources.stored import KeyedTable
+from tickscale.sources.tables import MESSAGE_SCHEMA
 from tickscale.sources.topics import (
     EVENT_TOPIC,
     QUOTE_TOPIC,
@@ -18,7 +34,9 @@ from tickscale.sources.topics import (
     to_kafka_records,
 )
 from tickscale.streaming import application, feed_jobs, quote_jobs
-from tickscale.streaming.jobs import StreamSettings
+from tickscale.streaming.arrivals import sort_out
+from tickscale.streaming.settings import StreamSettings
+from tickscale.streaming.stateful import scale_band
 
 QUOTES = quote_rows([100, 102, 102, 101.5, 100.5, 99, 99.5, 100.25, 103])
 EVENTS = [(1, 1, 99), (5, -1, 102), (8, 1, 99)]
@@ -57,14 +75,137 @@ def rig(spark, tmp_path) -> Rig:
 
 
 def test_a_running_application_publishes_as_quotes_arrive(spark, rig):
-    [query] = application.publish_feeds(spark, rig.settings(), rig.output).start()
+    queries = application.publish_feeds(spark, rig.settings(), rig.output).start()
     try:
         for quotes, events in ((QUOTES[:5], EVENTS[:2]), (QUOTES[5:], EVENTS)):
             rig.send(quotes)
-            query.processAllAvailable()
+            for query in queries:
+                query.processAllAvailable()
             assert rig.events() == events
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+@pytest.mark.parametrize("max_batch_bytes", [None, 400])
+def test_interleaved_files_give_the_same_feeds_under_any_cap(spark, rig, max_batch_bytes):
+    for first in (2, 0, 1):
+        rig.send(QUOTES[first::3])
+    rig.catch_up(source=FolderTopics(f"{rig.folder}/source", max_batch_bytes))
+    assert rig.events() == EVENTS
+    assert rig.output.read(spark, STATE_TOPIC, REJECT_TOPIC).count() == 8
+    batches = list((rig.folder / "output/_spark_metadata").glob("[0-9]*"))
+    assert len(batches) == 1 if max_batch_bytes is None else len(batches) > 3
+
+
+def test_an_overtaken_quote_is_set_aside_or_stops_the_job(spark, rig):
+    def classic_job(**options):
+        settings = rig.settings(**options)
+        return quote_jobs.append_classic_events(spark, settings, f"{rig.folder}/classic")
+
+    rig.send(QUOTES[:2] + QUOTES[3:5])
+    rig.catch_up()
+    classic_job().catch_up()
+    rig.send(QUOTES[1:])
+    rig.catch_up()
+    rejects = rig.output.read(spark, REJECT_TOPIC)
+    assert values(rejects, "seq", "msg_key", "reason") == [(3, "EUR_USD", "overtaken")]
+    assert rig.events() == EVENTS
+    with pytest.raises(StreamingQueryException, match="seq 3: overtaken"):
+        classic_job().catch_up()
+    classic_job(skip_overtaken=True).catch_up()
+    assert values(classic_job().result(), "seq") == [(2,), (5,), (8,)]
+
+
+def test_a_row_behind_all_that_is_remembered_is_never_taken_for_a_copy():
+    old, recent = np.arange(5000) * 2 - 2**62, np.arange(3000) + 2**62
+    memory = sort_out(recent, sort_out(old, None).memory).memory
+    again = sort_out(np.array([old[0], old[-1], old[-1] + 1, *recent, recent[-1] + 1]), memory)
+    assert (again.fresh.tolist(), again.overtaken.tolist()) == ([3003], [0, 2])
+    assert len(again.memory) < 1000
+
+
+def test_a_start_that_would_lose_output_or_state_is_refused(spark, rig):
+    rig.send(QUOTES)
+    rig.catch_up()
+    with pytest.raises(ValueError, match="already in use"):
+        rig.catch_up(application_id="another")
+    with pytest.raises(ValueError, match="key_splits=8"):
+        rig.catch_up(key_splits=2)
+    KeyedTable(spark, f"{rig.folder}/bars", ["id"]).upsert(spark.range(1), 0)
+    with pytest.raises(ValueError, match="already in use"):
+        quote_jobs.maintain_bars(spark, rig.settings(), f"{rig.folder}/bars").catch_up()
+
+
+def archive_to_topic_folder(spark, settings, output):
+    return quote_jobs.archive_quotes(spark, settings, output.root)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "state_key"),
+    [
+        (application.publish_feeds, r"instrument#\d+, band#"),
+        (application.publish_flips, r"series#"),
+        (archive_to_topic_folder, r"salt#"),
+    ],
+)
+def test_a_job_with_rejects_reads_parses_and_shuffles_once(spark, rig, capsys, make_job, state_key):
+    rig.send([*QUOTES, BAD_QUOTE])
+    rig.send([state_row(n, 1, n) for n in range(9)] + [BAD_QUOTE], STATE_TOPIC)
+    settings = rig.settings(source=FolderTopics(f"{rig.folder}/source", max_batch_bytes=None))
+    with make_job(spark, settings, rig.output).waiting() as query:
+        query.processAllAvailable()
+        query.explain()
+        assert sum(progress["numInputRows"] for progress in query.recentProgress) == 10
+    plan = capsys.readouterr().out.partition("== Initial Plan")[0]
+    assert [plan.count(step) for step in ("FileScan", "from_json", "Exchange")] == [1, 1, 1]
+    assert re.search(f"Exchange hashpartitioning.*{state_key}", plan)
+    rejects = spark.read.parquet(rig.output_dir).where("reason IS NOT NULL")
+    assert values(rejects, "seq", "msg_value", "reason") == [(10, BAD_QUOTE[2], "not_json")]
+
+
+def test_the_default_scales_fill_all_bands_evenly():
+    sizes = Counter(scale_band(scale, 8) for scale in DEFAULT_SCALES)
+    assert sorted(sizes.values()) == [2, 3, 3, 3, 3, 3, 3, 4]
+    assert len({scale_band(scale, 25) for scale in DEFAULT_SCALES}) == len(DEFAULT_SCALES)
+
+
+def test_bars_count_each_quote_once_over_all_bands(spark, rig):
+    rig.send(QUOTES)
+    job = quote_jobs.maintain_bars(spark, rig.settings(scales=[2.0, 1.0, 0.4]), rig.output_dir)
+    job.catch_up()
+    # All three scales turn down; at 2.0 the last price jumps past the peak and is no upturn.
+    assert values(job.result(), "quotes", "upturns", "downturns") == [(9, 2, 3)]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        quote_jobs.maintain_state_table,
+        feed_jobs.maintain_flip_table,
+        feed_jobs.maintain_trend_board,
+    ],
+)
+def test_a_batch_for_one_instrument_writes_only_that_instrument(spark, rig, make_job):
+    job, files = make_job(spark, rig.settings(), rig.output_dir), []
+    for seq, keys in ((1, ("A", "B")), (2, ("B",))):
+        rig.send([row for key in keys for row in quote_rows([100 + seq], seq, key)])
+        rig.send([state_row(seq, (-1) ** seq, seq, key=key) for key in keys], STATE_TOPIC)
+        job.catch_up()
+        files.append(set(map(str, (rig.folder / "output").rglob("*.parquet"))))
+    assert set(values(spark.read.parquet(*files[1] - files[0]), "instrument")) == {("B",)}
+    assert values(job.result(), "instrument") == [("A",), ("B",)]
+
+
+def test_the_board_shows_each_series_latest_state_whenever_it_arrives(spark, rig):
+    job = feed_jobs.maintain_trend_board(spark, rig.settings(), rig.output_dir)
+    first = [state_row(5, 1, 50), state_row(1, 1, 10, 2.0), state_row(2, 1, 20, 0.5, price=1.5)]
+    older_and_newer = [state_row(4, -1, 99), state_row(3, -1, 5, 2.0, price=1.25)]
+    for states, board in ((first, (3, 0, 2, None, 1)), (older_and_newer, (2, 1, 1, 2, 1))):
+        rig.send(states, STATE_TOPIC)
+        job.catch_up()
+        found = values(job.result(), "* EXCEPT (updated_at)", "unix_seconds(updated_at)")
+        assert found == [("EUR_USD", *board, at(50).timestamp())]
 
 
 def test_restarts_and_copies_in_later_batches_repeat_nothing(spark, rig):
@@ -174,9 +315,26 @@ def test_messages_survive_the_kafka_record_layout(spark):
         "value": "binary",
         "headers": "array<struct<key:string,value:binary>>",
     }
-    offset = "bigint(string(headers[0].value)) AS offset"
-    delivered = records.selectExpr("*", offset, f"timestamp'{START.isoformat()}' AS timestamp")
-    assert_same_rows(from_kafka_records(delivered), messages)
+    broker_fields = ("0 AS partition", "41L AS offset", "timestamp_seconds(1) AS timestamp")
+    delivered = records.selectExpr("*", *broker_fields)
+    assert_same_rows(from_kafka_records(delivered).drop("partition"), messages)
+    foreign = from_kafka_records(delivered.withColumn("headers", F.slice("headers", 1, 0)))
+    assert values(foreign, "seq", "unix_seconds(log_time)") == [(41, 1)] * 2
+
+
+def test_keyless_messages_of_all_partitions_are_counted(spark, rig):
+    class Partitioned:
+        def subscribe(self, spark, topic):
+            reader = spark.readStream.schema(f"{MESSAGE_SCHEMA}, partition int")
+            return reader.parquet(f"{rig.folder}/source")
+
+    job = quote_jobs.monitor_feed_health(spark, rig.settings(source=Partitioned()), rig.output_dir)
+    for partition, offsets in ((0, range(10, 40)), (1, range(20))):
+        messages = message_frame(spark, [(offset, None, "{}", START) for offset in offsets])
+        writer = messages.withColumn("partition", F.lit(partition)).write
+        writer.mode("append").parquet(f"{rig.folder}/source")
+        job.catch_up()
+    assert values(job.result(), "messages", "bad") == [(50, 50)]
 
 
 def test_kafka_is_read_from_the_earliest_offset_with_the_client_options():

@@ -93,7 +93,8 @@ def trend_legs(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     return legs.select("instrument", "scale", *_LEG_MEASURES)
 
 
-def _clock_events(trace: Trace) -> Selection:
+def clock_events(trace: Trace) -> Selection:
+    """The report of a scan with `IntrinsicClock`: the state at each of its events."""
     return trace.caused(np.flatnonzero(trace.states["is_event"]))
 
 
@@ -105,6 +106,6 @@ def intrinsic_events(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     """
     timeline = tick_timeline(ticks).select("ts", "price")
     kind = "if(is_turn, 'reversal', 'overshoot') AS kind"
-    return scan(timeline, IntrinsicClock(), scales, _clock_events, columns).selectExpr(
+    return scan(timeline, IntrinsicClock(), scales, clock_events, columns).selectExpr(
         "instrument", "scale", "seq", "ts", "price", kind, "direction", "event_no"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickscale.functions.aggregates import latest_by, sql_columns
 from tickscale.functions.clock import HOUR, MILLISECOND, period_no, period_start
+from tickscale.functions.series import series_key
 from tickscale.operators.timeline import Timeline
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, SERIES
 
@@ -27,6 +28,37 @@ def direction_flips(messages: DataFrame) -> DataFrame:
     return _with_flips(messages).rows.where("is_flip").select(*DCHANGE_FEED.columns)
 
 
+def _series_timeline(states: DataFrame) -> Timeline:
+    """Stored, decoded states, each once, with the direction of the one before as `was`."""
+    keyed = states.withColumn("series", series_key(F.col("instrument"), F.col("scale")))
+    return Timeline.cut(keyed, ["series"], ["seq"]).distinct().with_previous(was=F.col("direction"))
+
+
+def trend_ends(states: DataFrame) -> DataFrame:
+    """Of decoded states, the first and the last of every run of one direction in a series."""
+    marked = _series_timeline(states).with_next(next=F.col("direction")).rows
+    return marked.where("NOT (direction <=> was AND direction <=> next)").select(*states.columns)
+
+
+def reconcile(states: DataFrame, events: DataFrame) -> DataFrame:
+    """The changes that decoded events have less (`lost`) or more often than the states imply.
+
+    A change is known by its series, `log_time`, direction and turning point, since the positions of
+    the two logs are unrelated. Copies count once, but a resent message counts again.
+    """
+    change = (*SERIES, "log_time", "direction", "prev_ext")
+    implied = _series_timeline(states).rows.where("direction IS DISTINCT FROM was")
+    counts = sql_columns(implied="count_if(is_implied)", published="count_if(NOT is_implied)")
+    return (
+        implied.selectExpr(*change, "true AS is_implied")
+        .union(events.distinct().selectExpr(*change, "false"))
+        .groupBy(*change)
+        .agg(*counts)
+        .where("implied <> published")
+        .withColumn("finding", F.expr("if(published < implied, 'lost', 'spurious')"))
+    )
+
+
 def changes_in_force(messages: DataFrame) -> DataFrame:
     """Every state with the `seq` and turning point of the latest flip at or before it."""
     flip = F.when(F.col("is_flip"), F.struct("seq", "prev_ext"))

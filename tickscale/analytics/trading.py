@@ -1,16 +1,19 @@
-"""What following the tracker's reversals would have earned."""
+"""What trading with or against the reversals would have earned."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscale.detection.detectors import Tracker
+from tickscale.analytics.classic import clock_events
+from tickscale.detection.detectors import IntrinsicClock, Tracker
 from tickscale.detection.scan import scan
 from tickscale.detection.trace import Trace
-from tickscale.functions.aggregates import sql_columns
+from tickscale.functions.aggregates import latest_by, sql_columns
 from tickscale.functions.clock import SECOND
 from tickscale.operators.asof import asof_join
+from tickscale.operators.skew import per_key
+from tickscale.operators.timeline import Timeline
 from tickscale.scratch import materialize
 from tickscale.sources.feeds import SERIES
 from tickscale.sources.ticks import tick_timeline, valid_ticks
@@ -114,3 +117,48 @@ def trade_scores(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
             F.max(fall).alias("max_drawdown_pct"),
         )
     )
+
+
+def coastline_lots(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
+    """Every lot of a trader who sells one unit at each upward event and buys at each downward one.
+
+    A trade closes the latest lot of the other side, or else opens one. So the lot that took the
+    position from n to n + 1 is closed by the next trade that crosses the same step, and pairing
+    needs no stack. A lot that stays open is valued at the instrument's last tick.
+    """
+    columns = "scale double, segment int, seq bigint, direction int, bid double, ask double"
+    timeline = tick_timeline(ticks).select("price", "bid", "ask")
+    trades = materialize(
+        scan(timeline, IntrinsicClock(), scales, clock_events, columns).selectExpr(
+            *SERIES, "segment", "seq", "-direction AS side", "if(side = 1, ask, bid) AS price"
+        )
+    )
+    steps = _with_position(trades).withColumn("step", F.expr("2 * position - side"))
+    paired = Timeline.cut(steps, (*SERIES, "step"), ["seq"], sized_by=trades).with_next(
+        closing=F.struct("seq", "price")
+    )
+    last_ticks = per_key(valid_ticks(ticks), "instrument", *latest_by("seq", "bid", "ask"))
+    return (
+        paired.rows.where("position * side > 0")
+        .join(last_ticks, "instrument")
+        .selectExpr(
+            *SERIES,
+            "seq AS open_seq",
+            "side",
+            "abs(position) AS lots_held",
+            "price AS entry_price",
+            "closing.seq AS close_seq",
+            "coalesce(closing.price, if(side = 1, bid, ask)) AS exit_price",
+            "100 * side * (exit_price - entry_price) / entry_price AS return_pct",
+        )
+    )
+
+
+def _with_position(trades: DataFrame) -> DataFrame:
+    """Each series' `position` after every trade: a running sum within and across its segments."""
+    segment = (*SERIES, "segment")
+    so_far = F.sum(F.sum("side")).over(Window.partitionBy(*SERIES).orderBy("segment"))
+    openings = trades.groupBy(*segment).agg((so_far - F.sum("side")).alias("opening"))
+    traded = F.sum("side").over(Window.partitionBy(*segment).orderBy("seq"))
+    placed = trades.join(openings, list(segment)).withColumn("position", F.col("opening") + traded)
+    return placed.drop("segment", "opening")

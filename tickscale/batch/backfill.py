@@ -12,8 +12,8 @@ from tickscale.functions.clock import utc_date
 from tickscale.operators.timeline import Timeline
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import screen_quotes
-from tickscale.sources.screening import accepted, parsed_once, rejected_messages
-from tickscale.sources.stored import Versions
+from tickscale.sources.screening import sifted
+from tickscale.sources.stored import replace_output
 from tickscale.sources.tables import MESSAGE_COLUMNS
 from tickscale.sources.ticks import valid_ticks
 
@@ -23,8 +23,11 @@ _QUOTE = ("instrument", "seq", "log_time", "ts", "price")
 def _published(quotes: DataFrame, scales: Sequence[float], event_feed: str | None) -> DataFrame:
     timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=2)
     report = SpanReport(after_new_prices, f"{publishing.COLUMNS}, ts timestamp")
-    chunks = scan(timeline, publishing.TRACKER, scales, report, report.packed_columns)
-    spans = publishing.keyed_spans(chunks, report).repartition(timeline.partitions, "msg_key")
+    columns = f"segment int, {report.packed_columns}"
+    chunks = scan(timeline, publishing.TRACKER, scales, report, columns)
+    # Writing messages is most of the work, so each segment of each series may go to another task.
+    spans = publishing.keyed_spans(chunks, report)
+    spans = spans.repartition(timeline.partitions, "msg_key", "segment")
     return publishing.state_messages(spans, report, OVERSHOOT_FEED.name, event_feed)
 
 
@@ -55,11 +58,8 @@ def backfill(
 ) -> DataFrame:
     """Write both feeds by day to `folder/feeds`, and bad quotes to `folder/rejected`.
 
-    With `strict`, a bad quote stops the job before any feed is written. A rerun replaces the
-    earlier output at one stroke, as a new version. Returns the feeds as written.
+    With `strict`, a bad quote stops the job and leaves the feeds as they were. A rerun replaces
+    both tables, as `replace_output` describes. Returns the feeds as written.
     """
-    spark = messages.sparkSession
-    screened = parsed_once(screen_quotes(messages), _QUOTE)
-    Versions(spark, f"{folder}/rejected").replace(rejected_messages(screened))
-    feeds = feed_messages(accepted(screened, strict), scales)
-    return Versions(spark, f"{folder}/feeds").replace(feeds, "feed", "quote_day")
+    quotes = sifted(screen_quotes(messages), _QUOTE, folder, strict)
+    return replace_output(feed_messages(quotes, scales), folder, "feeds", "feed", "quote_day")

@@ -32,11 +32,12 @@ class TrendArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._runs = Versions(spark, f"{folder}/runs", StructType.fromDDL(_RUN_COLUMNS))
-        self._states = KeyedTable(spark, f"{folder}/states", SERIES)
+        self._states = KeyedTable(spark, f"{folder}/states", SERIES, rewrite_every=8)
 
     def restore(self, states: DataFrame) -> None:
         """Begin from known states, such as the last published ones. Ignored once there are any."""
-        self._states.upsert(states.select(*_STATE), 0)
+        types = StructType.fromDDL(_RUN_COLUMNS)
+        self._states.upsert(states.to(StructType([types[name] for name in _STATE])), 0)
 
     def update(self, ticks: DataFrame, scales: Sequence[float], run: int) -> None:
         """Continue every series over newly arrived ticks. Runs are numbered upwards from 1."""

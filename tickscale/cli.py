@@ -4,14 +4,15 @@ import argparse
 from collections.abc import Sequence
 
 from tickscale.batch.backfill import backfill
+from tickscale.batch.state_log import StateLog
 from tickscale.batch.trend_archive import TrendArchive
 from tickscale.plans.catalog import QUERIES
 from tickscale.scales import DEFAULT_SCALES
 from tickscale.session import build_session
 from tickscale.sources.tables import MESSAGE_SCHEMA, TICK_SCHEMA
-from tickscale.sources.topics import FolderTopics, KafkaTopics, Topics
+from tickscale.sources.topics import MAX_BATCH_BYTES, FolderTopics, KafkaTopics, Topics
 from tickscale.streaming import application, feed_jobs, quote_jobs
-from tickscale.streaming.jobs import StreamSettings
+from tickscale.streaming.settings import StreamSettings
 
 _KAFKA_PREFIX = "kafka://"
 
@@ -72,6 +73,15 @@ def _parser() -> argparse.ArgumentParser:
         live.add_argument(f"--{name.replace('_', '-')}", default=getattr(StreamSettings, name))
     live.add_argument("--commit-interval-ms", type=int, default=StreamSettings.commit_interval_ms)
     live.add_argument("--checkpoint-dir", help="default: spark.checkpoint.dir")
+    live.add_argument(
+        "--key-splits", type=int, default=StreamSettings.key_splits, help="tasks per instrument"
+    )
+    live.add_argument(
+        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="from folders; 0 for no limit"
+    )
+    live.add_argument(
+        "--skip-overtaken", action="store_true", help="go on past a message that is out of order"
+    )
     live.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
     live.add_argument("--saved-states", help="Parquet series states, as from overshoot_latest")
     live.add_argument("--once", action="store_true", help="stop after catching up")
@@ -85,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--archive", required=True, help="folder of stored events and states")
     update.add_argument("--run", required=True, type=int, help="this run's number, from 1")
 
+    prune = add("prune", _run_pruning)
+    prune.add_argument("--log", required=True, help="folder of a stored state log")
+
     for sub in (live, fill, update):
         sub.add_argument("--scales", nargs="+", type=float, default=DEFAULT_SCALES)
     for sub in (live, fill):
@@ -107,10 +120,10 @@ def _run_query(arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _topics(location: str, kafka_options: Sequence[str]) -> Topics:
+def _topics(location: str, arguments: argparse.Namespace) -> Topics:
     if not location.startswith(_KAFKA_PREFIX):
-        return FolderTopics(location)
-    options = dict(option.split("=", 1) for option in kafka_options)
+        return FolderTopics(location, arguments.max_batch_bytes or None)
+    options = dict(option.split("=", 1) for option in arguments.kafka_option)
     return KafkaTopics(location.removeprefix(_KAFKA_PREFIX), options)
 
 
@@ -120,12 +133,13 @@ def _run_live_job(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} writes to a folder, not to Kafka")
     if arguments.saved_states and arguments.job != "directional-changes":
         raise SystemExit("only directional-changes can start from saved states")
-    names = (*_NAMING_SETTINGS, "scales", "commit_interval_ms", "strict", "checkpoint_dir")
-    source = _topics(arguments.source, arguments.kafka_option)
+    names = (*_NAMING_SETTINGS, "scales", "commit_interval_ms", "checkpoint_dir", "key_splits")
+    names += ("strict", "skip_overtaken")
+    source = _topics(arguments.source, arguments)
     settings = StreamSettings(source, **{name: getattr(arguments, name) for name in names})
     spark = build_session(settings.application_id)
     if arguments.job in _PUBLISHING_JOBS:
-        output = _topics(arguments.output, arguments.kafka_option)
+        output = _topics(arguments.output, arguments)
         job = _PUBLISHING_JOBS[arguments.job](spark, settings, output)
     else:
         options = {"saved_states": arguments.saved_states} if arguments.saved_states else {}
@@ -147,3 +161,8 @@ def _run_update(arguments: argparse.Namespace) -> None:
     spark = build_session()
     ticks = spark.read.schema(TICK_SCHEMA).parquet(arguments.input)
     TrendArchive(spark, arguments.archive).update(ticks, arguments.scales, arguments.run)
+
+
+def _run_pruning(arguments: argparse.Namespace) -> None:
+    """Thin the older days of a stored state log to the ends of each trend."""
+    StateLog(build_session(), arguments.log).prune()

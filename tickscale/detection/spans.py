@@ -43,7 +43,10 @@ def after_new_prices(trace: Trace) -> Coverage:
 
 @dataclass(frozen=True)
 class SpanReport:
-    """Scan with this report and its `packed_columns`; `spans` and `unfold` then give `columns`."""
+    """Scan with this report and its `packed_columns`; `spans` and `unfold` then give `columns`.
+
+    A row in which all packed columns are null passes through both as one row.
+    """
 
     cover: Callable[[Trace], Coverage]
     columns: str
@@ -66,7 +69,9 @@ class SpanReport:
         """One row per state, with the ticks that it covers as arrays."""
         packed = [name for name, kind in chunks.dtypes if kind.startswith("array")]
         per_state = [name for name in packed if name not in _TICK_COLUMNS]
-        states = chunks.select(*chunks.drop(*per_state).columns, F.inline(F.arrays_zip(*per_state)))
+        each_state = F.inline_outer(F.arrays_zip(*per_state))
+        filled = chunks.where("array_size(span_start) IS DISTINCT FROM 0")
+        states = filled.select(*chunks.drop(*per_state).columns, each_state)
         return states.selectExpr(
             *(
                 f"slice({name}, span_start, span_length) {name}" if name in _TICK_COLUMNS else name
@@ -77,5 +82,5 @@ class SpanReport:
     def unfold(self, spans: DataFrame) -> DataFrame:
         """One row per tick of each span."""
         per_tick = [name for name in spans.columns if name in _TICK_COLUMNS]
-        rows = spans.select(*spans.drop(*per_tick).columns, F.inline(F.arrays_zip(*per_tick)))
+        rows = spans.select(*spans.drop(*per_tick).columns, F.inline_outer(F.arrays_zip(*per_tick)))
         return numbers_as_times(rows.select(*spans.columns), StructType.fromDDL(self.columns))

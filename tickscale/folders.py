@@ -14,6 +14,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._location.getName()
+
     @property
     def uri(self) -> str:
         """The path with the name of its file system."""
@@ -35,13 +40,15 @@ class Folder:
         finally:
             stream.close()
 
+    def child_names(self) -> list[str]:
+        """The names of the files and folders in this one; none if it does not exist."""
+        children = self._files.listStatus(self._location) if self.exists() else ()
+        return [child.getPath().getName() for child in children]
+
     def numbered_children(self, column: str) -> list[int]:
         """The numbers `n` of the subfolders named `column=n`, in rising order."""
-        if not self.exists():
-            return []
-        names = (child.getPath().getName() for child in self._files.listStatus(self._location))
-        prefix = f"{column}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        parts = (name.partition("=") for name in self.child_names())
+        return sorted(int(number) for name, _, number in parts if name == column)
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is still free."""

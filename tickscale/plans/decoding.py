@@ -9,22 +9,19 @@ from tickscale.analytics import liquidity
 from tickscale.scratch import scratch_folder
 from tickscale.sources import quotes, ticks
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, Feed
-from tickscale.sources.screening import accepted, parsed_once, rejected_messages, verdict_counts
-from tickscale.sources.stored import Versions
+from tickscale.sources.screening import rejected_messages, sifted, verdict_counts
+from tickscale.sources.stored import replace_output
 from tickscale.sources.tables import MarketData
 
 
 def _set_aside(rejects: DataFrame, output_dir: str | None) -> DataFrame:
-    spark = rejects.sparkSession
-    return Versions(spark, output_dir or scratch_folder(spark, "quarantine")).replace(rejects)
+    folder = output_dir or scratch_folder(rejects.sparkSession, "quarantine")
+    return replace_output(rejects, folder, "rejected")
 
 
 def _decoded(feed: Feed, messages: DataFrame, output_dir: str | None, strict: bool) -> DataFrame:
-    if strict:
-        return feed.decode(messages, strict)
-    screened = parsed_once(feed.screen(messages), feed.columns)
-    _set_aside(rejected_messages(screened), output_dir)
-    return accepted(screened).select(*feed.columns).distinct()
+    folder = output_dir or scratch_folder(messages.sparkSession, "quarantine")
+    return sifted(feed.screen(messages), feed.columns, folder, strict).distinct()
 
 
 def quotes_decode(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

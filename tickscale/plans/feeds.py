@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscale.analytics import event_feed, state_feed
 from tickscale.scratch import scratch_folder
-from tickscale.sources.stored import Versions
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
+from tickscale.sources.screening import sifted
+from tickscale.sources.stored import replace_output
 from tickscale.sources.tables import MarketData
 
 
@@ -38,7 +40,7 @@ def dchange_latest(
 ) -> DataFrame:
     """Compact the event log to a table of each series' latest directional change."""
     latest = event_feed.latest_events(MarketData(spark, data_dir).dchange_feed())
-    return Versions(spark, output_dir or scratch_folder(spark, "latest-events")).replace(latest)
+    return replace_output(latest, output_dir or scratch_folder(spark, "events"), "latest")
 
 
 def dchange_feed_repair(
@@ -46,8 +48,22 @@ def dchange_feed_repair(
 ) -> DataFrame:
     """Write the event log split by status; `status=kept` is the clean, alternating history."""
     events = event_feed.repair_events(MarketData(spark, data_dir).dchange_feed())
-    table = Versions(spark, output_dir or scratch_folder(spark, "repaired-events"))
-    return table.replace(events, "status")
+    folder = output_dir or scratch_folder(spark, "events")
+    return replace_output(events, folder, "repaired", "status")
+
+
+def feed_reconciliation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The directional changes that the event log has lost or made up, going by the state log."""
+    data = MarketData(spark, data_dir)
+    folder = output_dir or scratch_folder(spark, "quarantine")
+    logs = {OVERSHOOT_FEED: data.paired_overshoot_feed(), DCHANGE_FEED: data.paired_dchange_feed()}
+    states, events = (
+        sifted(feed.screen(log), feed.columns, f"{folder}/{feed.name}", strict)
+        for feed, log in logs.items()
+    )
+    return state_feed.reconcile(states, events)
 
 
 def reversal_cascades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Queries that replay a stored log through a live job, in two or more micro-batches."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.analytics.tracking import latest_states
@@ -12,39 +13,37 @@ from tickscale.publishing import summarize_messages
 from tickscale.scratch import materialize, scratch_folder
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.tables import MarketData, seq_range
-from tickscale.sources.topics import (
-    EVENT_TOPIC,
-    QUOTE_TOPIC,
-    STATE_TOPIC,
-    FolderTopics,
-    KafkaTopics,
-)
+from tickscale.sources.topics import EVENT_TOPIC, FolderTopics, KafkaTopics
 from tickscale.streaming import application, feed_jobs, quote_jobs
-from tickscale.streaming.jobs import StreamJob, StreamSettings
+from tickscale.streaming.jobs import StreamJob
 from tickscale.streaming.replay import Replay
+from tickscale.streaming.settings import StreamSettings
 
 BROKER_SETTING = "spark.tickscale.bootstrapServers"
 
 
 def _replayed(
-    make_job: Callable[..., StreamJob], log: DataFrame, topic: str, min_batches: int = 2, **options
+    make_job: Callable[..., StreamJob], log: DataFrame, min_batches: int = 2, **options
 ) -> DataFrame:
     """Play a log through a job that writes to a folder, and return the job's result."""
     spark = log.sparkSession
     replay = Replay(spark)
     job = make_job(spark, replay.settings(**options), scratch_folder(spark, "output"))
-    return replay.play(log, topic, job, min_batches)
+    return replay.play(log, job, min_batches)
 
 
-def _published(
-    make_job: Callable[..., StreamJob], log: DataFrame, topic: str, **options
-) -> DataFrame:
+def _published(make_job: Callable[..., StreamJob], log: DataFrame, **options) -> DataFrame:
     """Play a log through a job that publishes to topics, and return all its messages."""
 
     def to_folder(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
         return make_job(spark, settings, FolderTopics(folder))
 
-    return _replayed(to_folder, log, topic, **options)
+    return _replayed(to_folder, log, **options)
+
+
+def _feed_name() -> Column:
+    is_event = F.col("topic") == EVENT_TOPIC
+    return F.when(is_event, DCHANGE_FEED.name).otherwise(OVERSHOOT_FEED.name).alias("feed")
 
 
 def stream_quotes_to_dchange(
@@ -53,7 +52,7 @@ def stream_quotes_to_dchange(
     """Run the whole live application, and read back the directional changes it published."""
     data = MarketData(spark, data_dir)
     options = {"scales": data.scales(), "strict": strict}
-    messages = _published(application.publish_feeds, data.pricing(), QUOTE_TOPIC, **options)
+    messages = _published(application.publish_feeds, data.pricing(), **options)
     return DCHANGE_FEED.contents(messages.where(F.col("topic") == EVENT_TOPIC))
 
 
@@ -63,7 +62,7 @@ def stream_quotes_to_overshoot(
     """Run the first stage alone, and read back the changed trend states it published."""
     data = MarketData(spark, data_dir)
     options = {"scales": data.scales(), "strict": strict}
-    messages = _published(application.publish_states, data.pricing(), QUOTE_TOPIC, **options)
+    messages = _published(application.publish_states, data.pricing(), **options)
     return OVERSHOOT_FEED.contents(messages)
 
 
@@ -72,15 +71,32 @@ def stream_overshoot_to_dchange(
 ) -> DataFrame:
     """Run the second stage alone, and read back the flips of direction it published."""
     states = MarketData(spark, data_dir).overshoot_feed()
-    messages = _published(application.publish_flips, states, STATE_TOPIC, strict=strict)
+    messages = _published(application.publish_flips, states, strict=strict)
     return DCHANGE_FEED.contents(messages)
 
 
+def stream_stage_relay(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Run both stages apart, linked only by the published states; read back what each published.
+
+    Every message keeps the `seq` and `log_time` of the quote that caused it.
+    """
+    data, replay = MarketData(spark, data_dir), Replay(spark)
+    between, output = (FolderTopics(scratch_folder(spark, name)) for name in ("states", "flips"))
+    settings = replay.settings(scales=data.scales(), strict=strict)
+    first_stage = application.publish_states(spark, settings, between)
+    states = replay.play(data.pricing(), first_stage, min_batches=2)
+    second_stage = application.publish_flips(spark, replace(settings, source=between), output)
+    second_stage.catch_up()
+    messages = DCHANGE_FEED.contents(states.union(second_stage.result()), "log_time", "topic")
+    return messages.select(_feed_name(), "series_key", "seq", "log_time", "direction", "prev_ext")
+
+
 def stream_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the live application catch up on the quote topic, and sum up both output topics.
 
     The topics are those of the Kafka cluster in `spark.tickscale.bootstrapServers`. Without that
-    setting no broker is involved: the stored quote log is replayed through folder topics.
+    setting no broker is involved: the stored quote log is replayed through folder topics. The
+    column `transport` says which it was: `kafka` or `folder`.
     """
     data = MarketData(spark, data_dir)
     scales = data.scales()
@@ -90,8 +106,9 @@ def stream_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         job.catch_up()
         messages = job.result()
     else:
-        messages = _published(application.publish_feeds, data.pricing(), QUOTE_TOPIC, scales=scales)
-    return summarize_messages(messages, ["topic"], F.count("*").alias("messages"))
+        messages = _published(application.publish_feeds, data.pricing(), scales=scales)
+    summary = summarize_messages(messages, ["topic"], F.count("*").alias("messages"))
+    return summary.withColumn("transport", F.lit("kafka" if servers else "folder"))
 
 
 def _with_restart(
@@ -107,7 +124,7 @@ def _with_restart(
 
     def run(portion: DataFrame, scales: Sequence[float]) -> DataFrame:
         job = application.publish_feeds(spark, replay.settings(scales=scales), output)
-        messages = replay.play(portion, QUOTE_TOPIC, job, min_portions=1)
+        messages = replay.play(portion, job, min_batches=1)
         return messages.withColumn("file", F.col("_metadata.file_name"))
 
     early = run(quotes.where(is_early), first_scales)
@@ -120,8 +137,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart the live application; count what each run wrote to each feed."""
     data = MarketData(spark, data_dir)
     scales = data.scales()
-    feed = F.when(F.col("topic") == EVENT_TOPIC, DCHANGE_FEED.name).otherwise(OVERSHOOT_FEED.name)
-    messages = _with_restart(data.pricing(), scales, scales).withColumn("feed", feed)
+    messages = _with_restart(data.pricing(), scales, scales).withColumn("feed", _feed_name())
     counts = sql_columns(before_stop="count_if(run = 1)", after_restart="count_if(run = 2)")
     return summarize_messages(messages, ["feed"], *counts)
 
@@ -147,20 +163,20 @@ def history_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
     scales, states = data.scales(), scratch_folder(spark, "archive-states")
     latest_states(data.ticks(), scales).write.parquet(states)
     warmed_up = partial(quote_jobs.append_directional_changes, saved_states=states)
-    return _replayed(warmed_up, data.pricing(), QUOTE_TOPIC, scales=scales)
+    return _replayed(warmed_up, data.pricing(), scales=scales)
 
 
 def overshoot_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every series' current trend state up to date from the quote stream."""
     data = MarketData(spark, data_dir)
     job = quote_jobs.maintain_state_table
-    return _replayed(job, data.pricing(), QUOTE_TOPIC, min_batches=3, scales=data.scales())
+    return _replayed(job, data.pricing(), min_batches=3, scales=data.scales())
 
 
 def dchange_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every series' latest directional change up to date from the state stream."""
     states = MarketData(spark, data_dir).overshoot_feed()
-    return _replayed(feed_jobs.maintain_flip_table, states, STATE_TOPIC, min_batches=3)
+    return _replayed(feed_jobs.maintain_flip_table, states, min_batches=3)
 
 
 def stream_quotes_to_archive(
@@ -168,7 +184,7 @@ def stream_quotes_to_archive(
 ) -> DataFrame:
     """Archive the quote stream as decoded ticks by day, and sum up each instrument's days."""
     quotes = MarketData(spark, data_dir).pricing()
-    archive = _replayed(quote_jobs.archive_quotes, quotes, QUOTE_TOPIC, strict=strict)
+    archive = _replayed(quote_jobs.archive_quotes, quotes, strict=strict)
     summary = sql_columns(
         quotes="count(*)",
         first_seq="min(seq)",
@@ -183,48 +199,48 @@ def stream_classic_dc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook directional changes, written live from the quote stream."""
     data = MarketData(spark, data_dir)
     job = quote_jobs.append_classic_events
-    return _replayed(job, data.pricing(), QUOTE_TOPIC, scales=data.scales())
+    return _replayed(job, data.pricing(), scales=data.scales())
 
 
 def stream_magnitude_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One live alert per trend when it has run three times its scale."""
     data = MarketData(spark, data_dir)
     job = quote_jobs.append_magnitude_alerts
-    return _replayed(job, data.pricing(), QUOTE_TOPIC, scales=data.scales())
+    return _replayed(job, data.pricing(), scales=data.scales())
 
 
 def stream_trend_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live five-minute price bars, each with the number of reversals inside it."""
     data = MarketData(spark, data_dir)
-    return _replayed(quote_jobs.maintain_bars, data.pricing(), QUOTE_TOPIC, scales=data.scales())
+    return _replayed(quote_jobs.maintain_bars, data.pricing(), scales=data.scales())
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote feed's volume, bad messages, crossed quotes and delay by the hour."""
     quotes = MarketData(spark, data_dir).pricing()
-    return _replayed(quote_jobs.monitor_feed_health, quotes, QUOTE_TOPIC)
+    return _replayed(quote_jobs.monitor_feed_health, quotes)
 
 
 def stream_trend_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of how many scales trend up and down for each instrument."""
     states = MarketData(spark, data_dir).overshoot_feed()
-    return _replayed(feed_jobs.maintain_trend_board, states, STATE_TOPIC)
+    return _replayed(feed_jobs.maintain_trend_board, states)
 
 
 def stream_reversal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live activity gauge: each instrument's reversals in a sliding hour."""
     events = MarketData(spark, data_dir).dchange_feed()
-    return _replayed(feed_jobs.maintain_reversal_counts, events, EVENT_TOPIC)
+    return _replayed(feed_jobs.maintain_reversal_counts, events)
 
 
 def stream_reversal_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's reversals, grouped into bursts of turbulence as they arrive."""
     events = MarketData(spark, data_dir).dchange_feed()
-    return _replayed(feed_jobs.maintain_reversal_bursts, events, EVENT_TOPIC)
+    return _replayed(feed_jobs.maintain_reversal_bursts, events)
 
 
 def stream_reversal_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live signal whenever the next larger scale confirms a reversal within an hour."""
     data = MarketData(spark, data_dir)
     job = feed_jobs.append_confirmations
-    return _replayed(job, data.dchange_feed(), EVENT_TOPIC, scales=data.scales())
+    return _replayed(job, data.dchange_feed(), scales=data.scales())

@@ -76,6 +76,12 @@ def reversal_trade_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.trade_scores(data.ticks(), data.scales())
 
 
+def coastline_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot of trading against the trend at each tick of the event clock."""
+    data = MarketData(spark, data_dir)
+    return trading.coastline_lots(data.ticks(), data.scales())
+
+
 def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the three detectors reverses, and how far they agree."""
     data = MarketData(spark, data_dir)

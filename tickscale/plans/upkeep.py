@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tickscale.analytics.state_feed import last_published_states
 from tickscale.batch.backfill import backfill
+from tickscale.batch.state_log import StateLog
 from tickscale.batch.trend_archive import TrendArchive
 from tickscale.publishing import summarize_messages
 from tickscale.scratch import materialize, scratch_folder
-from tickscale.sources.feeds import SERIES
+from tickscale.sources.feeds import OVERSHOOT_FEED, SERIES
+from tickscale.sources.screening import sifted
 from tickscale.sources.tables import MarketData, seq_range
 
 
@@ -52,3 +54,15 @@ def incremental_archive_update(
         arrived = ticks.where(f"seq > {ends[run - 1]} AND seq <= {ends[run]}")
         archive.update(arrived, scales, run)
     return archive.events()
+
+
+def state_log_retention(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the state log by day, and thin all but the newest day to the ends of each trend."""
+    folder = output_dir or scratch_folder(spark, "state-log")
+    screened = OVERSHOOT_FEED.screen(MarketData(spark, data_dir).overshoot_feed())
+    log = StateLog(spark, folder)
+    log.store(sifted(screened, OVERSHOOT_FEED.columns, folder, strict).distinct())
+    log.prune()
+    return log.read().drop("log_day")

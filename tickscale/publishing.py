@@ -19,11 +19,7 @@ COLUMNS = """
 
 
 def keyed_spans(chunks: DataFrame, report: SpanReport) -> DataFrame:
-    """The spans in a scan's report of changed states, each with its series' `msg_key`.
-
-    Writing messages is most of the work. Callers repartition by this key first, so that a busy
-    instrument is written by many tasks.
-    """
+    """The spans in a scan's report of changed states, each with its series' `msg_key`."""
     spans = report.spans(chunks)
     return spans.withColumn("msg_key", series_key(spans.instrument, spans.scale)).drop("instrument")
 

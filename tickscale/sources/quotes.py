@@ -10,7 +10,7 @@ from tickscale.functions.prices import is_finite_positive, mid_price
 from tickscale.operators.timeline import Timeline
 from tickscale.session import built_once
 from tickscale.sources.screening import accepted
-from tickscale.sources.tables import MESSAGE_COLUMNS, spread
+from tickscale.sources.tables import spread
 
 _SIDE = "array<struct<price string, liquidity bigint>>"
 QUOTE_FIELDS = f"time string, bids {_SIDE}, asks {_SIDE}"
@@ -68,8 +68,8 @@ def screen_quotes(messages: DataFrame) -> DataFrame:
     """
     return (
         with_json_object(spread(messages), "payload", "msg_value", QUOTE_FIELDS)
-        .select(*MESSAGE_COLUMNS, computed_once(_typed_quote()).alias("quote"))
-        .selectExpr(*MESSAGE_COLUMNS, "msg_key AS instrument", "quote.*")
+        .select(*messages.columns, computed_once(_typed_quote()).alias("quote"))
+        .selectExpr(*messages.columns, "msg_key AS instrument", "quote.*")
         .withColumns(_screening_columns())
     )
 

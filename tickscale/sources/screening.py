@@ -6,10 +6,11 @@ good row and names the fault of a bad one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.scratch import materialize
+from tickscale.sources.stored import replace_output
 from tickscale.sources.tables import MESSAGE_COLUMNS
 
 
@@ -27,19 +28,25 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def if_bad(name: str) -> Column:
+    """A column that is null for good rows, which need not carry their raw text along."""
+    return F.when(F.col("reason").isNotNull(), F.col(name)).alias(name)
+
+
 def rejected_messages(screened: DataFrame) -> DataFrame:
     """Every bad message, once and unchanged, with the reason."""
     return rejected(screened).select(*MESSAGE_COLUMNS, "reason").distinct()
 
 
-def parsed_once(screened: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Store screened messages, so that reading both the good and the bad ones parses nothing twice.
+def sifted(screened: DataFrame, columns: Sequence[str], folder: str, strict: bool) -> DataFrame:
+    """Write the bad messages to `folder/rejected`, and give the `columns` of the good ones.
 
-    Good messages keep only the decoded `columns`, not their text.
+    The screened messages are stored in between, so nothing is parsed twice.
     """
-    text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
     kept = dict.fromkeys([*MESSAGE_COLUMNS, *columns, "reason"])
-    return materialize(screened.withColumn("msg_value", text).select(*kept))
+    stored = materialize(screened.withColumn("msg_value", if_bad("msg_value")).select(*kept))
+    replace_output(rejected_messages(stored), folder, "rejected")
+    return accepted(stored, strict).select(*columns)
 
 
 def verdict_counts(screened: DataFrame, key: str) -> DataFrame:

@@ -11,62 +11,87 @@ from pyspark.sql.types import StructType
 from tickscale.folders import Folder
 from tickscale.functions.aggregates import latest_by
 
+# A table of a live job is rewritten in full only once in so many batches.
+REWRITE_EVERY = 64
+
+SUPERSEDED = "_superseded"
+
+
+def replace_output(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Make `folder/name` a plain Parquet table of exactly these rows, and read them back.
+
+    Earlier output is never deleted. It moves to `folder/_superseded`, for its owner to clear out,
+    and comes back if writing fails.
+    """
+    spark = rows.sparkSession
+    table, attic = Folder(spark, folder) / name, Folder(spark, folder) / SUPERSEDED
+    earlier = attic / f"{name}-{uuid.uuid4().hex}"
+    if table.exists():
+        attic.create()
+        table.move_to(earlier)
+    try:
+        rows.write.partitionBy(*partition_by).parquet(table.path)
+    except Exception:
+        if earlier.exists():
+            table.remove()
+            earlier.move_to(table)
+        raise
+    return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+
 
 class Versions:
-    """Numbered Parquet folders, `version=n`, each written once by a single writer.
+    """Numbered Parquet tables in one folder, each written once by a single writer.
 
-    A version is written under a hidden name and then renamed, so readers see all of it or none.
+    An attempt writes in place, to `attempt=x/version=n`, and then commits with the empty file
+    `_commits/n-x`. So readers see all of a version or none, also where renaming would copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.folder = Folder(spark, path)
-        self._schema = schema
-        self._written: dict[int, Folder] = {}
+        self._commits, self._schema = self.folder / "_commits", schema
+        self._written: dict[int, str] = {}
 
     def numbers(self) -> list[int]:
         """The complete versions, in rising order."""
-        return self.folder.numbered_children("version")
+        return sorted(self._attempts())
 
     def write(self, number: int, rows: DataFrame, *partition_by: str) -> None:
         """Store rows as a version that does not exist yet."""
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(pending.path)
-        version = self.folder / f"version={number}"
-        pending.move_to(version)
-        self._schema, self._written[number] = rows.schema, version
+        attempt = f"x{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(self._data(number, attempt).path)
+        (self._commits / f"{number}-{attempt}").write_bytes(b"")
+        self._schema, self._written[number] = rows.schema, attempt
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of these versions, with a `version` column."""
+        attempts = self._attempts()
         reader = self.folder.spark.read.option("basePath", self.folder.path)
         if self._schema is not None:
             reader = reader.schema(StructType(list(self._schema)).add("version", "long"))
-        return reader.parquet(*(f"{self.folder.path}/version={number}" for number in numbers))
-
-    def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Store rows as the next version, which supersedes all others, and read them back."""
-        self.write(max(self.numbers(), default=0) + 1, rows, *partition_by)
-        return self.current().select(*rows.columns)
-
-    def current(self) -> DataFrame:
-        """The rows of the newest version."""
-        numbers = self.numbers()
-        if not numbers:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return self.read(numbers[-1]).drop("version")
+        paths = (self._data(number, attempts[number]).path for number in numbers)
+        return reader.parquet(*paths).drop("attempt")
 
     def discard_own(self, below: int) -> None:
         """Delete the versions below this number that this very object wrote."""
         for number in [number for number in self._written if number < below]:
-            self._written.pop(number).remove()
+            attempt = self._written.pop(number)
+            (self._commits / f"{number}-{attempt}").remove()
+            (self.folder / f"attempt={attempt}").remove()
+
+    def _attempts(self) -> dict[int, str]:
+        commits = (name.split("-") for name in self._commits.child_names())
+        return {int(number): attempt for number, attempt in commits}
+
+    def _data(self, number: int, attempt: str) -> Folder:
+        return self.folder / f"attempt={attempt}/version={number}"
 
 
 class KeyedTable:
     """A stored table with one row per key, changed by numbered batches.
 
     By default a batch's row replaces the stored one; `combine` can give other aggregates that
-    fold a key's rows into one. Every `rewrite_every`-th batch is merged into a full snapshot. The
-    batches between are stored as they are and merged when read, which suits a table that is large
-    beside its changes.
+    fold a key's rows into one. A batch writes only the keys that it changes, and reading merges
+    such changes. Every `rewrite_every`-th batch compacts them into a full snapshot.
     """
 
     def __init__(
@@ -75,7 +100,7 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         combine: Sequence[Column] = (),
-        rewrite_every: int = 1,
+        rewrite_every: int = REWRITE_EVERY,
     ):
         self.keys, self.combine, self.rewrite_every = keys, combine, rewrite_every
         self._snapshots = Versions(spark, f"{path}/snapshots")
@@ -86,17 +111,19 @@ class KeyedTable:
         snapshot, changes = self._parts()
         if batch_no <= max(snapshot + changes, default=-1):
             return False
-        if len(changes) + 1 < self.rewrite_every:
-            self._changes.write(batch_no, self.folded(rows))
-            return True
-        rows = rows.withColumn("version", F.lit(batch_no))
-        self._snapshots.write(batch_no, self._merged([rows, *self._stored(snapshot, changes)]))
-        # The previous snapshot and its changes stay, for readers that are still at work on them.
-        for previous in snapshot:
-            self._snapshots.discard_own(below=previous)
-            self._changes.discard_own(below=previous)
+        self._changes.write(batch_no, self.folded(rows))
+        if len(changes) + 1 >= self.rewrite_every:
+            self._snapshots.write(batch_no, self.read())
+            # The previous snapshot and its changes stay, for readers that are still at work.
+            for previous in snapshot:
+                self._snapshots.discard_own(below=previous)
+                self._changes.discard_own(below=previous)
         return True
 
+    def changed_by(self, batch_no: int) -> DataFrame:
+        """The rows that one of the latest batches wrote."""
+        return self._changes.read(batch_no).drop("version")
+
     def folded(self, rows: DataFrame) -> DataFrame:
         """The table that one batch alone would give."""
         return self._merged([rows.withColumn("version", F.lit(0))]) if self.combine else rows
@@ -110,7 +137,7 @@ class KeyedTable:
         snapshot, changes = self._parts()
         if changes:
             return self._merged(self._stored(snapshot, changes))
-        return self._snapshots.current()
+        return self._snapshots.read(*snapshot).drop("version")
 
     def _parts(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes after it."""

@@ -36,6 +36,14 @@ class MarketData:
         """The log of published directional changes, keyed by series."""
         return self._read("dchange_feed", MESSAGE_SCHEMA)
 
+    def paired_overshoot_feed(self) -> DataFrame:
+        """The published trend states of the days for which both logs were kept."""
+        return self._read("paired_overshoot_feed", MESSAGE_SCHEMA)
+
+    def paired_dchange_feed(self) -> DataFrame:
+        """The directional changes published on those same days."""
+        return self._read("paired_dchange_feed", MESSAGE_SCHEMA)
+
     def currency_pairs(self) -> DataFrame:
         """The catalog of listed currency pairs."""
         return self._read("currency_pairs", PAIR_SCHEMA)

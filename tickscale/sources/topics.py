@@ -1,16 +1,19 @@
 """Where live messages come from and go to: Kafka topics, or topics kept as Parquet folders.
 
-Either way a message is a row of `seq`, `msg_key`, `msg_value` and `log_time`, and a row to be
-published also names its `topic`, so that one query can feed several topics.
+Either way a message is a row of `seq`, `msg_key`, `msg_value` and `log_time`. In a subscribed
+stream it also has the `partition` within which `seq` counts, and a row to be published names its
+`topic`, so that one query can feed several topics.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickscale.folders import Folder
 from tickscale.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 # The usual names of the topics for quotes, trend states, directional changes and bad messages.
@@ -21,26 +24,48 @@ REJECT_TOPIC = "rejected"
 
 # A micro-batch is capped, because one key's share of it is sorted in one task's memory.
 MAX_BATCH_MESSAGES = 2_000_000
-MAX_BATCH_BYTES = 64 * 2**20
+MAX_BATCH_BYTES = 512 * 2**20
+
+# Spark would otherwise ignore a new file whose modification time is a week behind the others.
+_ANY_FILE_AGE = "36500d"
+
+
+class Source(Protocol):
+    """Whatever a live job can read from."""
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        """A topic as a stream, from its earliest message."""
+
+
+def holds_stream_output(spark: SparkSession, folder: str) -> bool:
+    """Whether a streaming query has committed a batch of files to this folder."""
+    return bool((Folder(spark, folder) / "_spark_metadata").child_names())
 
 
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics as the subfolders `topic=<name>` of one root.
 
-    The files that hold a key's messages must appear in `seq` order; within a file any order will
-    do. Publishing is exactly-once and atomic across topics; a root belongs to one publishing query.
+    A job takes all files that are new to it together, so among them any order will do. It then
+    sorts their messages into micro-batches of about `max_batch_bytes`. With None they form one
+    batch, which spares a copy but needs memory for a key's whole backlog.
+
+    Publishing is exactly-once and atomic across topics; a root belongs to one publishing query.
     """
 
     root: str
     max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        """A topic as a stream, from its earliest message."""
+        """A topic as a stream, from its earliest message; each batch has all new files."""
         reader = spark.readStream.schema(f"{MESSAGE_SCHEMA}, topic string")
-        if self.max_batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.parquet(self.root).where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)
+        every_topic = reader.option("maxFileAge", _ANY_FILE_AGE).parquet(self.root)
+        messages = every_topic.where(F.col("topic") == topic)
+        return messages.selectExpr(*MESSAGE_COLUMNS, "0 AS partition")
+
+    def remembers_batches(self, spark: SparkSession) -> bool:
+        """Whether a publishing query has left batch numbers here."""
+        return holds_stream_output(spark, self.root)
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends each record to its topic."""
@@ -56,8 +81,10 @@ class FolderTopics:
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs Spark's `spark-sql-kafka-0-10` package.
 
-    A message's `seq` is its offset, so each key must stay in one partition, as it does by default.
-    Publishing is at-least-once. `client_options` are Kafka client properties.
+    A message published from here carries the `seq` and `log_time` of its cause as headers, so one
+    that is sent twice is known as a copy. For any other they are its offset and record time; each
+    key must therefore stay in one partition, as it does by default. Publishing is at-least-once.
+    `client_options` are Kafka client properties.
     """
 
     bootstrap_servers: str
@@ -78,7 +105,11 @@ class KafkaTopics:
         """A topic as a stream, from its earliest message."""
         reader = spark.readStream.format("kafka").options(**self.source_options(topic))
         records = reader.option("maxOffsetsPerTrigger", self.max_batch_messages).load()
-        return from_kafka_records(records).select(*MESSAGE_COLUMNS)
+        return from_kafka_records(records).select(*MESSAGE_COLUMNS, "partition")
+
+    def remembers_batches(self, spark: SparkSession) -> bool:
+        """Never: a broker takes whatever it is sent."""
+        return False
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer that sends each record to its topic, every task's records in `seq` order."""
@@ -92,7 +123,7 @@ class KafkaTopics:
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """Everything that these topics hold now, with `topic` and any `reason`."""
         reader = spark.read.format("kafka").options(**self.source_options(*topics))
-        return from_kafka_records(reader.load())
+        return from_kafka_records(reader.load()).drop("partition")
 
 
 Topics = FolderTopics | KafkaTopics
@@ -100,20 +131,27 @@ Topics = FolderTopics | KafkaTopics
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the rows of Spark's Kafka source."""
+
+    def header(name: str) -> str:
+        return f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
+
+    log_time = f"timestamp_micros(try_cast({header('log_time')} AS bigint))"
     return records.selectExpr(
-        "offset AS seq",
+        f"coalesce(try_cast({header('seq')} AS bigint), offset) AS seq",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
-        "timestamp AS log_time",
-        "string(get(filter(headers, header -> header.key = 'reason'), 0).value) AS reason",
+        f"coalesce({log_time}, timestamp) AS log_time",
+        f"{header('reason')} AS reason",
         "topic",
+        "partition",
     )
 
 
 def to_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows for Spark's Kafka sink. The causing `seq` and any `reason` travel as headers."""
+    """Rows for Spark's Kafka sink; `seq`, `log_time` in microseconds and `reason` are headers."""
     headers = """filter(
         array(struct('seq' AS key, binary(string(seq)) AS value),
+              struct('log_time' AS key, binary(string(unix_micros(log_time))) AS value),
               struct('reason' AS key, binary(reason) AS value)),
         header -> header.value IS NOT NULL)"""
     return records.selectExpr(

@@ -2,63 +2,76 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale import publishing
 from tickscale.detection.spans import SpanReport, after_new_prices
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import screen_quotes
-from tickscale.sources.screening import accepted
+from tickscale.sources.screening import accepted, if_bad
 from tickscale.sources.tables import MESSAGE_COLUMNS
 from tickscale.sources.topics import Topics
-from tickscale.streaming.jobs import StreamJob, StreamSettings, rejected_records
-from tickscale.streaming.stateful import direction_flips, scan_stream
+from tickscale.streaming.jobs import StreamJob, Subscription
+from tickscale.streaming.settings import StreamSettings
+from tickscale.streaming.stateful import SET_ASIDE, direction_flips, scan_stream
 
 
 def publish_feeds(spark: SparkSession, settings: StreamSettings, output: Topics) -> StreamJob:
     """The whole application: publish every changed trend state and every directional change.
 
     A directional change is exactly a state that starts or reverses a series, so one pass and one
-    saved state serve both feeds. Bad quotes go to the reject topic.
+    saved state serve both feeds. Bad quotes go to the reject topic unchanged, and overtaken ones
+    without their text, which the source still has.
     """
-    screened = screen_quotes(settings.source.subscribe(spark, settings.quote_topic))
-    records = _tracked_messages(screened, settings, settings.event_topic)
-    return _publishing_job("feeds", records, screened, settings, output)
+    quotes = Subscription(spark, settings, "feeds", settings.quote_topic)
+    return _publishing_job(quotes, _tracked_messages(quotes, settings.event_topic), output)
 
 
 def publish_states(spark: SparkSession, settings: StreamSettings, output: Topics) -> StreamJob:
     """The first stage alone: read quotes and publish every changed trend state."""
-    screened = screen_quotes(settings.source.subscribe(spark, settings.quote_topic))
-    records = _tracked_messages(screened, settings, event_topic=None)
-    return _publishing_job("states", records, screened, settings, output)
+    quotes = Subscription(spark, settings, "states", settings.quote_topic)
+    return _publishing_job(quotes, _tracked_messages(quotes, event_topic=None), output)
 
 
 def publish_flips(spark: SparkSession, settings: StreamSettings, output: Topics) -> StreamJob:
     """The second stage alone: read published states and publish each flip of direction."""
-    screened = OVERSHOOT_FEED.screen(settings.source.subscribe(spark, settings.state_topic))
-    states = accepted(screened, settings.strict).select(*DCHANGE_FEED.columns)
-    messages = DCHANGE_FEED.encode(direction_flips(states))
-    records = messages.withColumn("topic", F.lit(settings.event_topic))
-    return _publishing_job("flips", records, screened, settings, output)
+    states = Subscription(spark, settings, "flips", settings.state_topic)
+    screened = OVERSHOOT_FEED.screen(states.messages).withColumn("msg_value", if_bad("msg_value"))
+    latched = screened.select(*MESSAGE_COLUMNS, "reason", "scale", "direction", "prev_ext")
+    published = {
+        "msg_value": _unless_bad(DCHANGE_FEED.message_value(), F.col("msg_value")),
+        "topic": F.lit(settings.event_topic),
+    }
+    records = direction_flips(latched, settings.key_splits).withColumns(published)
+    return _publishing_job(states, records, output)
 
 
-def _tracked_messages(
-    screened: DataFrame, settings: StreamSettings, event_topic: str | None
-) -> DataFrame:
-    ticks = accepted(screened, settings.strict).select("instrument", "seq", "log_time", "price")
+def _tracked_messages(quotes: Subscription, event_topic: str | None) -> DataFrame:
+    settings = quotes.settings
+    ticks = screen_quotes(quotes.messages).select(
+        "instrument", "seq", "log_time", "price", if_bad("msg_key"), if_bad("msg_value"), "reason"
+    )
     report = SpanReport(after_new_prices, publishing.COLUMNS)
-    chunks = scan_stream(ticks, publishing.TRACKER, settings.scales, report, report.packed_columns)
-    spans = publishing.keyed_spans(chunks, report).repartition("msg_key")
-    return publishing.state_messages(spans, report, settings.state_topic, event_topic)
+    chunks = scan_stream(ticks, publishing.TRACKER, settings, report, report.packed_columns)
+    spans = publishing.keyed_spans(chunks, report)
+    messages = publishing.state_messages(spans, report, settings.state_topic, event_topic)
+    either = {own: _unless_bad(F.col(own), F.col(bad)) for bad, own in SET_ASIDE.items()}
+    return messages.withColumns(either)
+
+
+def _unless_bad(value: Column, otherwise: Column) -> Column:
+    return F.when(F.col("reason").isNull(), value).otherwise(otherwise)
 
 
-def _publishing_job(
-    name: str, records: DataFrame, screened: DataFrame, settings: StreamSettings, output: Topics
-) -> StreamJob:
-    everything = records.select(*MESSAGE_COLUMNS, "topic").unionByName(
-        rejected_records(screened, settings), allowMissingColumns=True
+def _publishing_job(subscription: Subscription, records: DataFrame, output: Topics) -> StreamJob:
+    spark, settings = subscription.spark, subscription.settings
+    if settings.strict:
+        records = accepted(records, strict=True)
+    topic = _unless_bad(F.col("topic"), F.lit(settings.reject_topic)).alias("topic")
+    return StreamJob(
+        subscription,
+        output.publisher(records.select(*MESSAGE_COLUMNS, "reason", topic)),
+        result=partial(output.read, spark, settings.state_topic, settings.event_topic),
+        has_output=partial(output.remembers_batches, spark),
     )
-    spark = records.sparkSession
-    result = partial(output.read, spark, settings.state_topic, settings.event_topic)
-    return StreamJob(spark, settings, {name: output.publisher(everything)}, result)

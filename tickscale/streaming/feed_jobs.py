@@ -3,33 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickscale.analytics.state_feed import last_published_states
 from tickscale.functions.aggregates import direction_counts, latest_by, sql_columns
 from tickscale.functions.clock import HOUR, MINUTE, micros_between, period_no
 from tickscale.functions.series import scale_array
-from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, SERIES
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED, SERIES, Feed
+from tickscale.sources.screening import accepted
 from tickscale.sources.stored import KeyedTable
-from tickscale.streaming.jobs import (
-    GROWING_TABLE_REWRITES,
-    StreamJob,
-    StreamSettings,
-    appending_job,
-    upserting_job,
-)
-from tickscale.streaming.stateful import direction_flips
+from tickscale.streaming.jobs import StreamJob, Subscription, appending_job, upserting_job
+from tickscale.streaming.settings import StreamSettings
+from tickscale.streaming.stateful import applied_only, direction_flips
 
 
-def maintain_flip_table(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
-    """Keep a table of every series' latest directional change, from the published states."""
+def _latest_table(spark: SparkSession, folder: str, feed: Feed) -> KeyedTable:
+    """A table of each series' message with the greatest `seq`."""
+    return KeyedTable(spark, folder, SERIES, latest_by("seq", *feed.columns[len(SERIES) :]))
 
-    def last_flips(batch: DataFrame) -> DataFrame:
-        latest = latest_by("seq", "seq", "log_time", "direction", "prev_ext")
-        return batch.groupBy(*SERIES).agg(*latest)
 
-    messages = settings.source.subscribe(spark, settings.state_topic)
-    states = OVERSHOOT_FEED.valid(messages, settings.strict).select(*DCHANGE_FEED.columns)
-    flips, table = direction_flips(states), KeyedTable(spark, folder, SERIES)
-    return upserting_job("flip-table", flips, settings, table, per_batch=last_flips)
+def maintain_flip_table(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
+    """Keep a table of every series' latest directional change, from the published states."""
+    states = Subscription(spark, settings, "flip-table", settings.state_topic)
+    good = accepted(OVERSHOOT_FEED.screen(states.messages), settings.strict)
+    latched = good.select("msg_key", "reason", *DCHANGE_FEED.columns)
+    flips = applied_only(direction_flips(latched, settings.key_splits), settings).drop("msg_key")
+    return upserting_job(states, flips, _latest_table(spark, folder, DCHANGE_FEED))
 
 
 def _board(states: DataFrame) -> DataFrame:
@@ -45,18 +41,36 @@ def _board(states: DataFrame) -> DataFrame:
     )
 
 
+class _Board(KeyedTable):
+    """One row per instrument, drawn from a second table that holds each series' latest state."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/board", ["instrument"])
+        self._series = _latest_table(spark, f"{folder}/series", OVERSHOOT_FEED)
+
+    def upsert(self, rows: DataFrame, batch_no: int) -> bool:
+        self._series.upsert(rows, batch_no)
+        touched = self._series.changed_by(batch_no).select("instrument")
+        their_series = self._series.read().join(touched, "instrument", "left_semi")
+        return super().upsert(their_series, batch_no)
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        return _board(rows)
+
+
 def maintain_trend_board(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
-    """Keep a table that shows, per instrument, how many scales trend up, down or are stale."""
-    messages = settings.source.subscribe(spark, settings.state_topic)
-    states = last_published_states(messages, settings.strict)
-    table = KeyedTable(spark, folder, ["instrument"])
-    return upserting_job("trend-board", states, settings, table, "complete", _board)
+    """Keep a table that shows, per instrument, how many scales trend up, down or are stale.
+
+    A batch writes only the instruments that it has messages for. Their order does not matter.
+    """
+    states = Subscription(spark, settings, "trend-board", settings.state_topic)
+    good = OVERSHOOT_FEED.valid(states.messages, settings.strict)
+    return upserting_job(states, good, _Board(spark, folder))
 
 
-def _events(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+def _events(subscription: Subscription) -> DataFrame:
     """The published events without their position, so that a resent one equals its original."""
-    messages = settings.source.subscribe(spark, settings.event_topic)
-    return DCHANGE_FEED.valid(messages, settings.strict).drop("seq")
+    return DCHANGE_FEED.valid(subscription.messages, subscription.settings.strict).drop("seq")
 
 
 def maintain_reversal_counts(
@@ -67,15 +81,15 @@ def maintain_reversal_counts(
     slide: str = "15 minutes",
 ) -> StreamJob:
     """Keep a table of each instrument's distinct reversals in sliding windows of `log_time`."""
+    events = Subscription(spark, settings, "reversal-counts", settings.event_topic)
     counts = (
-        _events(spark, settings)
+        _events(events)
         .dropDuplicates()
         .groupBy("instrument", F.window("log_time", length, slide).start.alias("window_start"))
         .agg(*direction_counts(), F.max("scale").alias("largest_scale"))
     )
-    keys = ("instrument", "window_start")
-    table = KeyedTable(spark, folder, keys, rewrite_every=GROWING_TABLE_REWRITES)
-    return upserting_job("reversal-counts", counts, settings, table, "update").with_state_on_disk()
+    table = KeyedTable(spark, folder, ("instrument", "window_start"))
+    return upserting_job(events, counts, table, "update").with_state_on_disk()
 
 
 def maintain_reversal_bursts(
@@ -114,9 +128,9 @@ def maintain_reversal_bursts(
         largest_scale="max(scale)",
     )
     slot = period_no("log_time", max_pause).alias("slot")
-    slots = _events(spark, settings).dropDuplicates().groupBy("instrument", slot).agg(*summary)
-    table = KeyedTable(spark, folder, ("instrument", "slot"), rewrite_every=GROWING_TABLE_REWRITES)
-    job = upserting_job("reversal-bursts", slots, settings, table, "update")
+    events = Subscription(spark, settings, "reversal-bursts", settings.event_topic)
+    slots = _events(events).dropDuplicates().groupBy("instrument", slot).agg(*summary)
+    job = upserting_job(events, slots, KeyedTable(spark, folder, ("instrument", "slot")), "update")
     return job.with_state_on_disk().with_view(chained)
 
 
@@ -130,8 +144,9 @@ def append_confirmations(
     """
     scales = sorted(settings.scales)
     next_larger = F.map_from_arrays(scale_array(scales[:-1]), scale_array(scales[1:]))
+    subscription = Subscription(spark, settings, "confirmations", settings.event_topic)
     events = (
-        _events(spark, settings)
+        _events(subscription)
         .where(F.array_contains(scale_array(scales), F.col("scale")))
         .drop("prev_ext")
         .dropDuplicates()
@@ -145,4 +160,4 @@ def append_confirmations(
         .where(micros_between("log_time", "confirm_time").between(0, within))
         .select(*SERIES, "direction", "log_time", "confirm_time", "confirm_scale")
     )
-    return appending_job("confirmations", confirmed, settings, folder).with_state_on_disk()
+    return appending_job(subscription, confirmed, folder).with_state_on_disk()

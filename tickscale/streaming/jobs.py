@@ -1,23 +1,20 @@
-"""What every live job has in common: its settings, and how it is started."""
+"""What every live job has in common: its input, its saved progress, and how it is started."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickscale.scales import DEFAULT_SCALES, checked_scales
+from tickscale.folders import Folder
 from tickscale.scratch import shared_folder
 from tickscale.session import session_settings
-from tickscale.sources.screening import rejected
 from tickscale.sources.stored import KeyedTable
-from tickscale.sources.tables import MESSAGE_COLUMNS
-from tickscale.sources.topics import EVENT_TOPIC, QUOTE_TOPIC, REJECT_TOPIC, STATE_TOPIC, Topics
-
-# A table that grows with the history is rewritten in full only once in so many batches.
-GROWING_TABLE_REWRITES = 64
+from tickscale.sources.topics import FolderTopics, holds_stream_output
+from tickscale.streaming.inbox import Inbox
+from tickscale.streaming.settings import StreamSettings
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,46 +25,51 @@ _STATE_ON_DISK = {
 }
 
 
-@dataclass(frozen=True)
-class StreamSettings:
-    """The settings of a live job.
+class Subscription:
+    """The `messages` of the one topic that a named job reads, and the folder of its progress.
 
-    A job that is started again under the same `application_id` and `checkpoint_dir` goes on from
-    its saved positions and state; the folder defaults to the cluster's `spark.checkpoint.dir`. With
-    `strict`, a bad message stops the job. `spark_settings` apply to the job's queries alone.
+    Folder topics with a cap on the batch size are read through an `inbox` that puts them in order.
     """
 
-    source: Topics
-    application_id: str = "tickscale"
-    scales: Sequence[float] = DEFAULT_SCALES
-    commit_interval_ms: int = 250
-    strict: bool = False
-    checkpoint_dir: str | None = None
-    spark_settings: Mapping[str, str] = field(default_factory=dict)
-    quote_topic: str = QUOTE_TOPIC
-    state_topic: str = STATE_TOPIC
-    event_topic: str = EVENT_TOPIC
-    reject_topic: str = REJECT_TOPIC
+    def __init__(self, spark: SparkSession, settings: StreamSettings, name: str, topic: str):
+        self.spark, self.settings, self.topic = spark, settings, topic
+        self.query_name = f"{settings.application_id}-{name}"
+        root = settings.checkpoint_dir or f"{shared_folder(spark)}/tickscale/applications"
+        self.progress = Folder(spark, root) / settings.application_id / name
+        source = settings.source
+        is_capped = isinstance(source, FolderTopics) and source.max_batch_bytes is not None
+        self.inbox = Inbox(self.progress / "inbox") if is_capped else None
+        self.messages = (self.inbox or source).subscribe(spark, topic)
+
+    def start_intake(self, reader: StreamingQuery, **trigger) -> StreamingQuery:
+        """Start the query that takes all new files of the topic and delivers them to the inbox."""
+        source = self.settings.source
+
+        def deliver(batch: DataFrame, batch_no: int) -> None:
+            self.inbox.deliver(batch, batch_no, reader, source.max_batch_bytes)
+
+        writer = source.subscribe(self.spark, self.topic).writeStream.foreachBatch(deliver)
+        return self.start(writer, "intake", **trigger)
 
-    def __post_init__(self):
-        checked_scales(self.scales)
+    def start(self, writer: DataStreamWriter, role: str, **trigger) -> StreamingQuery:
+        """Start one of the job's queries from its checkpoint."""
+        writer = writer.option("checkpointLocation", (self.progress / role).path)
+        return writer.trigger(**trigger).start(queryName=f"{self.query_name}-{role}")
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Named stream writers that run together, each with a checkpoint of its own.
+    """A subscription and the writer of what is made of it.
 
-    `result()` reads what the job has written so far.
+    `result()` reads what the job has written so far. `has_output()` says whether the output
+    remembers any batch by its number, and so would skip one that a new checkpoint numbers alike.
     """
 
-    spark: SparkSession
-    settings: StreamSettings
-    writers: Mapping[str, DataStreamWriter]
+    subscription: Subscription
+    writer: DataStreamWriter
     result: Callable[[], DataFrame]
-
-    def with_writer(self, name: str, writer: DataStreamWriter) -> "StreamJob":
-        """The job with one more output."""
-        return replace(self, writers={**self.writers, name: writer})
+    has_output: Callable[[], bool]
+    spark_settings: dict[str, str] = field(default_factory=dict)
 
     def with_view(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
         """The job with a result that is derived from its stored rows."""
@@ -75,87 +77,108 @@ class StreamJob:
 
     def with_state_on_disk(self) -> "StreamJob":
         """The job with its state in RocksDB, for state that grows with the history."""
-        spark_settings = {**_STATE_ON_DISK, **self.settings.spark_settings}
-        return replace(self, settings=replace(self.settings, spark_settings=spark_settings))
+        return replace(self, spark_settings=_STATE_ON_DISK)
 
     def start(self) -> list[StreamingQuery]:
-        """Start the queries in the background, with a micro-batch every commit interval."""
-        return self._start(processingTime=f"{self.settings.commit_interval_ms} milliseconds")
+        """Start the job's queries in the background; any that feeds another comes before it."""
+        interval = f"{self.subscription.settings.commit_interval_ms} milliseconds"
+        main = self._start_main(processingTime=interval)
+        if self.subscription.inbox is None:
+            return [main]
+        with ExitStack() as on_failure:
+            on_failure.callback(main.stop)
+            intake = self.subscription.start_intake(main, processingTime=interval)
+            on_failure.pop_all()
+        return [intake, main]
 
     def run(self) -> None:
         """Run until one of the queries is stopped or fails."""
-        with _stopping(self.start()) as queries:
+        with _stopping(*self.start()) as queries:
             while not any(query.awaitTermination(timeout=1) for query in queries):
                 continue
 
     def catch_up(self) -> None:
         """Process what the source holds now, and stop."""
-        with _stopping(self._start(availableNow=True)) as queries:
-            for query in queries:
-                query.awaitTermination()
-
-    def _start(self, **trigger) -> list[StreamingQuery]:
-        settings = self.settings
-        root = settings.checkpoint_dir or f"{shared_folder(self.spark)}/tickscale/applications"
+        if self.subscription.inbox is None:
+            with _stopping(self._start_main(availableNow=True)) as (main,):
+                main.awaitTermination()
+            return
+        with self.waiting() as main:
+            with _stopping(self.subscription.start_intake(main, availableNow=True)) as (intake,):
+                intake.awaitTermination()
+
+    @contextmanager
+    def waiting(self) -> Iterator[StreamingQuery]:
+        """The main query alone, which takes input as soon as the block puts it into its inbox."""
+        with _stopping(self._start_main(processingTime="0 seconds")) as (main,):
+            yield main
+            main.processAllAvailable()
+
+    def _start_main(self, **trigger) -> StreamingQuery:
+        subscription = self.subscription
+        self._check_progress()
         # A query takes a private copy of the session's settings as it starts.
-        with session_settings(self.spark, settings.spark_settings):
-            return [
-                writer.option("checkpointLocation", f"{root}/{settings.application_id}/{name}")
-                .trigger(**trigger)
-                .start(queryName=f"{settings.application_id}-{name}")
-                for name, writer in self.writers.items()
-            ]
+        own_settings = {**self.spark_settings, **subscription.settings.spark_settings}
+        with session_settings(subscription.spark, own_settings):
+            return subscription.start(self.writer, "main", **trigger)
+
+    def _check_progress(self) -> None:
+        """Refuse a start after which output would be skipped, or saved state not be found."""
+        progress, splits = self.subscription.progress, self.subscription.settings.key_splits
+        if self.has_output() and not (progress / "main/offsets").child_names():
+            raise ValueError(
+                f"the output is already in use, but {progress.path} holds no saved progress: "
+                "give the earlier application id and checkpoint folder, or a new output"
+            )
+        if (saved := progress.numbered_children("key_splits")) not in ([], [splits]):
+            raise ValueError(f"the state in {progress.path} was saved with key_splits={saved[0]}")
+        (progress / f"key_splits={splits}").create()
 
 
 @contextmanager
-def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Stop all of these queries when a block ends, also if one of them failed."""
+def _stopping(*queries: StreamingQuery) -> Iterator[tuple[StreamingQuery, ...]]:
+    """Stop these queries when a block ends. A failure of the last explains any of its feeders."""
     try:
         yield queries
+    except StreamingQueryException as failure:
+        raise queries[-1].exception() or failure from None
     finally:
-        for query in queries:
+        for query in reversed(queries):
             query.stop()
 
 
-def rejected_records(screened: DataFrame, settings: StreamSettings) -> DataFrame:
-    """The bad messages of a screened stream, unchanged and addressed to the reject topic."""
-    topic = F.lit(settings.reject_topic).alias("topic")
-    return rejected(screened).select(*MESSAGE_COLUMNS, "reason", topic)
-
-
 def appending_job(
-    name: str, rows: DataFrame, settings: StreamSettings, folder: str, *partition_by: str
+    subscription: Subscription, rows: DataFrame, folder: str, *partition_by: str
 ) -> StreamJob:
     """A job that appends a stream to a Parquet folder, exactly once."""
-    spark = rows.sparkSession
+    spark = subscription.spark
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder)
     reader = spark.read.schema(rows.schema)
-    return StreamJob(spark, settings, {name: writer}, lambda: reader.parquet(folder))
+    return StreamJob(
+        subscription,
+        writer,
+        result=lambda: reader.parquet(folder),
+        has_output=lambda: holds_stream_output(spark, folder),
+    )
 
 
 def upserting_job(
-    name: str,
-    rows: DataFrame,
-    settings: StreamSettings,
-    table: KeyedTable,
-    output_mode: str = "append",
-    per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    subscription: Subscription, rows: DataFrame, table: KeyedTable, output_mode: str = "append"
 ) -> StreamJob:
     """A job that upserts every micro-batch into a table. A replayed batch changes nothing.
 
     Batches are known by their number, so a table belongs to one application id.
     """
-    spark = rows.sparkSession
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if not table.upsert(per_batch(batch), batch_no):
+        if not table.upsert(batch, batch_no):
             # Stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
 
     def result() -> DataFrame:
         if table.exists():
             return table.read()
-        return table.folded(per_batch(spark.createDataFrame([], rows.schema)))
+        return table.folded(subscription.spark.createDataFrame([], rows.schema))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return StreamJob(spark, settings, {name: writer}, result)
+    return StreamJob(subscription, writer, result, table.exists)

@@ -1,46 +1,68 @@
 """Further live jobs that read the quote topic."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.analytics import classic, tracking
-from tickscale.detection.detectors import MagnitudeTracker, Tracker
+from tickscale.detection.detectors import Detector, MagnitudeTracker, Tracker
+from tickscale.detection.tasks import Report
 from tickscale.detection.trace import Arrays, Selection, Trace
 from tickscale.functions.aggregates import sql_columns
 from tickscale.functions.clock import HOUR, MINUTE, SECOND, micros_between, period_start, utc_date
 from tickscale.sources.feeds import SERIES
-from tickscale.sources.quotes import screen_quotes, valid_quotes
-from tickscale.sources.screening import accepted
+from tickscale.sources.quotes import screen_quotes
+from tickscale.sources.screening import accepted, if_bad
 from tickscale.sources.stored import KeyedTable
 from tickscale.sources.ticks import TICK_COLUMNS
-from tickscale.sources.topics import FolderTopics
-from tickscale.streaming.jobs import (
-    GROWING_TABLE_REWRITES,
-    StreamJob,
-    StreamSettings,
-    appending_job,
-    rejected_records,
-    upserting_job,
-)
-from tickscale.streaming.stateful import first_deliveries, scan_stream
+from tickscale.streaming.jobs import StreamJob, Subscription, appending_job, upserting_job
+from tickscale.streaming.settings import StreamSettings
+from tickscale.streaming.stateful import applied_only, first_deliveries, scan_stream
 
 SAVED_STATE_SCHEMA = "instrument string, scale double, direction int, prev_ext double, ext double"
 
 
-def _ticks(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    messages = settings.source.subscribe(spark, settings.quote_topic)
-    return valid_quotes(messages, settings.strict).select("instrument", "seq", "ts", "price")
+def _quotes(spark: SparkSession, settings: StreamSettings, job_name: str) -> Subscription:
+    return Subscription(spark, settings, job_name, settings.quote_topic)
+
+
+def _scanned(
+    quotes: Subscription,
+    detector: Detector,
+    report: Report,
+    columns: str,
+    saved: DataFrame | None = None,
+) -> DataFrame:
+    settings = quotes.settings
+    good = accepted(screen_quotes(quotes.messages), settings.strict)
+    ticks = good.select("instrument", "seq", "ts", "price", "reason")
+    rows = scan_stream(ticks, detector, settings, report, columns, saved=saved)
+    return applied_only(rows, settings)
 
 
 def archive_quotes(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
-    """Append each good quote, once, to `folder/ticks` by day, and bad ones to `folder/rejected`."""
-    screened = screen_quotes(settings.source.subscribe(spark, settings.quote_topic))
-    quotes = accepted(screened, settings.strict).select(*TICK_COLUMNS)
-    ticks = first_deliveries(quotes, ["instrument"]).withColumn("quote_day", utc_date("ts"))
-    rejects = FolderTopics(f"{folder}/rejected").publisher(rejected_records(screened, settings))
-    job = appending_job("archive", ticks, settings, f"{folder}/ticks", "quote_day")
-    return job.with_writer("archive-rejects", rejects)
+    """Append each message once, by day: decoded under `kind=tick`, or under `kind=rejected`.
+
+    A good quote's day is that of its own time, and a bad one's that of its `log_time`.
+    """
+    quotes = _quotes(spark, settings, "archive")
+    is_decoded = F.col("reason").isNull().alias("is_decoded")
+    screened = screen_quotes(quotes.messages).select(
+        *TICK_COLUMNS, "partition", "log_time", if_bad("msg_value"), "reason", is_decoded
+    )
+    rows = first_deliveries(screened, ["instrument", "partition"], settings.key_splits)
+    if settings.strict:
+        rows = accepted(rows, strict=True)
+    folders = {
+        "kind": F.expr("if(reason IS NULL, 'tick', 'rejected')"),
+        "quote_day": utc_date(F.expr("if(reason IS NULL, ts, log_time)")),
+    }
+    filed = rows.drop("partition").withColumn("ts", F.expr("if(is_decoded, ts, NULL)"))
+    job = appending_job(quotes, filed.drop("is_decoded").withColumns(folders), folder, *folders)
+    columns = (*TICK_COLUMNS, "quote_day")
+    return job.with_view(lambda archive: archive.where("kind = 'tick'").select(*columns))
 
 
 def append_directional_changes(
@@ -54,19 +76,16 @@ def append_directional_changes(
     saved = None
     if saved_states is not None:
         saved = spark.readStream.schema(SAVED_STATE_SCHEMA).parquet(saved_states)
-    ticks, report = _ticks(spark, settings), Trace.directional_changes
-    events = scan_stream(
-        ticks, Tracker(), settings.scales, report, tracking.EVENT_COLUMNS, saved=saved
-    )
-    return appending_job("directional-changes", events, settings, folder)
+    quotes = _quotes(spark, settings, "directional-changes")
+    events = _scanned(quotes, Tracker(), Trace.directional_changes, tracking.EVENT_COLUMNS, saved)
+    return appending_job(quotes, events, folder)
 
 
 def append_classic_events(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
     """Append the classic detector's reversals to a folder, each with its turning point."""
-    ticks, detector = _ticks(spark, settings), classic.EVENT_DETECTOR
-    events = scan_stream(ticks, detector, settings.scales, Trace.reversals, classic.EVENT_COLUMNS)
-    named = events.withColumnsRenamed(classic.EVENT_NAMES)
-    return appending_job("classic-events", named, settings, folder)
+    quotes = _quotes(spark, settings, "classic-events")
+    events = _scanned(quotes, classic.EVENT_DETECTOR, Trace.reversals, classic.EVENT_COLUMNS)
+    return appending_job(quotes, events.withColumnsRenamed(classic.EVENT_NAMES), folder)
 
 
 def append_magnitude_alerts(
@@ -87,25 +106,29 @@ def append_magnitude_alerts(
         scale double, seq bigint, ts timestamp, trend_seq bigint,
         direction int, prev_ext double, max_os double
     """
-    detector = MagnitudeTracker(remember=["seq"])
-    alerts = scan_stream(_ticks(spark, settings), detector, settings.scales, crossings, columns)
-    return appending_job("magnitude-alerts", alerts, settings, folder)
+    quotes = _quotes(spark, settings, "magnitude-alerts")
+    alerts = _scanned(quotes, MagnitudeTracker(remember=["seq"]), crossings, columns)
+    return appending_job(quotes, alerts, folder)
 
 
 def maintain_state_table(spark: SparkSession, settings: StreamSettings, folder: str) -> StreamJob:
     """Keep a table of every series' trend state after its instrument's latest quote."""
-    ticks, report = _ticks(spark, settings), Trace.final_states
-    states = scan_stream(ticks, Tracker(), settings.scales, report, tracking.STATE_COLUMNS)
-    return upserting_job("state-table", states, settings, KeyedTable(spark, folder, SERIES))
+    quotes = _quotes(spark, settings, "state-table")
+    states = _scanned(quotes, Tracker(), Trace.final_states, tracking.STATE_COLUMNS)
+    return upserting_job(quotes, states, KeyedTable(spark, folder, SERIES))
 
 
-def _reversals_per_tick(trace: Trace) -> Arrays:
+def _reversals_per_tick(counting_scale: float, trace: Trace) -> Arrays:
+    """The ticks at which a band reverses; the band with the counting scale gives all ticks."""
     reversals = trace.reversals()
     rises = reversals["direction"] > 0
-    return trace.ticks | {
+    counts = {
+        "quotes": np.full(trace.tick_count, int(counting_scale in trace.entry["scale"])),
         "upturns": np.bincount(reversals.at[rises], minlength=trace.tick_count),
         "downturns": np.bincount(reversals.at[~rises], minlength=trace.tick_count),
     }
+    matters = sum(counts.values()) > 0
+    return {name: values[matters] for name, values in (trace.ticks | counts).items()}
 
 
 def maintain_bars(
@@ -116,18 +139,20 @@ def maintain_bars(
     Each quote is a bar of its own that is folded into the stored one. So a late quote corrects
     its bar, however old, and the stream itself holds no bars.
     """
-    columns = "seq bigint, ts timestamp, price double, upturns bigint, downturns bigint"
-    ticks = _ticks(spark, settings)
-    quotes = scan_stream(ticks, Tracker(), settings.scales, _reversals_per_tick, columns)
+    columns = """
+        seq bigint, ts timestamp, price double, quotes bigint, upturns bigint, downturns bigint
+    """
+    quotes = _quotes(spark, settings, "bars")
+    report = partial(_reversals_per_tick, max(settings.scales, default=0))
     single = sql_columns(
-        quotes="1L",
         opening="struct(ts, seq, price)",
         closing="struct(ts, seq, price)",
         high_price="price",
         low_price="price",
     )
     bar_start = period_start("ts", span).alias("bar_start")
-    bars = quotes.select("instrument", bar_start, *single, "upturns", "downturns")
+    ticks = _scanned(quotes, Tracker(), report, columns)
+    bars = ticks.select("instrument", bar_start, "quotes", *single, "upturns", "downturns")
     combine = sql_columns(
         quotes="sum(quotes)",
         opening="min(opening)",
@@ -137,8 +162,8 @@ def maintain_bars(
         upturns="sum(upturns)",
         downturns="sum(downturns)",
     )
-    table = KeyedTable(spark, folder, ("instrument", "bar_start"), combine, GROWING_TABLE_REWRITES)
-    return upserting_job("bars", bars, settings, table).with_view(_with_open_and_close)
+    table = KeyedTable(spark, folder, ("instrument", "bar_start"), combine)
+    return upserting_job(quotes, bars, table).with_view(_with_open_and_close)
 
 
 def _with_open_and_close(bars: DataFrame) -> DataFrame:
@@ -150,9 +175,10 @@ def monitor_feed_health(
     spark: SparkSession, settings: StreamSettings, folder: str, late_after: int = SECOND
 ) -> StreamJob:
     """Keep a table, by hour of `log_time`, of volume, bad and crossed quotes, and delay."""
-    screened = screen_quotes(settings.source.subscribe(spark, settings.quote_topic))
-    facts = screened.select(
+    quotes = _quotes(spark, settings, "feed-health")
+    facts = screen_quotes(quotes.messages).select(
         "msg_key",
+        "partition",
         "seq",
         period_start("log_time", HOUR).alias("hour_start"),
         F.zeroifnull(micros_between("ts", "log_time")).alias("delay"),
@@ -167,6 +193,8 @@ def monitor_feed_health(
     )
     counts = (F.sum(name).alias(name) for name in ("messages", "bad", "crossed", "late"))
     combine = [*counts, F.max("max_delay_micros").alias("max_delay_micros")]
-    table = KeyedTable(spark, folder, ["hour_start"], combine, GROWING_TABLE_REWRITES)
-    hours = first_deliveries(facts, ["msg_key"]).select("hour_start", *single)
-    return upserting_job("feed-health", hours, settings, table)
+    table = KeyedTable(spark, folder, ["hour_start"], combine)
+    # Bad messages are counted here, not set aside. Those without a key come from any partition.
+    counted = facts.withColumn("reason", F.lit(None).cast("string"))
+    once = first_deliveries(counted, ["msg_key", "partition"], settings.key_splits)
+    return upserting_job(quotes, applied_only(once, settings).select("hour_start", *single), table)

@@ -1,33 +1,27 @@
 """Playing a stored message log through a live job, to reprocess or rehearse."""
 
-import math
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickscale.folders import Folder
 from tickscale.scratch import scratch_folder
 from tickscale.session import SHUFFLE_PARTITIONS, task_slots
-from tickscale.sources.topics import MAX_BATCH_MESSAGES, FolderTopics
-from tickscale.streaming.jobs import StreamJob, StreamSettings
-
-_MAX_FILES_PER_PORTION = 32
+from tickscale.sources.topics import MAX_BATCH_BYTES
+from tickscale.streaming.inbox import Inbox
+from tickscale.streaming.jobs import StreamJob
+from tickscale.streaming.settings import StreamSettings
 
 
 class Replay:
-    """A private source that receives a stored log in portions of consecutive `seq`.
-
-    Each portion becomes one micro-batch. Files, positions and state live in a fresh folder until
-    the application ends.
-    """
+    """A private source for stored logs. Positions and state last until the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
-        self._inbox = self._folder / "inbox"
-        self._inbox.create()
+        self._folder.create()
         self._folder.remove_at_exit()
-        self._logs = self._portions = 0
+        self._inbox, self._deliveries = Inbox(self._folder / "inbox"), count()
 
     def settings(self, **options) -> StreamSettings:
         """Settings for a job that reads this source. They all share one application id."""
@@ -37,41 +31,15 @@ class Replay:
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
         return StreamSettings(
-            source=FolderTopics(self._inbox.path, max_batch_bytes=None),
-            application_id=self._folder.path.rpartition("/")[2],
+            source=self._inbox,
+            application_id=self._folder.name,
             checkpoint_dir=(self._folder / "checkpoints").path,
             spark_settings=spark_settings,
             **options,
         )
 
-    def play(self, log: DataFrame, topic: str, job: StreamJob, min_portions: int) -> DataFrame:
-        """Append a log to a topic, letting the job catch up after each portion; give its result.
-
-        The job never runs while files arrive, so order holds even where renames are not atomic.
-        """
-        target = self._inbox / f"topic={topic}"
-        target.create()
-        portions = self._staged(log, min_portions)
-        for portion in portions:
-            self._portions += 1
-            portion.move_to(target / f"portion-{self._portions}")
-            job.catch_up()
-        if not portions:
-            job.catch_up()
+    def play(self, log: DataFrame, job: StreamJob, min_batches: int) -> DataFrame:
+        """Start a job, pass it a log in micro-batches of consecutive `seq`, and give its result."""
+        with job.waiting() as query:
+            self._inbox.deliver(log, next(self._deliveries), query, MAX_BATCH_BYTES, min_batches)
         return job.result()
-
-    def _staged(self, log: DataFrame, min_portions: int) -> list[Folder]:
-        """Split the log by `seq` into folders of bounded size, several files each."""
-        self._logs += 1
-        staging = self._folder / f"staging-{self._logs}"
-        portions = max(min_portions, math.ceil(log.count() / MAX_BATCH_MESSAGES))
-        files = min(task_slots(self.spark), _MAX_FILES_PER_PORTION)
-        # The second key lets a great pile of copies of one message spread over several files.
-        (
-            log.withColumn("copy_no", F.monotonically_increasing_id())
-            .repartitionByRange(portions * files, "seq", "copy_no")
-            .select(*log.columns, F.expr(f"spark_partition_id() div {files} AS portion"))
-            .write.partitionBy("portion")
-            .parquet(staging.path)
-        )
-        return [staging / f"portion={number}" for number in staging.numbered_children("portion")]

@@ -1,10 +1,11 @@
 """Stateful operators that apply each key's messages once and in `seq` order.
 
-Micro-batches must follow `seq` order per key; inside one, rows are sorted here. A key remembers
-the greatest `seq` it has seen, so copies are dropped across batches with state of a fixed size.
-Nothing is dropped for lateness of its timestamp, and state never expires.
-
+Inside a micro-batch, rows are sorted here. Across batches, `arrivals` drops copies and finds the
+rows that come too late to be applied. Nothing is dropped for its timestamp; state never expires.
 A task holds one key's share of one micro-batch, which the sources cap; never a key's history.
+
+Rows have a `reason`, null for a good one. Bad rows pass through unchanged, so that one query can
+read and parse a message once and still set it aside; overtaken rows join them as `OVERTAKEN`.
 """
 
 import math
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -27,112 +28,183 @@ from tickscale.detection.tasks import (
     task_schema,
     times_as_numbers,
 )
+from tickscale.detection.trace import Arrays
 from tickscale.scales import checked_scales
+from tickscale.sources.screening import accepted
+from tickscale.streaming.arrivals import sort_out
+from tickscale.streaming.settings import StreamSettings
+
+OVERTAKEN = "overtaken"
+
+# The columns in which a scan gives back a row that it did not apply, and where they come from.
+SET_ASIDE = {
+    "bad_seq": "seq",
+    "bad_key": "msg_key",
+    "bad_value": "msg_value",
+    "bad_time": "log_time",
+}
+
+# A null among numbers could make pandas turn a 64-bit column into floats.
+_BLANKS = {"long": 0, "integer": 0, "double": 0.0, "boolean": False}
+
+Frames = Iterable[pd.DataFrame]
+
+
+def scale_band(scale: float, bands: int) -> int:
+    """The share of an instrument's work that a scale belongs to.
+
+    It depends on the value alone, so state is found again after the list of scales was edited.
+    Ten steps to a decade, as between the default scales, go round the bands in turn.
+    """
+    return round(10 * math.log10(scale)) % bands
+
 
-# A busy key is spread over so many groups; few, as each costs Python milliseconds per batch.
-_SERIES_GROUPS = 3
-_DELIVERY_SALTS = 4
+def applied_only(rows: DataFrame, settings: StreamSettings) -> DataFrame:
+    """For a job that has nowhere to set rows aside: stop at an overtaken one, or skip it."""
+    if "bad_seq" in rows.columns:
+        rows = rows.withColumn("seq", F.expr("if(reason IS NULL, seq, bad_seq)"))
+    return accepted(rows, strict=not settings.skip_overtaken).drop("reason", *SET_ASIDE)
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream without copies of earlier rows. Copies share a `seq`, and so a salt."""
+def first_deliveries(rows: DataFrame, keys: Sequence[str], splits: int) -> DataFrame:
+    """The stream without copies of earlier rows, good or bad. Copies share a `seq`, so a salt."""
     columns = rows.columns
 
-    def forward(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        fresh = _unseen(pd.concat(frames), state.get[0] if state.exists else None)
-        if len(fresh):
-            state.update((int(fresh["seq"].iat[-1]),))
-            yield fresh[columns]
+    def forward(_, frames: Frames, state: GroupState) -> Iterator[pd.DataFrame]:
+        found = _arrays(frames, columns)
+        fresh, overtaken, memory = sort_out(found["seq"], state.get[0] if state.exists else None)
+        state.update((memory,))
+        yield from _frame(found, fresh)
+        yield from _frame(found, overtaken, reason=OVERTAKEN)
 
-    salted = rows.withColumn("salt", F.pmod(F.hash("seq"), F.lit(_DELIVERY_SALTS)))
-    return _with_state(salted, [*keys, "salt"], forward, rows.schema, "last_seq bigint")
+    salted = rows.withColumn("salt", _salt(splits))
+    return _with_state(salted, [*keys, "salt"], forward, rows.schema, "memory binary")
 
 
-def direction_flips(states: DataFrame) -> DataFrame:
-    """Each series' first row, and every row whose `direction` differs from the one before it."""
-    columns = states.columns
+def direction_flips(states: DataFrame, splits: int) -> DataFrame:
+    """Each `msg_key`'s first row, and every row whose `direction` differs from the one before it.
 
-    def latch(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = {scale: rest for scale, *rest in state.get[0]} if state.exists else {}
-        rows = pd.concat(frames).sort_values("seq")
-        is_flip = []
-        for scale, seq, direction in zip(rows["scale"], rows["seq"], rows["direction"]):
-            last_seq, last_direction = held.get(scale, (-math.inf, 0))
-            is_flip.append(seq > last_seq and direction != last_direction)
-            if seq > last_seq:
-                held[scale] = seq, direction
-        state.update(([(scale, *rest) for scale, rest in held.items()],))
-        yield rows.loc[is_flip, columns]
+    Every series is a group of its own. Bad rows are spread over `splits` further groups.
+    """
+    columns = states.columns
 
-    grouped = states.withColumn("series_group", F.pmod(F.hash("scale"), F.lit(_SERIES_GROUPS)))
-    state_columns = "series array<struct<scale double, last_seq bigint, direction int>>"
-    return _with_state(grouped, ["instrument", "series_group"], latch, states.schema, state_columns)
+    def latch(key, frames: Frames, state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[1] < 0:
+            yield from (frame[columns] for frame in frames)
+            return
+        rows = _arrays(frames, columns)
+        memory, held = state.get if state.exists else (None, 0)
+        fresh, overtaken, memory = sort_out(rows["seq"], memory)
+        directions = np.append(held, rows["direction"][fresh])
+        state.update((memory, int(directions[-1])))
+        yield from _frame(rows, fresh[directions[1:] != directions[:-1]])
+        yield from _frame(rows, overtaken, reason=OVERTAKEN)
+
+    is_good = F.col("reason").isNull()
+    groups = {
+        "series": F.when(is_good, F.col("msg_key")).otherwise(""),
+        "lane": F.when(is_good, 0).otherwise(-1 - _salt(splits)),
+    }
+    grouped = states.withColumns(groups)
+    return _with_state(grouped, list(groups), latch, states.schema, "memory binary, direction int")
 
 
 def scan_stream(
     ticks: DataFrame,
     detector: Detector,
-    scales: Iterable[float],
+    settings: StreamSettings,
     report: Report,
     columns: str,
     *,
     saved: DataFrame | None = None,
 ) -> DataFrame:
-    """The stream form of `scan`, per instrument; the result does not depend on batch borders.
+    """The stream form of `scan`, per instrument and band of scales, whatever the batch borders.
 
     Each scale is stored with its state. After a restart with other scales, the kept ones go on,
     new ones start at the next tick, and removed ones are forgotten. `saved` is a stream of series
-    states to start from, which must all arrive in the first batch.
+    states to start from, which must arrive no later than the first ticks. A row that is not
+    applied comes back once, with blank `columns`, its `reason`, and `bad_seq` and the like.
     """
-    lanes = Lanes(detector, checked_scales(scales))
+    scales, splits = checked_scales(settings.scales), settings.key_splits
+    bands = [
+        Lanes(detector, tuple(scale for scale in scales if scale_band(scale, splits) == band))
+        for band in range(splits)
+    ]
+    aside = {name: source for name, source in SET_ASIDE.items() if source in ticks.columns}
     schema = StructType.fromDDL(f"instrument string, {columns}")
-    tick_columns = ticks.drop("instrument").columns
+    reported = schema.names[1:]
+    for name, source in (aside | {"reason": "reason"}).items():
+        schema.add(name, ticks.schema[source].dataType)
+    blank = {field.name: _BLANKS.get(field.dataType.typeName()) for field in task_schema(schema)}
+    tick_columns = ticks.drop("instrument", "msg_key", "msg_value", "reason").columns
     saved_columns = [] if saved is None else saved.drop("instrument").columns
     fields = detector.state_fields
 
-    def advance(key, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows, last_seq, series = pd.concat(frames), None, None
+    def set_aside(rows: pd.DataFrame, reason: pd.Series | str) -> pd.DataFrame:
+        unchanged = {name: rows[source] for name, source in aside.items()}
+        return pd.DataFrame(blank | unchanged | {"reason": reason})
+
+    def advance(key, frames: Frames, state: GroupState) -> Iterator[pd.DataFrame]:
+        instrument, band = key
+        if band < 0:
+            yield from (set_aside(frame, frame["reason"]) for frame in frames)
+            return
+        frames, memory, series = list(frames), None, None
         if saved_columns:
-            series = _arrays(rows[rows["is_saved"]], saved_columns)
-            rows = rows[~rows["is_saved"]]
+            series = _arrays((frame[frame["is_saved"]] for frame in frames), saved_columns)
+            frames = [frame[~frame["is_saved"]] for frame in frames]
         if state.exists:
-            last_seq, *values = state.get
+            memory, *values = state.get
             series = dict(zip(fields, map(np.array, values)))
-        fresh, series = _unseen(rows, last_seq), lanes.open(series)
-        for trace in lanes.follow(series, in_chunks(_arrays(fresh, tick_columns)), to_the_end=True):
-            picked = report(trace)
-            found = {name: _for_pandas(picked[name]) for name in schema.names[1:]}
-            series, last_seq = trace.exit_state, int(trace.ticks["seq"][-1])
-            yield pd.DataFrame({"instrument": key[0], **found})
-        state.update((last_seq, *(series[name].tolist() for name in fields)))
+        rows, series = _arrays(frames, tick_columns), bands[band].open(series)
+        fresh, overtaken, memory = sort_out(rows["seq"], memory)
+        if band == 0 and len(overtaken):
+            late = pd.concat(frames, ignore_index=True).take(overtaken)
+            yield set_aside(late.assign(msg_key=instrument), OVERTAKEN)
+        chunks = in_chunks({name: values[fresh] for name, values in rows.items()})
+        for trace in bands[band].follow(series, chunks, to_the_end=True):
+            picked, series = report(trace), trace.exit_state
+            found = {name: _for_pandas(picked[name]) for name in reported}
+            if len(found[reported[0]]):
+                yield pd.DataFrame(blank | {"instrument": instrument} | found)
+        state.update((memory, *(series[name].tolist() for name in fields)))
 
     if saved is not None:
-        # Nulls would turn a 64-bit column into floats on its way to Python.
         marked = (rows.withColumn("is_saved", F.lit(rows is saved)) for rows in (ticks, saved))
-        ticks = times_as_numbers(DataFrame.unionByName(*marked, allowMissingColumns=True)).fillna(0)
+        ticks = DataFrame.unionByName(*marked, allowMissingColumns=True)
+    every_band, no_band = F.lit(list(range(splits))), F.array(-1 - _salt(splits))
+    band = F.explode_outer(F.when(F.col("reason").isNull(), every_band).otherwise(no_band))
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
-    return _with_state(ticks, ["instrument"], advance, schema, f"last_seq bigint, {arrays}")
+    keys, state_columns = ["instrument", "band"], f"memory binary, {arrays}"
+    return _with_state(ticks.withColumn("band", band), keys, advance, schema, state_columns)
+
+
+def _salt(splits: int) -> Column:
+    return F.pmod(F.hash("seq"), F.lit(splits))
 
 
 def _with_state(
     rows: DataFrame, keys: Sequence[str], step: Callable, schema: StructType, state_columns: str
 ) -> DataFrame:
-    groups = times_as_numbers(rows).groupBy(*keys)
-    stepped = groups.applyInPandasWithState(
+    # Nulls would turn a 64-bit column into floats on its way to Python.
+    numbers = times_as_numbers(rows)
+    whole = [name for name, kind in numbers.dtypes if kind in ("int", "bigint")]
+    stepped = numbers.fillna(0, whole).groupBy(*keys).applyInPandasWithState(
         step, task_schema(schema), state_columns, "append", GroupStateTimeout.NoTimeout
     )
     return numbers_as_times(stepped, schema)
 
 
-def _unseen(rows: pd.DataFrame, last_seq: int | None) -> pd.DataFrame:
-    """The rows after `last_seq`, each once and in order."""
-    seq, first = np.unique(rows["seq"].to_numpy(), return_index=True)
-    return rows.take(first if last_seq is None else first[seq > last_seq])
+def _arrays(frames: Frames, names: Sequence[str]) -> Arrays:
+    parts = [[frame[name].to_numpy() for name in names] for frame in frames]
+    return dict(zip(names, map(np.concatenate, zip(*parts))))
 
 
-def _for_pandas(column: np.ndarray | pa.ListArray) -> np.ndarray | list[list]:
-    return column if isinstance(column, np.ndarray) else [x.tolist() for x in np.asarray(column)]
+def _frame(rows: Arrays, places: np.ndarray, **changed: str) -> Iterator[pd.DataFrame]:
+    """The rows at these places as one frame, if there are any."""
+    if len(places):
+        yield pd.DataFrame({name: values[places] for name, values in rows.items()} | changed)
 
 
-def _arrays(rows: pd.DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
-    return {name: rows[name].to_numpy() for name in names}
+def _for_pandas(column: np.ndarray | pa.ListArray) -> np.ndarray | list[list]:
+    return column if isinstance(column, np.ndarray) else [x.tolist() for x in np.asarray(column)]
