@@ -53,6 +53,15 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return wanted.dropDuplicates(["row_key"]).select("row.*")
 
 
+def hashed_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
+    """At most `size` rows, those with the least `draw`, which must be an evenly spread hash.
+
+    Rows without a fair chance go first, so the last step sees few however many partitions exist.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
     """The same rows in non-empty batches that hold about `size` bytes of one column."""
     for batch in batches:

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.llm import arrays
-from tickscale.llm.documents import Batches, Columns, doc_id, map_partitions, slices, whole_text
+from tickscale.llm.documents import (
+    Batches,
+    Columns,
+    doc_id,
+    hashed_sample,
+    map_partitions,
+    slices,
+    whole_text,
+)
 from tickscale.scratch import materialize
 
 _WORD, _MARK = 1, 2
@@ -80,12 +88,8 @@ def _fit(
 ) -> tuple[Column, DataFrame, int]:
     """The log weight as an expression, every row's scores, and the least key that is kept."""
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-    labelled = materialize(
-        known.groupBy(doc_id())
-        .agg(F.bool_and(F.col("quality") == 1).alias("good"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_labels)
-    )
+    verdicts = known.groupBy(doc_id()).agg(F.bool_and(F.col("quality") == 1).alias("good"))
+    labelled = materialize(hashed_sample(verdicts, settings.max_labels, F.xxhash64("doc_id")))
     log_weight = _log_weight(_log_ratios(docs, labelled, settings), settings)
     scores = materialize(
         docs.select(doc_id(), log_weight.alias("log_weight")).withColumn(

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscale.llm.documents import Batches, Columns, doc_id, map_partitions, slices, whole_text
+from tickscale.llm.documents import (
+    Batches,
+    Columns,
+    doc_id,
+    hashed_sample,
+    map_partitions,
+    slices,
+    whole_text,
+)
 from tickscale.llm.forest import Forest
 from tickscale.llm.secret_features import Candidate, Vocabulary, find_candidates
 
@@ -46,7 +54,8 @@ class SecretModel:
             for (row, start, candidate), score in zip(part, scores):
                 counts[row] += 1
                 if score >= self.threshold:
-                    secrets[row].append((start, start + len(candidate.value), candidate.kind, score))
+                    end = start + len(candidate.value)
+                    secrets[row].append((start, end, candidate.kind, score))
         return counts, secrets
 
 
@@ -72,7 +81,7 @@ def train_secret_model(
     """
     fields = [F.coalesce(name, F.lit("")).alias(name) for name in Candidate._fields]
     labelled = findings.select(*fields, F.col("is_secret").cast("boolean")).dropna()
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings).toArrow()
+    sample = hashed_sample(labelled, max_findings, F.xxhash64(*labelled.columns)).toArrow()
     *columns, verdicts = sample.to_pydict().values()
     if len(set(verdicts)) < 2:
         raise ValueError("the findings must hold both secrets and false alarms")
@@ -94,7 +103,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path_column: str = "source
 
     The result never holds a secret itself. A null or empty text has no candidates, and a null or
     missing path counts as empty. A probability exactly at the threshold is a secret. Null ids and
-    repeated rows are passed on as they come. Other columns are ignored; an empty table gives no rows.
+    repeated rows are passed on as they come. Other columns are ignored, and an empty table gives
+    no rows.
     """
 
     def scan(batches: Batches) -> Iterable[Columns]:
@@ -127,7 +137,8 @@ def redact_secrets(
     if "n_chars" in docs.columns:
         length = F.length("new_text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return docs.select(F.struct("*").alias("row"), new_text).select(row.alias("row")).select("row.*")
+    wrapped = docs.select(F.struct("*").alias("row"), new_text)
+    return wrapped.select(row.alias("row")).select("row.*")
 
 
 def _masked(text: str, secrets: list[tuple], mask: str) -> str:

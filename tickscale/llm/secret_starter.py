@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickscale.llm.documents import doc_id, whole_text
+from tickscale.llm.documents import doc_id, hashed_sample, whole_text
 from tickscale.llm.secret_features import find_candidates
 
 _HEX = string.hexdigits[:16]
@@ -50,11 +50,12 @@ _EXCERPT_CHARS = 400
 def starter_findings(
     docs: DataFrame, count: int = 6000, sample_docs: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """About `count` findings with `is_secret`, set in prose from at most `sample_docs` documents."""
-    draw = F.xxhash64(doc_id(), whole_text(), F.lit(seed)).alias("draw")
+    """About `count` findings with `is_secret`, in prose from at most `sample_docs` documents."""
+    draw = F.xxhash64(doc_id(), F.lit(seed)).alias("draw")
     middle = F.greatest((F.length(whole_text()) - _EXCERPT_CHARS) / 2, F.lit(1)).cast("int")
-    sample = docs.select(draw, F.substr(whole_text(), middle, F.lit(_EXCERPT_CHARS)))
-    prose = " ".join(sample.orderBy("draw").limit(sample_docs).toArrow().column(1).to_pylist())
+    excerpts = docs.select(draw, F.substr(whole_text(), middle, F.lit(_EXCERPT_CHARS)))
+    sample = hashed_sample(excerpts, sample_docs, F.col("draw")).toArrow()
+    prose = " ".join(sample.column(1).to_pylist())
     writer = _Writer([word for word in prose.split() if not re.search(r"[\d=:]", word)], seed)
 
     rows = []
@@ -90,7 +91,8 @@ class _Writer:
         body = "\n".join(self._drawn(_BASE64, 64) for _ in range(self.random.randint(1, 6)))
         return self._one(
             *(key, key, key, self._assigned(_SECRET_NAMES + _PLAIN_NAMES, key)),
-            *(self._shouted(self._assigned(_SECRET_NAMES, v)) for v in (value, value, value, password)),
+            *[self._shouted(self._assigned(_SECRET_NAMES, value))] * 3,
+            self._assigned(_SECRET_NAMES, password),
             self._one(
                 f"Authorization: Bearer {value}",
                 f"postgres://{self._word()}:{password}@{self._word()}/db",
