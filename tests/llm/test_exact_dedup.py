@@ -37,8 +37,8 @@ def test_groups_that_span_ranges_are_joined_up(spark):
 
 
 def test_the_smallest_id_stays_by_default_with_all_its_columns(spark):
-    rows = [(7, "A  b"), (3, "ab"), (None, "AB"), (5, "c"), (5, "c"), (None, "d"), (9, None), (8, "")]
-    docs = with_clashes(frame(spark, rows))
+    rows = [(7, "A  b"), (3, "ab"), (None, "AB"), (5, "c"), (5, "c"), (None, "d")]
+    docs = with_clashes(frame(spark, [*rows, (9, None), (8, "")]))
     kept = exact_dedup.drop_exact_duplicates(
         docs, lambda text: exact_dedup.without_whitespace(F.lower(text))
     )

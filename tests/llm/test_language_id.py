@@ -39,8 +39,8 @@ def test_gradients_equal_finite_differences():
         return -np.log(model._classify(peaks)[1][np.arange(3), targets]).mean()
 
     for name, gradient in model.gradients(windows, targets).items():
-        before, nudge = loss(), 1e-7 * random.normal(size=gradient.shape) * (model.weights[name] != 0)
-        nudge = nudge if nudge.any() else 1e-7 * random.normal(size=gradient.shape)
+        before, nudge = loss(), 1e-7 * random.normal(size=gradient.shape)
+        nudge *= model._in_width if name == "filters" else 1
         model.weights[name] += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3, abs=0)
         model.weights[name] -= nudge

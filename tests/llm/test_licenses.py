@@ -44,16 +44,18 @@ def test_the_wording_decides(text, wanted):
 def test_differences_are_listed_and_a_decisive_one_withholds_confirmation():
     # Both variants of the license are made up.
     (harmless,) = findings(MIT.replace("any person", "anybody"))
-    assert harmless.confirmed and (harmless.missing, harmless.added) == (["any", "person"], ["anybody"])
+    assert harmless.confirmed
+    assert (harmless.missing, harmless.added) == (["any", "person"], ["anybody"])
     (changed,) = findings(MIT.replace("rights to use", "rights to non-commercial use"))
-    assert (changed.license, changed.confirmed, changed.added) == ("MIT", False, ["non", "commercial"])
+    assert not changed.confirmed
+    assert (changed.license, changed.added) == ("MIT", ["non", "commercial"])
 
 
 def test_notices_are_found_once_anywhere_in_a_long_text_full_of_cues():
     filler = " license ".join(prose(n, 10) for n in range(70))
     text = f"{filler} {MIT} {filler} All rights reserved"
-    found = [finding for finding in findings(text) if finding.confirmed]
-    assert [text[finding.start : finding.end] for finding in found] == [MIT[:-1], "All rights reserved"]
+    found = [text[finding.start : finding.end] for finding in findings(text) if finding.confirmed]
+    assert found == [MIT[:-1], "All rights reserved"]
 
 
 def test_the_query_finds_the_notices_of_the_corpus(spark, corpus_dir):
@@ -64,7 +66,7 @@ def test_the_query_finds_the_notices_of_the_corpus(spark, corpus_dir):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
         "MIT": "MIT License",
     }
-    found = {r["doc_id"]: r["licenses"] for r in records(queries.license_findings(spark, corpus_dir))}
+    found = dict(queries.license_findings(spark, corpus_dir).drop("findings").collect())
     assert any(found.values()) and found == {
         doc["doc_id"]: [spdx for spdx, phrase in phrases.items() if phrase in doc["text"]]
         for doc in stored_rows(corpus_dir)

@@ -28,8 +28,8 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, data_root):
         (1005, f"{second} password=f81b0ab732d29a210e"),
     ]
     extra = frame(spark, planted + odd_rows())
-    docs = with_clashes(read_documents(spark, data_dir).unionByName(extra, allowMissingColumns=True))
-    results = stage_results(spark, docs, data_dir)
+    docs = read_documents(spark, data_dir).unionByName(extra, allowMissingColumns=True)
+    results = stage_results(spark, with_clashes(docs), data_dir)
 
     ids = [{row["doc_id"] for row in rows} for rows in results]
     assert [sorted(kept & set(range(1001, 1006))) for kept in ids[:3]] == [

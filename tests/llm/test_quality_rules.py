@@ -68,7 +68,8 @@ def test_odd_rows_are_all_measured(spark):
 
 def test_each_rule_sets_its_bit_and_ablations_equal_rerunning_the_policy(spark):
     assert list(SPOILT) == list(RULES)
-    ledger = quality_rules.rule_ledger(frame(spark, list(enumerate([*SPOILT.values(), prose(0, 50)]))))
+    texts = [*SPOILT.values(), prose(0, 50)]
+    ledger = quality_rules.rule_ledger(frame(spark, list(enumerate(texts))))
     policy = Policy(7, fatal=("too_short", "shouting"), minor=tuple(RULES)[8:], tolerated=1)
     rows = records(quality_rules.apply_policy(ledger, policy).orderBy("doc_id"))
     failed = [{name for name in RULES if row["failure_bits"] & rule_mask(name)} for row in rows]

@@ -12,7 +12,8 @@ from tickscale.llm import queries, suffix_arrays
 from tickscale.llm.substring_dedup import remove_repeated_passages
 from tickscale.session import session_settings
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab", b"a" * 40]), max_size=60)
+FRAGMENTS = [b"a", b"b", b"\0", b"\xff", b"abab", b"a" * 40]
+REPETITIVE = st.lists(st.sampled_from(FRAGMENTS), max_size=60)
 
 
 def plain_removal(rows, window: int) -> dict:
@@ -63,18 +64,20 @@ def test_the_query_equals_brute_force(spark, data_root):
 def test_borders_hot_passages_and_odd_rows_equal_brute_force(spark, window, shard_bytes):
     passage, long_text, draw = prose(1, 30), prose(899, 30_000), random.Random(0)
     fifty = "".join(draw.choices("ABCDEFGH", k=50))
+    near_fifty = [f"<{fifty}>", fifty, fifty[:49], f"[{fifty[1:]}]", fifty[:25], fifty[25:]]
+    periodic = ["é" * 200, "x" + "é" * 90, "a" * 70_000, "a" * 66_000 + "b", prose(3, 30) * 3]
     rows = [
         *((n, f"{prose(n + 10, 8)} {passage} {prose(n + 500, 8)}") for n in range(150)),
         *((200 + n, edited(prose(2, 120), n, 4)) for n in range(30)),
         *((300 + n, "".join(draw.choices("ab", k=400))) for n in range(20)),
-        *enumerate([f"<{fifty}>", fifty, fifty[:49], f"[{fifty[1:]}]", fifty[:25], fifty[25:]], 400),
-        *enumerate(["é" * 200, "x" + "é" * 90, "a" * 70_000, "a" * 66_000 + "b", prose(3, 30) * 3], 500),
+        *enumerate(near_fifty + periodic, 400),
         *((-5, long_text[90_000:90_200]), (2**62, long_text[1000:80_000]), (None, passage)),
         *odd_rows(),
     ]
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, uncoalesced):
-        found = records(remove_repeated_passages(with_clashes(frame(spark, rows)), window, shard_bytes))
+        docs = with_clashes(frame(spark, rows))
+        found = records(remove_repeated_passages(docs, window, shard_bytes))
     wanted = plain_removal(rows, window)
     assert len(found) == len(rows)
     for row in found:

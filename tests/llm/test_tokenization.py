@@ -36,7 +36,8 @@ def test_any_texts_get_the_ids_of_the_library(bpe, library_tokenizer, texts):
 
 def test_words_of_any_length_are_merged_exactly(bpe, library_tokenizer):
     texts = ["a" * 64, "a" * 65, "=" * 5001, " " * 300, prose(1, 4000).replace(" ", ""), "漢" * 99]
-    assert bpe.encode(pa.array(texts)).to_pylist() == [library_ids(library_tokenizer, t) for t in texts]
+    wanted = [library_ids(library_tokenizer, text) for text in texts]
+    assert bpe.encode(pa.array(texts)).to_pylist() == wanted
 
 
 @settings(max_examples=100, deadline=None)

@@ -49,7 +49,8 @@ class _Market:
 
     def __init__(self, bins: Bins, capacity: int):
         self.capacity = capacity
-        self.bins = sorted((items for items in bins if sum(items) < capacity), key=sum, reverse=True)
+        underfull = (items for items in bins if sum(items) < capacity)
+        self.bins = sorted(underfull, key=sum, reverse=True)
         self.fills = list(map(sum, self.bins))
         self.offers = list(map(_offers, self.bins))
         self.left: set[int] = set()

@@ -41,7 +41,7 @@ class ByteBpe:
         merges = [m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"]]
         self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in merges], np.int64)
         self._merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
-        self._byte_ids = np.array([vocabulary[shown] for shown in sorted(_BYTE_OF, key=_BYTE_OF.get)])
+        self._byte_ids = np.array([vocabulary[sign] for sign in sorted(_BYTE_OF, key=_BYTE_OF.get)])
 
         spelled = {id_: bytes(map(_BYTE_OF.get, token)) for token, id_ in vocabulary.items()}
         spelled |= {id_: token for token, id_ in self._added.items()}
@@ -74,7 +74,8 @@ class ByteBpe:
         tokens = self._spellings.take(np.where(ids < 0, unknown, np.minimum(ids, unknown)))
         data, offsets = arrays.flat_bytes(tokens)
         bounds = offsets[arrays.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
-        return [text.decode(errors="replace") for text in arrays.cut_bytes(data, bounds).to_pylist()]
+        texts = arrays.cut_bytes(data, bounds).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
 
     def _added_ids(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
         places = {words.index(token).as_py(): [id_] for token, id_ in self._added.items()}

@@ -24,7 +24,7 @@ class Forest:
 
     @classmethod
     def fit(cls, examples: DataFrame, trees: int, depth: int, seed: int) -> "Forest":
-        """From rows of `features`, an array of numbers, and a `label` of 0 or 1; both must occur."""
+        """From rows of an array of `features` and a `label` of 0 or 1; both must occur."""
         spark = examples.sparkSession
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
         model = learner.fit(examples.withColumn("features", array_to_vector("features")))
@@ -39,8 +39,9 @@ class Forest:
             "greatest(nodeData.rightChild - nodeData.id, 0)",
             "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1])",
         )
-        _, ids, features, thresholds, left, right, shares = map(np.array, zip(*sorted(saved.collect())))
+        nodes = sorted(saved.collect())
         folder.remove()
+        _, ids, features, thresholds, left, right, shares = map(np.array, zip(*nodes))
         places = np.arange(len(ids))
         return cls(places[ids == 0], features, thresholds, places + left, places + right, shares)
 

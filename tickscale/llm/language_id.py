@@ -171,11 +171,12 @@ def _fit(model: LanguageModel, texts: pa.Array, targets: np.ndarray, training: T
     random = np.random.default_rng(training.seed)
     data, offsets = arrays.flat_bytes(texts)
     by_language, counts = np.argsort(targets, kind="stable"), np.bincount(targets)
+    firsts = arrays.offsets_of(counts)
     means = {name: np.zeros_like(values) for name, values in model.weights.items()}
     squares = {name: np.zeros_like(values) for name, values in model.weights.items()}
     for step in range(1, training.steps + 1):
         languages = random.integers(len(counts), size=training.batch_windows)
-        chosen = by_language[arrays.offsets_of(counts)[languages] + random.integers(counts[languages])]
+        chosen = by_language[firsts[languages] + random.integers(counts[languages])]
         sizes = offsets[chosen + 1] - offsets[chosen]
         lengths = random.integers(4, 2 * model.window, len(chosen))
         lengths = np.minimum(np.minimum(lengths, model.window), sizes)

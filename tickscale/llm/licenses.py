@@ -163,7 +163,7 @@ class _Scanner:
         return kept
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The surroundings of cues. Long ones come in parts that overlap by any template's length."""
+        """The surroundings of cues. Long ones come in parts that overlap by a template or more."""
         regions: list[list[int]] = []
         for cue in self.cues.finditer(text):
             if not regions or cue.start() - _MARGIN_CHARS > regions[-1][1]:
@@ -181,7 +181,8 @@ class _Scanner:
         winners = [(saved, w) for saved, w in savings if saved >= self.min_saving * w.own_saving]
         confirmed, doubtful = [], []
         for rank, (saved, wording) in enumerate(sorted(winners, key=lambda winner: -winner[0])):
-            while (rank == 0 or wording.essential <= present) and (seen := wording.differences(words)):
+            is_worth_comparing = rank == 0 or wording.essential <= present
+            while is_worth_comparing and (seen := wording.differences(words)):
                 first, last, missing, added = seen
                 if not text[spans[first][0]].isupper():
                     added = [w for w in words[max(first - 2, 0) : first] if w in _NEGATIONS] + added

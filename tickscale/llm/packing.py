@@ -86,7 +86,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` that an attention mask needs."""
+    """Per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` for an attention mask."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

@@ -16,7 +16,7 @@ from tickscale.llm import arrays
 
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
-# One letter, digit and mark. A character's class is the one it sticks to; white space sticks to none.
+# A letter, a digit and a mark. A character's class is the one it sticks to, or else white space.
 _PROBES = "a1!"
 _SPACE = len(_PROBES)
 
@@ -64,7 +64,8 @@ class Pretokenizer:
         wide = np.flatnonzero(data > 127)
         bounds = np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide))
         codes, characters = arrays.dense_codes(arrays.cut_bytes(data[wide], bounds))
-        classes[wide] = self._character_classes(characters.to_pylist())[codes].repeat(np.diff(bounds))
+        per_character = self._character_classes(characters.to_pylist())[codes]
+        classes[wide] = per_character.repeat(np.diff(bounds))
         return classes
 
     def _character_classes(self, characters: list[bytes]) -> np.ndarray:

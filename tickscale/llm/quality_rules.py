@@ -157,6 +157,7 @@ class _Parts:
 def _measure(texts: pa.Array) -> Columns:
     words, lines = _Parts(pc.ascii_split_whitespace(texts)), _Parts(pc.split_pattern(texts, "\n"))
     lengths = words.each(pc.utf8_length(words.distinct))
+    symbols = words.each(pc.count_substring_regex(words.distinct, "[#*$%&|<>]"))
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, words.owners, np.bincount(words.codes_in_text)[words.codes_in_text])
     is_repeat = np.ones(len(lines.codes), bool)
@@ -164,7 +165,7 @@ def _measure(texts: pa.Array) -> Columns:
     measured = {
         "n_words": words.total(),
         "word_chars": words.total(lengths),
-        "n_symbols": words.total(words.each(pc.count_substring_regex(words.distinct, "[#*$%&|<>]"))),
+        "n_symbols": words.total(symbols),
         "n_alpha_words": words.matching(r"\pL"),
         "n_upper_words": words.total(words.each(pc.utf8_is_upper(words.distinct)) & (lengths > 1)),
         "top_word_count": top_word,

@@ -47,7 +47,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     docs = read_documents(spark, data_dir)
     return (
         CorpusTokenizer.compile(docs, ByteBpe())

@@ -30,10 +30,14 @@ KINDS = tuple(_CANDIDATE.groupindex)
 _WORD = re.compile(r"[A-Z]?[a-zß-ÿ]+|[^\W\d_]+")
 _ASSIGNMENT = re.compile(r"""[=:]\s*["']?$""")
 _HEXADECIMAL = re.compile(r"[0-9a-fA-F]+")
-_CLASSES = {
-    code: "a" if chr(code).islower() else "A" if chr(code).isupper() else "9" if 47 < code < 58 else "-"
-    for code in range(256)
-}
+
+# Characters are lower case, upper case, digits or other; these are the changes that are counted.
+_CLASSES = (
+    dict.fromkeys(range(256), "-")
+    | dict.fromkeys(b"0123456789", "9")
+    | {code: "a" for code in range(256) if chr(code).islower()}
+    | {code: "A" for code in range(256) if chr(code).isupper()}
+)
 _TRANSITIONS = (("a9", "A9"), ("9a", "9A"), ("aA",), ("Aa",), ("-a", "-A", "-9"))
 
 _MIN_DICTIONARY_LETTERS = 3

@@ -51,7 +51,8 @@ class Blocks:
         """Apply `task` to each block and the rows for its `block`, or else for its `doc_id`s."""
         if "block" not in others.columns:
             others = _with_block(others, self.count)
-        return self.rows.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(task, schema)
+        both = self.rows.groupBy("block").cogroup(others.groupBy("block"))
+        return both.applyInArrow(task, schema)
 
 
 def _with_block(rows: DataFrame, count: int) -> DataFrame:
@@ -64,7 +65,8 @@ def shared_stretches(blocks: Blocks, window: int) -> DataFrame:
     A block reports each of its anchors at most twice, however many copies it holds.
     """
     anchors = _Anchors(window, math.ceil(blocks.count / _BLOCKS_PER_BUCKET))
-    reported = blocks.rows.groupBy("block").applyInArrow(lambda docs: anchors.report(docs), _ENTRIES)
+    by_block = blocks.rows.groupBy("block")
+    reported = by_block.applyInArrow(lambda docs: anchors.report(docs), _ENTRIES)
     families = reported.groupBy("bucket").applyInArrow(_name_families, _ENTRIES)
     return blocks.with_rows(
         families,
@@ -89,8 +91,8 @@ class _Anchors:
         ids = docs["doc_id"].fill_null(0).to_numpy().view(np.uint64)[rows]
         labels = arrays.mixed(ids * arrays.GOLDEN + (starts // PAGE_BYTES).view(np.uint64)) >> 32
         order = np.argsort(anchors)
-        firsts = np.flatnonzero(arrays.opens_run(anchors[order]))
-        several = np.minimum.reduceat(rows[order], firsts) < np.maximum.reduceat(rows[order], firsts)
+        firsts, rows = np.flatnonzero(arrays.opens_run(anchors[order])), rows[order]
+        several = np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)
         labels = np.repeat(np.minimum.reduceat(labels[order], firsts), 1 + several).view(np.int64)
         anchors = np.repeat(anchors[order[firsts]], 1 + several)
         block = np.full(len(anchors), docs["block"][0].as_py())

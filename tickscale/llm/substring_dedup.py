@@ -173,7 +173,7 @@ def _sorted_runs(windows: np.ndarray, doc_ids: np.ndarray, starts: pa.Array, lot
 
 
 def _merge_shards(lot: pa.Table, window: int) -> pa.Table:
-    """The settled spans of a lot, and those of windows that another shard has in an earlier text."""
+    """A lot's settled spans, and those of windows that another shard has in an earlier text."""
     settled, runs = lot.filter(lot["ends"].is_valid()), lot.filter(lot["ends"].is_null())
     windows = np.frombuffer(b"".join(runs["windows"].to_pylist()), np.uint8).reshape(-1, window)
     doc_ids, run_numbers = arrays.flat_lists(runs["doc_ids"])
@@ -197,8 +197,8 @@ def _cut_out(docs: pa.Table, spans: pa.Table) -> pa.Table:
     by_document = {key: _maximal(rows) for (key,), rows in sorted_groups(in_order.to_batches(), 1)}
     sizes, removed, kept = [], [], []
     for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-        size = len(text)
-        gone = [(start, min(end, size)) for start, end in by_document.get(doc_id, ()) if start < size]
+        size, found = len(text), by_document.get(doc_id, ())
+        gone = [(start, min(end, size)) for start, end in found if start < size]
         edges = [0, *(edge for span in gone for edge in span), size]
         sizes.append(size)
         removed.append(gone)

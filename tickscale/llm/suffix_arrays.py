@@ -70,7 +70,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     for step in range(min(_LANE_BYTES, size)):
         here = np.arange(step, size, _LANE_BYTES)
         other, shared = predecessor[here], shared[: len(here)]
-        # Suffixes that tie up to the depth are in no order, so their bound holds for that pair only.
+        # Suffixes that tie up to the depth are unordered: their bound holds for that pair only.
         unfounded = (shared == depth) & (other != predecessor[here - 1] + 1)
         shared = np.where(unfounded, 0, np.maximum(shared - 1, 0))
         most = np.minimum(depth, size - np.maximum(here, other))
