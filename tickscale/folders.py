@@ -50,6 +50,11 @@ class Folder:
         parts = (name.partition("=") for name in self.child_names())
         return sorted(int(number) for name, _, number in parts if name == column)
 
+    def last_batch(self) -> int:
+        """The greatest batch number in one of a streaming query's logs, or -1 if it has none."""
+        numbers = (name.removesuffix(".compact") for name in self.child_names())
+        return max((int(number) for number in numbers if number.isdigit()), default=-1)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that is still free."""
         if target.exists() or not self._files.rename(self._location, target._location):

@@ -108,9 +108,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> bool:
         """Apply a batch, unless it has been applied before; say whether it was new."""
-        snapshot, changes = self._parts()
-        if batch_no <= max(snapshot + changes, default=-1):
+        if batch_no <= self.last_batch():
             return False
+        snapshot, changes = self._parts()
         self._changes.write(batch_no, self.folded(rows))
         if len(changes) + 1 >= self.rewrite_every:
             self._snapshots.write(batch_no, self.read())
@@ -128,9 +128,13 @@ class KeyedTable:
         """The table that one batch alone would give."""
         return self._merged([rows.withColumn("version", F.lit(0))]) if self.combine else rows
 
+    def last_batch(self) -> int:
+        """The number of the latest batch that has been applied, or -1."""
+        return max(self._changes.numbers(), default=-1)
+
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return any(self._parts())
+        return self.last_batch() >= 0
 
     def read(self) -> DataFrame:
         """The table after the latest batch."""

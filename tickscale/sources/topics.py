@@ -37,9 +37,9 @@ class Source(Protocol):
         """A topic as a stream, from its earliest message."""
 
 
-def holds_stream_output(spark: SparkSession, folder: str) -> bool:
-    """Whether a streaming query has committed a batch of files to this folder."""
-    return bool((Folder(spark, folder) / "_spark_metadata").child_names())
+def last_batch_of_files(spark: SparkSession, folder: str) -> int:
+    """The number of the last batch that a streaming query committed to this folder, or -1."""
+    return (Folder(spark, folder) / "_spark_metadata").last_batch()
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,9 @@ class FolderTopics:
         messages = every_topic.where(F.col("topic") == topic)
         return messages.selectExpr(*MESSAGE_COLUMNS, "0 AS partition")
 
-    def remembers_batches(self, spark: SparkSession) -> bool:
-        """Whether a publishing query has left batch numbers here."""
-        return holds_stream_output(spark, self.root)
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number up to which batches count as published, or -1."""
+        return last_batch_of_files(spark, self.root)
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends each record to its topic."""
@@ -107,9 +107,9 @@ class KafkaTopics:
         records = reader.option("maxOffsetsPerTrigger", self.max_batch_messages).load()
         return from_kafka_records(records).select(*MESSAGE_COLUMNS, "partition")
 
-    def remembers_batches(self, spark: SparkSession) -> bool:
-        """Never: a broker takes whatever it is sent."""
-        return False
+    def last_batch(self, spark: SparkSession) -> int:
+        """Always -1: a broker knows no batch numbers and takes whatever it is sent."""
+        return -1
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer that sends each record to its topic, every task's records in `seq` order."""

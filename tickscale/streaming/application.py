@@ -73,5 +73,5 @@ def _publishing_job(subscription: Subscription, records: DataFrame, output: Topi
         subscription,
         output.publisher(records.select(*MESSAGE_COLUMNS, "reason", topic)),
         result=partial(output.read, spark, settings.state_topic, settings.event_topic),
-        has_output=partial(output.remembers_batches, spark),
+        last_written=partial(output.last_batch, spark),
     )

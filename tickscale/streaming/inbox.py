@@ -33,8 +33,9 @@ class Inbox:
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """The delivered messages as a stream. An inbox holds one topic only."""
         self._due.create()
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(self._due.path).withColumn("partition", F.lit(0))
+        # Named by a pattern, a finished portion may vanish even while Spark is listing it.
+        portions = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{self._due.path}/*")
+        return portions.withColumn("partition", F.lit(0))
 
     def deliver(
         self,

@@ -12,7 +12,7 @@ from tickscale.folders import Folder
 from tickscale.scratch import shared_folder
 from tickscale.session import session_settings
 from tickscale.sources.stored import KeyedTable
-from tickscale.sources.topics import FolderTopics, holds_stream_output
+from tickscale.sources.topics import FolderTopics, last_batch_of_files
 from tickscale.streaming.inbox import Inbox
 from tickscale.streaming.settings import StreamSettings
 
@@ -61,14 +61,14 @@ class Subscription:
 class StreamJob:
     """A subscription and the writer of what is made of it.
 
-    `result()` reads what the job has written so far. `has_output()` says whether the output
-    remembers any batch by its number, and so would skip one that a new checkpoint numbers alike.
+    `result()` reads what the job has written so far. `last_written()` is the number up to which
+    the output takes batches for repeats and skips them, or -1.
     """
 
     subscription: Subscription
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    has_output: Callable[[], bool]
+    last_written: Callable[[], int]
     spark_settings: dict[str, str] = field(default_factory=dict)
 
     def with_view(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
@@ -125,9 +125,9 @@ class StreamJob:
     def _check_progress(self) -> None:
         """Refuse a start after which output would be skipped, or saved state not be found."""
         progress, splits = self.subscription.progress, self.subscription.settings.key_splits
-        if self.has_output() and not (progress / "main/offsets").child_names():
+        if self.last_written() > (progress / "main/offsets").last_batch():
             raise ValueError(
-                f"the output is already in use, but {progress.path} holds no saved progress: "
+                f"the output is already in use, by a job that did not save to {progress.path}: "
                 "give the earlier application id and checkpoint folder, or a new output"
             )
         if (saved := progress.numbered_children("key_splits")) not in ([], [splits]):
@@ -158,7 +158,7 @@ def appending_job(
         subscription,
         writer,
         result=lambda: reader.parquet(folder),
-        has_output=lambda: holds_stream_output(spark, folder),
+        last_written=lambda: last_batch_of_files(spark, folder),
     )
 
 
@@ -181,4 +181,4 @@ def upserting_job(
         return table.folded(subscription.spark.createDataFrame([], rows.schema))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return StreamJob(subscription, writer, result, table.exists)
+    return StreamJob(subscription, writer, result, table.last_batch)
