@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import edited, frame, odd_rows, prose, records, stored_rows, with_clashes
-from tickscale.llm import queries
+from tickscale.llm import jaccard_join, queries
 from tickscale.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tickscale.llm.jaccard_tiles import Similarity
 
@@ -36,7 +36,8 @@ def hard_rows() -> list[tuple]:
         *((300 + n, " ".join(prose(3, 104).split()[: 104 - n])) for n in (0, 20)),
         *((400 + n, " ".join(prose(4, 104).split()[: 104 - n])) for n in (0, 21)),
         *((500 + n, f"{prose(5, 60)} {prose(n + 50, 25)}") for n in range(30)),
-        *enumerate(["two words", "two  words", "two words more", edited(prose(899, 30_000), 1, 99)], 600),
+        *enumerate(["two words", "two  words", "two words more"], 600),
+        (700, edited(prose(899, 30_000), 1, 99)),
         *odd_rows(),
     ]
 
@@ -44,7 +45,8 @@ def hard_rows() -> list[tuple]:
 def test_the_query_equals_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     rows = [(doc["doc_id"], doc["text"]) for doc in stored_rows(data_dir)]
-    assert Counter(map(tuple, queries.near_copies(spark, data_dir).collect())) == plain_classes(rows)
+    found = queries.near_copies(spark, data_dir).collect()
+    assert Counter(map(tuple, found)) == plain_classes(rows)
 
 
 @pytest.mark.parametrize("block_nodes", [1024, 7])
@@ -55,6 +57,21 @@ def test_chains_crowds_and_the_exact_threshold_equal_brute_force(spark, block_no
     assert Counter(map(tuple, found.collect())) == wanted
 
 
+def test_the_work_for_a_crowd_of_near_copies_grows_only_with_its_size(spark, monkeypatch):
+    tile_rows, tiles = [], jaccard_join._tiles
+
+    def counted(*frames):
+        tile_rows.append(tiles(*frames).count())
+        return tiles(*frames)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    base = prose(1, 200)
+    rows = [*((n, edited(base, n, 1)) for n in range(1000)), (1000, f"{base} {prose(2, 30)}")]
+    found = similarity_classes(frame(spark, rows), block_nodes=16).drop("doc_id").distinct()
+    assert list(map(tuple, found.collect())) == [(0, 1001, 1000)]
+    assert tile_rows[0] < 1000 * Similarity().bands
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(None, text), (5, edited(text, 1, 1)), (7, text), (9, "b"), (9, "b"), (None, "c")]

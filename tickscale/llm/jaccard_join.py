@@ -4,22 +4,26 @@ Follows BayesLSH-Lite of Satuluri and Parthasarathy, "Bayesian Locality Sensitiv
 Similarity Search" (2012):
 
 1. Documents with the same words collapse into one *node*, which gets a MinHash signature.
-2. Nodes that agree in a band meet in a bucket. A large bucket is dealt into blocks of bounded size,
-   and each two blocks are a *tile*, the unit of work. A pair belongs to the first band it agrees in.
-3. Signatures prune a tile's pairs. Only nodes with a surviving partner fetch their text.
-4. The survivors are verified exactly. A tile reports a count and one edge per node.
+2. Nodes that agree in a band meet in a bucket. A pair belongs to the first band it agrees in.
+3. In a crowded bucket, each node is compared with the crowd's consensus text. Those close to it are
+   provably all linked: they form a *clique*, and their pairs are counted but never looked at.
+4. A bucket is dealt into blocks of bounded size. Two blocks are a *tile*, the unit of work, unless
+   both are of one clique. Signatures prune a tile's pairs.
+5. The survivors are verified exactly. A tile reports a count and one edge per node.
 
 Pairs exist only as bits inside a tile, never as rows, and no bucket is capped or skipped.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickscale.functions.aggregates import sql_columns
 from tickscale.llm.documents import map_groups, map_texts, row_key, rows_with_keys, whole_text
 from tickscale.llm.jaccard_tiles import Similarity, least_connected
 from tickscale.operators.components import connected_components
@@ -30,9 +34,15 @@ from tickscale.scratch import materialize
 BLOCK_NODES = 1024
 _NODE_SHINGLES = 512
 
+# From this size on, looking for a clique in a bucket is cheaper than looking at its pairs.
+_CROWD_NODES = 24
+
 _MAX_MISS_PROBABILITY = 1e-3
 _TILE = ("band", "bucket", "low_block", "high_block")
 
+# An edge from node `a` to node `b`, and how many more documents `a` is linked to.
+_LINKS = "a long, b long, linked long"
+
 
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
@@ -77,42 +87,113 @@ def _classified(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    members = materialize(_bucket_members(nodes, similarity, block_nodes))
+    texts = materialize(
+        nodes.join(members.select("node").distinct(), "node")
+        .selectExpr("node", "copies", "first_row AS row_key")
+        .join(docs.select(row_key(), whole_text().cast("binary").alias("text")), "row_key")
+        .dropDuplicates(["row_key"])
+        .drop("row_key")
+    )
+    cliques = materialize(_cliques(_crowds(members), texts, similarity))
+
+    signatures = nodes.select("node", "signature")
     candidates = map_groups(
-        _tiles(nodes, similarity, block_nodes),
+        _tiles(members.join(cliques.select("node", "clique"), "node", "left"), signatures),
         _TILE,
         partial(_prune_tile, similarity),
         "band int, bucket long, low_block long, high_block long, node long, partners binary",
     )
-    with_text = (
-        candidates.join(nodes.selectExpr("node", "copies", "first_row AS row_key"), "node")
-        .join(docs.select(row_key(), whole_text().cast("binary").alias("text")), "row_key")
-        .select(*_TILE, "node", "partners", "copies", "text")
-    )
     verify = partial(_verify_tile, similarity)
-    links = materialize(map_groups(with_text, _TILE, verify, "a long, b long, linked long"))
+    verified = map_groups(candidates.join(texts, "node"), _TILE, verify, _LINKS)
+    links = materialize(verified.union(_clique_links(cliques)))
     return signed.select("row_key", "words_digest"), _with_classes(nodes, links)
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Each node with its signature, once for every tile that it shares with another node."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Each node in each bucket that it shares, with the `share` of a block that it takes up."""
     width = 2 * similarity.band_values
     buckets = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    weight = F.greatest("n_shingles", F.lit(_NODE_SHINGLES)).alias("weight")
-    members = nodes.select("node", weight, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / (block_nodes * _NODE_SHINGLES)))
-    crowded = per_key(members, "bucket", F.count("*").alias("size"), blocks.alias("blocks"))
+    weight = F.greatest(F.col("n_shingles") / _NODE_SHINGLES, F.lit(1))
+    share = F.least(weight / block_nodes, F.lit(1)).cast("decimal(8, 7)").alias("share")
+    members = nodes.select("node", share, F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    sizes = per_key(members, "bucket", F.count("*").alias("size"))
+    return members.join(sizes.where("size > 1"), "bucket")
+
+
+def _blocks(share: str) -> str:
+    return f"bigint(ceil({share}))"
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """The nodes of crowded buckets, each with one `crowd` and a `block` of bounded size in it.
+
+    A node names its largest bucket, and then follows that bucket's majority. So near copies gather
+    in one crowd, although each band misses some of them.
+    """
+    crowded = members.where(F.col("size") >= _CROWD_NODES)
+    choices = crowded.groupBy("node", "share").agg(
+        F.max(F.struct("size", "bucket")).bucket.alias("choice")
+    )
+    votes = crowded.join(choices, "node").groupBy("bucket", "choice").count()
+    winners = per_key(votes, "bucket", F.max(F.struct("count", "choice")).choice.alias("crowd"))
+    placed = choices.withColumnRenamed("choice", "bucket").join(winners, "bucket")
+    sizes = per_key(placed, "crowd", *sql_columns(blocks=_blocks("sum(share)")))
+    block = _block_among("blocks").alias("block")
+    return placed.join(sizes, "crowd").select("node", "crowd", block)
+
+
+def _cliques(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `clique` of each node that is close to the consensus of its block."""
+
+    def judge(_: tuple, block: Iterable[tuple]) -> Iterator[tuple]:
+        nodes, copies, contents = zip(*block)
+        digest, is_close = similarity.clique(contents)
+        return compress(zip(nodes, copies, repeat(digest)), is_close)
+
+    columns = "node long, copies long, clique binary"
+    return map_groups(crowds.join(texts, "node"), ("crowd", "block"), judge, columns)
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = per_key(cliques, "clique", *sql_columns(least="min(node)", documents="sum(copies)"))
+    return cliques.join(totals, "clique").selectExpr("node", "least", "documents - copies")
+
+
+def _tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Each node with its signature, once for every tile that it takes part in.
+
+    A bucket's largest clique is its core. Core blocks, numbered below 0, meet only the others.
+    """
+    parts = members.groupBy("bucket", "clique").agg(F.sum("share").alias("share"))
+    totals = sql_columns(
+        core="max(struct(share, clique)) FILTER (WHERE clique IS NOT NULL)", total="sum(share)"
+    )
+    layouts = per_key(parts, "bucket", *totals).selectExpr(
+        "bucket",
+        "core.clique AS core_clique",
+        f"{_blocks('zeroifnull(core.share)')} AS core_blocks",
+        f"{_blocks('total - zeroifnull(core.share)')} AS loose_blocks",
+    )
+    in_core = F.col("clique") == F.col("core_clique")
+    block = F.when(in_core, -1 - _block_among("core_blocks"))
+    first_partner = "if(block < 0, 0, -core_blocks)"
     return (
-        members.join(crowded.where("size > 1"), "bucket")
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(layouts.where("loose_blocks > 0"), "bucket")
+        .join(signatures, "node")
+        .withColumn("block", block.otherwise(_block_among("loose_blocks")))
+        .selectExpr("*", f"explode(sequence({first_partner}, loose_blocks - 1)) AS other")
         .selectExpr(
             *("band", "bucket"),
             *("least(block, other) AS low_block", "greatest(block, other) AS high_block"),
-            *("node", "block", "signature"),
+            *("node", "block", "clique", "signature"),
         )
     )
 
@@ -120,10 +201,13 @@ def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
 def _prune_tile(similarity: Similarity, tile: tuple, members: Iterable[tuple]) -> Iterator[tuple]:
     """The nodes with a plausible partner. Bit j of `partners` stands for the j-th such node."""
     band, _, low_block, high_block = tile
-    nodes, blocks, signatures = zip(*sorted(members))
+    nodes, blocks, cliques, signatures = zip(*sorted(members))
     values = np.frombuffer(b"".join(signatures), "<u2").reshape(len(nodes), -1)
-    places, blocks = np.arange(len(nodes)), np.array(blocks)
-    wanted = (places[:, None] < places) & ((blocks[:, None] == blocks) == (low_block == high_block))
+    leaders = dict(zip(cliques, nodes))
+    groups = np.array([leaders[clique] if clique else node for node, clique in zip(nodes, cliques)])
+    wanted = np.less.outer(nodes, nodes) & np.not_equal.outer(groups, groups)
+    if low_block != high_block:
+        wanted &= np.not_equal.outer(blocks, blocks)
     pairs = similarity.plausible_pairs(values, wanted, band)
     involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
     for place in involved:
@@ -132,7 +216,7 @@ def _prune_tile(similarity: Similarity, tile: tuple, members: Iterable[tuple]) -
 
 def _verify_tile(similarity: Similarity, _: tuple, members: Iterable[tuple]) -> Iterator[tuple]:
     """Each linked node, the least node that it reaches in the tile, and its linked documents."""
-    nodes, partners, copies, texts = zip(*sorted(set(members)))
+    nodes, partners, copies, texts = zip(*sorted(members))
     size, copies = len(nodes), np.array(copies)
     bits = np.frombuffer(b"".join(partners), np.uint8).reshape(size, -1)
     left, right = np.nonzero(np.unpackbits(bits, axis=1))

@@ -2,7 +2,8 @@
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -59,14 +60,11 @@ class Similarity:
     @cached_property
     def least_matches(self) -> dict[int, int]:
         """After each number of compared values, the fewest matches that keep a pair alive."""
-        checkpoints = [*range(self.step, self.values, self.step), self.values]
-        return {
-            compared: next(
-                m for m in range(compared + 1)
-                if m == compared or self.posterior(m, compared) >= self.tolerance
-            )
-            for compared in checkpoints
-        }
+        least = {}
+        for compared in (*range(self.step, self.values, self.step), self.values):
+            hopeless = (self.posterior(m, compared) < self.tolerance for m in range(compared))
+            least[compared] = sum(hopeless)
+        return least
 
     def sign(self, texts: pa.Array) -> list:
         """Each text's digest of its words, number of shingles, and 16-bit MinHash values."""
@@ -107,7 +105,8 @@ class Similarity:
                 values = signatures[:, seen:compared]
                 matches = matches + np.count_nonzero(values[left] == values[right], axis=1)
                 hopeful = matches >= least
-                left, right, matches, seen = left[hopeful], right[hopeful], matches[hopeful], compared
+                left, right, matches = left[hopeful], right[hopeful], matches[hopeful]
+                seen = compared
             alive[left, right] = True
         return alive
 
@@ -126,8 +125,34 @@ class Similarity:
         shingles, holders = np.divmod(held[arrays.opens_run(held)], len(texts))
         sizes = np.bincount(holders)
         shared = _overlaps(shingles, holders, len(texts))[left, right].astype(np.int64)
-        needed = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * needed.denominator >= (sizes[left] + sizes[right] - shared) * needed.numerator
+        part, whole = self._ratio
+        return shared * whole >= (sizes[left] + sizes[right] - shared) * part
+
+    def clique(self, texts: Sequence[bytes]) -> tuple[bytes, list[bool]]:
+        """A digest of the shingles that most of the texts have, and which texts are close to them.
+
+        Two texts that together lack m of these c shingles and have e others are at least
+        (c - m) / (c + e) alike. A text is close if it uses up at most half of what that leaves to
+        spare, so any two texts that are close to one digest are linked, wherever they were judged.
+        """
+        held, sizes = Counter(), []
+        for shingles in map(self._shingle_set, texts):
+            held.update(shingles)
+            sizes.append(len(shingles))
+        consensus = {shingle for shingle, count in held.items() if 2 * count > len(texts)}
+        shared = np.array([len(self._shingle_set(text) & consensus) for text in texts])
+        part, whole = self._ratio
+        used = whole * (len(consensus) - shared) + part * (sizes - shared)
+        digest = hashlib.sha256(b"\n".join(sorted(consensus))).digest()
+        return digest, (2 * used <= (whole - part) * len(consensus)).tolist()
+
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+    def _shingle_set(self, text: bytes) -> set[bytes]:
+        words, width = text.split(), self.shingle_words
+        return {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))}
 
     def _shingles(
         self, words: np.ndarray, bounds: np.ndarray
@@ -147,7 +172,7 @@ def _overlaps(shingles: np.ndarray, holders: np.ndarray, size: int) -> np.ndarra
     columns, holders = np.cumsum(opens[common]) - 1, holders[common]
     cuts = np.flatnonzero(arrays.opens_run(columns // _SHINGLES_AT_ONCE))[1:]
     overlaps = np.zeros((size, size), np.int32)
-    for part, part_holders in zip(np.split(columns % _SHINGLES_AT_ONCE, cuts), np.split(holders, cuts)):
+    for part, part_holders in np.hsplit(np.stack((columns % _SHINGLES_AT_ONCE, holders)), cuts):
         present = np.flatnonzero(np.bincount(part_holders))
         incidence = np.zeros((len(present), part.max(initial=0) + 1), np.float32)
         incidence[np.searchsorted(present, part_holders), part] = 1
