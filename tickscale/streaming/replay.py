@@ -12,6 +12,9 @@ from tickscale.streaming.inbox import Inbox
 from tickscale.streaming.jobs import StreamJob
 from tickscale.streaming.settings import StreamSettings
 
+# A key with a third of the rows is split until each part fits one core, or is one default scale.
+_MAX_KEY_SPLITS = 25
+
 
 class Replay:
     """A private source for stored logs. Positions and state last until the application ends."""
@@ -26,14 +29,16 @@ class Replay:
     def settings(self, **options) -> StreamSettings:
         """Settings for a job that reads this source. They all share one application id."""
         # A replay's state is short-lived: it is sized for today's cores and needs no checksums.
+        slots = task_slots(self.spark)
         spark_settings = {
-            SHUFFLE_PARTITIONS: str(task_slots(self.spark)),
+            SHUFFLE_PARTITIONS: str(slots),
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
         return StreamSettings(
             source=self._inbox,
             application_id=self._folder.name,
             checkpoint_dir=(self._folder / "checkpoints").path,
+            key_splits=min(slots // 3 + 1, _MAX_KEY_SPLITS),
             spark_settings=spark_settings,
             **options,
         )
