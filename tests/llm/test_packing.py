@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import frame, odd_rows, records, stored_rows, with_clashes
 from tickscale.llm import packing, queries
-from tickscale.llm.bin_exchange import best_fit_decreasing, improved
+from tickscale.llm.bin_exchange import best_fit_decreasing, improved, pack
 
 
 def plain_pieces(tokenizer, rows, capacity: int) -> Counter:
@@ -36,11 +37,17 @@ def checked_fills(placed: list[dict], wanted: Counter, capacity: int) -> list[in
 def test_exchanges_empty_a_bin_that_best_fit_needs():
     bins = best_fit_decreasing([4, 4, 3, 3, 3, 3], 10)
     assert len(bins) == 3
-    assert sorted(map(sorted, improved(bins, 10, max_rounds=10))) == [[3, 3, 4], [3, 3, 4]]
+    assert sorted(map(sorted, improved(bins, 10, max_sweeps=10))) == [[3, 3, 4], [3, 3, 4]]
+
+
+def test_the_search_comes_closer_to_the_lower_bound_than_best_fit():
+    sizes = random.Random(0).choices(range(150, 600), k=3000)
+    bound = sum(sizes) / 1024
+    assert len(pack(sizes, 1024, 32)) - bound < (len(best_fit_decreasing(sizes, 1024)) - bound) / 2
 
 
 def test_two_items_are_traded_for_one():
-    bins = improved([[60, 19, 19], [40], [45], [48]], 100, max_rounds=1)
+    bins = improved([[60, 19, 19], [40], [45], [48]], 100, max_sweeps=1)
     assert [40, 60] in map(sorted, bins)
 
 
@@ -48,7 +55,7 @@ def test_two_items_are_traded_for_one():
 @given(st.lists(st.integers(1, 20), max_size=40))
 def test_the_search_keeps_all_items_and_never_lowers_the_squared_fill(sizes):
     for start in (best_fit_decreasing(sizes, 20), [[size] for size in sizes]):
-        bins = improved(start, 20, max_rounds=50)
+        bins = improved(start, 20, max_sweeps=50)
         assert sorted(size for items in bins for size in items) == sorted(sizes)
         assert all(0 < sum(items) <= 20 for items in bins)
         assert sum(sum(items) ** 2 for items in bins) >= sum(sum(items) ** 2 for items in start)

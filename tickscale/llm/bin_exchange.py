@@ -1,4 +1,4 @@
-"""Bin packing for one shard: best-fit decreasing, then local search by exchanges between bins.
+"""Bin packing for one shard, by local search with exchanges between bins.
 
 Two underfull bins trade one item for one, two for one, or simply move items, whenever that raises
 the sum of squared fills (Loh, Golden and Wasil, 2008). Full bins get fuller and light ones lighter,
@@ -13,6 +13,15 @@ import numpy as np
 Bins = list[list[int]]
 
 
+def pack(sizes: list[int], capacity: int, max_sweeps: int) -> Bins:
+    """The better of two searches: from a bin for every item, and from best-fit decreasing.
+
+    The first usually ends with fewer bins. The second guarantees never to do worse than best fit.
+    """
+    starts = ([[size] for size in sorted(sizes)], best_fit_decreasing(sizes, capacity))
+    return min((improved(bins, capacity, max_sweeps) for bins in starts), key=len)
+
+
 def best_fit_decreasing(sizes: list[int], capacity: int) -> Bins:
     """Largest first, each size goes to the bin with the least room that takes it."""
     bins: Bins = []
@@ -32,12 +41,12 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> Bins:
     return bins
 
 
-def improved(bins: Bins, capacity: int, max_rounds: int) -> Bins:
-    """The bins left when no exchange gains, none could be spared, or the rounds are used up."""
+def improved(bins: Bins, capacity: int, max_sweeps: int) -> Bins:
+    """The bins left when no exchange gains, none could be spared, or the sweeps are used up."""
     bins = [list(items) for items in bins]
     sizes = [size for items in bins for size in items]
     fewest = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    for _ in range(max_rounds):
+    for _ in range(max_sweeps):
         if len(bins) <= fewest or not _Market(bins, capacity).trade():
             break
         bins = [items for items in bins if items]
@@ -45,7 +54,7 @@ def improved(bins: Bins, capacity: int, max_rounds: int) -> Bins:
 
 
 class _Market:
-    """One round in which each underfull bin, fullest first, makes at most one exchange."""
+    """One sweep in which each underfull bin, fullest first, makes at most one exchange."""
 
     def __init__(self, bins: Bins, capacity: int):
         self.capacity = capacity

@@ -60,13 +60,13 @@ def place_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     shard_pieces: int = 2**16,
-    max_rounds: int = 32,
+    max_sweeps: int = 32,
 ) -> DataFrame:
     """The pieces with a `sequence_id` and an `offset` in it, replacing columns of these names.
 
     Every `length` must be from 1 to `capacity`. Each piece is placed once, and each sequence is
     gapless from 0. Which of two equally long pieces goes where is arbitrary. `shard_pieces` and
-    `max_rounds` bound a task's memory and time; they affect only how tight the packing is.
+    `max_sweeps` bound a task's memory and time; they affect only how tight the packing is.
     """
     whole = F.struct(pieces.drop("sequence_id", "offset")["*"])
     numbered = materialize(
@@ -78,7 +78,7 @@ def place_pieces(
         .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _pack_shard(shard, capacity, max_rounds),
+            lambda shard: _pack_shard(shard, capacity, max_sweeps),
             "item long, sequence_id long, offset long",
         )
     )
@@ -105,12 +105,11 @@ def packing_plan(docs: DataFrame, bpe: ByteBpe, capacity: int = SEQUENCE_TOKENS)
     return place_pieces(token_pieces(docs, bpe, capacity).drop("ids"), capacity)
 
 
-def _pack_shard(shard: pa.Table, capacity: int, max_rounds: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, capacity: int, max_sweeps: int) -> pa.Table:
     lengths = shard["length"].to_numpy()
     if not np.all((lengths >= 1) & (lengths <= capacity)):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    bins = bin_exchange.best_fit_decreasing(lengths.tolist(), capacity)
-    bins = bin_exchange.improved(bins, capacity, max_rounds)
+    bins = bin_exchange.pack(lengths.tolist(), capacity, max_sweeps)
 
     sizes, sequences = arrays.flat_lists(pa.array(bins))
     before = arrays.offsets_of(sizes)[:-1]
