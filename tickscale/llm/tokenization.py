@@ -28,7 +28,7 @@ from tickscale.llm.documents import (
     whole_text,
 )
 from tickscale.llm.transducer import Transducer, compile_transducer
-from tickscale.scratch import scratch_folder
+from tickscale.scratch import materialize, scratch_folder
 
 # Each distinct word of a slice is encoded once, so larger slices than usual pay.
 ENCODING_SLICE_BYTES = 2**22
@@ -48,6 +48,17 @@ def word_counts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, words: int) -> pa.Array:
+    """The top words. A histogram of the counts first rules out nearly all the others."""
+    level = F.floor(F.log2("count") * 8)
+    least_level, reached = 0, 0
+    for least_level, number in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (reached := reached + number) >= words:
+            break
+    ranked = counts.where(level >= least_level).orderBy(F.desc("count"), "word").limit(words)
+    return ranked.toArrow()["word"].combine_chunks()
+
+
 @dataclass
 class CorpusTokenizer:
     """A vocabulary, and the name of its lexicon among the application's files.
@@ -64,8 +75,7 @@ class CorpusTokenizer:
         """With a lexicon of the corpus's most frequent `words`; ties go by their bytes."""
         spark = docs.sparkSession
         counts = word_counts(docs, bpe).where(F.length("word") <= SHORT_WORD_BYTES)
-        ranked = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(words)
-        frequent = ranked.toArrow()["word"].combine_chunks()
+        frequent = _most_frequent(materialize(counts.where("count > 1")), words)
         ids_of = dict(zip(frequent.to_pylist(), bpe.encode_words(frequent).to_pylist()))
         file = Folder(spark, scratch_folder(spark, "lexicon"))
         file.write_bytes(compile_transducer(ids_of))
