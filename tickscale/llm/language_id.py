@@ -156,10 +156,11 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
     start = draw % F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1)) + 1
     # Stretching a language's draws by its size makes all languages equally dense at the front.
     turn = (draw / 2.0**53 * sizes[F.col("lang")]).alias("turn")
+    quota = training.max_documents / max(len(counts), 1)
     excerpts = rows.select(turn, "lang", F.substr("text", start, F.lit(training.excerpt_chars)))
     return (
         excerpts.toDF("turn", "lang", "excerpt")
-        .where((F.col("turn") <= training.max_documents) & F.col("excerpt").rlike(r"\p{L}"))
+        .where((F.col("turn") <= quota) & F.col("excerpt").rlike(r"\p{L}"))
         .orderBy("turn", "lang")
         .limit(training.max_documents)
         .toArrow()
