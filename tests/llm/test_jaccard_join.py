@@ -57,14 +57,20 @@ def test_chains_crowds_and_the_exact_threshold_equal_brute_force(spark, block_no
     assert Counter(map(tuple, found.collect())) == wanted
 
 
-def test_the_work_for_a_crowd_of_near_copies_grows_only_with_its_size(spark, monkeypatch):
-    tile_rows, tiles = [], jaccard_join._tiles
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """For each join that a test runs, the number of rows that it sends to tiles."""
+    counts, tiles = [], jaccard_join._tiles
 
     def counted(*frames):
-        tile_rows.append(tiles(*frames).count())
+        counts.append(tiles(*frames).count())
         return tiles(*frames)
 
     monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return counts
+
+
+def test_the_work_for_a_crowd_of_near_copies_grows_only_with_its_size(spark, tile_rows):
     base = prose(1, 200)
     rows = [*((n, edited(base, n, 1)) for n in range(1000)), (1000, f"{base} {prose(2, 30)}")]
     found = similarity_classes(frame(spark, rows), block_nodes=16).drop("doc_id").distinct()
@@ -72,6 +78,25 @@ def test_the_work_for_a_crowd_of_near_copies_grows_only_with_its_size(spark, mon
     assert tile_rows[0] < 1000 * Similarity().bands
 
 
+def test_texts_that_share_only_boilerplate_are_not_paired_but_their_copies_are(spark, tile_rows):
+    boilerplate = prose(1, 100)
+    rows = [(n, f"{boilerplate} {prose(n + 10, 16 + n % 20)}") for n in range(1000)]
+    rows += [(1000 + n, f"{rows[n][1]} more") for n in (0, 19)]
+    found = similarity_classes(frame(spark, rows), block_nodes=16).collect()
+    assert Counter(map(tuple, found)) == plain_classes(rows)
+    assert sum(row.n_links for row in found) == 4
+    assert tile_rows[0] < 1000 * Similarity().bands
+
+
+def test_strangers_keep_their_links_to_texts_with_less_of_their_own(spark):
+    boilerplate = prose(1, 100)
+    rows = [(n, f"{boilerplate} {prose(n + 10, n // 3)}") for n in range(90)]
+    found = similarity_classes(frame(spark, rows), block_nodes=4).collect()
+    assert Counter(map(tuple, found)) == plain_classes(rows)
+    # With 96 shared shingles, 24 of a text's own are the most that still allow a link.
+    assert {row.doc_id for row in found if row.n_links} == set(range(75))
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(None, text), (5, edited(text, 1, 1)), (7, text), (9, "b"), (9, "b"), (None, "c")]

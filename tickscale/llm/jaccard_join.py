@@ -7,9 +7,11 @@ Similarity Search" (2012):
 2. Nodes that agree in a band meet in a bucket. A pair belongs to the first band it agrees in.
 3. In a crowded bucket, each node is compared with the crowd's consensus text. Those close to it are
    provably all linked: they form a *clique*, and their pairs are counted but never looked at.
-4. A bucket is dealt into blocks of bounded size. Two blocks are a *tile*, the unit of work, unless
-   both are of one clique. Signatures prune a tile's pairs.
-5. The survivors are verified exactly. A tile reports a count and one edge per node.
+4. Boilerplate fills huge buckets with texts that are otherwise unrelated. Those with enough
+   shingles that no other has are *strangers*: provably no two of them are linked.
+5. A bucket is dealt into blocks of bounded size. Two blocks are a *tile*, the unit of work, unless
+   both are of one clique or both of strangers. Signatures prune a tile's pairs.
+6. The survivors are verified exactly. A tile reports a count and one edge per node.
 
 Pairs exist only as bits inside a tile, never as rows, and no bucket is capped or skipped.
 """
@@ -24,7 +26,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.functions.aggregates import sql_columns
-from tickscale.llm.documents import map_groups, map_texts, row_key, rows_with_keys, whole_text
+from tickscale.llm.documents import (
+    Batches,
+    Columns,
+    map_groups,
+    map_partitions,
+    map_texts,
+    row_key,
+    rows_with_keys,
+    slices,
+    whole_text,
+)
 from tickscale.llm.jaccard_tiles import Similarity, least_connected
 from tickscale.operators.components import connected_components
 from tickscale.operators.skew import per_key
@@ -37,6 +49,9 @@ _NODE_SHINGLES = 512
 # From this size on, looking for a clique in a bucket is cheaper than looking at its pairs.
 _CROWD_NODES = 24
 
+# Pairs of strangers need no look either, so tiles treat them as one more clique, of this name.
+_STRANGERS = b"strangers"
+
 _MAX_MISS_PROBABILITY = 1e-3
 _TILE = ("band", "bucket", "low_block", "high_block")
 
@@ -96,10 +111,18 @@ def _classified(
         .drop("row_key")
     )
     cliques = materialize(_cliques(_crowds(members), texts, similarity))
+    grouped = members.join(cliques.select("node", "clique"), "node", "left")
+    in_huge_bucket = F.col("size") > block_nodes
+    if not members.where(in_huge_bucket).isEmpty():
+        suspects = nodes.join(members.where(in_huge_bucket), "node", "left_semi")
+        grouped = (
+            grouped.join(_strangers(suspects, texts, similarity), "node", "left")
+            .where(~(in_huge_bucket & F.col("is_loner").eqNullSafe(True)))
+            .withColumn("clique", F.coalesce("clique", "group"))
+        )
 
-    signatures = nodes.select("node", "signature")
     candidates = map_groups(
-        _tiles(members.join(cliques.select("node", "clique"), "node", "left"), signatures),
+        _tiles(grouped, nodes.select("node", "signature")),
         _TILE,
         partial(_prune_tile, similarity),
         "band int, bucket long, low_block long, high_block long, node long, partners binary",
@@ -167,6 +190,37 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
     return cliques.join(totals, "clique").selectExpr("node", "least", "documents - copies")
 
 
+def _strangers(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the nodes that too many shingles of their own keep from being linked to each other.
+
+    At a threshold t, two linked texts share 2t / (1 + t) of their mean size, so one of them has at
+    most (1 - t) / (1 + t) of its shingles to itself. With more than 1 - t, a node `is_loner`: it is
+    linked to none of the nodes. Colliding hashes and repeated shingles only make both bounds safer.
+    """
+
+    def report(batches: Batches) -> Iterable[Columns]:
+        for batch in slices(batches):
+            yield similarity.shingle_holders(batch["text"], batch["node"].to_numpy())
+
+    sizes = materialize(nodes.select("node", "n_shingles"))
+    their_texts = texts.select("node", "text").join(sizes, "node", "left_semi")
+    own_shingles = (
+        map_partitions(their_texts, report, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(*sql_columns(node="min(node)", reports="count(*)"))
+        .where("reports = 1 AND node >= 0")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    part, whole = similarity.ratio
+    own, spare = F.col("own"), F.col("n_shingles") * (whole - part)
+    return materialize(
+        sizes.join(own_shingles, "node")
+        .where(own * (whole + part) > spare)
+        .select("node", F.lit(_STRANGERS).alias("group"), (own * whole > spare).alias("is_loner"))
+    )
+
+
 def _tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Each node with its signature, once for every tile that it takes part in.
 

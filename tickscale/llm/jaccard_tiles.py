@@ -45,6 +45,11 @@ class Similarity:
         """The number of MinHash values in a signature."""
         return self.bands * self.band_values
 
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, for comparisons without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     @property
     def miss_probability(self) -> float:
         """The chance that a pair exactly at the threshold agrees in no band."""
@@ -68,14 +73,8 @@ class Similarity:
 
     def sign(self, texts: pa.Array) -> list:
         """Each text's digest of its words, number of shingles, and 16-bit MinHash values."""
-        data, offsets = arrays.flat_bytes(texts)
-        starts, ends, word_bounds = arrays.class_runs(_IS_WORD_BYTE.take(data), offsets)
-        bounds, columns = self._shingles(arrays.span_hashes(data, starts, ends), word_bounds)
-        hashes = np.zeros(bounds[-1], np.uint64)
-        for words in columns:
-            hashes = hashes * arrays.GOLDEN + words
-        hashes = arrays.mixed(hashes).astype(np.uint32)
-
+        bounds, hashes = self._shingle_hashes(texts)
+        hashes = hashes.astype(np.uint32)
         seeds = arrays.mixed(np.arange(1, self.values + 1, dtype=np.uint64) * arrays.GOLDEN)
         least = np.empty((len(texts), self.values), np.uint32)
         for value, (factor, shift) in enumerate(seeds.view(np.uint32).reshape(-1, 2)):
@@ -87,6 +86,15 @@ class Similarity:
         ]
         return [digests, np.diff(bounds), [row.tobytes() for row in signatures]]
 
+    def shingle_holders(self, texts: pa.Array, nodes: np.ndarray) -> list[np.ndarray]:
+        """The hash of each distinct shingle, and the one node that has it, or -1 if several do."""
+        bounds, hashes = self._shingle_hashes(texts)
+        codes, distinct = arrays.dense_codes(hashes.view(np.int64))
+        owners, holders = nodes.repeat(np.diff(bounds)), np.empty(len(distinct), np.int64)
+        holders[codes] = owners
+        holders[codes[holders[codes] != owners]] = -1
+        return [distinct.to_numpy(), holders]
+
     def plausible_pairs(self, signatures: np.ndarray, wanted: np.ndarray, band: int) -> np.ndarray:
         """Of the `wanted` pairs, those that first agree in this band and survive the pruning."""
         bands = signatures.view(f"S{2 * self.band_values}")[:, : band + 1]
@@ -125,7 +133,7 @@ class Similarity:
         shingles, holders = np.divmod(held[arrays.opens_run(held)], len(texts))
         sizes = np.bincount(holders)
         shared = _overlaps(shingles, holders, len(texts))[left, right].astype(np.int64)
-        part, whole = self._ratio
+        part, whole = self.ratio
         return shared * whole >= (sizes[left] + sizes[right] - shared) * part
 
     def clique(self, texts: Sequence[bytes]) -> tuple[bytes, list[bool]]:
@@ -141,14 +149,20 @@ class Similarity:
             sizes.append(len(shingles))
         consensus = {shingle for shingle, count in held.items() if 2 * count > len(texts)}
         shared = np.array([len(self._shingle_set(text) & consensus) for text in texts])
-        part, whole = self._ratio
+        part, whole = self.ratio
         used = whole * (len(consensus) - shared) + part * (sizes - shared)
         digest = hashlib.sha256(b"\n".join(sorted(consensus))).digest()
         return digest, (2 * used <= (whole - part) * len(consensus)).tolist()
 
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's bounds among all shingles, and their 64-bit hashes."""
+        data, offsets = arrays.flat_bytes(texts)
+        starts, ends, word_bounds = arrays.class_runs(_IS_WORD_BYTE.take(data), offsets)
+        bounds, columns = self._shingles(arrays.span_hashes(data, starts, ends), word_bounds)
+        hashes = np.zeros(bounds[-1], np.uint64)
+        for words in columns:
+            hashes = hashes * arrays.GOLDEN + words
+        return bounds, arrays.mixed(hashes)
 
     def _shingle_set(self, text: bytes) -> set[bytes]:
         words, width = text.split(), self.shingle_words
