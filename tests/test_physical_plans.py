@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pytest
 
-from tests.builders import tiny_segments
+from tests.builders import tick_frame, tiny_segments
 from tests.comparison import assert_same_rows, expected
+from tickscale.analytics import scale_choice
 from tickscale.operators import timeline
 from tickscale.plans.catalog import QUERIES
 from tickscale.scratch import materialize, shared_folder
@@ -47,6 +49,22 @@ def test_a_split_scan_samples_the_ticks_once_and_shuffles_them_once(
     assert re.search(r"Sort \[instrument.*\n.*\+- Union", final_plan)
 
 
+def test_calibration_repeats_its_scans_on_a_small_part_of_dense_ticks(spark, monkeypatch):
+    steps = np.random.default_rng(0).normal(0, 4e-6, 40_000)
+    ticks = tick_frame(spark, np.round(1 + np.cumsum(steps), 5))
+    scanned, scan = [], scale_choice.scan
+
+    def counted(history, *arguments, **options):
+        scanned.append(history.rows.count())
+        return scan(history, *arguments, **options)
+
+    monkeypatch.setattr(scale_choice, "scan", counted)
+    found = scale_choice.calibrate_scales(ticks).collect()
+    assert found[0].reversals > 0 and max(scanned) < len(steps) / 2
+    monkeypatch.setattr(scale_choice, "turning_prices", lambda whole, _: whole.select("price"))
+    assert scale_choice.calibrate_scales(ticks).collect() == found
+
+
 def test_tick_validation_reaches_the_parquet_reader(plan):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan("dchange_events"))[1]
     assert "IsNotNull(instrument)" in pushed and "GreaterThan(bid,0.0)" in pushed

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.detection.detectors import Classic, Tracker
+from tickscale.detection.digests import turning_prices
 from tickscale.detection.scan import scan
 from tickscale.detection.trace import Arrays, Trace
 from tickscale.functions.aggregates import sql_columns
@@ -50,14 +51,14 @@ def calibrate_scales(
     """Bisect, per instrument, for a scale with about so many classic reversals per trading day.
 
     The result is the upper end of the last interval, so it meets the target unless `high` does
-    not. One scan counts the reversals at all midpoints that the next few halvings could visit,
-    so the archive is read once for several halvings.
+    not. The archive is shuffled once, to thin it to the ticks that matter at `low` and above. Each
+    scan of those counts the reversals at all midpoints that the next few halvings could visit.
     """
     if halvings < 1:
         raise ValueError("the search needs at least one halving")
     grid = _halving_grid(low, high, halvings)
     scale_of_point = F.get(scale_array(grid), "point")
-    timeline = tick_timeline(ticks).select("price")
+    timeline = turning_prices(tick_timeline(ticks), low)
     target = (F.count_distinct(utc_date("ts")) * reversals_per_day).alias("target")
     search = valid_ticks(ticks).groupBy("instrument").agg(target)
     search = search.withColumn("point", F.lit(len(grid) - 1))

@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickscale.detection.detectors import calm_share
-from tickscale.detection.tasks import distinct_chunks, keyed_schema, record_batch, sorted_groups
+from tickscale.detection.tasks import (
+    distinct_chunks,
+    evenly_sized,
+    keyed_schema,
+    record_batch,
+    sorted_groups,
+)
 from tickscale.functions.planning import computed_once
 from tickscale.operators.timeline import Timeline
+from tickscale.scratch import materialize
 
 # Rows this short keep an Arrow batch of them small, even where only its row count is limited.
 _PART_TICKS = 256
@@ -47,6 +54,43 @@ def decisive_ticks(prices: np.ndarray, scale: float, offset: float = 0.0) -> np.
     return last_seen <= last_new_price
 
 
+def turning_prices(ticks: Timeline, scale: float) -> Timeline:
+    """The `seq` and `price` of the decisive peaks and troughs of each key, stored for reuse.
+
+    While the price moves one way, the classic detector reverses at most once and ends as the last
+    price alone would leave it. So at this scale and above it counts as many reversals in these
+    ticks as in all, though it may confirm them later. The other detectors need every decisive tick.
+    """
+    schema = keyed_schema(ticks, "seq bigint, price double")
+    keep = partial(_keep_turns, ticks.group, ticks.order, scale, to_arrow_schema(schema))
+    in_order = ticks.sorted_by_segment(ticks.select("price").rows)
+    kept = in_order.mapInArrow(lambda batches: evenly_sized(keep(batches)), schema)
+    return Timeline.cut(materialize(kept), ticks.keys, ticks.order)
+
+
+def _keep_turns(
+    group: tuple[str, ...],
+    order: tuple[str, ...],
+    scale: float,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for key, _, pieces in sorted_groups(batches, group):
+        for ticks in distinct_chunks(pieces, order):
+            at = _turns(ticks["price"])
+            at = np.concatenate([at[kept] for _, kept, _ in _parts(ticks["price"][at], [scale])])
+            yield record_batch(schema, key, {name: x[at] for name, x in ticks.items()})
+
+
+def _turns(prices: np.ndarray) -> np.ndarray:
+    """The indexes of the first price and of the end of every rise and fall."""
+    moves = np.flatnonzero(np.diff(prices)) + 1
+    rises = prices[moves] > prices[moves - 1]
+    is_end = np.ones(len(moves), bool)
+    is_end[:-1] = rises[:-1] != rises[1:]
+    return np.append(0, moves[is_end])
+
+
 def digests(ticks: Timeline, finest_by_band: Sequence[float], columns: Sequence[str]) -> DataFrame:
     """The decisive ticks of every segment but a key's last, for each `band` of scales.
 
