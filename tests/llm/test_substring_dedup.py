@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import edited, frame, odd_rows, prose, records, stored_rows, with_clashes
 from tickscale.llm import queries, suffix_arrays
+from tickscale.llm.shared_stretches import Blocks
 from tickscale.llm.substring_dedup import remove_repeated_passages
 from tickscale.session import session_settings
 
@@ -18,19 +19,28 @@ REPETITIVE = st.lists(st.sampled_from(FRAGMENTS), max_size=60)
 
 def plain_removal(rows, window: int) -> dict:
     """For each (id, length): the removed spans and the remaining bytes."""
-    earlier, found = set(), {}
+    first_holder, found = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
         data = (text or "").encode()
         windows = [data[at : at + window] for at in range(len(data) - window + 1)]
         gone = np.zeros(len(data), bool)
-        for at in (at for at, content in enumerate(windows) if content in earlier):
-            gone[at : at + window] = True
-        earlier.update(windows if doc_id is not None else ())
+        for at, content in enumerate(windows if doc_id is not None else ()):
+            if first_holder.setdefault(content, doc_id) < doc_id:
+                gone[at : at + window] = True
         spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
         found[doc_id, len(data)] = spans.tolist(), np.frombuffer(data, np.uint8)[~gone].tobytes()
     return found
 
 
+def assert_plain_removal(found: list[dict], rows, window: int) -> None:
+    wanted = plain_removal(rows, window)
+    assert len(found) == len(rows)
+    for row in found:
+        spans, kept = wanted[row["doc_id"], row["n_bytes"]]
+        assert [[span["start"], span["end"]] for span in row["removed"]] == spans, row["doc_id"]
+        assert row["kept_bytes"] == kept
+
+
 @settings(max_examples=150, deadline=None)
 @given(REPETITIVE.map(b"".join) | st.binary(max_size=300), st.sampled_from([3, 16, 50, 4000]))
 def test_suffixes_are_sorted_and_prefixes_measured_to_the_depth(data, depth):
@@ -78,12 +88,21 @@ def test_borders_hot_passages_and_odd_rows_equal_brute_force(spark, window, shar
     with session_settings(spark, uncoalesced):
         docs = with_clashes(frame(spark, rows))
         found = records(remove_repeated_passages(docs, window, shard_bytes))
-    wanted = plain_removal(rows, window)
-    assert len(found) == len(rows)
-    for row in found:
-        spans, kept = wanted[row["doc_id"], row["n_bytes"]]
-        assert [[span["start"], span["end"]] for span in row["removed"]] == spans, row["doc_id"]
-        assert row["kept_bytes"] == kept
+    assert_plain_removal(found, rows, window)
+
+
+def test_different_texts_of_one_id_lose_only_their_own_repeats(spark):
+    passage, unseen = prose(1, 30), prose(2, 30)
+    shifted = [(7, "x" * n + (passage if n % 2 else passage[::-1]) + unseen) for n in range(600)]
+    rows = [(1, passage), *shifted, shifted[1], (8, unseen)]
+    found = records(remove_repeated_passages(frame(spark, rows), shard_bytes=2**12))
+    assert_plain_removal(found, rows, 50)
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_texts_of_a_hot_id_are_spread_over_the_blocks(spark, doc_id):
+    blocks = Blocks.of(frame(spark, [(doc_id, prose(n, 20)) for n in range(400)]), 4000)
+    assert max(row["count"] for row in records(blocks.rows.groupBy("block").count())) < 60
 
 
 def test_tables_without_a_repeat_lose_nothing(spark):

@@ -10,10 +10,11 @@ occurs on. Equal windows thus land in one family, and a copied passage stays in
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.llm import arrays
@@ -23,6 +24,10 @@ from tickscale.llm.suffix_arrays import eight_byte_words
 PAGE_BYTES = 2**12
 MAX_STRETCH_WINDOWS = 2**16
 
+# A position is a salt from the text's hash, the text's rank among those of its id and salt, and an
+# offset in it. So id and position name one text, and its block, even where ids repeat.
+_SALT_BITS, _RANK_BITS, _OFFSET_BITS = 14, 18, 31
+
 _BLOCKS_PER_BUCKET = 2
 _HASHING_SLICE_BYTES = 2**17
 _LOW_HALF = 2**32 - 1
@@ -34,7 +39,7 @@ _STRETCHES = pa.schema(
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt by id into `count` blocks of bounded size, shuffled once for all passes."""
+    """Documents dealt by id and salt into `count` bounded blocks, shuffled once for all passes."""
 
     rows: DataFrame
     count: int
@@ -45,24 +50,44 @@ class Blocks:
         texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
         total = texts.select(F.sum(F.length("text") + 64)).first()[0] or 1
         count = math.ceil(total / block_bytes)
-        return cls(_with_block(texts, count).repartition("block"), count)
+        salted = texts.withColumn("salt", F.pmod(F.xxhash64("text"), F.lit(2**_SALT_BITS)))
+        return cls(_with_block(salted, F.col("salt"), count).repartition("block"), count)
 
     def with_rows(self, others: DataFrame, task, schema: str) -> DataFrame:
-        """Apply `task` to each block and the rows for its `block`, or else for its `doc_id`s."""
+        """Apply `task` to each block and its rows, found by `block` or by `doc_id` and `start`."""
         if "block" not in others.columns:
-            others = _with_block(others, self.count)
+            salt = F.shiftright("start", _RANK_BITS + _OFFSET_BITS)
+            others = _with_block(others, salt, self.count)
         both = self.rows.groupBy("block").cogroup(others.groupBy("block"))
         return both.applyInArrow(task, schema)
 
 
-def _with_block(rows: DataFrame, count: int) -> DataFrame:
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+def _with_block(rows: DataFrame, salt: Column, count: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", salt), F.lit(count)))
+
+
+def placed_texts(block: pa.Table) -> list[tuple[int | None, int, bytes]]:
+    """Each row's id, the position of its first byte, and its text. Equal rows share a position."""
+    ids, salts, texts = (block[name].to_pylist() for name in ("doc_id", "salt", "text"))
+    rows = [(number or 0, salt, text) for number, salt, text in zip(ids, salts, texts)]
+    origins = {
+        row: (salt << _RANK_BITS | rank) << _OFFSET_BITS
+        for (_, salt), namesakes in groupby(sorted(set(rows)), key=lambda row: row[:2])
+        for rank, row in enumerate(namesakes)
+    }
+    return list(zip(ids, map(origins.get, rows), texts))
+
+
+def origin_of(position: int) -> int:
+    """The position of the first byte of the text that this position is in."""
+    return position >> _OFFSET_BITS << _OFFSET_BITS
 
 
 def shared_stretches(blocks: Blocks, window: int) -> DataFrame:
     """Rows of `family`, `doc_id`, `start` and `bytes` that hold every window two documents share.
 
-    A block reports each of its anchors at most twice, however many copies it holds.
+    `start` is a position as `placed_texts` counts them. A block reports each of its anchors at most
+    twice, however many copies it holds.
     """
     anchors = _Anchors(window, math.ceil(blocks.count / _BLOCKS_PER_BUCKET))
     by_block = blocks.rows.groupBy("block")
@@ -110,13 +135,12 @@ class _Anchors:
         firsts = np.flatnonzero(arrays.opens_run(families) | arrays.opens_run(rows))
         runs = np.stack((families[firsts], rows[firsts], starts[firsts]))
         runs = np.vstack((runs, runs[2] + np.add.reduceat(counts, firsts)))[:, runs[0] >= 0]
-        ids, texts = docs["doc_id"].to_pylist(), docs["text"].to_pylist()
-        reach = self.window - 1
-        pieces = [
-            (family, ids[row], at, texts[row][at : min(at + MAX_STRETCH_WINDOWS, end) + reach])
-            for family, row, start, end in runs.T.tolist()
-            for at in range(start, end, MAX_STRETCH_WINDOWS)
-        ]
+        placed, pieces = placed_texts(docs), []
+        for family, row, start, end in runs.T.tolist():
+            number, origin, text = placed[row]
+            for at in range(start, end, MAX_STRETCH_WINDOWS):
+                limit = min(at + MAX_STRETCH_WINDOWS, end) + self.window - 1
+                pieces.append((family, number, origin + at, text[at:limit]))
         return pa.table(list(zip(*pieces)), schema=_STRETCHES)
 
     def _segments(self, docs: pa.Table) -> np.ndarray:

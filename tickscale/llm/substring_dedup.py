@@ -7,6 +7,7 @@ spread over as many as it needs; each of them passes on its distinct windows in
 these runs are merged by binary search. Hashes only route text; bytes decide every removal.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickscale.llm import arrays, suffix_arrays
 from tickscale.llm.documents import Batches, Columns, map_partitions, sorted_groups
-from tickscale.llm.shared_stretches import Blocks, shared_stretches
+from tickscale.llm.shared_stretches import Blocks, origin_of, placed_texts, shared_stretches
 
 MAX_SHARD_BYTES = 2**19
 
@@ -40,17 +41,19 @@ def remove_repeated_passages(
     smaller id also has. Spans are maximal and may end inside a character, so the rest is binary.
 
     Null, empty and shorter texts lose nothing, and nor does a text that only repeats itself. Rows
-    that share an id take nothing from each other and lose the same spans. A row with a null id is
-    neither earlier nor later than any other. Other columns are ignored; an empty table gives no
-    rows. `shard_bytes` sets the memory that a task needs and never changes the result.
+    that share an id take nothing from each other, and each loses only its own repeats. A row with a
+    null id is neither earlier nor later than any other. Other columns are ignored; an empty table
+    gives no rows. `shard_bytes` sets the memory that a task needs and never changes the result.
     """
     if not (16 <= window <= 2**12 and 0 < shard_bytes <= MAX_SHARD_BYTES):
         raise ValueError(f"window must be 16 to 4096, and shard_bytes 1 to {MAX_SHARD_BYTES}")
     blocks = Blocks.of(docs, _SHARDS_PER_BLOCK * shard_bytes)
+    # The order leaves no ties, so a task that runs again cuts the same shards and fills the same
+    # lots, of which some may already have been read.
     stretches = (
         shared_stretches(blocks, window)
-        .repartitionByRange("family", F.xxhash64("bytes"), "doc_id")
-        .sortWithinPartitions("family", "bytes", "doc_id")
+        .repartitionByRange("family", F.xxhash64("bytes"), "doc_id", "start")
+        .sortWithinPartitions("family", "bytes", "doc_id", "start")
     )
     search = partial(_search_range, window, shard_bytes, blocks.count * 2)
     spans = (
@@ -191,16 +194,15 @@ def _merge_shards(lot: pa.Table, window: int) -> pa.Table:
 
 
 def _cut_out(docs: pa.Table, spans: pa.Table) -> pa.Table:
-    in_order = spans.select(["doc_id", "start", "end"]).sort_by(
-        [("doc_id", "ascending"), ("start", "ascending")]
-    )
-    by_document = {key: _maximal(rows) for (key,), rows in sorted_groups(in_order.to_batches(), 1)}
+    by_text = defaultdict(list)
+    for doc_id, start, end in zip(*spans.select(["doc_id", "start", "end"]).to_pydict().values()):
+        origin = origin_of(start)
+        by_text[doc_id, origin].append((start - origin, end - origin))
     sizes, removed, kept = [], [], []
-    for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-        size, found = len(text), by_document.get(doc_id, ())
-        gone = [(start, min(end, size)) for start, end in found if start < size]
-        edges = [0, *(edge for span in gone for edge in span), size]
-        sizes.append(size)
+    for doc_id, origin, text in placed_texts(docs):
+        gone = by_text[doc_id, origin] = _maximal(by_text[doc_id, origin])
+        edges = [0, *(edge for span in gone for edge in span), len(text)]
+        sizes.append(len(text))
         removed.append(gone)
         kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
     return pa.table(
@@ -213,12 +215,12 @@ def _cut_out(docs: pa.Table, spans: pa.Table) -> pa.Table:
     )
 
 
-def _maximal(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """Spans in the order of their starts, with those that touch or overlap joined."""
+def _maximal(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap joined."""
     joined = []
-    for start, end in spans:
+    for start, end in sorted(spans):
         if joined and start <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], end)
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
         else:
-            joined.append([start, end])
+            joined.append((start, end))
     return joined
