@@ -36,7 +36,7 @@ def replace_output(rows: DataFrame, folder: str, name: str, *partition_by: str)
             table.remove()
             earlier.move_to(table)
         raise
-    return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(table.path).to(rows.schema.toNullable())
 
 
 class Versions:
