@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import tick_frame, tiny_segments
 from tests.comparison import assert_same_rows, expected
-from tickscale.analytics import scale_choice
+from tickscale.analytics import scale_choice, trading
 from tickscale.operators import timeline
 from tickscale.plans.catalog import QUERIES
 from tickscale.scratch import materialize, shared_folder
@@ -65,6 +65,11 @@ def test_calibration_repeats_its_scans_on_a_small_part_of_dense_ticks(spark, mon
     assert scale_choice.calibrate_scales(ticks).collect() == found
 
 
+def test_the_event_study_reads_the_ticks_once_by_arrival_and_once_by_time(plan, monkeypatch):
+    monkeypatch.setattr(trading, "materialize", lambda rows: rows.explain() or materialize(rows))
+    assert len(re.findall(r"FileScan parquet \[[^]]*bid", plan("post_reversal_returns"))) == 2
+
+
 def test_tick_validation_reaches_the_parquet_reader(plan):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan("dchange_events"))[1]
     assert "IsNotNull(instrument)" in pushed and "GreaterThan(bid,0.0)" in pushed

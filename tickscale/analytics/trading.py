@@ -26,19 +26,20 @@ def returns_after_reversals(
 
     A horizon that ends after the instrument's last quote gives no sample.
     """
-    columns = "scale double, seq bigint, ts timestamp, direction int, price double"
+    columns = "scale double, seq bigint, ts timestamp, direction int, price double, is_turn boolean"
     timeline = tick_timeline(ticks).select("ts", "price")
     # The scales that reverse on one tick share its lookups.
-    reversals = (
-        scan(timeline, Tracker(), scales, Trace.reversals, columns)
+    marked_ticks = materialize(
+        scan(timeline, Tracker(), scales, Trace.reversals_and_newest_tick, columns)
         .groupBy("instrument", "seq", "ts", "price")
-        .agg(F.collect_list(F.struct("scale", "direction")).alias("turns"))
+        .agg(F.expr("collect_list(struct(scale, direction)) FILTER (WHERE is_turn) AS turns"))
     )
     prices = valid_ticks(ticks).selectExpr("instrument", "ts", "seq", "price AS later_price")
-    last_quotes = prices.groupBy("instrument").agg(F.max("ts").alias("last_ts"))
+    last_quotes = per_key(marked_ticks, "instrument", F.max("ts").alias("last_ts"))
     due = F.expr(f"timestamp_micros(unix_micros(ts) + horizon_seconds * {SECOND}L)")
     probes = (
-        materialize(reversals.join(last_quotes, "instrument"))
+        marked_ticks.where("size(turns) > 0")
+        .join(last_quotes, "instrument")
         .withColumn("horizon_seconds", F.explode(F.lit(list(horizons_seconds))))
         .withColumn("ts", due)
         .where("ts <= last_ts")
@@ -50,7 +51,7 @@ def returns_after_reversals(
         mean_return_pct="avg(return_pct)",
     )
     return (
-        asof_join(probes, prices, ["instrument"], "ts", row_id="seq")
+        asof_join(probes, prices, ["instrument"], "ts", row_id="seq", facts_sized_by=ticks)
         .select("*", F.inline("turns"))
         .withColumn("return_pct", F.expr("100 * direction * (later_price - price) / price"))
         .groupBy("scale", "horizon_seconds")

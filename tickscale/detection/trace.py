@@ -111,6 +111,11 @@ class Trace:
         """The state right after each reversal."""
         return self.caused(self.turns)
 
+    def reversals_and_newest_tick(self) -> Selection:
+        """The reversals, and one row without `is_turn` for the tick of the greatest `ts`."""
+        at = np.append(self.at[self.turns], self.ticks["ts"].argmax())
+        return Selection(self, np.append(self.turns, self.heads[0]), at)
+
     def directional_changes(self) -> Selection:
         """Each series' first state, and the state right after each reversal."""
         return self.caused(np.flatnonzero(self.states["is_seed"] | self.states["is_turn"]))

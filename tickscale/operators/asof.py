@@ -9,19 +9,27 @@ from tickscale.operators.timeline import Timeline
 
 
 def asof_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, row_id: str
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: str,
+    facts_sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each probe the other columns of the key's latest fact at or before its `time`.
 
     On either side, `row_id` tells the rows of one key and time apart, and among such facts the
     greatest wins. Without a fact the columns are null. Both sides are merged into one timeline,
     so no pairs are formed and a key of any size is spread over many tasks. Both are also counted
-    first, so a costly side should be stored beforehand.
+    first, so a costly side should be stored beforehand. `facts_sized_by` is a table with about as
+    many rows as the facts, to be counted in their place.
     """
     position = (*keys, time, row_id)
     fact = F.struct(*facts.drop(*position).columns).alias("fact")
     merged = probes.unionByName(facts.select(*position, fact), allowMissingColumns=True)
     marked = merged.withColumn("is_probe", F.col("fact").isNull())
-    timeline = Timeline.cut(marked, keys, (time, "is_probe", row_id))
+    counted = facts if facts_sized_by is None else facts_sized_by
+    sized_by = probes.select(*keys).union(counted.select(*keys))
+    timeline = Timeline.cut(marked, keys, (time, "is_probe", row_id), sized_by=sized_by)
     filled = timeline.with_latest(latest=F.col("fact"))
     return filled.rows.where("is_probe").select(*probes.columns, "latest.*")
