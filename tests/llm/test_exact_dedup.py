@@ -1,3 +1,5 @@
+import re
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -48,5 +50,15 @@ def test_the_smallest_id_stays_by_default_with_all_its_columns(spark):
     ]
 
 
+def test_a_pile_of_repeated_rows_is_thinned_before_their_texts_are_shuffled(spark, capsys):
+    docs = frame(spark, [(None, "a")] * 50 + [(1, "b")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.drop_exact_duplicates(docs)
+        kept.explain()
+        assert sorted(row["text"] for row in records(kept)) == ["a", "b"]
+    shuffled = re.findall(r"Exchange hashpartitioning\(row_key.*\n(.*)", capsys.readouterr().out)
+    assert len(shuffled) == 2 and "partial_first(row" in shuffled[0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_dedup.exact_duplicates(frame(spark, [])).isEmpty()

@@ -47,10 +47,12 @@ def row_key() -> Column:
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One unchanged row of `docs` for each `row_key` in `keys`."""
-    wrapped = docs.select(row_key(), F.struct("*").alias("row"))
-    wanted = wrapped.join(keys.select("row_key"), "row_key", "left_semi")
-    return wanted.dropDuplicates(["row_key"]).select("row.*")
+    """One unchanged row of `docs` for each `row_key` in `keys`.
+
+    Repeated rows are thinned before the one shuffle, so a pile of them never meets in a task.
+    """
+    once = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    return once.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
 def hashed_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
