@@ -79,6 +79,9 @@ def test_each_rule_sets_its_bit_and_ablations_equal_rerunning_the_policy(spark):
         return not names & set(policy.fatal) and len(names & set(policy.minor)) <= 1
 
     assert [row["kept"] for row in rows] == list(map(keeps, failed))
+    deciding = [[n for n in names if keeps(names - {n}) and not keeps(names)] for names in failed]
+    assert [row["deciding_bits"] for row in rows] == [rule_mask(*names) for names in deciding]
+    assert any(deciding)
     ablations = records(quality_rules.rule_ablations(ledger, (policy,)))
     assert len(ablations) == len(RULES)
     for row in ablations:

@@ -73,6 +73,14 @@ class Policy:
         minor = F.bit_count(failure_bits.bitwiseAND(rule_mask(*self.minor)))
         return (failure_bits.bitwiseAND(rule_mask(*self.fatal)) == 0) & (minor <= self.tolerated)
 
+    def deciding_bits(self, failure_bits: Column) -> Column:
+        """The failures of which any one, if ignored, would let a rejected document stay."""
+        rescues = (
+            F.when(self.keeps(failure_bits.bitwiseAND(~bit)), bit).otherwise(0)
+            for bit in map(rule_mask, RULES)
+        )
+        return F.when(self.keeps(failure_bits), 0).otherwise(sum(rescues)).cast("long")
+
 
 BASE_POLICY = Policy(1, fatal=("too_short", "repeated_phrases"))
 CURRENT_POLICY = Policy(
@@ -99,9 +107,10 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The ledger with a policy's verdict, `kept`, and its `policy_version`."""
-    kept = policy.keeps(F.col("failure_bits"))
-    return ledger.withColumns({"kept": kept, "policy_version": F.lit(policy.version)})
+    """The ledger with a policy's verdict, `kept`, its `deciding_bits` and `policy_version`."""
+    bits = F.col("failure_bits")
+    verdict = {"kept": policy.keeps(bits), "deciding_bits": policy.deciding_bits(bits)}
+    return ledger.withColumns(verdict | {"policy_version": F.lit(policy.version)})
 
 
 def rule_ablations(ledger: DataFrame, policies: tuple[Policy, ...] = POLICIES) -> DataFrame:

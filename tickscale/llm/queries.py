@@ -16,6 +16,7 @@ from tickscale.llm.secret_scan import scan_secrets, train_secret_model
 from tickscale.llm.secret_starter import starter_findings
 from tickscale.llm.substring_dedup import remove_repeated_passages
 from tickscale.llm.tokenization import CorpusTokenizer
+from tickscale.scratch import materialize
 
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
@@ -63,11 +64,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, judged by the base and the current policy."""
-    ledger = quality_rules.rule_ledger(read_documents(spark, data_dir))
+    ledger = materialize(quality_rules.rule_ledger(read_documents(spark, data_dir)))
     base_failed = ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits"))
     return quality_rules.apply_policy(ledger.withColumn("base_failed", base_failed))
 
 
+def rule_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each policy would keep if a rule were ignored, or were fatal."""
+    return quality_rules.rule_ablations(quality_rules.rule_ledger(read_documents(spark, data_dir)))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states, and where."""
     return scan_licenses(read_documents(spark, data_dir))
