@@ -105,6 +105,11 @@ def packing_plan(docs: DataFrame, bpe: ByteBpe, capacity: int = SEQUENCE_TOKENS)
     return place_pieces(token_pieces(docs, bpe, capacity).drop("ids"), capacity)
 
 
+def packed_sequences(docs: DataFrame, bpe: ByteBpe, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The documents' tokens as sequences to train on, in the form of `assemble_sequences`."""
+    return assemble_sequences(place_pieces(token_pieces(docs, bpe, capacity), capacity))
+
+
 def _pack_shard(shard: pa.Table, capacity: int, max_sweeps: int) -> pa.Table:
     lengths = shard["length"].to_numpy()
     if not np.all((lengths >= 1) & (lengths <= capacity)):
