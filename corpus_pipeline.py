@@ -4,8 +4,13 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the i
 but the last return the columns that they were given, extra ones included. In every stage a null
 text counts as empty, a row with a null or repeated id is a document like any other, texts are read
 whole, and an empty table gives an empty one.
+
+`python corpus_pipeline.py --help` describes the command that also writes the sequences' tokens.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscale.llm.byte_bpe import ByteBpe
@@ -13,10 +18,12 @@ from tickscale.llm.documents import read_documents, read_labels
 from tickscale.llm.exact_dedup import drop_exact_duplicates
 from tickscale.llm.importance import keep_important
 from tickscale.llm.jaccard_join import drop_near_duplicates
-from tickscale.llm.packing import packing_plan
+from tickscale.llm.packing import packed_sequences, packing_plan
 from tickscale.llm.secret_scan import redact_secrets, train_secret_model
 from tickscale.llm.secret_starter import starter_findings
+from tickscale.llm.stages import run_resumably
 from tickscale.scratch import materialize
+from tickscale.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,6 +51,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_plan(docs, ByteBpe())
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack as `pack_sequences` does, but give one row per sequence, with its token ids."""
+    return packed_sequences(docs, ByteBpe())
+
+
 STAGES = [
     ("quality_classifier", filter_by_quality),
     ("exact_dedup", drop_copies),
@@ -59,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write each stage's documents and the training sequences. Running it again resumes it."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    arguments = parser.parse_args(argv)
+    spark, stages = build_session("corpus-pipeline"), [*STAGES[:-1], ("sequences", fill_sequences)]
+    for name, result in run_resumably(spark, stages, arguments.data, arguments.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
