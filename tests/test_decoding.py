@@ -113,6 +113,20 @@ def test_published_events_get_the_right_reason(spark):
     assert {(row.msg_key, row.msg_value): row.reason for row in screened.collect()} == cases
 
 
+def test_published_numbers_are_read_back_in_any_order_and_spacing(spark):
+    texts = [
+        json.dumps(dict(order(fields.items())), separators=separators, indent=indent)
+        for price in (5, 0.1 + 0.2, 2.5e-9, 1e22 / 3)
+        for fields in [{"scale": 1e-5, "direction": -1, "prevExt": price, "ext": 2, "price": 1.5}]
+        for order in (list, reversed)
+        for separators in ((",", ":"), (", ", ": "), (" , ", " : "))
+        for indent in (None, 1)
+    ]
+    messages = message_frame(spark, [(n, "A", text, START) for n, text in enumerate(texts)])
+    wanted = [("A", n, 1e-5, -1, json.loads(x)["prevExt"], 2, 1.5) for n, x in enumerate(texts)]
+    assert values(OVERSHOOT_FEED.contents(messages), "*") == wanted
+
+
 @pytest.mark.parametrize("feed", [OVERSHOOT_FEED, DCHANGE_FEED], ids=lambda feed: feed.name)
 def test_messages_hold_exactly_their_fields_and_read_back_unchanged(spark, feed):
     prices = (0.1 + 0.2, 2.5e-9, 1e22 / 3)[: len(feed.prices)]

@@ -18,11 +18,12 @@ from tests.builders import (
     state_row,
     values,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, expected
+from tickscale.plans import live
 from tickscale.scales import DEFAULT_SCALES
 from tickscale.sources.feeds import DCHANGE_FEED
 from tickscale.sources.stored import KeyedTable
-from tickscale.sources.tables import MESSAGE_SCHEMA
+from tickscale.sources.tables import MESSAGE_SCHEMA, MarketData
 from tickscale.sources.topics import (
     EVENT_TOPIC,
     QUOTE_TOPIC,
@@ -35,6 +36,7 @@ from tickscale.sources.topics import (
 )
 from tickscale.streaming import application, feed_jobs, quote_jobs
 from tickscale.streaming.arrivals import sort_out
+from tickscale.streaming.inbox import Inbox
 from tickscale.streaming.settings import StreamSettings
 from tickscale.streaming.stateful import scale_band
 
@@ -257,6 +259,50 @@ def test_the_two_stages_run_apart_publish_what_the_application_does(spark, rig,
     assert_same_rows(second_output.read(spark, EVENT_TOPIC), rig.output.read(spark, EVENT_TOPIC))
 
 
+def test_many_series_share_few_saved_states_and_still_flip_on_their_own(spark, rig):
+    keys = [f"A\0{number}" for number in range(400)]
+    source = FolderTopics(f"{rig.folder}/source", max_batch_bytes=None)
+    job = application.publish_flips(spark, rig.settings(source=source, key_splits=1), rig.output)
+    opening = [state_row(n + 5, (-1) ** n, 0, key=key) for n, key in enumerate(keys)]
+    rising = [state_row(n + 6, 1, 1, key=key) for n, key in enumerate(keys)]
+    late = state_row(1, -1, 0, key=keys[8])
+    for states in (opening, [*rising[:200], late], rising + opening):
+        rig.send(states, STATE_TOPIC)
+        with job.waiting() as query:
+            query.processAllAvailable()
+            assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= 128
+    flips = sorted(row[:2] for row in opening + rising[1::2])
+    assert values(job.result(), "seq", "msg_key") == flips
+    rejects = rig.output.read(spark, REJECT_TOPIC)
+    assert values(rejects, "seq", "msg_key", "reason") == [(*late[:2], "overtaken")]
+
+
+def test_many_instruments_share_few_saved_states_and_still_turn_on_their_own(spark, rig):
+    keys = [f"A{number}" for number in range(300)]
+    source = FolderTopics(f"{rig.folder}/source", max_batch_bytes=None)
+    job = application.publish_feeds(spark, rig.settings(source=source, key_splits=1), rig.output)
+    for seq, prices, senders in ((1, [100, 102], keys), (3, [100.5], keys[::2]), (4, [100], keys)):
+        rig.send([row for key in senders for row in quote_rows(prices, seq, key)])
+        with job.waiting() as query:
+            query.processAllAvailable()
+            assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= 128
+    events = [(f"{key}_1.0", seq) for n, key in enumerate(keys) for seq in (1, 3 + n % 2)]
+    assert values(rig.output.read(spark, EVENT_TOPIC), "msg_key", "seq") == sorted(events)
+
+
+def test_the_relay_sorts_its_quotes_but_not_the_published_states(spark, odd_market, monkeypatch):
+    delivered, deliver = [], Inbox.deliver
+
+    def counted(inbox, messages, *arguments):
+        delivered.append(messages.count())
+        deliver(inbox, messages, *arguments)
+
+    monkeypatch.setattr(Inbox, "deliver", counted)
+    found = live.stream_stage_relay(spark, odd_market)
+    assert delivered == [MarketData(spark, odd_market).pricing().count()]
+    assert_same_rows(found, expected(odd_market, "stream_stage_relay"))
+
+
 def test_a_batch_replayed_after_a_crash_is_counted_once(spark, rig, monkeypatch):
     def crash_after_writing(table, rows, batch_no, upsert=KeyedTable.upsert):
         upsert(table, rows, batch_no)

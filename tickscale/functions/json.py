@@ -30,3 +30,14 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str
     parsed = rows.withColumn(name, computed_once(F.from_json(framed, schema, _STANDARD_JSON)))
     is_whole = (F.array_size(name) == 2) & F.get(name, 1)[_END_FIELD]
     return parsed.withColumn(name, computed_once(F.when(is_whole, F.get(name, 0))))
+
+
+def flat_number(text: str, name: str, kind: str) -> Column:
+    """A number in a well-formed JSON object without nesting.
+
+    It is cut out of the text, which is far cheaper than parsing; only where that fails is the
+    parser asked.
+    """
+    rest = F.substring_index(text, f'"{name}":', -1)
+    number = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+    return F.coalesce(number.try_cast(kind), F.from_json(text, f"{name} {kind}")[name])

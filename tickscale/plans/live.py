@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale.analytics.tracking import latest_states
+from tickscale.folders import Folder
 from tickscale.functions.aggregates import sql_columns
 from tickscale.publishing import summarize_messages
 from tickscale.scratch import materialize, scratch_folder
@@ -81,12 +82,14 @@ def stream_stage_relay(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     Every message keeps the `seq` and `log_time` of the quote that caused it.
     """
     data, replay = MarketData(spark, data_dir), Replay(spark)
-    between, output = (FolderTopics(scratch_folder(spark, name)) for name in ("states", "flips"))
+    # The second stage keeps up with the first, whose batches are already bounded and in order.
+    between = FolderTopics(scratch_folder(spark, "states"), max_batch_bytes=None)
+    Folder(spark, between.root).create()
+    output = FolderTopics(scratch_folder(spark, "flips"))
     settings = replay.settings(scales=data.scales(), strict=strict)
     first_stage = application.publish_states(spark, settings, between)
-    states = replay.play(data.pricing(), first_stage, min_batches=2)
     second_stage = application.publish_flips(spark, replace(settings, source=between), output)
-    second_stage.catch_up()
+    states = replay.play(data.pricing(), first_stage, min_batches=2, followers=[second_stage])
     messages = DCHANGE_FEED.contents(states.union(second_stage.result()), "log_time", "topic")
     return messages.select(_feed_name(), "series_key", "seq", "log_time", "direction", "prev_ext")
 

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscale.functions.json import with_json_object
+from tickscale.functions.json import flat_number, with_json_object
 from tickscale.functions.prices import is_finite_positive
 from tickscale.functions.series import key_instrument, key_names_scale, series_key
 from tickscale.operators.timeline import Timeline
@@ -55,10 +55,13 @@ class Feed:
 
     def contents(self, messages: DataFrame, *kept: str) -> DataFrame:
         """`series_key`, `seq`, the `kept` columns and the values of well-formed messages."""
-        payload = F.from_json("msg_value", self.json_fields)
-        prices = (f"payload.{field} AS {column}" for column, field in self.prices.items())
-        return messages.withColumn("payload", payload).selectExpr(
-            "msg_key AS series_key", "seq", *kept, "payload.scale", "payload.direction", *prices
+        return messages.select(
+            F.col("msg_key").alias("series_key"),
+            "seq",
+            *kept,
+            flat_number("msg_value", "scale", "double").alias("scale"),
+            flat_number("msg_value", "direction", "int").alias("direction"),
+            *(flat_number("msg_value", x, "double").alias(name) for name, x in self.prices.items()),
         )
 
     def screen(self, messages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ nothing about the order of the messages in them.
 
 import math
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +42,14 @@ class Inbox:
         self,
         messages: DataFrame,
         delivery_no: int,
-        reader: StreamingQuery,
+        readers: Sequence[StreamingQuery],
         portion_bytes: int,
         min_portions: int = 1,
     ) -> None:
-        """Let `reader` process all messages. Repeating a delivery sends only what is left of it."""
+        """Pass all messages through `readers`: this inbox's query, then any that it feeds.
+
+        Repeating a delivery sends only what is left of it.
+        """
         staged = self._staged / f"delivery={delivery_no}"
         is_new = not staged.exists()
         if is_new:
@@ -56,7 +60,8 @@ class Inbox:
         for number in staged.numbered_children("portion"):
             due = self._due / f"{delivery_no}-{number}"
             (staged / f"portion={number}").move_to(due)
-            reader.processAllAvailable()
+            for reader in readers:
+                reader.processAllAvailable()
             if is_new:
                 due.remove()
         # An emptied folder marks its delivery as done, until the next one shows that it is saved.

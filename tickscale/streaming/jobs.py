@@ -46,7 +46,7 @@ class Subscription:
         source = self.settings.source
 
         def deliver(batch: DataFrame, batch_no: int) -> None:
-            self.inbox.deliver(batch, batch_no, reader, source.max_batch_bytes)
+            self.inbox.deliver(batch, batch_no, [reader], source.max_batch_bytes)
 
         writer = source.subscribe(self.spark, self.topic).writeStream.foreachBatch(deliver)
         return self.start(writer, "intake", **trigger)

@@ -1,5 +1,7 @@
 """Playing a stored message log through a live job, to reprocess or rehearse."""
 
+from collections.abc import Sequence
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +45,14 @@ class Replay:
             **options,
         )
 
-    def play(self, log: DataFrame, job: StreamJob, min_batches: int) -> DataFrame:
-        """Start a job, pass it a log in micro-batches of consecutive `seq`, and give its result."""
-        with job.waiting() as query:
-            self._inbox.deliver(log, next(self._deliveries), query, MAX_BATCH_BYTES, min_batches)
+    def play(
+        self, log: DataFrame, job: StreamJob, min_batches: int, followers: Sequence[StreamJob] = ()
+    ) -> DataFrame:
+        """Start a job, pass it a log in micro-batches of consecutive `seq`, and give its result.
+
+        `followers` read the job's output. They catch up after each batch, so no backlog forms.
+        """
+        with ExitStack() as running:
+            queries = [running.enter_context(each.waiting()) for each in (job, *followers)]
+            self._inbox.deliver(log, next(self._deliveries), queries, MAX_BATCH_BYTES, min_batches)
         return job.result()

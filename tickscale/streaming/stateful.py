@@ -2,7 +2,10 @@
 
 Inside a micro-batch, rows are sorted here. Across batches, `arrivals` drops copies and finds the
 rows that come too late to be applied. Nothing is dropped for its timestamp; state never expires.
-A task holds one key's share of one micro-batch, which the sources cap; never a key's history.
+
+A group costs milliseconds in every micro-batch, however few rows it has. So keys are dealt by hash
+into lots, and a lot is one group whose state lists each of its keys. A task holds one group's share
+of one micro-batch, which the sources cap; never a key's history.
 
 Rows have a `reason`, null for a good one. Bad rows pass through unchanged, so that one query can
 read and parse a message once and still set it aside; overtaken rows join them as `OVERTAKEN`.
@@ -10,6 +13,7 @@ read and parse a message once and still set it aside; overtaken rows join them a
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,6 +51,11 @@ SET_ASIDE = {
 # A null among numbers could make pandas turn a 64-bit column into floats.
 _BLANKS = {"long": 0, "integer": 0, "double": 0.0, "boolean": False}
 
+# Saved state is found by its lot, so this number cannot change between two starts of a job.
+_LOTS_PER_SPLIT = 128
+
+_FRAME_ROWS = 5_000
+
 Frames = Iterable[pd.DataFrame]
 
 
@@ -84,7 +93,7 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str], splits: int) -> DataF
 def direction_flips(states: DataFrame, splits: int) -> DataFrame:
     """Each `msg_key`'s first row, and every row whose `direction` differs from the one before it.
 
-    Every series is a group of its own. Bad rows are spread over `splits` further groups.
+    Series are dealt into lots one by one. Bad rows are spread over `splits` further groups.
     """
     columns = states.columns
 
@@ -92,21 +101,26 @@ def direction_flips(states: DataFrame, splits: int) -> DataFrame:
         if key[1] < 0:
             yield from (frame[columns] for frame in frames)
             return
-        rows = _arrays(frames, columns)
-        memory, held = state.get if state.exists else (None, 0)
-        fresh, overtaken, memory = sort_out(rows["seq"], memory)
-        directions = np.append(held, rows["direction"][fresh])
-        state.update((memory, int(directions[-1])))
-        yield from _frame(rows, fresh[directions[1:] != directions[:-1]])
-        yield from _frame(rows, overtaken, reason=OVERTAKEN)
+        rows, kept, flips, late = _arrays(frames, columns), _open_lot(state), [], []
+        for name, places in _places_by_text(rows["msg_key"]):
+            memory, held = kept.get(name, (None, 0))
+            fresh, overtaken, memory = sort_out(rows["seq"][places], memory)
+            fresh = places[fresh]
+            directions = np.append(held, rows["direction"][fresh])
+            kept[name] = memory, int(directions[-1])
+            flips.append(fresh[directions[1:] != directions[:-1]])
+            late.append(places[overtaken])
+        _save_lot(state, kept)
+        yield from _frame(rows, np.concatenate(flips))
+        yield from _frame(rows, np.concatenate(late), reason=OVERTAKEN)
 
     is_good = F.col("reason").isNull()
     groups = {
-        "series": F.when(is_good, F.col("msg_key")).otherwise(""),
+        "series": F.when(is_good, _lot("msg_key", _LOTS_PER_SPLIT * splits)).otherwise(-1),
         "lane": F.when(is_good, 0).otherwise(-1 - _salt(splits)),
     }
-    grouped = states.withColumns(groups)
-    return _with_state(grouped, list(groups), latch, states.schema, "memory binary, direction int")
+    per_series = "msg_key array<string>, memory array<binary>, direction array<int>"
+    return _with_state(states.withColumns(groups), list(groups), latch, states.schema, per_series)
 
 
 def scan_stream(
@@ -144,39 +158,64 @@ def scan_stream(
         unchanged = {name: rows[source] for name, source in aside.items()}
         return pd.DataFrame(blank | unchanged | {"reason": reason})
 
+    def follow(band: int, rows: Arrays, kept: dict, late: list[np.ndarray]) -> Iterator[dict]:
+        for instrument, places in _places_by_text(rows["instrument"]):
+            memory = series = None
+            if saved_columns:
+                is_saved = rows["is_saved"][places]
+                series = {name: rows[name][places[is_saved]] for name in saved_columns}
+                places = places[~is_saved]
+            if instrument in kept:
+                memory, *values = kept[instrument]
+                series = dict(zip(fields, map(np.array, values)))
+            series = bands[band].open(series)
+            fresh, overtaken, memory = sort_out(rows["seq"][places], memory)
+            late.append(places[overtaken])
+            chunks = in_chunks({name: rows[name][places[fresh]] for name in tick_columns})
+            for trace in bands[band].follow(series, chunks, to_the_end=True):
+                picked, series = report(trace), trace.exit_state
+                found = {name: _for_pandas(picked[name]) for name in reported}
+                yield found | {"instrument": [instrument] * len(found[reported[0]])}
+            kept[instrument] = memory, *(series[name].tolist() for name in fields)
+
     def advance(key, frames: Frames, state: GroupState) -> Iterator[pd.DataFrame]:
-        instrument, band = key
-        if band < 0:
+        if (band := key[1]) < 0:
             yield from (set_aside(frame, frame["reason"]) for frame in frames)
             return
-        frames, memory, series = list(frames), None, None
-        if saved_columns:
-            series = _arrays((frame[frame["is_saved"]] for frame in frames), saved_columns)
-            frames = [frame[~frame["is_saved"]] for frame in frames]
-        if state.exists:
-            memory, *values = state.get
-            series = dict(zip(fields, map(np.array, values)))
-        rows, series = _arrays(frames, tick_columns), bands[band].open(series)
-        fresh, overtaken, memory = sort_out(rows["seq"], memory)
-        if band == 0 and len(overtaken):
-            late = pd.concat(frames, ignore_index=True).take(overtaken)
-            yield set_aside(late.assign(msg_key=instrument), OVERTAKEN)
-        chunks = in_chunks({name: values[fresh] for name, values in rows.items()})
-        for trace in bands[band].follow(series, chunks, to_the_end=True):
-            picked, series = report(trace), trace.exit_state
-            found = {name: _for_pandas(picked[name]) for name in reported}
-            if len(found[reported[0]]):
-                yield pd.DataFrame(blank | {"instrument": instrument} | found)
-        state.update((memory, *(series[name].tolist() for name in fields)))
+        rows, kept, late = _arrays(frames, needed), _open_lot(state), []
+        for found in _joined(follow(band, rows, kept, late)):
+            yield pd.DataFrame(blank | found)
+        if band == 0:
+            for frame in _frame(rows, np.concatenate(late)):
+                keyed = frame.assign(msg_key=frame["instrument"], msg_value=None)
+                yield set_aside(keyed, OVERTAKEN)
+        _save_lot(state, kept)
 
     if saved is not None:
         marked = (rows.withColumn("is_saved", F.lit(rows is saved)) for rows in (ticks, saved))
         ticks = DataFrame.unionByName(*marked, allowMissingColumns=True)
+    needed, is_good = ticks.drop("msg_key", "msg_value", "reason").columns, F.col("reason").isNull()
     every_band, no_band = F.lit(list(range(splits))), F.array(-1 - _salt(splits))
-    band = F.explode_outer(F.when(F.col("reason").isNull(), every_band).otherwise(no_band))
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
-    keys, state_columns = ["instrument", "band"], f"memory binary, {arrays}"
-    return _with_state(ticks.withColumn("band", band), keys, advance, schema, state_columns)
+    groups = {
+        "lot_of_instrument": F.when(is_good, _lot("instrument", _LOTS_PER_SPLIT)).otherwise(-1),
+        "band": F.explode_outer(F.when(is_good, every_band).otherwise(no_band)),
+    }
+    arrays = ", ".join(f"{name} array<array<{kind}>>" for name, kind in fields.items())
+    per_instrument = f"instrument array<string>, memory array<binary>, {arrays}"
+    return _with_state(ticks.withColumns(groups), list(groups), advance, schema, per_instrument)
+
+
+def _lot(key: str, lots: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(lots)).cast("int")
+
+
+def _open_lot(state: GroupState) -> dict[str, Sequence]:
+    """What is saved for each key of a lot. Each state column has an item per key; keys go first."""
+    return {key: values for key, *values in zip(*state.get)} if state.exists else {}
+
+
+def _save_lot(state: GroupState, kept: dict[str, Sequence]) -> None:
+    state.update((list(kept), *map(list, zip(*kept.values()))))
 
 
 def _salt(splits: int) -> Column:
@@ -200,6 +239,29 @@ def _arrays(frames: Frames, names: Sequence[str]) -> Arrays:
     return dict(zip(names, map(np.concatenate, zip(*parts))))
 
 
+def _places_by_text(texts: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    """Each distinct text with the places at which it stands."""
+    encoded = pa.array(texts, pa.large_string()).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    places = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+    return zip(encoded.dictionary.to_pylist(), places)
+
+
+def _joined(parts: Iterable[dict]) -> Iterator[dict]:
+    """Small sets of the same columns, joined until they are worth a frame."""
+    waiting, size = [], 0
+    for part in chain(parts, [None]):
+        if part is not None and (count := len(part["instrument"])):
+            waiting.append(part.values())
+            names, size = list(part), size + count
+        if waiting and (part is None or size >= _FRAME_ROWS):
+            yield {
+                name: list(chain(*pieces)) if type(pieces[0]) is list else np.concatenate(pieces)
+                for name, pieces in zip(names, zip(*waiting))
+            }
+            waiting, size = [], 0
+
+
 def _frame(rows: Arrays, places: np.ndarray, **changed: str) -> Iterator[pd.DataFrame]:
     """The rows at these places as one frame, if there are any."""
     if len(places):
