@@ -1,11 +1,13 @@
 """The models: accuracy on held-out rows, recovery of planted structure, and no look ahead."""
 
+import tracemalloc
 from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +169,26 @@ def test_blocks_of_any_size_are_smoothed_like_whole_series(spark, block_legs):
     assert found["probability"].to_numpy() == pytest.approx(wanted.max(1), abs=1e-9)
 
 
+@pytest.mark.parametrize("step", [regimes._transfers, regimes._expected_counts, regimes._labels])
+def test_a_regime_task_needs_no_more_memory_for_a_larger_batch(step):
+    def peak_bytes(blocks: int) -> int:
+        numbers = np.arange(blocks * regimes.BLOCK_LEGS)
+        measures = {"confirm_seq": numbers, "duration": numbers % 3.0, "overshoot": numbers % 2.0}
+        legs = pa.record_batch(measures).to_struct_array()
+        labels = {"lot": 0, "instrument": "A", "scale": 1.0, "block": 0, "block_id": 0}
+        rows = [labels | {"entry": [0.0] * 3, "exit": [1.0] * 3}] * blocks
+        packed = pa.ListArray.from_arrays(np.arange(blocks + 1) * regimes.BLOCK_LEGS, legs)
+        batch = pa.RecordBatch.from_pylist(rows).append_column("legs", packed)
+        tracemalloc.start()
+        try:
+            assert all(map(len, step(regimes.RegimeModel.first_guess(), iter([batch]))))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(3000) < 1.5 * peak_bytes(600)
+
+
 def test_planted_regimes_are_recovered_in_a_held_out_series(spark):
     chance = np.random.default_rng(0)
     truth = chance.integers(3, size=150).repeat(20)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ REGIMES = ("calm", "trending", "turbulent")
 
 BLOCK_LEGS = 256
 
+# Smoothing needs a few hundred bytes per leg, and Spark sizes a batch by its number of blocks.
+_LEGS_AT_ONCE = 2**16
+_TASK_BLOCKS = 8_000
+
 
 @dataclass(frozen=True)
 class RegimeModel:
@@ -145,11 +150,12 @@ def fit_regimes(blocks: DataFrame, max_passes: int = 15, tolerance: float = 2e-3
     """Re-estimate the model until the log-likelihood per leg gains less than `tolerance`."""
     model, fit = RegimeModel.first_guess(), -np.inf
     # Arranged once for the join with their borders, the legs are not shuffled in any pass.
-    blocks = blocks.repartition("block_id").sortWithinPartitions("block_id").persist()
+    tasks = _task_count(blocks)
+    blocks = blocks.repartition(tasks, "block_id").sortWithinPartitions("block_id").persist()
     try:
         for _ in range(max_passes):
             count = partial(_expected_counts, model)
-            totals = summed(_with_borders(blocks, model).mapInArrow(count, SUMS_SCHEMA))
+            totals = summed(_with_borders(blocks, model, tasks).mapInArrow(count, SUMS_SCHEMA))
             if totals is None:
                 break
             previous_fit, fit = fit, totals[0] / totals[1]
@@ -166,7 +172,9 @@ def label_blocks(blocks: DataFrame, model: RegimeModel) -> DataFrame:
     columns = """
         instrument string, scale double, confirm_seq bigint, regime string, probability double
     """
-    return _with_borders(blocks, model).mapInArrow(partial(_labels, model), columns)
+    tasks = _task_count(blocks)
+    bordered = _with_borders(blocks.repartition(tasks, "block_id"), model, tasks)
+    return bordered.mapInArrow(partial(_labels, model), columns)
 
 
 def hidden_regimes(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
@@ -179,10 +187,15 @@ def hidden_regimes(ticks: DataFrame, scales: Sequence[float]) -> DataFrame:
     return label_blocks(blocks, fit_regimes(blocks))
 
 
-def _with_borders(blocks: DataFrame, model: RegimeModel) -> DataFrame:
+def _task_count(blocks: DataFrame) -> int:
+    """Enough tasks that their shares of the blocks do not grow with the archive."""
+    usual = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return max(usual, blocks.count() // _TASK_BLOCKS + 1)
+
+
+def _with_borders(blocks: DataFrame, model: RegimeModel, lots: int) -> DataFrame:
     """The blocks with their `entry` and `exit`. A series meets in one task only as its matrices."""
     columns = "lot bigint, instrument string, scale double, block bigint, block_id bigint"
-    lots = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     borders = (
         blocks.withColumn("lot", F.pmod(F.xxhash64(*SERIES), F.lit(lots)))
         .mapInArrow(partial(_transfers, model), f"{columns}, transfer array<double>")
@@ -192,8 +205,16 @@ def _with_borders(blocks: DataFrame, model: RegimeModel) -> DataFrame:
     return blocks.join(borders, "block_id")
 
 
-def _transfers(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same blocks, each whole, in batches of a bounded number of legs."""
     for batch in batches:
+        portion = np.cumsum(np.asarray(batch["legs"].value_lengths())) // _LEGS_AT_ONCE
+        starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _transfers(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_portions(batches):
         matrices = model.transfers(*_unpacked(batch), np.asarray(batch["block"]) == 0)
         labels = batch.select(["lot", *SERIES, "block", "block_id"])
         yield labels.append_column("transfer", pa.array(list(matrices.reshape(-1, 9))))
@@ -231,14 +252,14 @@ def _expected_counts(
     model: RegimeModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Log-likelihood and legs; then per regime its steps, legs, sums and sums of squares."""
-    for batch in batches:
+    for batch in _in_portions(batches):
         values, (chances, steps, likelihood) = _unpacked(batch)[0], _smoothed(model, batch)
         powers = np.column_stack([np.ones(len(values)), values, values**2])
         yield sums_row(likelihood.sum(), len(values), np.hstack([steps.sum(0), chances.T @ powers]))
 
 
 def _labels(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_portions(batches):
         chances = _smoothed(model, batch)[0]
         block = batch["legs"].value_parent_indices()
         labels = {
