@@ -21,7 +21,7 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, expected
 from tickscale.plans import live
 from tickscale.scales import DEFAULT_SCALES
-from tickscale.sources.feeds import DCHANGE_FEED
+from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.stored import KeyedTable
 from tickscale.sources.tables import MESSAGE_SCHEMA, MarketData
 from tickscale.sources.topics import (
@@ -231,6 +231,19 @@ def test_an_added_scale_starts_even_on_an_unchanged_price(spark, rig):
     assert values(states.where("seq = 3"), "msg_key") == [("EUR_USD_0.4",)]
 
 
+def test_a_long_calm_stretch_leaves_its_task_in_small_rows(spark, rig, monkeypatch):
+    def checked(*arguments, scan=application.scan_stream):
+        return scan(*arguments).where("assert_true(array_size(seq) <= 100) IS NULL")
+
+    monkeypatch.setattr(application, "scan_stream", checked)
+    prices = [100 - n % 7 / 8 for n in range(300)]
+    rig.send(quote_rows(prices))
+    rig.catch_up()
+    states = OVERSHOOT_FEED.contents(rig.output.read(spark, STATE_TOPIC))
+    assert values(states, "seq", "ext", "price") == [(n, 100, x) for n, x in enumerate(prices, 1)]
+    assert values(rig.output.read(spark, EVENT_TOPIC), "seq") == [(1,)]
+
+
 def test_a_bad_quote_is_set_aside_unchanged(spark, rig):
     rig.send([*QUOTES, BAD_QUOTE])
     rig.catch_up()

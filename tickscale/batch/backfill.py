@@ -26,7 +26,7 @@ def _published(quotes: DataFrame, scales: Sequence[float], event_feed: str | Non
     columns = f"segment int, {report.packed_columns}"
     chunks = scan(timeline, publishing.TRACKER, scales, report, columns)
     # Writing messages is most of the work, so each segment of each series may go to another task.
-    spans = publishing.keyed_spans(chunks, report)
+    spans = publishing.keyed_spans(report.spans(chunks))
     spans = spans.repartition(timeline.partitions, "msg_key", "segment")
     return publishing.state_messages(spans, report, OVERSHOOT_FEED.name, event_feed)
 

@@ -17,6 +17,7 @@ from tickscale.detection.tasks import numbers_as_times, task_schema
 from tickscale.detection.trace import Trace
 
 _TICK_COLUMNS = ("seq", "ts", "log_time", "price", "tick_no")
+_SHORT_SPAN_TICKS = 64
 
 # The indexes of the reported ticks, and for each row of the trace the first of them that it covers.
 Coverage = tuple[np.ndarray, np.ndarray]
@@ -81,6 +82,50 @@ class SpanReport:
 
     def unfold(self, spans: DataFrame) -> DataFrame:
         """One row per tick of each span."""
-        per_tick = [name for name in spans.columns if name in _TICK_COLUMNS]
-        rows = spans.select(*spans.drop(*per_tick).columns, F.inline_outer(F.arrays_zip(*per_tick)))
-        return numbers_as_times(rows.select(*spans.columns), StructType.fromDDL(self.columns))
+        return _unfolded(spans, self.columns)
+
+
+@dataclass(frozen=True)
+class ShortSpanReport:
+    """Scan with this report and its `packed_columns`; `unfold` then gives `columns`.
+
+    Each row is one state with a few of its ticks. A stateful task holds its output back until it
+    has a certain number of rows, so only small rows keep its memory small.
+    """
+
+    cover: Callable[[Trace], Coverage]
+    columns: str
+
+    def __call__(self, trace: Trace) -> dict[str, np.ndarray | list[list]]:
+        at, first = self.cover(trace)
+        length = trace.ticks_held(first, len(at))
+        pieces = -(-length // _SHORT_SPAN_TICKS)
+        rows = np.repeat(np.arange(len(pieces)), pieces)
+        piece_no = np.arange(len(rows)) - (np.cumsum(pieces) - pieces)[rows]
+        starts = first[rows] + piece_no * _SHORT_SPAN_TICKS
+        ends = np.minimum(starts + _SHORT_SPAN_TICKS, (first + length)[rows])
+        spans = list(map(slice, starts.tolist(), ends.tolist()))
+        names = [column.split()[0] for column in self.columns.split(",")]
+        ticks = {name: trace.ticks[name][at].tolist() for name in names if name in _TICK_COLUMNS}
+        states = {name: trace.states[name][rows] for name in names if name not in ticks}
+        return states | {name: [values[span] for span in spans] for name, values in ticks.items()}
+
+    @property
+    def packed_columns(self) -> str:
+        """The columns of a span's row."""
+        fields = task_schema(StructType.fromDDL(self.columns))
+        kinds = {field.name: field.dataType.simpleString() for field in fields}
+        return ", ".join(
+            f"{name} array<{kind}>" if name in _TICK_COLUMNS else f"{name} {kind}"
+            for name, kind in kinds.items()
+        )
+
+    def unfold(self, spans: DataFrame) -> DataFrame:
+        """One row per tick of each span. A row without ticks passes through as one row."""
+        return _unfolded(spans, self.columns)
+
+
+def _unfolded(spans: DataFrame, columns: str) -> DataFrame:
+    per_tick = [name for name in spans.columns if name in _TICK_COLUMNS]
+    rows = spans.select(*spans.drop(*per_tick).columns, F.inline_outer(F.arrays_zip(*per_tick)))
+    return numbers_as_times(rows.select(*spans.columns), StructType.fromDDL(columns))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.detection.detectors import Tracker
-from tickscale.detection.spans import SpanReport
+from tickscale.detection.spans import ShortSpanReport, SpanReport
 from tickscale.functions.series import series_key
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 
@@ -18,14 +18,16 @@ COLUMNS = """
 """
 
 
-def keyed_spans(chunks: DataFrame, report: SpanReport) -> DataFrame:
-    """The spans in a scan's report of changed states, each with its series' `msg_key`."""
-    spans = report.spans(chunks)
+def keyed_spans(spans: DataFrame) -> DataFrame:
+    """The spans of changed states, each with its series' `msg_key`."""
     return spans.withColumn("msg_key", series_key(spans.instrument, spans.scale)).drop("instrument")
 
 
 def state_messages(
-    spans: DataFrame, report: SpanReport, state_topic: str, event_topic: str | None
+    spans: DataFrame,
+    report: SpanReport | ShortSpanReport,
+    state_topic: str,
+    event_topic: str | None,
 ) -> DataFrame:
     """For keyed spans, one row per message, with its `topic` and `msg_value`.
 

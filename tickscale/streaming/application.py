@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscale import publishing
-from tickscale.detection.spans import SpanReport, after_new_prices
+from tickscale.detection.spans import ShortSpanReport, after_new_prices
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 from tickscale.sources.quotes import screen_quotes
 from tickscale.sources.screening import accepted, if_bad
@@ -52,9 +52,9 @@ def _tracked_messages(quotes: Subscription, event_topic: str | None) -> DataFram
     ticks = screen_quotes(quotes.messages).select(
         "instrument", "seq", "log_time", "price", if_bad("msg_key"), if_bad("msg_value"), "reason"
     )
-    report = SpanReport(after_new_prices, publishing.COLUMNS)
-    chunks = scan_stream(ticks, publishing.TRACKER, settings, report, report.packed_columns)
-    spans = publishing.keyed_spans(chunks, report)
+    report = ShortSpanReport(after_new_prices, publishing.COLUMNS)
+    found = scan_stream(ticks, publishing.TRACKER, settings, report, report.packed_columns)
+    spans = publishing.keyed_spans(found)
     messages = publishing.state_messages(spans, report, settings.state_topic, event_topic)
     either = {own: _unless_bad(F.col(own), F.col(bad)) for bad, own in SET_ASIDE.items()}
     return messages.withColumns(either)

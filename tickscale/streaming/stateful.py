@@ -174,7 +174,7 @@ def scan_stream(
             chunks = in_chunks({name: rows[name][places[fresh]] for name in tick_columns})
             for trace in bands[band].follow(series, chunks, to_the_end=True):
                 picked, series = report(trace), trace.exit_state
-                found = {name: _for_pandas(picked[name]) for name in reported}
+                found = {name: picked[name] for name in reported}
                 yield found | {"instrument": [instrument] * len(found[reported[0]])}
             kept[instrument] = memory, *(series[name].tolist() for name in fields)
 
@@ -266,7 +266,3 @@ def _frame(rows: Arrays, places: np.ndarray, **changed: str) -> Iterator[pd.Data
     """The rows at these places as one frame, if there are any."""
     if len(places):
         yield pd.DataFrame({name: values[places] for name, values in rows.items()} | changed)
-
-
-def _for_pandas(column: np.ndarray | pa.ListArray) -> np.ndarray | list[list]:
-    return column if isinstance(column, np.ndarray) else [x.tolist() for x in np.asarray(column)]
