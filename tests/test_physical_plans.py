@@ -8,6 +8,7 @@ import pytest
 from tests.builders import tick_frame, tiny_segments
 from tests.comparison import assert_same_rows, expected
 from tickscale.analytics import scale_choice, trading
+from tickscale.batch.backfill import archived_state_messages
 from tickscale.operators import timeline
 from tickscale.plans.catalog import QUERIES
 from tickscale.scratch import materialize, shared_folder
@@ -33,6 +34,13 @@ def test_a_scan_reads_and_shuffles_each_tick_once(plan, name):
     assert [text.count(step) for step in ("FileScan", "Exchange", "MapInArrow")] == [1, 1, 1]
 
 
+def test_archived_messages_are_not_shuffled_and_leave_tick_by_tick(spark, plan):
+    assert plan("overshoots_json").count("Exchange") == 1
+    messages = archived_state_messages(tick_frame(spark, [100, 102, 102, 100.5]), [1.0, 2.0])
+    found = [(row.seq, row.msg_key) for row in messages.collect()]
+    assert found == [(seq, f"EUR_USD_{scale}") for seq in (1, 2, 4) for scale in (2.0, 1.0)]
+
+
 def test_a_split_scan_samples_the_ticks_once_and_shuffles_them_once(
     spark, odd_market, capsys, monkeypatch
 ):

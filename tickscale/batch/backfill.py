@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickscale import publishing
 from tickscale.analytics.tracking import directional_changes
 from tickscale.detection.scan import scan
-from tickscale.detection.spans import SpanReport, after_new_prices
+from tickscale.detection.spans import TickOrderReport, after_new_prices
 from tickscale.functions.clock import utc_date
 from tickscale.operators.timeline import Timeline
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
@@ -21,14 +21,13 @@ _QUOTE = ("instrument", "seq", "log_time", "ts", "price")
 
 
 def _published(quotes: DataFrame, scales: Sequence[float], event_feed: str | None) -> DataFrame:
-    timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=2)
-    report = SpanReport(after_new_prices, f"{publishing.COLUMNS}, ts timestamp")
-    columns = f"segment int, {report.packed_columns}"
-    chunks = scan(timeline, publishing.TRACKER, scales, report, columns)
-    # Writing messages is most of the work, so each segment of each series may go to another task.
-    spans = publishing.keyed_spans(report.spans(chunks))
-    spans = spans.repartition(timeline.partitions, "msg_key", "segment")
-    return publishing.state_messages(spans, report, OVERSHOOT_FEED.name, event_feed)
+    # Writing a message per scale is most of the work. Segments are cut small enough for that, so
+    # nothing is shuffled again once it has been multiplied by the scales.
+    weight = max(len(scales), 2)
+    timeline = Timeline.cut(quotes.select(*_QUOTE), ["instrument"], ["seq"], row_weight=weight)
+    report = TickOrderReport(after_new_prices, f"{publishing.COLUMNS}, ts timestamp")
+    chunks = scan(timeline, publishing.TRACKER, scales, report, report.packed_columns)
+    return publishing.messages_by_tick(chunks, report, OVERSHOOT_FEED.name, event_feed)
 
 
 def feed_messages(quotes: DataFrame, scales: Sequence[float]) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,6 +85,38 @@ class SpanReport:
         return _unfolded(spans, self.columns)
 
 
+class TickOrderReport(SpanReport):
+    """A report that `by_tick` unfolds with all scales of a tick next to each other.
+
+    Stored in that order, a tick's own columns take their space once instead of once per scale.
+    """
+
+    def __call__(self, trace: Trace) -> dict[str, pa.ListArray]:
+        packed = super().__call__(trace)
+        start, length = (packed[name].values.to_numpy() for name in ("span_start", "span_length"))
+        span = np.repeat(np.arange(len(length), dtype=np.int32), length)
+        tick = np.arange(len(span)) + (start - 1 - (np.cumsum(length) - length))[span]
+        ends = np.cumsum(np.bincount(tick, minlength=len(packed["price"].values)))
+        in_force = pa.ListArray.from_arrays(np.append(0, ends), span[tick.argsort(kind="stable")])
+        return packed | {"in_force": pa.ListArray.from_arrays([0, len(ends)], in_force)}
+
+    @property
+    def packed_columns(self) -> str:
+        """The columns of a chunk's single row; `in_force` has the places of each tick's states."""
+        return f"{super().packed_columns}, in_force array<array<int>>"
+
+    def by_tick(self, chunks: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
+        """Each tick's columns beside those of `describe(state)`, a struct made once per state."""
+        names = StructType.fromDDL(self.columns).names
+        per_tick = [name for name in names if name in _TICK_COLUMNS]
+        states = F.arrays_zip(*(name for name in names if name not in per_tick))
+        described = chunks.withColumn("states", F.transform(states, describe))
+        ticks = described.select("states", F.inline_outer(F.arrays_zip("in_force", *per_tick)))
+        rows = ticks.select("states", *per_tick, F.explode("in_force").alias("place"))
+        rows = rows.selectExpr(*per_tick, "states[place] AS state").select(*per_tick, "state.*")
+        return numbers_as_times(rows, StructType.fromDDL(self.columns))
+
+
 @dataclass(frozen=True)
 class ShortSpanReport:
     """Scan with this report and its `packed_columns`; `unfold` then gives `columns`.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscale.detection.detectors import Tracker
-from tickscale.detection.spans import ShortSpanReport, SpanReport
+from tickscale.detection.spans import ShortSpanReport, TickOrderReport
 from tickscale.functions.series import series_key
 from tickscale.sources.feeds import DCHANGE_FEED, OVERSHOOT_FEED
 
@@ -24,30 +24,51 @@ def keyed_spans(spans: DataFrame) -> DataFrame:
 
 
 def state_messages(
-    spans: DataFrame,
-    report: SpanReport | ShortSpanReport,
-    state_topic: str,
-    event_topic: str | None,
+    spans: DataFrame, report: ShortSpanReport, state_topic: str, event_topic: str | None
 ) -> DataFrame:
     """For keyed spans, one row per message, with its `topic` and `msg_value`.
 
     With an `event_topic`, a state that is a directional change goes there as well. The messages
     of a span differ only in the price, so everything before it is written out once per span.
     """
-    without_price = OVERSHOOT_FEED.message_value(omit="price")
     texts = {
-        "opening": F.replace(without_price, F.lit("}"), F.lit(',"price":')),
+        "opening": _opening(),
         "event": F.when(F.expr("seq[0] = turn_seq"), DCHANGE_FEED.message_value()),
     }
+    return _per_topic(report.unfold(spans.withColumns(texts)), state_topic, event_topic)
+
+
+def messages_by_tick(
+    chunks: DataFrame, report: TickOrderReport, state_topic: str, event_topic: str | None
+) -> DataFrame:
+    """The messages of `state_messages` for a scan's chunks, with those of one tick together."""
+
+    def texts(state: Column) -> Column:
+        return F.struct(
+            series_key(F.col("instrument"), state.scale).alias("msg_key"),
+            _opening(state).alias("opening"),
+            (DCHANGE_FEED.message_value(source=state) if event_topic else F.lit("")).alias("event"),
+            state.turn_seq.alias("turn_seq"),
+        )
+
+    spelled = chunks.withColumn("price", F.col("price").cast("array<string>"))
+    return _per_topic(report.by_tick(spelled, texts), state_topic, event_topic)
+
+
+def _opening(state: Column | None = None) -> Column:
+    """A state message up to its price."""
+    without_price = OVERSHOOT_FEED.message_value(omit="price", source=state)
+    return F.replace(without_price, F.lit("}"), F.lit(',"price":'))
+
+
+def _per_topic(states: DataFrame, state_topic: str, event_topic: str | None) -> DataFrame:
     topics = F.lit([state_topic])
     if event_topic is not None:
         both = F.lit([state_topic, event_topic])
         topics = F.when(F.expr("seq = turn_seq"), both).otherwise(topics)
-    return (
-        report.unfold(spans.withColumns(texts))
-        .select("*", F.posexplode(topics).alias("copy_no", "topic"))
-        .withColumn("msg_value", F.expr("if(copy_no = 0, concat(opening, price, '}'), event)"))
-    )
+    value = F.expr("if(copy_no = 0, concat(opening, price, '}'), event)")
+    copies = states.select("*", F.posexplode(topics).alias("copy_no", "topic"))
+    return copies.withColumn("msg_value", value)
 
 
 def summarize_messages(messages: DataFrame, groups: Sequence[str], *counts: Column) -> DataFrame:

@@ -39,10 +39,15 @@ class Feed:
         prices = ", ".join(f"{field} double" for field in self.prices.values())
         return f"scale double, direction int, {prices}"
 
-    def message_value(self, omit: str | None = None) -> Column:
-        """The JSON text for a row with this feed's columns, optionally without one price."""
-        prices = [F.col(name).alias(field) for name, field in self.prices.items() if name != omit]
-        return F.to_json(F.struct("scale", "direction", *prices))
+    def message_value(self, omit: str | None = None, source: Column | None = None) -> Column:
+        """The JSON text for a row with this feed's columns, optionally without one price.
+
+        With a `source`, the columns are the fields of that struct.
+        """
+        column = F.col if source is None else source.getField
+        fields = {"scale": "scale", "direction": "direction", **self.prices}
+        members = [column(name).alias(field) for name, field in fields.items() if name != omit]
+        return F.to_json(F.struct(*members))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Turn rows with this feed's columns into messages."""
