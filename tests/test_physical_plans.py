@@ -97,6 +97,11 @@ def test_dropping_copies_lagging_and_filling_share_one_shuffle_and_sort(plan):
     assert [text.count(step) for step in ("Exchange hashpartitioning", "Sort [")] == [1, 1]
 
 
+def test_published_messages_are_summed_up_without_sorting_them(plan):
+    text = plan("stream_resume")
+    assert "HashAggregate" in text and "Sort" not in text
+
+
 def test_the_ranking_of_trends_is_limited_before_its_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("largest_trends"))
 

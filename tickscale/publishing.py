@@ -74,17 +74,11 @@ def _per_topic(states: DataFrame, state_topic: str, event_topic: str | None) ->
 def summarize_messages(messages: DataFrame, groups: Sequence[str], *counts: Column) -> DataFrame:
     """Per group and `series_key`: the counts, and `seq`, direction and turning point of the last.
 
-    Only that last message of each group is parsed.
+    Only numbers are carried along. To keep a text per group, Spark would sort all the messages.
     """
-    last = F.max_by(F.struct("seq", "msg_value"), "seq").alias("last")
-    return (
-        messages.groupBy(*groups, F.col("msg_key").alias("series_key"))
-        .agg(*counts, last)
-        .withColumn("payload", F.from_json("last.msg_value", DCHANGE_FEED.json_fields))
-        .selectExpr(
-            "* EXCEPT (last, payload)",
-            "last.seq AS last_seq",
-            "payload.direction AS last_direction",
-            "payload.prevExt AS last_prev_ext",
-        )
+    last = (
+        F.max_by(name, "seq").alias(f"last_{name}") for name in ("seq", "direction", "prev_ext")
     )
+    kept = messages.drop("seq", "msg_key", "msg_value").columns
+    rows = OVERSHOOT_FEED.contents(messages, *kept)
+    return rows.groupBy(*groups, "series_key").agg(*counts, *last)

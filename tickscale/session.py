@@ -7,9 +7,16 @@ from functools import cache, wraps
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# With a file open for each topic, a task need not sort its messages by topic before it writes them.
+# A stream's file sink reads this from the session itself, not from its query's private copy.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # Ticks go to Python in batches that their row count already keeps small. With this value Spark
 # stops measuring the batch after every row, which halves the cost of the transfer.
-RECOMMENDED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+RECOMMENDED_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    **UNSORTED_WRITES,
+}
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscale.folders import Folder
 from tickscale.scratch import scratch_folder
-from tickscale.session import SHUFFLE_PARTITIONS, task_slots
+from tickscale.session import SHUFFLE_PARTITIONS, UNSORTED_WRITES, session_settings, task_slots
 from tickscale.sources.topics import MAX_BATCH_BYTES
 from tickscale.streaming.inbox import Inbox
 from tickscale.streaming.jobs import StreamJob
@@ -52,7 +52,7 @@ class Replay:
 
         `followers` read the job's output. They catch up after each batch, so no backlog forms.
         """
-        with ExitStack() as running:
+        with session_settings(self.spark, UNSORTED_WRITES), ExitStack() as running:
             queries = [running.enter_context(each.waiting()) for each in (job, *followers)]
             self._inbox.deliver(log, next(self._deliveries), queries, MAX_BATCH_BYTES, min_batches)
         return job.result()
